@@ -1,22 +1,25 @@
 """Least squares with significance tests, for a whole table or for each of any number of groups.
 
-One aggregate gives every group's covariances. The normal equations are then solved in SQL by
-sweeping (Goodnight, 1979), so a fit is a single shuffle of a few numbers per group, however large
-a group is, and nothing leaves the JVM.
+One aggregate gives every group's covariances, so a fit shuffles a few numbers per group, however
+large the group is. The normal equations of a whole batch of groups are then solved at once by
+sweeping (Goodnight, 1979), which takes the terms in order and so can leave out collinear ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.functions.distributions import f_tail, reported_p, student_two_sided
 from fitloom.functions.numbers import finite
 from fitloom.functions.sql import literal, quote
 from fitloom.models.linear import LinearModel, Term
+from fitloom.operators.arrays import to_matrix, to_vectors
 from fitloom.operators.columns import aggregate, derive, drop_incomplete, project
 from fitloom.runtime import materialize
 
@@ -26,10 +29,6 @@ _COLLINEAR = 1e-10
 _PERFECT = 1e-9
 
 
-def _cell(i: int, j: int) -> str:
-    return f"_m{min(i, j)}_{max(i, j)}"
-
-
 @dataclass(frozen=True)
 class LeastSquares:
     """Lazy fits, with one row in ``table`` for each group that has complete rows."""
@@ -47,8 +46,14 @@ class LeastSquares:
 
         A term that is a linear function of earlier ones is not fitted and has nulls.
         """
-        terms = self.table.selectExpr(*map(quote, self.keys), "n", "rss", "df_residual", "inline(terms)")
-        terms = derive(terms, std_error=f"if(rss < {_PERFECT}D, NULL, sqrt(try_divide(rss, df_residual) * factor))")
+        terms = derive(self.table, term=literal(["intercept", *self.predictors])).selectExpr(
+            *map(quote, self.keys), "n", "rss", "df_residual", "inline(arrays_zip(term, estimate, factor))"
+        )
+        terms = derive(
+            terms,
+            estimate="if(factor > 0, estimate, NULL)",
+            std_error=f"if(factor > 0 AND rss >= {_PERFECT}D, sqrt(try_divide(rss, df_residual) * factor), NULL)",
+        )
         terms = derive(terms, t_value="try_divide(estimate, std_error)")
         terms = derive(terms, tail=student_two_sided("t_value", "df_residual"))
         return project(terms, *self.keys, "term", "n", "estimate", "std_error", "t_value", p_value=reported_p("tail"))
@@ -70,67 +75,68 @@ class LeastSquares:
         """The one model of a fit without keys, in which terms that were not fitted weigh 0."""
         if self.keys:
             raise ValueError("A fit per group has no single model; use coefficients().")
-        fit = self.table.select("terms").first()
+        fit = self.table.select("estimate").first()
         if fit is None:
             return None
-        intercept, *slopes = (term.estimate or 0.0 for term in fit.terms)
+        intercept, *slopes = fit.estimate
         return LinearModel(intercept, tuple(map(Term, self.predictors, slopes)))
 
 
 def fit_least_squares(df: DataFrame, target: str, predictors: Sequence[str], keys: Sequence[str] = ()) -> LeastSquares:
     """Fit ``target`` on an intercept and the predictors, over the rows where all of them are finite."""
-    y = len(predictors)
-    matrix = _centred_products(df, [*predictors, target], keys)
-    matrix = derive(matrix, tss=_cell(y, y), df_model="0", **{f"_whole{k}": _cell(k, k) for k in range(y)})
-    for pivot in range(y):
-        matrix = _sweep(matrix, pivot, y + 1)
-
-    # Swept, column y holds the slopes and the block before it minus the inverse of X'X.
-    at_means = "".join(f" - {_cell(k, y)} * _mean{k}" for k in range(y))
-    leverage = "".join(f" - {_cell(i, j)} * _mean{i} * _mean{j}" for i in range(y) for j in range(y))
-    terms = [("intercept", f"_mean{y}{at_means}", f"1 / n{leverage}")] + [
-        (name, f"if(_fitted{k}, {_cell(k, y)}, NULL)", f"if(_fitted{k}, -{_cell(k, k)}, NULL)")
-        for k, name in enumerate(predictors)
-    ]
-    structs = [f"struct({literal(name)} AS term, {b} AS estimate, {factor} AS factor)" for name, b, factor in terms]
-    table = project(
-        matrix,
-        *keys,
-        "n",
-        "df_model",
-        "tss",
-        df_residual="n - df_model - 1",
-        rss=f"if(n = df_model + 1 OR {_cell(y, y)} < 1e-14D * tss, 0D, {_cell(y, y)})",
-        terms=f"array({', '.join(structs)})",
-    )
+    values = {f"_v{i}": finite(quote(name)) for i, name in enumerate([*predictors, target])}
+    size = len(values)
+    covariances = [f"covar_pop(_v{i}, _v{j})" for i, j in zip(*np.triu_indices(size))]
+    moments = aggregate(
+        drop_incomplete(project(df, *keys, **values), list(values)),
+        keys,
+        n="count(*)",
+        _means=f"array({', '.join(f'avg({value})' for value in values)})",
+        _covariances=f"array({', '.join(covariances)})",
+    ).where("n > 0")
+
+    @F.arrow_udf("df_model int, tss double, rss double, estimate array<double>, factor array<double>")
+    def solve(n: pa.Array, means: pa.Array, triangles: pa.Array) -> pa.Array:
+        fits = _solve(n.to_numpy(), to_matrix(means, size), to_matrix(triangles, -1))
+        return pa.StructArray.from_arrays(list(fits.values()), list(fits))
+
+    solved = moments.select(*map(quote, keys), "n", solve("n", "_means", "_covariances").alias("_fit"))
+    table = solved.selectExpr(*map(quote, keys), "n", "_fit.*", "n - _fit.df_model - 1 AS df_residual")
     return LeastSquares(table, tuple(keys), tuple(predictors))
 
 
-def _centred_products(df: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, the means, and the upper triangle of the centred cross-products."""
-    values = {f"_v{i}": finite(quote(name)) for i, name in enumerate(variables)}
-    varies = [f"min({name}) < max({name})" for name in values]
-    products = {
-        _cell(i, j): f"if({varies[i]} AND {varies[j]}, covar_pop(_v{i}, _v{j}) * count(*), 0D)"
-        for i, j in combinations_with_replacement(range(len(values)), 2)
+def _solve(n: np.ndarray, means: np.ndarray, triangles: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """Fit many groups, whose last variable is the target.
+
+    An estimate's variance is its ``factor`` times that of the residuals. A term that is not fitted
+    has 0 for both its estimate and its factor.
+    """
+    groups, size = means.shape
+    matrix, (upper, lower) = np.empty((groups, size, size)), np.triu_indices(size)
+    matrix[:, upper, lower] = matrix[:, lower, upper] = triangles * n[:, None]
+    # The spread of a constant is no more than the rounding error of its mean.
+    varies = np.diagonal(matrix, axis1=1, axis2=2) > n[:, None] * (1e-12 * means) ** 2
+    matrix *= varies[:, :, None] & varies[:, None, :]
+    squares = np.diagonal(matrix, axis1=1, axis2=2).copy()
+
+    df_model = np.zeros(groups, np.int32)
+    for k in range(size - 1):
+        column = matrix[:, k].copy()
+        fitted = (column[:, k] > _COLLINEAR * squares[:, k]) & (df_model + 1 < n)
+        inverse = np.divide(1.0, column[:, k], out=np.zeros(groups), where=fitted)
+        slopes = column * inverse[:, None]
+        matrix -= column[:, :, None] * slopes[:, None, :]
+        matrix[:, k, :] = matrix[:, :, k] = slopes
+        matrix[:, k, k] = -inverse
+        df_model += fitted
+
+    # Swept, the last row holds the slopes and what is unexplained, and the rest minus the inverse of X'X.
+    x, slopes, inverse, rss = means[:, :-1], matrix[:, -1, :-1], -matrix[:, :-1, :-1], matrix[:, -1, -1]
+    intercept_factor = 1 / n + np.einsum("gi,gij,gj->g", x, inverse, x)
+    return {
+        "df_model": df_model,
+        "tss": squares[:, -1],
+        "rss": np.where((df_model + 1 < n) & (rss > 1e-14 * squares[:, -1]), rss, 0.0),
+        "estimate": to_vectors(np.column_stack([means[:, -1] - (slopes * x).sum(axis=1), slopes])),
+        "factor": to_vectors(np.column_stack([intercept_factor, np.diagonal(inverse, axis1=1, axis2=2)])),
     }
-    means = {f"_mean{i}": f"avg({name})" for i, name in enumerate(values)}
-    rows = drop_incomplete(project(df, *keys, **values), list(values))
-    return aggregate(rows, keys, n="count(*)", **means, **products).where("n > 0")
-
-
-def _sweep(matrix: DataFrame, k: int, size: int) -> DataFrame:
-    """Bring predictor ``k`` into the fit, or zero its row and column if it adds nothing new."""
-    pivot, fitted = _cell(k, k), f"_fitted{k}"
-    noise = f"greatest({_COLLINEAR}D * _whole{k}, 1e-24D * n * _mean{k} * _mean{k})"
-    matrix = derive(matrix, **{fitted: f"df_model + 1 < n AND {pivot} > {noise}"})
-    inverse = f"if({fitted}, try_divide(1D, {pivot}), 0D)"
-    swept = {}
-    for i, j in combinations_with_replacement(range(size), 2):
-        if i == j == k:
-            swept[pivot] = f"-{inverse}"
-        elif k in (i, j):
-            swept[_cell(i, j)] = f"{_cell(i, j)} * {inverse}"
-        else:
-            swept[_cell(i, j)] = f"{_cell(i, j)} - {_cell(i, k)} * {_cell(k, j)} * {inverse}"
-    return derive(matrix, df_model=f"df_model + int({fitted})", **swept)

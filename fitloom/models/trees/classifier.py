@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql import literal, quote, row_of
+from fitloom.functions.sql import literal, quote, quote_all
 from fitloom.models.logistic import MAX_CLASSES
 from fitloom.models.trees.growing import Examples, grow_by_levels
 from fitloom.models.trees.nodes import (
@@ -33,7 +33,7 @@ from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.joins import join_lookup
 from fitloom.operators.pieces import piece_rows
 from fitloom.operators.ranking import rank_parameters
-from fitloom.runtime import BROADCAST_ROWS, materialize, shuffle_width
+from fitloom.runtime import BROADCAST_ROWS, PIECE_ROWS, materialize, parameter_table, shuffle_width
 
 
 @dataclass(frozen=True)
@@ -82,9 +82,15 @@ class ClassificationTree:
         width, outputs = len(self.features), len(self.classes)
         keyed = derive(df, _features=vector_of(self.features))
         patterns = materialize(_with_branch(project(keyed, features="_features").distinct(), self.top))
-        sizes = aggregate(patterns, ["branch"], portions=f"ceil(count(*) / {piece_rows(df.sparkSession, 0)})")
-        rows = derive(patterns.join(F.broadcast(sizes), "branch"), portion="pmod(xxhash64(features), portions)")
-        copies = derive(self.branches.join(F.broadcast(sizes), "branch"), portion="explode(sequence(0, portions - 1))")
+        # The top has a bounded number of leaves, so their sizes can be collected.
+        most = PIECE_ROWS.of(df.sparkSession)
+        sizes = [(branch, -(-count // most)) for branch, count in patterns.groupBy("branch").count().collect()]
+
+        def with_portions(table: DataFrame) -> DataFrame:
+            return table.join(F.broadcast(parameter_table(df.sparkSession, sizes, "branch int, portions long")), "branch")
+
+        rows = derive(with_portions(patterns), portion="pmod(xxhash64(features), portions)")
+        copies = derive(with_portions(self.branches), portion="explode(sequence(0, portions - 1))")
 
         def vote(rows: pa.Table, branch: pa.Table) -> pa.Table:
             nodes = unpack_nodes(branch["nodes"].to_pylist(), outputs)
@@ -134,12 +140,9 @@ def fit_tree(
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes.")
 
     # Rows with equal features cannot be told apart, so they become one example with class counts.
-    counts = f"array({', '.join(f'count_if(_label = {literal(name)})' for name in classes) or '0L'})"
-    patterns = aggregate(labelled, features, _targets=counts, _weight="count(*)")
-    patterns = materialize(patterns)
-    table = project(
-        patterns, features=vector_of(features), targets="_targets", weight="_weight", hash=f"xxhash64({row_of(features)})"
-    )
+    counts = ["count(*)", *(f"count_if(_label = {literal(name)})" for name in classes)]
+    patterns = materialize(aggregate(labelled, features, _sums=f"array({', '.join(counts)})"))
+    table = project(patterns, features=vector_of(features), sums="_sums", hash=f"xxhash64({quote_all(features)})")
     outputs = len(classes)
     examples = Examples(table, patterns.count(), width, outputs)
 
@@ -152,9 +155,8 @@ def fit_tree(
     def finish(branch: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         values = feature_matrix(rows["features"], width)
         splitter = Splitter(settings, bin_edges(values, None), classes=True)
-        targets, weights = to_matrix(rows["targets"], outputs), rows["weight"].to_numpy()
-        root = np.array([branch[0].as_py()])
-        nodes = splitter.grow(values, splitter.binned(values), targets, weights[None, :], root)
+        root, each_once = np.array([branch[0].as_py()]), np.ones((1, len(rows)), np.int64)
+        nodes = splitter.grow(values, splitter.binned(values), to_matrix(rows["sums"], -1), each_once, root)
         found = {"nodes": [nodes.tobytes()], "size": [len(nodes)], "gains": [_gains(nodes, width)]}
         return pa.table({"branch": pa.array(branch)} | found)
 

@@ -186,8 +186,7 @@ def fit_forest(
     table = project(
         labelled,
         features=vector_of(features),
-        targets=f"array(bigint(rint((_y - {literal(grid.low)}) / {literal(grid.step)})))",
-        weight="1L",
+        sums=f"array(1L, bigint(rint((_y - {literal(grid.low)}) / {literal(grid.step)})))",
         hash=_row_hash(ids, settings),
     )
     examples = Examples(table, rows, len(features), outputs=1)
@@ -208,10 +207,10 @@ def _fit_series(
         return None
     features, actual = as_finite(features), target[is_train]
     grid = TargetGrid.covering(actual.min(), actual.max(), len(actual))
-    steps = np.rint((actual - grid.low) / grid.step).astype(np.int64)[:, None]
+    sums = np.column_stack([np.ones(len(actual)), np.rint((actual - grid.low) / grid.step)]).astype(np.int64)
     hashes = mix(np.full(1, settings.seed), is_train.cumsum())
     splitter = Splitter(settings, bin_edges(features[is_train], BINS))
-    grown = grow_trees(splitter, features[is_train], steps, hashes[is_train], np.arange(settings.trees))
+    grown = grow_trees(splitter, features[is_train], sums, hashes[is_train], np.arange(settings.trees))
     nodes = unpack_nodes([grown], outputs=1)
     if not len(nodes):
         return None

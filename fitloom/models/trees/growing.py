@@ -1,9 +1,9 @@
 """The Spark jobs that grow trees, after PLANET (Panda et al., 2009).
 
-Examples are rows of ``features`` (array of double), ``targets`` (array of long), ``weight`` (how
-often the row occurs) and ``hash`` (the seed of its bootstrap draws). Few examples are copied to
-every task, which grows its share of the trees alone. Many stay where they are: each level of all
-trees is one scan, and only histograms are shuffled. Both ways give the very same trees.
+An example has ``features``, integer ``sums`` (how many equal rows it stands for, then their summed
+targets) and a ``hash`` that seeds its bootstrap draws. Few examples are copied to every task, which
+grows its share of the trees alone. Many stay where they are: each level of all trees is one scan,
+and only histograms are shuffled. Both ways give the very same trees.
 """
 
 from __future__ import annotations
@@ -59,18 +59,18 @@ class Examples:
 
 
 def grow_trees(
-    splitter: Splitter, features: np.ndarray, targets: np.ndarray, hashes: np.ndarray, trees: np.ndarray
+    splitter: Splitter, features: np.ndarray, sums: np.ndarray, hashes: np.ndarray, trees: np.ndarray
 ) -> bytes:
     """Grow whole trees inside a task that holds all of their examples."""
     bins, settings = splitter.binned(features), splitter.settings
     return b"".join(
-        splitter.grow(features, bins, targets, draws(hashes, portion, settings), root_keys(portion)).tobytes()
+        splitter.grow(features, bins, sums, draws(hashes, portion, settings), root_keys(portion)).tobytes()
         for portion in in_portions(trees, len(bins))
     )
 
 
 def grow_by_trees(examples: Examples, settings: TreeSettings) -> np.ndarray:
-    """Share out the trees. The caller has checked that the examples, of weight 1, fit one task."""
+    """Share out the trees. The caller has checked that the examples fit one task."""
     tasks = min(settings.trees, cores(examples.table.sparkSession))
     width, outputs, stride = examples.width, examples.outputs, examples.binning_stride
 
@@ -78,7 +78,7 @@ def grow_by_trees(examples: Examples, settings: TreeSettings) -> np.ndarray:
         features, hashes = feature_matrix(rows["features"], width), rows["hash"].to_numpy()
         splitter = Splitter(settings, bin_edges(features[hashes % stride == 0], BINS))
         share = np.arange(task[0].as_py(), settings.trees, tasks)
-        return pa.table({"nodes": [grow_trees(splitter, features, to_matrix(rows["targets"], outputs), hashes, share)]})
+        return pa.table({"nodes": [grow_trees(splitter, features, to_matrix(rows["sums"], -1), hashes, share)]})
 
     copies = derive(examples.table, task=f"explode(sequence(0, {tasks - 1}))").repartitionById(tasks, "task")
     shares = copies.groupBy("task").applyInArrow(grow_share, "nodes binary").toArrow()
@@ -147,14 +147,14 @@ def _histograms(
     histogram = np.zeros((lines, len(keys) * splitter.node_cells), np.int64)
     for batch in batches:
         features = feature_matrix(batch["features"], len(splitter.edges))
-        bins, targets = splitter.binned(features), to_matrix(batch["targets"], lines - 2)
+        bins, sums = splitter.binned(features), to_matrix(batch["sums"], lines - 1)
         for portion in in_portions(trees, len(batch)):
-            drawn = draws(batch["hash"].to_numpy(), portion, splitter.settings) * batch["weight"].to_numpy()
+            drawn = draws(batch["hash"].to_numpy(), portion, splitter.settings)
             reached = open_index[router.leaves(features, portion)]
             counted = (drawn > 0) & (reached >= 0)
             rows = counted.nonzero()[1]
             cells = splitter.cells(bins, rows, reached[counted], candidates)
-            splitter.add_up(histogram, cells, row_amounts(targets[rows], drawn[counted]))
+            splitter.add_up(histogram, cells, row_amounts(sums[rows], drawn[counted]))
 
     tree_starts = np.searchsorted(tree_of(keys), trees[1:]) * splitter.node_cells
     for tree, own in zip(trees, np.split(histogram, tree_starts, axis=1)):

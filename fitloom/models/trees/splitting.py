@@ -136,14 +136,14 @@ class Splitter:
         return large & shallow & (_is_mixed(nodes["totals"]) if self.classes else True)
 
     def grow(
-        self, features: np.ndarray, bins: np.ndarray, targets: np.ndarray, drawn: np.ndarray, roots: np.ndarray
+        self, features: np.ndarray, bins: np.ndarray, sums: np.ndarray, drawn: np.ndarray, roots: np.ndarray
     ) -> np.ndarray:
         """Grow to the end the nodes ``roots``, whose rows are all at hand and ``drawn`` so often."""
         used = drawn.any(axis=1)
         keys, drawn = roots[used], drawn[used]
         nodes, rows = drawn.nonzero()
-        amounts = row_amounts(targets[rows], drawn[nodes, rows])
-        finished = [np.empty(0, node_type(targets.shape[1]))]
+        amounts = row_amounts(sums[rows], drawn[nodes, rows])
+        finished = [np.empty(0, node_type(sums.shape[1] - 1))]
         while len(keys):
             candidates = self.candidates(keys)
             cells, where = _distinct(self.cells(bins, rows, nodes, candidates), len(keys) * self.node_cells)
@@ -164,9 +164,9 @@ class Splitter:
         return np.concatenate(finished)
 
 
-def row_amounts(targets: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-    """What each row adds to the totals of a node, one column per row."""
-    return np.vstack([np.ones_like(drawn), drawn, targets.T * drawn])
+def row_amounts(sums: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """What rows, each with its weight and target ``sums``, add to the totals of a node; one column per row."""
+    return np.vstack([np.ones_like(drawn), sums.T * drawn])
 
 
 def _is_mixed(totals: np.ndarray) -> np.ndarray:

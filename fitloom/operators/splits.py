@@ -95,6 +95,6 @@ def add_balanced_weights(df: DataFrame, label: str) -> DataFrame:
     """
     classes = materialize(aggregate(df.where(IS_TRAIN), [label], class_rows="count(*)"))
     count, rows = aggregate(classes, classes="count(*)", total="coalesce(sum(class_rows), 0)").first()
-    weights = project(classes, label, _weight=f"{rows}D / ({count} * class_rows)")
+    weights = project(classes, label, _weight=f"try_divide({rows}D, {count} * class_rows)")
     weighted = join_lookup(df, weights, [label], "left", max_rows=count)
     return project(weighted, *df.columns, weight=f"if({IS_TRAIN}, _weight, NULL)")

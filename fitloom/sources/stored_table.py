@@ -21,6 +21,8 @@ from fitloom.operators.ranking import newest_rows
 from fitloom.runtime import shuffle_width
 from fitloom.sources.storage import Location
 
+_BATCHES_REMEMBERED = 1000
+
 
 class StoredTable:
     """The table in ``folder``. The number of ``buckets`` is fixed by its first commit."""
@@ -31,13 +33,13 @@ class StoredTable:
         self._spark, self._entity = spark, entity
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._data, self._log = Location(spark, folder) / "data", Location(spark, folder) / "commits"
-        self._commits = self._log.names()
-        state = json.loads((self._log / self._commits[-1]).read_text()) if self._commits else {}
-        self._folders = state.get("folders", [])
+        commits = self._log.names()
+        state = json.loads((self._log / commits[-1]).read_text()) if commits else {}
+        self._number, self._batches, self._folders = state.get("number", 0), state.get("batches", []), state.get("folders", [])
         self.buckets = state.get("buckets") or buckets or shuffle_width(spark)
 
     def has_batch(self, batch: str) -> bool:
-        return any(commit.partition("-")[2] == f"{batch}.json" for commit in self._commits)
+        return batch in self._batches
 
     def buckets_touched_by(self, rows: DataFrame) -> set[int]:
         """The buckets whose stored rows have to be merged with these."""
@@ -45,8 +47,7 @@ class StoredTable:
 
     def last_written(self) -> set[int]:
         """The buckets that the latest commit wrote rows to."""
-        latest = f"{len(self._commits) - 1:010d}-"
-        return {_bucket_of(folder) for folder in self._folders if folder.startswith(latest)}
+        return {_bucket_of(folder) for folder in self._folders if folder.startswith(f"{self._number:010d}-")}
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows as last committed, from all buckets or from some."""
@@ -84,14 +85,14 @@ class StoredTable:
     def _commit(self, batch: str, dropped: Collection[int], rows: DataFrame) -> None:
         if self.has_batch(batch):
             return
-        number = f"{len(self._commits):010d}"
-        write = f"{number}-{uuid.uuid4().hex}"
+        number, batches = self._number + 1, [*self._batches, batch][-_BATCHES_REMEMBERED:]
+        write = f"{number:010d}-{uuid.uuid4().hex}"
         rows.write.parquet((self._data / write).uri, partitionBy="bucket")
         folders = [folder for folder in self._folders if _bucket_of(folder) not in dropped]
         folders += [f"{write}/{bucket}" for bucket in (self._data / write).names()]
-        commit = f"{number}-{batch}.json"
-        self._log.publish_text(commit, json.dumps({"buckets": self.buckets, "folders": folders}))
-        self._commits, self._folders = [*self._commits, commit], folders
+        state = {"number": number, "buckets": self.buckets, "batches": batches, "folders": folders}
+        self._log.publish_text(f"{number:010d}.json", json.dumps(state))
+        self._number, self._batches, self._folders = number, batches, folders
 
 
 def _bucket_of(folder: str) -> int:
