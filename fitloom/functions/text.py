@@ -14,6 +14,8 @@ _MISSING = "|".join(MISSING_MARKS) + "|"
 _INTEGER = r"[+-]?[0-9]++"
 # Spark's own cast is too lenient to decide this: it also accepts "12.5f", "inf" and "0x1p3".
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# What nearly every cell looks like; it is known to be a finite number without being converted.
+_ORDINARY = r"\A[0-9][0-9,]{0,30}+\.?+[0-9]*+\z"
 
 
 def _padded(pattern: str) -> str:
@@ -42,7 +44,7 @@ def decimal_number(text: str) -> str:
 def is_bad_number(text: str) -> str:
     """Whether a cell, without its thousands commas, is neither a number nor marked as missing."""
     bare = _without_commas(text)
-    return f"({decimal_number(bare)} IS NULL AND NOT {is_missing(bare)})"
+    return f"if(({text}) RLIKE {literal(_ORDINARY)}, false, {decimal_number(bare)} IS NULL AND NOT {is_missing(bare)})"
 
 
 def parse_number(text: str, strict: bool = False) -> str:

@@ -46,10 +46,10 @@ def fit_per_group(
     if not series.short:
         raise ValueError("A model per series holds each series in memory; fit long series pooled instead.")
     row = f"struct({quote_all(series.order)}, role, double({quote(target)}) AS actual)"
-    # A stated partition count keeps adaptive execution from merging these small but costly tasks.
-    placed = df.repartition(shuffle_width(df.sparkSession), *map(quote, series.keys))
-    packed = aggregate(placed, series.keys, _all=f"sort_array(collect_list(struct({row}, {vector_of(features)})))")
+    packed = aggregate(df, series.keys, _all=f"sort_array(collect_list(struct({row}, {vector_of(features)})))")
     packed = project(packed, *series.keys, rows="_all.col1", features="_all.col2")
+    # A fit costs far more than its bytes suggest, so the partitions are not left to adaptive execution.
+    packed = packed.repartition(shuffle_width(df.sparkSession))
 
     model_schema = StructType.fromDDL(f"predicted array<double>, {model_columns}")
     model_fields, width = to_arrow_schema(model_schema), len(features)

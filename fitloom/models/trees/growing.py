@@ -29,7 +29,7 @@ from fitloom.models.trees.nodes import (
     tree_of,
     unpack_nodes,
 )
-from fitloom.models.trees.splitting import Splitter, bin_edges, row_amounts
+from fitloom.models.trees.splitting import Splitter, bin_edges, non_empty, row_amounts
 from fitloom.operators.arrays import to_matrix
 from fitloom.operators.columns import derive
 from fitloom.runtime import cores
@@ -123,8 +123,7 @@ def _split_level(examples: Examples, splitter: Splitter, level: Broadcast) -> tu
             for cells, totals in zip(batch["cells"], batch["totals"]):
                 amounts = np.frombuffer(totals.as_py(), np.int64).reshape(lines, -1)
                 histogram[:, np.frombuffer(cells.as_py(), np.int64)] += amounts
-        cells = histogram[0].nonzero()[0]
-        parents, children = splitter.split(own, splitter.candidates(own), cells, histogram.take(cells, axis=1))
+        parents, children = splitter.split(own, splitter.candidates(own), *non_empty(histogram))
         yield pa.record_batch({"parents": [parents.tobytes()], "children": [children.tobytes()]})
 
     by_tree = histograms.repartition(min(len(trees), 2 * slots), "tree").groupBy("tree")
@@ -158,6 +157,6 @@ def _histograms(
 
     tree_starts = np.searchsorted(tree_of(keys), trees[1:]) * splitter.node_cells
     for tree, own in zip(trees, np.split(histogram, tree_starts, axis=1)):
-        cells = own[0].nonzero()[0]
+        cells, totals = non_empty(own)
         if len(cells):
-            yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()], "totals": [own[:, cells].tobytes()]})
+            yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()], "totals": [totals.tobytes()]})

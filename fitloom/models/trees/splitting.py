@@ -82,7 +82,7 @@ class Splitter:
         places = candidates.take(nodes, axis=0)
         places += (rows * bins.shape[1])[:, None]
         cells = first_cells.take(nodes, axis=0)
-        cells += bins.ravel().take(places)
+        cells += bins.ravel()[places]
         return cells.ravel()
 
     def add_up(self, histogram: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> None:
@@ -146,9 +146,7 @@ class Splitter:
         finished = [np.empty(0, node_type(sums.shape[1] - 1))]
         while len(keys):
             candidates = self.candidates(keys)
-            cells, where = _distinct(self.cells(bins, rows, nodes, candidates), len(keys) * self.node_cells)
-            histogram = np.zeros((len(amounts), len(cells)), np.int64)
-            self.add_up(histogram, where, amounts)
+            cells, histogram = self._histogram(self.cells(bins, rows, nodes, candidates), len(keys), amounts)
             parents, children = self.split(keys, candidates, cells, histogram)
             is_open = self.is_open(children)
             finished += [parents, children[~is_open]]
@@ -156,13 +154,28 @@ class Splitter:
             splits = parents["feature"] != LEAF
             successor = np.full((len(keys), 2), -1)
             successor[splits] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
-            goes_right = features[rows, parents["feature"][nodes]] > parents["threshold"][nodes]
-            nodes = successor[nodes, goes_right.view(np.int8)]
+            values = features.ravel()[rows * features.shape[1] + parents["feature"][nodes]]
+            nodes = successor.ravel()[2 * nodes + (values > parents["threshold"][nodes])]
             going_on = np.flatnonzero(nodes >= 0)
             keys, nodes, rows = children["key"][is_open], nodes[going_on], rows[going_on]
             amounts = amounts.take(going_on, axis=1)
         return np.concatenate(finished)
 
+    def _histogram(self, cells: np.ndarray, nodes: int, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The non-empty cells and their totals. Deep levels have far more cells than rows to fill them."""
+        every_cell = nodes * self.node_cells
+        sparse = every_cell > len(cells) // 2
+        kept, places = _distinct(cells, every_cell) if sparse else (np.arange(every_cell), cells)
+        histogram = np.zeros((len(amounts), len(kept)), np.int64)
+        self.add_up(histogram, places, amounts)
+        return (kept, histogram) if sparse else non_empty(histogram)
+
+
+def non_empty(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of a full histogram that hold rows, and their totals."""
+    cells = histogram[ROWS].nonzero()[0]
+    return cells, histogram.take(cells, axis=1)
+
 
 def row_amounts(sums: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     """What rows, each with its weight and target ``sums``, add to the totals of a node; one column per row."""
@@ -186,6 +199,6 @@ def _distinct(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
     occurs = np.zeros(bound, dtype=bool)
     occurs[values] = True
     distinct = occurs.nonzero()[0]
-    index = np.empty(bound, np.int32)
-    index[distinct] = np.arange(len(distinct), dtype=np.int32)
-    return distinct, index.take(values).astype(np.intp)
+    index = np.empty(bound, np.intp)
+    index[distinct] = np.arange(len(distinct))
+    return distinct, index[values]

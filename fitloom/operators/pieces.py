@@ -37,29 +37,31 @@ def piece_rows(spark: SparkSession, total: int) -> int:
 class Cuts:
     """Where the long groups of a table are cut.
 
-    Each cut has three marks: where the rows that the next piece looks back at begin, the cut itself,
-    and where the rows that the previous piece looks ahead at end. ``zone`` counts the marks up to a
-    row, so zones 1 and 2 lie around the first cut, 4 and 5 around the second, and so on.
+    Each cut has three ``marks``: where the rows that the next piece looks back at begin, the cut
+    itself, and where the rows that the previous piece looks ahead at end. A row's zone counts the
+    marks up to it, so zones 1 and 2 lie around the first cut, 4 and 5 around the second, and so on.
     """
 
     keys: tuple[str, ...]
+    order: tuple[str, ...]
+    marks: tuple[str, ...]
+    mark_type: str
     is_long: str
-    zone: str
     has_long_ties: bool
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's ``PIECE``, which rises with the order and is 0 in short groups."""
-        return derive(df, **{PIECE: f"int(({self.zone} + 1) DIV 3)"})
+        return project(self._zoned(df), *df.columns, **{PIECE: "int((_zone + 1) DIV 3)"})
 
     def label_last(self, df: DataFrame) -> DataFrame:
         """Add as ``PIECE`` the last piece that ``overlap`` sends the row to."""
-        return derive(df, **{PIECE: f"int(({self.zone} + 2) DIV 3)"})
+        return project(self._zoned(df), *df.columns, **{PIECE: "int((_zone + 2) DIV 3)"})
 
     def overlap(self, df: DataFrame) -> DataFrame:
         """Like ``label``, but rows near a cut also go to the piece across it, marked ``IS_COPY``."""
-        zoned = derive(df, _zone=self.zone)
-        copied = derive(zoned, **{PIECE: "explode(sequence(int(_zone DIV 3), int((_zone + 2) DIV 3)))"})
-        return derive(copied, **{IS_COPY: f"{PIECE} != (_zone + 1) DIV 3"}).drop("_zone")
+        pieces = "explode(sequence(int(_zone DIV 3), int((_zone + 2) DIV 3)))"
+        copied = derive(self._zoned(df), **{PIECE: pieces})
+        return project(copied, *df.columns, PIECE, **{IS_COPY: f"{PIECE} != (_zone + 1) DIV 3"})
 
     def attach(self, labelled: DataFrame, per_piece: DataFrame) -> DataFrame:
         """Join a table with one row per piece of the long groups; short groups get nulls."""
@@ -67,13 +69,13 @@ class Cuts:
         lookup = derive(per_piece, _part=row_of(on)).drop(*on)
         return derive(labelled, _part=row_of(on)).join(F.broadcast(lookup), "_part", "left").drop("_part")
 
-    def with_spans(self, df: DataFrame, weight: str = "1") -> DataFrame:
+    def with_spans(self, df: DataFrame) -> DataFrame:
         """Label the rows, and tell those of long groups how their piece lies in the group.
 
         ``_offset`` rows come before the piece, ``_size`` are in it and ``_length`` in the group.
         """
         labelled = self.label(df)
-        sizes = aggregate(labelled.where(self.is_long), [*self.keys, PIECE], _size=f"sum({weight})")
+        sizes = aggregate(labelled.where(self.is_long), [*self.keys, PIECE], _size="count(*)")
         spans = derive(
             sizes,
             _offset=f"sum(_size) OVER ({window(self.keys, [PIECE])}) - _size",
@@ -81,6 +83,16 @@ class Cuts:
         )
         return self.attach(labelled, spans)
 
+    def _zoned(self, df: DataFrame) -> DataFrame:
+        """Add ``_zone`` by a binary search, unrolled so that Spark can generate code for it."""
+        steps, zone = {"_long": self.is_long, "_place": row_of([*self.keys, *self.order])}, "0"
+        for bit in reversed(range(len(self.marks).bit_length())):
+            middles = literal(f"[{','.join(self.marks[(1 << bit) - 1 :: 2 << bit])}]")
+            mark = f"get(from_json({middles}, 'array<{self.mark_type}>', {_JSON_OPTIONS}), {zone})"
+            name = f"_zone{bit or ''}"
+            steps[name], zone = f"2 * {zone} + if(_long AND {mark} <= _place, 1, 0)", name
+        return derive(df, **steps)
+
 
 def find_cuts(
     df: DataFrame,
@@ -116,23 +128,12 @@ def find_cuts(
     group = f"xxhash64({quote_all(keys)})" if keys else "0L"
     found = aggregate(
         candidates.where(f"_number % {step} = 0 AND _marks[2] IS NOT NULL"),
-        cuts="count(*)",
-        marks=f"to_json(sort_array(flatten(collect_list(_marks))), {_JSON_OPTIONS})",
+        marks=f"transform(sort_array(flatten(collect_list(_marks))), mark -> to_json(mark, {_JSON_OPTIONS}))",
         groups=f"sort_array(collect_set({group}))",
         tied="bool_or(_tied)",
     ).first()
-    if not found.cuts:
+    if not found.marks:
         return None
-
     is_long = f"({group} IN ({', '.join(f'{value}L' for value in found.groups)}))"
     mark_type = sample.schema["_place"].dataType.simpleString()
-    marks = f"from_json({literal(found.marks)}, 'array<{mark_type}>', {_JSON_OPTIONS})"
-    zone = _count_up_to(marks, 3 * found.cuts, row_of([*keys, *order]))
-    return Cuts(tuple(keys), is_long, f"if({is_long}, {zone}, 0)", found.tied)
-
-
-def _count_up_to(marks: str, length: int, place: str) -> str:
-    """Binary search: how many entries of a sorted array are at most ``place``."""
-    strides = literal([1 << bit for bit in reversed(range(length.bit_length()))])
-    advance = f"if(get({marks}, _seen + _stride - 1) <= {place}, _seen + _stride, _seen)"
-    return f"aggregate({strides}, 0, (_seen, _stride) -> {advance})"
+    return Cuts(tuple(keys), tuple(order), tuple(found.marks), mark_type, is_long, found.tied)

@@ -8,16 +8,22 @@ groups that are known to be short.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from fitloom.functions.sql import literal, quote, window
+from fitloom.functions.sql import literal, quote, row_of, window
 from fitloom.operators.columns import aggregate, derive, project
-from fitloom.operators.pieces import PIECE, find_cuts
+from fitloom.operators.joins import join_lookup
+from fitloom.runtime import PIECE_ROWS, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Bands rise with the value. The first ones are 0.2% wide at any magnitude, and so need no knowledge
+# of the data; a band that is still too full is divided evenly between its extremes.
+_FIRST_BAND = "coalesce(signum(_value) * rint(500 * (ln(abs(_value)) + 750)), 0D)"
+_NARROWER_BAND = "if(_low < _high, rint(try_divide(_value - _low, _high - _low) * 4096), 0D)"
+
 
 def quantiles(
     df: DataFrame,
@@ -31,8 +37,8 @@ def quantiles(
     """One row per group with non-null values, and one column per named probability.
 
     ``weight`` names a column that says how often a row counts. ``short`` promises that every group
-    fits in memory. Otherwise a long group is cut by value, its pieces are counted, and only the few
-    pieces that hold a wanted position are shuffled and sorted.
+    fits in memory. Otherwise the values are counted in narrow bands, and only the few bands that
+    hold a wanted position are shuffled and sorted; as a rule that takes two scans.
     """
     values = project(df, *keys, _value=f"double({quote(value)})", _count=quote(weight) if weight else "1L")
     values = values.where("_value IS NOT NULL")
@@ -40,22 +46,40 @@ def quantiles(
         found = f"percentile(_value, {literal(probabilities.values())}, _count)"
         return _named(aggregate(values, keys, _quantiles=found), keys, probabilities)
 
-    cuts = find_cuts(values, keys, ["_value"])
-    if cuts:
-        wanted = " OR ".join(
-            f"({_position(p)} > _offset - 1 AND {_position(p)} < _offset + _size)" for p in probabilities.values()
+    # One struct as the key lets groups with null keys take part in the joins.
+    values = project(values, "_value", "_count", _group=row_of(keys) if keys else "0")
+    candidates = _wanted_bands(values, probabilities.values())
+    counted = aggregate(candidates, ["_group", "_offset", "_length", "_value"], _count="sum(_count)")
+    in_band = f"OVER ({window(['_group', '_offset'], ['_value'])} ROWS UNBOUNDED PRECEDING)"
+    ranked = derive(counted, _up_to=f"_offset + sum(_count) {in_band}")
+    found = aggregate(ranked, ["_group"], **{name: _interpolated(p) for name, p in probabilities.items()})
+    return found.selectExpr(*(f"_group.c{i} AS {quote(key)}" for i, key in enumerate(keys)), *map(quote, probabilities))
+
+
+def _wanted_bands(values: DataFrame, probabilities: Iterable[float]) -> DataFrame:
+    """The values in the bands that hold the quantiles, narrowed until each fits a task or is one value.
+
+    A band lies ``_offset`` values into a group of ``_length``.
+    """
+    holds_one = " OR ".join(f"({at} > _offset - 1 AND {at} < _offset + _size)" for at in map(_position, probabilities))
+    on = ["_group", "_outer", "_band"]
+    values = derive(values, _outer="0L", _outer_length="bigint(NULL)", _band=_FIRST_BAND)
+    while True:
+        bands = aggregate(
+            values, on, _size="sum(_count)", _low="min(_value)", _high="max(_value)", _length="max(_outer_length)"
         )
-        values = cuts.with_spans(values, "_count").where(f"_length IS NULL OR {wanted}")
-    else:
-        values = derive(values, **{PIECE: "0"}, _offset="0L", _length="bigint(NULL)")
-    piece = [*keys, PIECE]
-    counted = aggregate(values, [*piece, "_offset", "_length", "_value"], _count="sum(_count)")
-    ranked = derive(
-        counted,
-        _up_to=f"coalesce(_offset, 0) + sum(_count) OVER ({window(piece, ['_value'])} ROWS UNBOUNDED PRECEDING)",
-        _length=f"coalesce(_length, sum(_count) OVER ({window(piece)}))",
-    )
-    return aggregate(ranked, keys, **{name: _interpolated(p) for name, p in probabilities.items()})
+        bands = derive(
+            bands,
+            _offset=f"_outer + sum(_size) OVER ({window(on[:2], on[2:])} ROWS UNBOUNDED PRECEDING) - _size",
+            _length=f"coalesce(_length, sum(_size) OVER ({window(on[:2])}))",
+        )
+        wanted = materialize(bands.where(holds_one))
+        count, fullest = aggregate(wanted, bands="count(*)", fullest="max(_size) FILTER (WHERE _low < _high)").first()
+        values = join_lookup(values, wanted, on, max_rows=count)
+        if (fullest or 0) <= PIECE_ROWS.of(values.sparkSession):
+            return values
+        values = derive(values, _outer="_offset", _outer_length="_length", _band=_NARROWER_BAND)
+        values = materialize(project(values, *on, "_outer_length", "_value", "_count"))
 
 
 def add_quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float], keys: Sequence[str]) -> DataFrame:

@@ -14,21 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import literal, quote
+from fitloom.operators.arrays import vector_of
 from fitloom.operators.columns import aggregate, derive, project, stack
 from fitloom.operators.quantiles import QUARTILES, add_quantiles, quantiles
-from fitloom.operators.series import Series
-from fitloom.operators.splits import IS_TRAIN, expanding_folds
-from fitloom.runtime import materialize
+from fitloom.operators.series import Series, add_positions
+from fitloom.operators.splits import IS_TRAIN, expanding_folds, folds_by_position
+from fitloom.runtime import materialize, spread_by
 
 _FROM_QUARTILES = {"center": "median", "spread": "if(q3 = q1, 1D, q3 - q1)"}
 
 
 def fit_standard(train: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Each feature's mean and population standard deviation, per group of ``keys``."""
-    fitted = {
-        name: f"struct(avg({c}) AS center, if(min({c}) = max({c}), 1D, stddev_pop({c})) AS spread)"
-        for name, c in ((name, f"double({quote(name)})") for name in features)
-    }
+
+    def mean_and_deviation(column: str) -> str:
+        # The deviation of a constant is no more than the rounding error of its mean.
+        spread = f"if(stddev_pop({column}) <= 1e-14D * abs(avg({column})), 1D, stddev_pop({column}))"
+        return f"struct(avg({column}) AS center, {spread} AS spread)"
+
+    fitted = {name: mean_and_deviation(f"double({quote(name)})") for name in features}
     stacked = stack(aggregate(train, keys, **fitted), keys, features, "feature", "_fitted")
     return project(stacked, *keys, "feature", center="_fitted.center", spread="_fitted.spread")
 
@@ -40,9 +44,9 @@ def fit_robust(
 
     ``short`` promises that every group fits in memory.
     """
-    values = stack(train, keys, features, "feature", "value")
-    quartiles = quantiles(values, "value", QUARTILES, [*keys, "feature"], short=short)
-    return project(quartiles, *keys, "feature", **_FROM_QUARTILES)
+    values = train.selectExpr(*map(quote, keys), f"posexplode({vector_of(features)}) AS (_feature, value)")
+    quartiles = quantiles(values, "value", QUARTILES, [*keys, "_feature"], short=short)
+    return project(quartiles, *keys, feature=f"{literal(features)}[_feature]", **_FROM_QUARTILES)
 
 
 def scaled(value: str, center: float | None, spread: float | None) -> str:
@@ -78,11 +82,11 @@ def scale_per_fold(df: DataFrame, series: Series, value: str, folds: int = 5) ->
     keys = [*series.keys, "fold"]
     cuts = series.cuts(df)
     ordinary = df.where(f"NOT {cuts.is_long}") if cuts else df
-    ordinary = expanding_folds(ordinary, replace(series, short=True), folds)
+    ordinary = expanding_folds(spread_by(ordinary, series.keys), replace(series, short=True), folds)
     ordinary = derive(ordinary, _trained=f"if({IS_TRAIN}, {quote(value)}, NULL)")
     rows = add_quantiles(ordinary, "_trained", QUARTILES, keys).drop("_trained")
     if cuts:
-        long = materialize(expanding_folds(df.where(cuts.is_long), series, folds))
+        long = folds_by_position(materialize(add_positions(df.where(cuts.is_long), series)), folds)
         quartiles = quantiles(long.where(IS_TRAIN), value, QUARTILES, keys)
         rows = rows.unionByName(long.join(F.broadcast(quartiles), keys, "left"))
     return scale_by_quartiles(rows, value).drop(*QUARTILES)

@@ -15,8 +15,10 @@ from fitloom.functions.numbers import natural_log, ratio
 from fitloom.functions.sql import quote, row_of, window
 from fitloom.operators.columns import aggregate, derive, derive_each
 from fitloom.operators.pieces import IS_COPY, PIECE, Cuts, find_cuts
+from fitloom.runtime import spread_by
 
 _WINDOW = "<series window>"
+_MANY_FEATURES = 16
 
 
 @dataclass(frozen=True)
@@ -131,8 +133,10 @@ def add_features(
     before = sum(max((feature.before for feature in step.values()), default=0) for step in features)
     after = sum(max((feature.after for feature in step.values()), default=0) for step in features)
     cuts = series.cuts(df, before, after)
-    rows = cuts.overlap(df) if cuts else df
-    along = window([*series.keys, PIECE] if cuts else series.keys, series.order)
+    rows, keys = (cuts.overlap(df), [*series.keys, PIECE]) if cuts else (df, series.keys)
+    if sum(map(len, features)) >= _MANY_FEATURES:
+        rows = spread_by(rows, keys)
+    along = window(keys, series.order)
 
     if fill:
         last_seen = f"OVER ({along} ROWS UNBOUNDED PRECEDING)"

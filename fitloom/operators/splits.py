@@ -6,12 +6,12 @@ import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from fitloom.functions.sql import quote, quote_all
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.joins import join_lookup
-from fitloom.operators.ranking import number_rows
 from fitloom.operators.series import Series, add_positions
 from fitloom.runtime import materialize
 
@@ -35,12 +35,19 @@ def hash_split(df: DataFrame, id_column: str, test_fraction: float = 0.25, seed:
 def random_split(df: DataFrame, ids: Sequence[str], test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
     """Test exactly ``test_fraction`` of the rows, rounded up. ``ids`` must be unique.
 
-    The draw is uniform and depends only on the ids and the seed, not on how rows are stored.
+    The rows with the smallest hashes are tested, so the draw is uniform and depends only on the ids
+    and the seed. Counting the rows per hash prefix finds the last of them without sorting the rest.
     """
     drawn = materialize(derive(df, _draw=f"xxhash64({seed}L, {quote_all(ids)})"))
-    test_rows = math.ceil(drawn.count() * test_fraction)
-    numbered = number_rows(drawn, ["_draw", *ids], "_turn")
-    return derive(numbered, role=_role(f"_turn < {test_rows}")).drop("_draw", "_turn")
+    prefixed = derive(drawn, _prefix="shiftright(_draw, 48)")
+    prefixes = aggregate(prefixed, ["_prefix"], size="count(*)").toArrow().sort_by("_prefix")
+    before = np.append(0, prefixes["size"].to_numpy().cumsum())
+    wanted, is_test = math.ceil(before[-1] * test_fraction), "false"
+    if wanted:
+        last = np.searchsorted(before, wanted) - 1
+        closing = prefixed.where(f"_prefix = {prefixes['_prefix'][last]}").select("_draw").sort("_draw")
+        is_test = f"_draw <= {closing.offset(int(wanted - before[last]) - 1).first()[0]}"
+    return derive(drawn, role=_role(is_test)).drop("_draw")
 
 
 def cutoff_split(df: DataFrame, period: str, last_trained: int) -> DataFrame:
@@ -54,7 +61,12 @@ def expanding_folds(df: DataFrame, series: Series, folds: int = 5) -> DataFrame:
     A series ends in ``folds`` equal test blocks, and each is trained on all rows before it. Series
     with no more rows than folds are left out.
     """
-    placed = add_positions(df, series).where(f"series_rows > {folds}")
+    return folds_by_position(add_positions(df, series), folds)
+
+
+def folds_by_position(placed: DataFrame, folds: int = 5) -> DataFrame:
+    """The ``expanding_folds`` of rows that already have their positions."""
+    placed = placed.where(f"series_rows > {folds}")
     blocks_from_end = f"(series_rows - 1 - position) DIV greatest(series_rows DIV {folds + 1}, 1)"
     placed = derive(placed, _tested_in=f"int({folds - 1} - {blocks_from_end})")
     copies = derive(placed, fold=f"explode(sequence(greatest(_tested_in, 0), {folds - 1}))")

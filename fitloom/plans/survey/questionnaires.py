@@ -12,7 +12,7 @@ from fitloom.functions.sql import literal
 from fitloom.operators.columns import aggregate, derive, list_columns, null_non_finite, project, stack
 from fitloom.operators.joins import common_keys, group_means, join_lookup
 from fitloom.operators.ranking import number_rows
-from fitloom.runtime import concurrently
+from fitloom.runtime import concurrently, spread
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import ITEMS, SCHOOL_ANSWERS, SCHOOLS, STUDENTS, TEACHER_MEASURES, TEACHERS
 from fitloom.sources.tables import read_checked, read_table
@@ -58,6 +58,7 @@ def school_context(teachers: DataFrame, schools: DataFrame) -> DataFrame:
 def store_combined(spark: SparkSession, folder: str, out: Output) -> DataFrame:
     """Check and combine the questionnaires into ``survey_table``, and list their ``columns``."""
     answers = Questionnaires.read_checked(spark, folder)
+    answers = answers._replace(students=spread(answers.students))
     return out.tables(survey_table=answers.combined, columns=answers.column_names)["survey_table"]
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.functions.sql import quote
+
 
 class Limit(NamedTuple):
     """A size limit that a session setting can override."""
@@ -33,6 +35,10 @@ BROADCAST_ROWS = Limit("spark.fitloom.broadcastRows", 500_000)
 _FOLDER_LOCK = threading.Lock()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any one executor.
 
@@ -43,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
             folder = tempfile.mkdtemp(prefix="fitloom-")
         if in_use is None:
@@ -63,8 +69,10 @@ def cores(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many partitions a shuffle has before adaptive execution merges any."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
+    """How many partitions a shuffle is set to have, and at least one per core."""
+    default = "0" if _is_single_machine(spark) else "200"
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(cores(spark), *(int(spark.conf.get(name, None) or default) for name in names))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -76,6 +84,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
 
 
+def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make the shuffle that a window over ``keys`` needs anyway, but keep all of its partitions.
+
+    Adaptive execution merges partitions by their bytes, which underrates many features per row.
+    """
+    return df.repartition(shuffle_width(df.sparkSession), *map(quote, keys)) if keys else df
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

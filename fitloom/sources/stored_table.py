@@ -58,13 +58,16 @@ class StoredTable:
 
     def upsert(self, batch: str, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Keep the row with the greatest ``version`` per key. ``rows`` is read twice."""
-        if not self.has_batch(batch):
-            touched = self.buckets_touched_by(rows)
-            self.replace(batch, touched, newest_rows(self.read(touched).unionByName(rows), keys, version))
+        if self.has_batch(batch):
+            return
+        touched = self.buckets_touched_by(rows)
+        # The batch is reduced on its own first, since one key may hold much of it.
+        merged = self._by_bucket(self.read(touched).unionByName(newest_rows(rows, keys, version)))
+        self._commit(batch, touched, newest_rows(merged, ["bucket", *keys], version) if touched else merged)
 
     def replace(self, batch: str, buckets: Collection[int], rows: DataFrame) -> None:
         """Drop what the buckets hold and store ``rows`` instead."""
-        self._commit(batch, buckets, self._bucketed(rows).repartitionById(self.buckets, "bucket"))
+        self._commit(batch, buckets, self._by_bucket(rows))
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add rows without a shuffle; every task writes one file per bucket."""
@@ -82,6 +85,9 @@ class StoredTable:
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return derive(project(rows, *self._schema.names), bucket=self._bucket)
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return self._bucketed(rows).repartitionById(self.buckets, "bucket")
+
     def _commit(self, batch: str, dropped: Collection[int], rows: DataFrame) -> None:
         if self.has_batch(batch):
             return

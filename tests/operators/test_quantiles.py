@@ -14,7 +14,9 @@ WANTED = {"least": 0.0, "tenth": 0.1, **QUARTILES, "greatest": 1.0}
 @pytest.fixture(scope="module")
 def values() -> pd.DataFrame:
     generator = np.random.default_rng(0)
-    groups = [generator.normal(size=501), generator.choice([0.0, 0.0, 0.0, 1.0, nan], 300), [1, 2, 4, 10], [3], [nan]]
+    crowded = [*(1 + 1e-10 * generator.random(200)), 1.0005]
+    tied = generator.choice([0.0, -0.0, 0.0, 1.0, nan], 300)
+    groups = [generator.normal(size=501), crowded, tied, [1, 2, 4, 10], [-1e300, 5e-324, 1e300], [3], [nan]]
     rows = pd.DataFrame([(key, float(x)) for key, group in enumerate(groups) for x in group], columns=["key", "x"])
     return rows.assign(times=generator.integers(1, 5, len(rows)))
 
@@ -25,7 +27,7 @@ def expected(rows: pd.DataFrame) -> np.ndarray:
 
 def test_quantiles_are_exact(spark, values, either_size):
     found = frame(quantiles(from_pandas(spark, values), "x", WANTED, ["key"]), "key")
-    np.testing.assert_allclose(found[list(WANTED)], expected(values), atol=1e-12)
+    np.testing.assert_allclose(found[list(WANTED)], expected(values), rtol=1e-14)
 
 
 @pytest.mark.parametrize("short", [True, False])
