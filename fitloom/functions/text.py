@@ -36,6 +36,11 @@ def is_integer(text: str) -> str:
     return f"(({text}) RLIKE {_padded(_INTEGER)})"
 
 
+def is_decimal(text: str) -> str:
+    """Whether a cell is ASCII digits with an optional sign, point, exponent and outer white space."""
+    return f"(({text}) RLIKE {_padded(_DECIMAL)})"
+
+
 def decimal_number(text: str) -> str:
     """The finite decimal number that a cell spells between its outer white space, else null."""
     return finite(f"try_cast(regexp_extract({text}, {_padded(_DECIMAL)}, 1) AS double)")

@@ -27,7 +27,7 @@ from fitloom.models.trees.nodes import (
     feature_matrix,
     unpack_nodes,
 )
-from fitloom.models.trees.splitting import Splitter, bin_edges
+from fitloom.models.trees.splitting import Splitter, find_gaps
 from fitloom.operators.arrays import to_matrix, vector_of
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.joins import join_lookup
@@ -150,11 +150,11 @@ def fit_tree(
     small = piece_rows(spark, examples.rows)
     top = unpack_nodes([], outputs)
     if examples.rows > small:
-        top = grow_by_levels(examples, Splitter(settings, examples.edges(), classes=True, small=small))
+        top = grow_by_levels(examples, Splitter(settings, examples.gaps(), classes=True, small=small))
 
     def finish(branch: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         values = feature_matrix(rows["features"], width)
-        splitter = Splitter(settings, bin_edges(values, None), classes=True)
+        splitter = Splitter(settings, find_gaps(values, None), classes=True)
         root, each_once = np.array([branch[0].as_py()]), np.ones((1, len(rows)), np.int64)
         nodes = splitter.grow(values, splitter.binned(values), to_matrix(rows["sums"], -1), each_once, root)
         found = {"nodes": [nodes.tobytes()], "size": [len(nodes)], "gains": [_gains(nodes, width)]}

@@ -26,11 +26,12 @@ from fitloom.models.trees.nodes import (
     feature_matrix,
     in_portions,
     mix,
+    never_drawn,
     number_of,
     tree_of,
     unpack_nodes,
 )
-from fitloom.models.trees.splitting import Splitter, bin_edges
+from fitloom.models.trees.splitting import Splitter, find_gaps
 from fitloom.operators.arrays import vector_of
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.ranking import rank_parameters, top_k
@@ -42,7 +43,7 @@ MAX_NODES = 1 << 23
 
 
 class TargetGrid(NamedTuple):
-    """Targets as whole ``step``s above ``low``: as fine as their sums allow in 64-bit integers."""
+    """Targets as whole ``step``s above ``low``, so that sums over rows or trees are exact in any order."""
 
     low: float
     high: float
@@ -50,31 +51,35 @@ class TargetGrid(NamedTuple):
 
     @classmethod
     def covering(cls, low: float, high: float, rows: int) -> TargetGrid:
-        return cls(low, high, (high - low) / 2 ** min(48, 60 - rows.bit_length()) or 1.0)
+        """The finest grid whose sums fit 64-bit integers."""
+        return cls(low, high, (high - low) / 2 ** min(40, 60 - rows.bit_length()) or 1.0)
 
-    def means(self, nodes: np.ndarray) -> np.ndarray:
-        return self.low + self.step * (nodes["totals"][:, -1] / nodes["totals"][:, DRAWS])
+    def value(self, steps: np.ndarray) -> np.ndarray:
+        return np.minimum(self.low + self.step * steps, self.high)
+
+
+def _mean_steps(nodes: np.ndarray) -> np.ndarray:
+    return nodes["totals"][:, -1] // nodes["totals"][:, DRAWS]
 
 
 class _Scorer:
     """Averages the trees for rows inside a task."""
 
     def __init__(self, nodes: np.ndarray, grid: TargetGrid, settings: TreeSettings) -> None:
-        self.router, self.means, self.grid, self.settings = Router(nodes), grid.means(nodes), grid, settings
+        self.router, self.means, self.grid, self.settings = Router(nodes), _mean_steps(nodes), grid, settings
 
     def __call__(self, features: np.ndarray, hashes: np.ndarray) -> dict[str, np.ndarray]:
-        total, unseen_total, unseen = np.zeros((3, len(features)))
+        total, unseen_total, unseen = np.zeros((3, len(features)), np.int64)
         for trees in in_portions(self.router.trees, len(features)):
             values = self.means[self.router.leaves(features, trees)]
-            left_out = draws(hashes, trees, self.settings) == 0
+            left_out = never_drawn(hashes, trees, self.settings)
             total += values.sum(axis=0)
             unseen_total += (values * left_out).sum(axis=0)
             unseen += left_out.sum(axis=0)
-        bounds = self.grid.low, self.grid.high
         return {
-            "predicted": np.clip(total / len(self.router.trees), *bounds),
+            "predicted": self.grid.value(total / len(self.router.trees)),
             "oob_trees": unseen.astype(np.int32),
-            "oob_predicted": np.clip(unseen_total / np.where(unseen > 0, unseen, np.nan), *bounds),
+            "oob_predicted": self.grid.value(unseen_total / np.where(unseen > 0, unseen, np.nan)),
         }
 
 
@@ -135,7 +140,8 @@ class Forest:
         """
         tree = np.unique(tree_of(self.nodes["key"]))[index : index + 1]
         nodes = self.nodes[np.isin(tree_of(self.nodes["key"]), tree)]
-        settings, width, root_mean = self.settings, len(self.features), self.grid.means(nodes[:1]).sum()
+        settings, width = self.settings, len(self.features)
+        root_mean = self.grid.value(_mean_steps(nodes)[0]) if len(nodes) else 0.0
 
         @F.arrow_udf("leaf long, drawn long")
         def route(vectors: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -195,7 +201,7 @@ def fit_forest(
     elif rows <= BROADCAST_ROWS.of(train.sparkSession):
         nodes = grow_by_trees(examples, settings)
     else:
-        nodes = grow_by_levels(examples, Splitter(settings, examples.edges()))
+        nodes = grow_by_levels(examples, Splitter(settings, examples.gaps()))
     return Forest(tuple(features), target, tuple(ids), settings, grid, nodes)
 
 
@@ -209,7 +215,7 @@ def _fit_series(
     grid = TargetGrid.covering(actual.min(), actual.max(), len(actual))
     sums = np.column_stack([np.ones(len(actual)), np.rint((actual - grid.low) / grid.step)]).astype(np.int64)
     hashes = mix(np.full(1, settings.seed), is_train.cumsum())
-    splitter = Splitter(settings, bin_edges(features[is_train], BINS))
+    splitter = Splitter(settings, find_gaps(features[is_train], BINS))
     grown = grow_trees(splitter, features[is_train], sums, hashes[is_train], np.arange(settings.trees))
     nodes = unpack_nodes([grown], outputs=1)
     if not len(nodes):

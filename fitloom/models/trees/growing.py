@@ -29,7 +29,7 @@ from fitloom.models.trees.nodes import (
     tree_of,
     unpack_nodes,
 )
-from fitloom.models.trees.splitting import Splitter, bin_edges, non_empty, row_amounts
+from fitloom.models.trees.splitting import Splitter, find_gaps, non_empty, row_amounts
 from fitloom.operators.arrays import to_matrix
 from fitloom.operators.columns import derive
 from fitloom.runtime import cores
@@ -53,9 +53,9 @@ class Examples:
     def binning_stride(self) -> int:
         return -(-self.rows // _BINNING_ROWS)
 
-    def edges(self) -> np.ndarray:
+    def gaps(self) -> np.ndarray:
         sample = self.table.where(f"hash % {self.binning_stride} = 0").select("features").toArrow()
-        return bin_edges(feature_matrix(sample["features"], self.width), BINS)
+        return find_gaps(feature_matrix(sample["features"], self.width), BINS)
 
 
 def grow_trees(
@@ -76,7 +76,7 @@ def grow_by_trees(examples: Examples, settings: TreeSettings) -> np.ndarray:
 
     def grow_share(task: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         features, hashes = feature_matrix(rows["features"], width), rows["hash"].to_numpy()
-        splitter = Splitter(settings, bin_edges(features[hashes % stride == 0], BINS))
+        splitter = Splitter(settings, find_gaps(features[hashes % stride == 0], BINS))
         share = np.arange(task[0].as_py(), settings.trees, tasks)
         return pa.table({"nodes": [grow_trees(splitter, features, to_matrix(rows["sums"], -1), hashes, share)]})
 
@@ -145,7 +145,7 @@ def _histograms(
 
     histogram = np.zeros((lines, len(keys) * splitter.node_cells), np.int64)
     for batch in batches:
-        features = feature_matrix(batch["features"], len(splitter.edges))
+        features = feature_matrix(batch["features"], splitter.width)
         bins, sums = splitter.binned(features), to_matrix(batch["sums"], lines - 1)
         for portion in in_portions(trees, len(batch)):
             drawn = draws(batch["hash"].to_numpy(), portion, splitter.settings)

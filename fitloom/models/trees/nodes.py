@@ -82,6 +82,11 @@ def draws(row_hashes: np.ndarray, trees: np.ndarray, settings: TreeSettings) ->
     return np.searchsorted(_POISSON_STEPS, mix(row_hashes[None, :], trees[:, None]))
 
 
+def never_drawn(row_hashes: np.ndarray, trees: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """Where ``draws`` is 0."""
+    return (mix(row_hashes[None, :], trees[:, None]) <= _POISSON_STEPS[0]) & settings.bootstrap
+
+
 def feature_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Features as finite numbers; a missing value counts as greater than all others."""
     return as_finite(to_matrix(vectors, width))

@@ -24,23 +24,28 @@ from fitloom.models.trees.nodes import (
 )
 
 
-def bin_edges(features: np.ndarray, bins: int | None) -> np.ndarray:
-    """Per feature, the thresholds between its bins, padded with infinity; without ``bins``, all of them.
+def find_gaps(features: np.ndarray, bins: int | None) -> np.ndarray:
+    """Per feature, the values on both sides of each gap between its bins, padded with infinity.
 
-    Bins narrow towards the extremes, where a few rows can carry much of the error.
+    Without ``bins``, every gap counts that is more than rounding error. Otherwise bins narrow
+    towards the extremes, where a few rows can carry much of the error.
     """
     per_feature = []
     for ordered in np.sort(features.T, axis=1):
-        steps = np.flatnonzero(ordered[1:] > ordered[:-1])
+        steps = np.flatnonzero(np.diff(ordered / 2) > 1e-12 * np.abs(ordered[1:]))
         if bins and len(steps) >= bins:
             ranks = (1 - np.cos(np.linspace(0, np.pi, bins + 1)[1:-1])) / 2 * (len(ordered) - 1)
             steps = steps[np.unique(np.minimum(np.searchsorted(steps, ranks), len(steps) - 1))]
-        middles = ordered[steps] / 2 + ordered[steps + 1] / 2
-        per_feature.append(np.where(middles < ordered[steps + 1], middles, ordered[steps]))
-    edges = np.full((len(per_feature), max(map(len, per_feature)) + 1), np.inf)
-    for padded, found in zip(edges, per_feature):
+        per_feature.append(ordered[steps[:, None] + [0, 1]])
+    gaps = np.full((len(per_feature), max(map(len, per_feature)) + 1, 2), np.inf)
+    for padded, found in zip(gaps, per_feature):
         padded[: len(found)] = found
-    return edges
+    return gaps
+
+
+def _threshold(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Just over halfway, so that a value exactly between the two goes left whatever its rounding error."""
+    return 0.499 * below + 0.501 * above
 
 
 @dataclass(frozen=True)
@@ -51,30 +56,36 @@ class Splitter:
     """
 
     settings: TreeSettings
-    edges: np.ndarray
+    gaps: np.ndarray
     classes: bool = False
     small: int = 0
 
+    @property
+    def width(self) -> int:
+        return len(self.gaps)
+
     @property
     def tried(self) -> int:
-        return min(self.settings.candidates or len(self.edges), len(self.edges))
+        return min(self.settings.candidates or self.width, self.width)
 
     @property
     def bin_bits(self) -> int:
-        return (self.edges.shape[1] - 1).bit_length()
+        return (self.gaps.shape[1] - 1).bit_length()
 
     @property
     def node_cells(self) -> int:
         return self.tried << self.bin_bits
 
     def binned(self, features: np.ndarray) -> np.ndarray:
-        bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, features.T)]
-        return np.column_stack(bins).astype(np.min_scalar_type(self.edges.shape[1] - 1))
+        bins = np.empty(features.shape, np.min_scalar_type(self.gaps.shape[1] - 1))
+        for j, gaps in enumerate(self.gaps):
+            bins[:, j] = np.searchsorted(_threshold(*gaps.T), features[:, j])
+        return bins
 
     def candidates(self, keys: np.ndarray) -> np.ndarray:
         """The features that each node tries, in a random order that also breaks ties."""
         node_hashes = mix(np.full(1, self.settings.seed), keys)
-        return np.argsort(mix(node_hashes[:, None], np.arange(len(self.edges))), axis=1)[:, : self.tried]
+        return np.argsort(mix(node_hashes[:, None], np.arange(self.width)), axis=1)[:, : self.tried]
 
     def cells(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """The cells, one per candidate, into which each of the rows falls within its open node."""
@@ -119,11 +130,11 @@ class Splitter:
         chosen = np.flatnonzero((best >= 0) & worthwhile)
         cut = cut[chosen]
         feature, mask = candidates.ravel()[run[cut]], (1 << self.bin_bits) - 1
-        below, above = self.edges[feature, cells[cut] & mask], self.edges[feature, (cells[cut + 1] & mask) - 1]
+        below, above = self.gaps[feature, cells[cut] & mask, 0], self.gaps[feature, (cells[cut + 1] & mask) - 1, 1]
 
         parents = _leaves(keys, totals.T)
         parents["feature"][chosen] = feature
-        parents["threshold"][chosen] = below / 2 + above / 2
+        parents["threshold"][chosen] = _threshold(below, above)
         parents["gain"][chosen] = (best * totals[DRAWS])[chosen]
         sides = np.stack([left[:, cut].T, (totals[:, chosen] - left[:, cut]).T], axis=1)
         children = _leaves((left_key(keys[chosen])[:, None] + [0, 1]).ravel(), sides.reshape(-1, len(totals)))

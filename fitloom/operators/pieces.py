@@ -110,7 +110,8 @@ def find_cuts(
     small table.
     """
     total = df.count()
-    size = min(piece_rows(df.sparkSession, total), max(total // min(at_least, MAX_PIECES), _SAMPLES_PER_PIECE))
+    even_share = max(total // min(at_least, MAX_PIECES), _SAMPLES_PER_PIECE)
+    size = min(piece_rows(df.sparkSession, total), even_share)
     if total <= size:
         return None
 
@@ -118,19 +119,20 @@ def find_cuts(
     reach = before + after
     step = max(min(size, _SAMPLES_PER_PIECE + 16 * reach), reach)
     sample = project(df, *keys, _place=row_of([*keys, *order])).sample(min(step / size, 1.0), seed=0)
-    along = f"OVER ({window(keys, ['_place'])})"
-    candidates = derive(
-        sample,
-        _number=f"row_number() {along}",
-        _marks=f"array(lag(_place, {before}) {along}, _place, lead(_place, {after}) {along})",
-        _tied=f"lag(_place, {(step + 1) // 2}) {along} <=> _place",
-    )
+    groups = aggregate(sample, keys, _places="sort_array(collect_list(_place))")
+    cuts = f"sequence({step}, size(_places) - {after + 1}, {step})"
     group = f"xxhash64({quote_all(keys)})" if keys else "0L"
+    long_groups = project(
+        groups.where(f"size(_places) > {step + after}"),
+        hash=group,
+        marks=f"flatten(transform({cuts}, i -> array(_places[i - {before}], _places[i], _places[i + {after}])))",
+        tied=f"exists({cuts}, i -> _places[i - {(step + 1) // 2}] = _places[i])",
+    )
     found = aggregate(
-        candidates.where(f"_number % {step} = 0 AND _marks[2] IS NOT NULL"),
-        marks=f"transform(sort_array(flatten(collect_list(_marks))), mark -> to_json(mark, {_JSON_OPTIONS}))",
-        groups=f"sort_array(collect_set({group}))",
-        tied="bool_or(_tied)",
+        long_groups,
+        marks=f"transform(sort_array(flatten(collect_list(marks))), mark -> to_json(mark, {_JSON_OPTIONS}))",
+        groups="sort_array(collect_set(hash))",
+        tied="bool_or(tied)",
     ).first()
     if not found.marks:
         return None

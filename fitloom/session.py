@@ -11,7 +11,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Intermediate results go when the DataFrames that read them do.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state, such as every student id seen, lives on disk instead of on the heap.
+    # Streaming state, such as every school's running means, lives on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -15,7 +15,7 @@ from fitloom.sources.csv_text import csv_sheets
 from fitloom.sources.schemas import ACCOUNT_BOOKS, ACCOUNT_FILES, ACCOUNT_HEADERS, MEASURES
 from fitloom.sources.sheets import sheet_records
 from fitloom.sources.storage import Location
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import read_files, read_table
 from fitloom.sources.workbooks import workbook_sheets
 
 ACCOUNTS_SHEET = "Merged Data"
@@ -32,21 +32,17 @@ _REASON_TO_REJECT = """
 
 def _id_from_name(pattern: str, group: int) -> str:
     """SQL for a number in a file's name, or for a hash of the name if it does not fit the pattern."""
-    name = "_metadata.file_name"
-    return f"coalesce(try_cast(regexp_extract({name}, {literal(pattern)}, {group}) AS bigint), xxhash64({name}))"
+    return f"coalesce(try_cast(regexp_extract(name, {literal(pattern)}, {group}) AS bigint), xxhash64(name))"
 
 
 def read_account_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``account_files/<economy_id>-<file_id>.csv`` if there is such a folder, else the table.
-
-    Spark does not list files of zero bytes.
-    """
+    """The files ``account_files/<economy_id>-<file_id>.csv`` if there is such a folder, else the table."""
     loose = Location(spark, folder) / ACCOUNT_FILES.name
     if not loose.exists():
         return read_table(spark, folder, ACCOUNT_FILES)
     name = r"^(\d+)-(\d+)\.csv$"
-    files = spark.read.text(loose.uri, wholetext=True, pathGlobFilter="*.csv")
-    return project(files, file_id=_id_from_name(name, 2), economy_id=_id_from_name(name, 1), csv_text="value")
+    ids = {"file_id": _id_from_name(name, 2), "economy_id": _id_from_name(name, 1)}
+    return project(read_files(spark, loose.uri, "*.csv"), **ids, csv_text="make_valid_utf8(string(content))")
 
 
 def read_account_books(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +50,8 @@ def read_account_books(spark: SparkSession, folder: str) -> DataFrame:
     loose = Location(spark, folder) / ACCOUNT_BOOKS.name
     if not loose.exists():
         return read_table(spark, folder, ACCOUNT_BOOKS)
-    files = spark.read.format("binaryFile").load(loose.uri, pathGlobFilter="*.xlsx")
-    return project(files, book_id=_id_from_name(r"^(\d+)\.xlsx$", 1), xlsx_bytes="content")
+    books = read_files(spark, loose.uri, "*.xlsx")
+    return project(books, book_id=_id_from_name(r"^(\d+)\.xlsx$", 1), xlsx_bytes="content")
 
 
 def file_sheets(files: DataFrame) -> DataFrame:
@@ -86,7 +82,7 @@ def parse_books(books: DataFrame) -> ParsedAccounts:
 
 def _parse(sheets: DataFrame, ids: Sequence[str], number: str) -> ParsedAccounts:
     numbers = derive_each(sheet_records(sheets, ids, ACCOUNT_HEADERS), ACCOUNT_HEADERS, parse_number)
-    judged = project(
+    records = project(
         derive(numbers, reason=_REASON_TO_REJECT),
         *ids,
         *MEASURES,
@@ -95,8 +91,8 @@ def _parse(sheets: DataFrame, ids: Sequence[str], number: str) -> ParsedAccounts
         acct_year="try_cast(acct_year AS int)",
         fields="if(reason IS NULL, NULL, fields)",
     )
-    judged = materialize(judged)
+    records = materialize(records)
     return ParsedAccounts(
-        accepted=project(judged.where("reason IS NULL"), *ids, number, "acct_year", *MEASURES),
-        rejected=project(judged.where("reason IS NOT NULL"), *ids, number, "reason", "fields"),
+        accepted=project(records.where("reason IS NULL"), *ids, number, "acct_year", *MEASURES),
+        rejected=project(records.where("reason IS NOT NULL"), *ids, number, "reason", "fields"),
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fitloom.functions.sql import literal, quote
-from fitloom.functions.text import decimal_number, is_integer, is_missing
+from fitloom.functions.text import is_decimal, is_integer, is_missing
 from fitloom.operators.columns import derive, project
 
 # Column types from the most to the least specific; a column has the least specific of its cells.
@@ -64,10 +64,7 @@ def column_catalog(sheets: DataFrame, ids: Sequence[str]) -> DataFrame:
     without a shuffle.
     """
     cell = "get(record.fields, i)"
-    kind = (
-        f"CASE WHEN {is_missing(cell)} THEN 0 WHEN {is_integer(cell)} THEN 1"
-        f" WHEN {decimal_number(cell)} IS NOT NULL THEN 2 ELSE 3 END"
-    )
+    kind = f"CASE WHEN {is_missing(cell)} THEN 0 WHEN {is_integer(cell)} THEN 1 ELSE if({is_decimal(cell)}, 2, 3) END"
     kinds = f"transform(filter(records, record -> size(record.fields) <= size(header)), record -> {kind})"
     columns = dedupe_headers(sheets).selectExpr(
         *map(quote, ids),

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fitloom.functions.sql import quote
-from fitloom.operators.columns import derive, project
+from fitloom.operators.columns import project
 from fitloom.operators.ranking import newest_rows
 from fitloom.runtime import shuffle_width
 from fitloom.sources.storage import Location
@@ -24,8 +25,15 @@ from fitloom.sources.storage import Location
 _BATCHES_REMEMBERED = 1000
 
 
+class _Commit(NamedTuple):
+    number: int
+    buckets: int
+    batches: list[str]
+    folders: list[str]
+
+
 class StoredTable:
-    """The table in ``folder``. The number of ``buckets`` is fixed by its first commit."""
+    """The table in ``folder``, bucketed by its ``entity`` column. Its first commit fixes the number of buckets."""
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, entity: str, buckets: int | None = None
@@ -33,73 +41,75 @@ class StoredTable:
         self._spark, self._entity = spark, entity
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._data, self._log = Location(spark, folder) / "data", Location(spark, folder) / "commits"
-        commits = self._log.names()
-        state = json.loads((self._log / commits[-1]).read_text()) if commits else {}
-        self._number, self._batches, self._folders = state.get("number", 0), state.get("batches", []), state.get("folders", [])
-        self.buckets = state.get("buckets") or buckets or shuffle_width(spark)
+        if commits := self._log.names():
+            self._last = _Commit(**json.loads((self._log / commits[-1]).read_text()))
+        else:
+            self._last = _Commit(0, buckets or shuffle_width(spark), [], [])
 
     def has_batch(self, batch: str) -> bool:
-        return batch in self._batches
+        return batch in self._last.batches
 
-    def buckets_touched_by(self, rows: DataFrame) -> set[int]:
-        """The buckets whose stored rows have to be merged with these."""
-        return {row[0] for row in rows.selectExpr(self._bucket).distinct().collect()} if self._folders else set()
+    def read(self) -> DataFrame:
+        """The rows as last committed."""
+        return self._read(self._last.folders)
 
-    def last_written(self) -> set[int]:
-        """The buckets that the latest commit wrote rows to."""
-        return {_bucket_of(folder) for folder in self._folders if folder.startswith(f"{self._number:010d}-")}
+    def read_entities(self, entities: DataFrame) -> DataFrame:
+        """The rows of the entities that a stored table names, from just their buckets."""
+        return self._read(self._folders_of(entities)).join(project(entities, self._entity), self._entity, "semi")
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows as last committed, from all buckets or from some."""
-        wanted = [folder for folder in self._folders if buckets is None or _bucket_of(folder) in buckets]
-        if not wanted:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*((self._data / folder).uri for folder in wanted))
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add rows beside the stored ones."""
+        self._commit(batch, (), self._by_bucket(rows))
+
+    def replace_entities(self, batch: str, entities: DataFrame, rows: DataFrame) -> None:
+        """Drop all rows of the entities that a stored table names, and store ``rows`` for them instead."""
+        touched = self._folders_of(entities)
+        others = self._read(touched).join(project(entities, self._entity), self._entity, "anti")
+        self._commit(batch, touched, self._by_bucket(others.unionByName(rows)))
 
     def upsert(self, batch: str, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Keep the row with the greatest ``version`` per key. ``rows`` is read twice."""
         if self.has_batch(batch):
             return
-        touched = self.buckets_touched_by(rows)
+        touched = self._folders_of(rows)
         # The batch is reduced on its own first, since one key may hold much of it.
-        merged = self._by_bucket(self.read(touched).unionByName(newest_rows(rows, keys, version)))
+        merged = self._by_bucket(self._read(touched).unionByName(newest_rows(rows, keys, version)))
         self._commit(batch, touched, newest_rows(merged, ["bucket", *keys], version) if touched else merged)
 
-    def replace(self, batch: str, buckets: Collection[int], rows: DataFrame) -> None:
-        """Drop what the buckets hold and store ``rows`` instead."""
-        self._commit(batch, buckets, self._by_bucket(rows))
-
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add rows without a shuffle; every task writes one file per bucket."""
-        self._commit(batch, (), self._bucketed(rows))
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced buckets and unfinished batches, for a retention job to remove."""
         written = {f"{write}/{bucket}" for write in self._data.names() for bucket in (self._data / write).names()}
-        return [(self._data / folder).uri for folder in sorted(written - set(self._folders))]
+        return [(self._data / folder).uri for folder in sorted(written - set(self._last.folders))]
 
     @property
     def _bucket(self) -> str:
-        return f"int(pmod(xxhash64({quote(self._entity)}), {self.buckets}))"
+        return f"int(pmod(xxhash64({quote(self._entity)}), {self._last.buckets}))"
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        if not self._last.folders:
+            return []
+        buckets = {f"bucket={row[0]}" for row in rows.selectExpr(self._bucket).distinct().collect()}
+        return [folder for folder in self._last.folders if folder.partition("/")[2] in buckets]
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return derive(project(rows, *self._schema.names), bucket=self._bucket)
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*((self._data / folder).uri for folder in folders))
 
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return self._bucketed(rows).repartitionById(self.buckets, "bucket")
+        return project(rows, *self._schema.names, bucket=self._bucket).repartitionById(self._last.buckets, "bucket")
 
-    def _commit(self, batch: str, dropped: Collection[int], rows: DataFrame) -> None:
+    def _commit(self, batch: str, replaced: Sequence[str], rows: DataFrame) -> None:
         if self.has_batch(batch):
             return
-        number, batches = self._number + 1, [*self._batches, batch][-_BATCHES_REMEMBERED:]
+        number = self._last.number + 1
         write = f"{number:010d}-{uuid.uuid4().hex}"
         rows.write.parquet((self._data / write).uri, partitionBy="bucket")
-        folders = [folder for folder in self._folders if _bucket_of(folder) not in dropped]
-        folders += [f"{write}/{bucket}" for bucket in (self._data / write).names()]
-        state = {"number": number, "buckets": self.buckets, "batches": batches, "folders": folders}
-        self._log.publish_text(f"{number:010d}.json", json.dumps(state))
-        self._number, self._batches, self._folders = number, batches, folders
-
-
-def _bucket_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+        written = [f"{write}/{bucket}" for bucket in (self._data / write).names()]
+        commit = self._last._replace(
+            number=number,
+            batches=[*self._last.batches, batch][-_BATCHES_REMEMBERED:],
+            folders=sorted(set(self._last.folders) - set(replaced)) + written,
+        )
+        self._log.publish_text(f"{number:010d}.json", json.dumps(commit._asdict()))
+        self._last = commit

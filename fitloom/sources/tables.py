@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fitloom.functions.sql import literal, quote
 from fitloom.functions.text import is_missing
 from fitloom.operators.columns import null_non_finite, project
+from fitloom.runtime import parameter_table
 from fitloom.sources.schemas import Table
 from fitloom.sources.storage import Location
 
@@ -58,6 +59,15 @@ def check_columns(df: DataFrame, table: Table, needed: Sequence[str] | None = No
         raise ValueError(f"Table {table.name} is not as declared: {'; '.join(faults)}.")
 
 
+def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The URL-encoded ``name`` and the binary ``content`` of each file, which is null if it has no bytes."""
+    scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    files = project(scan, name="substring_index(_metadata.file_path, '/', -1)", content="content")
+    # Spark lists empty files but gives no row for them, and they too have to be reported.
+    listed = parameter_table(spark, ([path.rpartition("/")[2]] for path in scan.inputFiles()), "name string")
+    return files.unionByName(listed.join(files.select("name"), "name", "anti"), allowMissingColumns=True)
+
+
 def dedupe_names(names: Iterable[str]) -> list[str]:
     """The second column called X becomes X.1, the third X.2, and so on."""
     seen, unique = Counter(), []

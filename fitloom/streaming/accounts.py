@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.plans.accounts.features import FOREST_FEATURES, GROWTH_INPUTS, growth_table
 from fitloom.plans.accounts.releases import ECONOMY_YEAR, HISTORIES, CurrentAccounts
+from fitloom.runtime import materialize
 from fitloom.sources.deliveries import parse_files
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import ACCOUNT_FILES, MEASURES, YEARLY_ACCOUNTS
@@ -35,17 +36,18 @@ def stream_growth_features(spark: SparkSession, folder: str, output: str | None
     """Keep the forest's ``features`` current as new years and revisions of old ones arrive.
 
     A revision reaches the year before it and, through carried values, any year after it. So the
-    current ``accounts`` are kept too, and the buckets that a batch touches are derived anew.
+    current ``accounts`` are kept too, and each economy that a batch touches is derived anew.
     """
     out = Output(spark, output)
     accounts = CurrentAccounts(out, GROWTH_INPUTS)
-    schema = growth_table(accounts.table.read(()), HISTORIES, FOREST_FEATURES).schema
-    features = StoredTable(spark, out.path("features"), schema, "economy_id", accounts.table.buckets)
+    schema = growth_table(accounts.table.read(), HISTORIES, FOREST_FEATURES).schema
+    features = StoredTable(spark, out.path("features"), schema, "economy_id")
 
     def store(batch: str, releases: DataFrame) -> None:
         accounts.merge(batch, releases)
-        touched = accounts.table.last_written()
-        features.replace(batch, touched, growth_table(accounts.table.read(touched), HISTORIES, FOREST_FEATURES))
+        touched = materialize(releases.select("economy_id").distinct())
+        histories = accounts.table.read_entities(touched)
+        features.replace_entities(batch, touched, growth_table(histories, HISTORIES, FOREST_FEATURES))
 
     drain(read_stream(spark, folder, YEARLY_ACCOUNTS).select("record_id", *ECONOMY_YEAR, *GROWTH_INPUTS), out, store)
     return features.read()

@@ -28,8 +28,9 @@ def stream_height_regression(spark: SparkSession, folder: str, output: str | Non
     columns = f"{_DAY} date, n long, slope double, intercept double, r2 double"
     fits = StoredTable(spark, out.path("fits"), columns, _DAY, buckets=1)
 
-    def store(batch: str, days: DataFrame) -> None:
-        fits.replace(batch, range(fits.buckets), lines_from(running_moments(materialize(days), _DAY), [_DAY]))
+    def store(batch: str, state: DataFrame) -> None:
+        days = materialize(state)
+        fits.replace_entities(batch, days, lines_from(running_moments(days, _DAY), [_DAY]))
 
     drain(line_moments(_arriving_children(spark, folder), "age_months", HEIGHT, [_DAY]), out, store, mode="complete")
     return fits.read()

@@ -7,10 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.numbers import below_flag
-from fitloom.operators.columns import aggregate, null_non_finite, project
+from fitloom.functions.sql import quote_all
+from fitloom.operators.columns import aggregate, null_non_finite, other_columns, project
 from fitloom.operators.ranking import top_k
 from fitloom.operators.series import add_features, growth_against_trend
 from fitloom.plans.indicators.features import READINGS
+from fitloom.runtime import materialize
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import INDICATOR_POINTS
 from fitloom.sources.stored_table import StoredTable
@@ -24,8 +26,8 @@ _TREND = "growth double, prior_mean double, prior_std double, trend_dev double,
 _STATE = f"series_id long, n long, {_READING}, {_TREND}, recent array<struct<{_READING}>>"
 
 
-def advance_trends(state: DataFrame, readings: DataFrame) -> DataFrame:
-    """The state of the series after more readings, which are cut down before they are shuffled."""
+def _advance(state: DataFrame, readings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The state of the series after ``arrived`` more readings, which are cut down before they are shuffled."""
     known = state.selectExpr("series_id", "inline(recent)")
     recent = top_k(known.unionByName(readings), _READINGS_KEPT, READINGS.order, READINGS.keys).drop("position")
     flag = {"is_decline": below_flag("growth")}
@@ -33,11 +35,10 @@ def advance_trends(state: DataFrame, readings: DataFrame) -> DataFrame:
     latest = aggregate(
         trends,
         READINGS.keys,
-        latest=f"max(struct({', '.join(trends.columns[1:])}))",
+        latest=f"max(struct({quote_all(other_columns(trends, READINGS.keys))}))",
         recent="collect_list(struct(observed_at, point_id, amount))",
     )
-    tallies = project(state, "series_id", "n").union(project(readings, "series_id", n="1L"))
-    counts = aggregate(tallies, READINGS.keys, n="sum(n)")
+    counts = aggregate(project(state, "series_id", "n").union(arrived), READINGS.keys, n="sum(n)")
     return counts.join(latest, "series_id").selectExpr("series_id", "n", "latest.*", "recent")
 
 
@@ -47,8 +48,8 @@ def stream_series_trend(spark: SparkSession, folder: str, output: str | None = N
     trends = StoredTable(spark, out.path("trends"), _STATE, "series_id")
 
     def store(batch: str, readings: DataFrame) -> None:
-        touched = trends.buckets_touched_by(readings)
-        trends.replace(batch, touched, advance_trends(trends.read(touched), readings))
+        arrived = materialize(aggregate(readings, READINGS.keys, n="count(*)"))
+        trends.replace_entities(batch, arrived, _advance(trends.read_entities(arrived), readings, arrived))
 
     drain(null_non_finite(read_stream(spark, folder, INDICATOR_POINTS)).where("amount IS NOT NULL"), out, store)
     latest = ["point_id", "observed_at", "amount", "growth", "prior_mean", "prior_std", "trend_dev", "is_decline"]

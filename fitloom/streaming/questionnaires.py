@@ -39,18 +39,20 @@ def stream_teacher_means(spark: SparkSession, folder: str, output: str | None =
 def stream_student_context(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append each student to ``students`` once, however often they are sent, with their school's context.
 
-    A repeat may come at any time, so the stream's state holds every id. For large studies, run it
-    with the RocksDB state store, as ``fitloom.session.build_session`` does.
+    A repeat may come at any time. The stored table itself tells who has been seen, so the stream
+    keeps no state that would grow with the study.
     """
     out = Output(spark, output)
     context = materialize(school_context(read_table(spark, folder, TEACHERS), read_table(spark, folder, SCHOOLS)))
     schools = context.count()
     arriving = project(read_stream(spark, folder, STUDENTS), "idstud", *SCHOOL, "submitted_at", PLAN_CAPACITY)
     schema = StructType(arriving.schema.fields + context.drop(*SCHOOL).schema.fields)
-    students = StoredTable(spark, out.path("students"), schema, "idstud", buckets=1)
+    students = StoredTable(spark, out.path("students"), schema, "idstud")
 
-    def store(batch: str, new: DataFrame) -> None:
-        students.append(batch, join_lookup(materialize(new), context, SCHOOL, max_rows=schools))
+    def store(batch: str, sent: DataFrame) -> None:
+        distinct = materialize(sent.distinct())
+        new = distinct.join(students.read_entities(distinct).select("idstud"), "idstud", "anti")
+        students.append(batch, join_lookup(new, context, SCHOOL, max_rows=schools))
 
-    drain(arriving.where("idschool IS NOT NULL").dropDuplicates(["idstud"]), out, store)
+    drain(arriving.where("idschool IS NOT NULL"), out, store)
     return students.read()

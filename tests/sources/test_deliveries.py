@@ -109,7 +109,10 @@ def test_csv_files_can_lie_in_a_folder(spark, tmp_path):
     (tmp_path / "account_files").mkdir()
     (tmp_path / "account_files" / "12-34.csv").write_bytes(ODD_FILES[5].encode())
     (tmp_path / "account_files" / "readme.txt").write_text("Year\n2000\n")
-    loaded = loading.accounts_csv_load(spark, str(tmp_path))
+    (tmp_path / "account_files" / "12-35.csv").touch()
+    (tmp_path / "account_files" / "no ids, 100%.csv").write_text("Year\n")
+    loaded = loading.accounts_csv_load(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(pq.read_table(tmp_path / "out" / "quarantine")["reason"].to_pylist()) == ["empty", "no_records"]
     found = loaded.select("economy_id", "file_id", "acct_year", "consumption", "consumption_1").sort("acct_year")
     assert found.collect() == [(12, 34, 2000, 1234.5, 2.0), (12, 34, 2001, None, None)]
 
