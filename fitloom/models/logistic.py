@@ -108,4 +108,5 @@ def coefficient_table(spark: SparkSession, model: LogisticModel | None) -> DataF
             for (k, j), coefficient in np.ndenumerate(model.coefficients)
         ]
     label = f"label {model.label_type if model else 'int'}"
-    return parameter_table(spark, rows, f"{label}, term string, class_rows long, class_weight double, coefficient double")
+    columns = f"{label}, term string, class_rows long, class_weight double, coefficient double"
+    return parameter_table(spark, rows, columns)

@@ -87,7 +87,8 @@ class ClassificationTree:
         sizes = [(branch, -(-count // most)) for branch, count in patterns.groupBy("branch").count().collect()]
 
         def with_portions(table: DataFrame) -> DataFrame:
-            return table.join(F.broadcast(parameter_table(df.sparkSession, sizes, "branch int, portions long")), "branch")
+            portions = parameter_table(df.sparkSession, sizes, "branch int, portions long")
+            return table.join(F.broadcast(portions), "branch")
 
         rows = derive(with_portions(patterns), portion="pmod(xxhash64(features), portions)")
         copies = derive(with_portions(self.branches), portion="explode(sequence(0, portions - 1))")

@@ -11,7 +11,8 @@ _TREND = f"""
     growth, {rolling("avg", "growth", 3, 1)} AS prior_mean, {rolling("stddev_samp", "growth", 3, 1)} AS prior_std,
     growth - prior_mean AS trend_dev"""
 
-REPEATED_TIMES = "SELECT series_id, observed_at, count(*) AS n_rows FROM indicator_points GROUP BY ALL HAVING n_rows > 1"
+REPEATED_TIMES = """
+SELECT series_id, observed_at, count(*) AS n_rows FROM indicator_points GROUP BY ALL HAVING n_rows > 1"""
 
 GROWTH_RATES = f"""
 SELECT {_READING}, amount / nullif(lag(amount) OVER w, 0) - 1 AS growth,

@@ -34,14 +34,16 @@ def test_the_whole_study_from_a_csv_file(spark, odd_tables, tmp_path):
 
 
 def test_fit_summaries(spark, odd_tables, either_size):
-    children, found = read_children(odd_tables), {row.model: row for row in study.ols_fit_summary(spark, odd_tables).collect()}
+    children = read_children(odd_tables)
+    found = {row.model: row for row in study.ols_fit_summary(spark, odd_tables).collect()}
     for model, predictors in study.MODELS.items():
         _, residuals = plain_fit(children, model)
         n, k, rss = len(residuals), len(predictors), residuals @ residuals
         tss = n * children.dropna(subset=list(predictors))["height_feet"].var(ddof=0)
         noise = rss / (n - k - 1)
         quality = [noise**0.5, 1 - rss / tss, 1 - noise / (tss / (n - 1)), (tss - rss) / k / noise, 0]
-        assert found[model][1:] == pytest.approx([n, k, n - k - 1, *np.quantile(residuals, np.linspace(0, 1, 5)), *quality])
+        quartiles = np.quantile(residuals, np.linspace(0, 1, 5))
+        assert found[model][1:] == pytest.approx([n, k, n - k - 1, *quartiles, *quality])
 
 
 @pytest.mark.parametrize("source", ["tables", "odd_tables"])

@@ -16,6 +16,7 @@ def test_sketched_scaling_uses_training_readings_of_the_right_rank(spark, reques
 
     trained = amounts.where(readings["observed_at"].dt.year <= 2014).groupby(readings["series_id"])
     for name, p in {"q1": 0.25, "center": 0.5, "q3": 0.75}.items():
-        low, high = trained.transform("quantile", p - 0.001, "lower"), trained.transform("quantile", p + 0.001, "higher")
+        low = trained.transform("quantile", p - 0.001, "lower")
+        high = trained.transform("quantile", p + 0.001, "higher")
         assert found[name].isna().equals(low.isna())
         assert found[name].between(low, high).equals(low.notna())

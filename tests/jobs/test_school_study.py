@@ -84,12 +84,13 @@ def test_the_tree_agrees_with_a_plain_one(spark, tables, students, plain_tree):
 
     predicted = frame(classifiers.tree_class_predictions(spark, tables), "idstud")["predicted"]
     hits, plain_hits = (guess == students.label for guess in (predicted, plain_tree.predicted.argmax(axis=1)))
-    np.testing.assert_allclose(hits.groupby(students.train).mean(), plain_hits.groupby(students.train).mean(), atol=0.02)
+    assert (hits.groupby(students.train).mean() - plain_hits.groupby(students.train).mean()).abs().max() <= 0.02
 
     selected = ranked.loc[ranked["selected"], "item"]
     found = frame(classifiers.selected_items_classifier(spark, tables), "idstud")
     assert set(found["selected_items"]) == {",".join(selected)}
-    np.testing.assert_allclose(found["top_probability"], best_probabilities(students, selected)[1].max(axis=1), atol=1e-3)
+    _, probabilities = best_probabilities(students, selected)
+    np.testing.assert_allclose(found["top_probability"], probabilities.max(axis=1), atol=1e-3)
 
 
 def test_principal_components(spark, tables, students):

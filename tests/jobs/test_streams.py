@@ -86,7 +86,8 @@ def test_a_revision_can_take_a_feature_row_away(spark, tmp_path):
         return (record, 1, year, *[figure] * len(schemas.MEASURES), None)
 
     def labelled_years() -> list[int]:
-        return [row.acct_year for row in JOBS["stream_growth_features"](spark, str(tmp_path), str(tmp_path / "out")).collect()]
+        features = JOBS["stream_growth_features"](spark, str(tmp_path), str(tmp_path / "out"))
+        return [row.acct_year for row in features.collect()]
 
     deliver(tmp_path, schemas.YEARLY_ACCOUNTS, [release(1, 2000, "100"), release(2, 2001, "110")])
     assert labelled_years() == [2000]
@@ -100,7 +101,8 @@ def test_the_newest_delivery_wins_whenever_it_arrives(spark, tmp_path):
 
     deliver(tmp_path, schemas.ACCOUNT_FILES, [(5, 1, "Year,Services\n2001,7\n2001,\n2002,9\nSource"), (6, 2, "")])
     run_into_crash(run, after_commit=True)
-    deliver(tmp_path, schemas.ACCOUNT_FILES, [(4, 1, "Year,Services\n2000,1\n2001,2"), (7, 1, 'Year,Services\n2002,"3')])
+    older, broken = (4, 1, "Year,Services\n2000,1\n2001,2"), (7, 1, 'Year,Services\n2002,"3')
+    deliver(tmp_path, schemas.ACCOUNT_FILES, [older, broken])
     found = run().select("acct_year", "file_id", "record_no", "services").sort("acct_year").collect()
     assert found == [(2000, 4, 1, 1.0), (2001, 5, 2, None), (2002, 5, 3, 9.0)]
     rejects = pq.read_table(tmp_path / "out" / "quarantine" / "data")

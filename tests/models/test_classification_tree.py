@@ -36,7 +36,8 @@ def test_a_shallow_tree_is_the_exact_gini_tree(spark, rows):
     df = from_pandas(spark, rows)
     shallow = fit_tree(df, FEATURES, "label", max_depth=3)
     np.testing.assert_allclose(shallow.shares, plain.importances, atol=1e-12)
-    assert frame(shallow.predict(df), "id")["predicted"].tolist() == list(indicators.columns[plain.predicted.argmax(axis=1)])
+    votes = indicators.columns[plain.predicted.argmax(axis=1)]
+    assert frame(shallow.predict(df), "id")["predicted"].tolist() == votes.tolist()
     assert shallow.select(0.08) == ["a", "b"]
 
 

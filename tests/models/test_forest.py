@@ -42,7 +42,8 @@ def test_one_tree_on_all_rows_is_the_exact_greedy_tree(spark, rows):
 
 def test_the_forest_is_as_good_as_a_plain_one(spark, rows, forest):
     x, y = rows[FEATURES].to_numpy(), rows[["y"]].to_numpy()
-    plain, found = plain_forest(x[:400], y[:400], x[400:], SETTINGS), frame(forest.predict(from_pandas(spark, rows)), "id")
+    plain = plain_forest(x[:400], y[:400], x[400:], SETTINGS)
+    found = frame(forest.predict(from_pandas(spark, rows)), "id")
     assert rmse(y[400:], found["predicted"][400:]) < 1.05 * rmse(y[400:], plain.predicted)
     assert r2(y[:400], found["oob_predicted"][:400]) == pytest.approx(r2(y[:400], plain.oob_predicted), abs=0.02)
     assert found["oob_trees"].mean() == pytest.approx(60 / np.e, rel=0.03)
@@ -61,7 +62,8 @@ def test_scaling_the_features_changes_no_prediction(spark, rows, forest):
     scaled = rows.copy()
     scaled[FEATURES] = robust_scaled(rows[FEATURES][:400].to_numpy(), rows[FEATURES].to_numpy())
     found = grow(spark, scaled[:400]).predict(from_pandas(spark, scaled[400:]))
-    assert_same_rows(found.select("id", "predicted"), forest.predict(from_pandas(spark, rows[400:])).select("id", "predicted"))
+    expected = forest.predict(from_pandas(spark, rows[400:]))
+    assert_same_rows(found.select("id", "predicted"), expected.select("id", "predicted"))
 
 
 def test_depth_and_leaf_limits_hold(forest):
@@ -122,4 +124,5 @@ def test_a_forest_per_series_sees_only_its_own_training_rows(spark, rows):
     tested = frame(models.predictions("train_rows", "oob_r2").where("role = 'test'"))
     assert set(tested["train_rows"]) == {200}
     assert tested["oob_r2"].mean() == pytest.approx(r2(tested["actual"], tested["predicted"]), abs=0.05)
-    assert frame(series_importances(models, FEATURES, 2), "key", "position")["feature"].tolist() == ["signal", "weak"] * 2
+    top_two = frame(series_importances(models, FEATURES, 2), "key", "position")
+    assert top_two["feature"].tolist() == ["signal", "weak"] * 2

@@ -32,7 +32,8 @@ def test_the_path_is_optimal_with_collinear_features_and_few_rows(rows, width, s
 def rows() -> pd.DataFrame:
     generator = np.random.default_rng(0)
     rows = pd.DataFrame({"key": np.repeat([0, 1, 2], 26), "year": np.tile(np.arange(1990, 2016), 3), "flat": 0.1})
-    rows = rows.assign(big=generator.normal(5e4, 1e3, 78), small=generator.normal(size=78), flag=generator.random(78) < 0.15)
+    rows = rows.assign(big=generator.normal(5e4, 1e3, 78), small=generator.normal(size=78))
+    rows["flag"] = generator.random(78) < 0.15
     y = rows.big / 1e3 - rows.flag + generator.normal(size=78)
     return rows.assign(flag=rows.flag.astype("int32"), y=y, role=np.where(rows.year < 2013, "train", "test"))
 
@@ -49,10 +50,12 @@ def test_the_search_matches_plain_cross_validation(spark, rows, either_size):
     tuning = tune_lasso(df, FEATURES, "y", "year", ALPHAS)
     found = frame(search_table(spark, tuning), "fold", "alpha_index")
     np.testing.assert_allclose(found["mse"], errors.ravel(), rtol=1e-8)
-    assert found[["train_rows", "test_rows"]].drop_duplicates().to_numpy().tolist() == [[18 + 12 * i, 12] for i in range(5)]
+    sizes = found[["train_rows", "test_rows"]].drop_duplicates()
+    assert sizes.to_numpy().tolist() == [[18 + 12 * fold, 12] for fold in range(5)]
     assert tuning.alpha == ALPHAS[errors.mean(axis=0).argmin()]
     intercept, weights = coordinate_descent(x, y, tuning.alpha)
-    np.testing.assert_allclose(frame(predict(df, tuning.model(FEATURES)))["predicted"], intercept + x @ weights, rtol=1e-9)
+    predicted = frame(predict(df, tuning.model(FEATURES)))["predicted"]
+    np.testing.assert_allclose(predicted, intercept + x @ weights, rtol=1e-9)
 
 
 def test_ties_go_to_the_largest_penalty(spark, rows):

@@ -30,7 +30,8 @@ def test_the_fit_is_the_optimum(spark, rows, classes):
     found, expected = frame(scored), softmax(best[:, 0] + rows[FEATURES].to_numpy() @ best[:, 1:].T)
     np.testing.assert_allclose(np.stack(found["probabilities"]), expected, atol=1e-4)
     np.testing.assert_allclose(found["top_probability"], expected.max(axis=1), atol=1e-4)
-    np.testing.assert_allclose(found["own"], (expected * np.equal.outer(rows.label.to_numpy(), classes)).sum(axis=1), atol=1e-4)
+    is_own = np.equal.outer(rows.label.to_numpy(), classes)
+    np.testing.assert_allclose(found["own"], (expected * is_own).sum(axis=1), atol=1e-4)
     assert found["predicted"].tolist() == np.take(classes, expected.argmax(axis=1)).tolist()
 
 
@@ -50,4 +51,5 @@ def test_an_id_is_refused_as_a_label(spark):
 
 def test_the_lookup_takes_the_smallest_commonest_label(spark):
     train = from_pandas(spark, pd.DataFrame({"id": [0, 0, 0, 1, 1], "label": [1, 2, 2, 5, 4]}))
-    assert sorted(predict_by_lookup(train, spark.range(3), ["id"], "label", default=0).collect()) == [(0, 2), (1, 4), (2, 0)]
+    predicted = predict_by_lookup(train, spark.range(3), ["id"], "label", default=0)
+    assert sorted(predicted.collect()) == [(0, 2), (1, 4), (2, 0)]

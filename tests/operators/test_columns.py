@@ -39,4 +39,5 @@ def test_stacking_keeps_names_and_nulls(table):
 
 
 def test_columns_are_listed_in_order(table):
-    assert columns.list_columns(table).collect() == [(0, "id", "int"), (1, "Personal saving", "double"), (2, "saving.1", "double")]
+    listed = columns.list_columns(table).collect()
+    assert listed == [(0, "id", "int"), (1, "Personal saving", "double"), (2, "saving.1", "double")]

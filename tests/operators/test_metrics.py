@@ -15,13 +15,15 @@ def test_regression_metrics(spark):
 
 def test_constant_targets_score_one_or_zero(spark):
     rows = [(0, 0.1, 0.1)] * 7 + [(1, 0.1, 0.3)] * 7 + [(2, 0.1, 0.1), (2, 0.1, 0.2)]
-    scores = metrics.regression_metrics(parameter_table(spark, rows, "key int, actual double, predicted double"), ["key"])
+    predictions = parameter_table(spark, rows, "key int, actual double, predicted double")
+    scores = metrics.regression_metrics(predictions, ["key"])
     assert sorted(scores.select("key", "r2", "explained_variance").collect()) == [(0, 1, 1), (1, 0, 1), (2, 0, 0)]
 
 
 def test_the_gap_is_taken_between_rounded_scores(spark):
     rows = [("train", 0.0, 0.0), ("train", 2.0, 1.989), ("test", 0.0, 0.0), ("test", 2.0, 1.0)]
-    scores = metrics.holdout_scores(parameter_table(spark, rows, "role string, actual double, predicted double")).first()
+    predictions = parameter_table(spark, rows, "role string, actual double, predicted double")
+    scores = metrics.holdout_scores(predictions).first()
     assert (scores.r2_train, scores.r2_test, scores.gap, scores.mae) == pytest.approx((0.9999395, 0.5, 0.4999, 0.5))
 
 

@@ -8,7 +8,13 @@ from tests.support.compare import frame
 from tests.support.spark import from_pandas
 
 ROWS = pd.DataFrame(
-    {"a.1": np.arange(90.0) ** 2 + 1e9, "constant": 0.1, "empty": nan, "single": [5.0] + [nan] * 89, "whole": [1, 2, 2] * 30}
+    {
+        "a.1": np.arange(90.0) ** 2 + 1e9,
+        "constant": 0.1,
+        "empty": nan,
+        "single": [5.0] + [nan] * 89,
+        "whole": [1, 2, 2] * 30,
+    }
 )
 
 

@@ -33,7 +33,8 @@ def test_quantiles_are_exact(spark, values, either_size):
 @pytest.mark.parametrize("short", [True, False])
 def test_a_weight_counts_like_repeated_rows(spark, values, short, as_if_large):
     found = frame(quantiles(from_pandas(spark, values), "x", WANTED, ["key"], weight="times", short=short), "key")
-    np.testing.assert_allclose(found[list(WANTED)], expected(values.loc[values.index.repeat(values["times"])]), atol=1e-12)
+    repeated = values.loc[values.index.repeat(values["times"])]
+    np.testing.assert_allclose(found[list(WANTED)], expected(repeated), atol=1e-12)
 
 
 def test_every_row_can_carry_its_groups_quantiles(spark, values):

@@ -37,7 +37,8 @@ def test_top_k_is_cut_before_the_shuffle(spark):
 
 
 def test_the_newest_row_wins_whole(spark):
-    rows = parameter_table(spark, [(1, 1, 9, "old"), (1, 2, 1, None), (2, 1, 1, "only")], "k int, a int, b int, v string")
+    versions = [(1, 1, 9, "old"), (1, 2, 1, None), (2, 1, 1, "only")]
+    rows = parameter_table(spark, versions, "k int, a int, b int, v string")
     assert sorted(newest_rows(rows, ["k"], ["a", "b"]).collect()) == [(1, 2, 1, None), (2, 1, 1, "only")]
 
 

@@ -42,4 +42,5 @@ def test_period_folds_count_periods_and_not_their_distance():
 def test_balanced_weights_come_from_training_rows_only(spark, either_size):
     rows = [(0, "train")] * 3 + [(1, "train"), (1, "test"), (2, "test")]
     weighted = splits.add_balanced_weights(parameter_table(spark, rows, "label int, role string"), "label")
-    assert [row.weight for row in weighted.sort("role", "label").collect()] == pytest.approx([None, None] + [2 / 3] * 3 + [2])
+    weights = [row.weight for row in weighted.sort("role", "label").collect()]
+    assert weights == pytest.approx([None, None, 2 / 3, 2 / 3, 2 / 3, 2])

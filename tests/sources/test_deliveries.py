@@ -16,11 +16,11 @@ from tests.support.plain_files import build_workbook, csv_records, decimal, type
 CONSUMPTION = ACCOUNT_HEADERS["consumption"]
 ODD_FILES = [
     None,
-    "﻿\r\n\n",
+    "\ufeff\r\n\n",
     "Year\n",
     'Year,Services\n2000,"1,2',
     'Year,Services\n2000,"ends in a doubled quote""\n',
-    f'﻿"Year",{CONSUMPTION},{CONSUMPTION},{CONSUMPTION}\r\n\r\n2000,"1,234.5",2,3\r\n"2,001.0",(D)\r\n',
+    f'\ufeff"Year",{CONSUMPTION},{CONSUMPTION},{CONSUMPTION}\r\n\r\n2000,"1,234.5",2,3\r\n"2,001.0",(D)\r\n',
     '\nServices,services ,Year,Notes\n1,2,2000,"two\n\nlines, ""quoted"""\n1,2,2001,x,extra\n""\n \n4,,2000',
     'Year,,\n0\n10000\n1999.5\nSource: a 5" disk\n1\n9999,,"' + "long " * 20_000 + '"',
     "Services\n1\n",
@@ -97,7 +97,8 @@ def test_the_column_catalog(spark, files, folder):
     for file_id, _, header, records in readable(files):
         padded = [fields + [""] * len(header) for fields in records if len(fields) <= len(header)]
         for position, name in enumerate(unique_names(header)):
-            cells = [cell for fields in padded if (cell := fields[position].strip()) not in ("", "NA", "N/A", "NaN", "nan")]
+            cells = [fields[position].strip() for fields in padded]
+            cells = [cell for cell in cells if cell not in ("", "NA", "N/A", "NaN", "nan")]
             kind = "string" if None in map(decimal, cells) else "double"
             if all(re.fullmatch("[+-]?[0-9]+", cell) for cell in cells):
                 kind = "integer" if cells else "empty"

@@ -31,7 +31,8 @@ def test_types_can_be_inferred(spark, tmp_path):
 
 
 def test_a_declared_csv_is_matched_by_name_or_header(spark, tmp_path):
-    (tmp_path / "things.csv").write_text('﻿Note,PRICE,Note,Size,ID\nx,1.5,"two\nlines",2.0,9007199254740993\ny,NA,,,1\n')
+    text = '\ufeffNote,PRICE,Note,Size,ID\nx,1.5,"two\nlines",2.0,9007199254740993\ny,NA,,,1\n'
+    (tmp_path / "things.csv").write_text(text, encoding="utf-8")
     found = read_table(spark, str(tmp_path), TABLE).select(*TABLE.columns).collect()
     assert found == [(9007199254740993, 2, 1.5, "two\nlines", 7), (1, None, None, None, 7)]
 

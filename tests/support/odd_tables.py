@@ -25,7 +25,7 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _NO_NUMBER = (None, nan, inf, -inf)
-_ODD_CELLS = (None, "", " ", "NA", "nan", "0", "-3.5", "(D)", "inf", "12.5f", "1e999", "+7.", "\t1.2E+03 ")
+_ODD_CELLS = (None, "", " ", "NA", "nan", "0", "-3.5", "(D)", "inf", "12.5f", "1e999", "+7.", "\t1.2E+03\u00a0")
 
 
 def as_table(table: Table, rows: list[tuple]) -> pa.Table:

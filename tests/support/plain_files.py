@@ -20,7 +20,8 @@ def build_workbook(sheets: Mapping[str, str], strings: Sequence[str] = ()) -> by
     """A workbook from the XML of each sheet's rows and of its shared strings."""
 
     def links(targets: Sequence[tuple[str, str]]) -> str:
-        listed = (f'<Relationship Id="r{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        link = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        listed = (link.format(i, _LINKS, kind, target) for i, (kind, target) in enumerate(targets))
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     tabs = "".join(f'<sheet name="{name}" sheetId="{9 - i}" r:id="r{i}"/>' for i, name in enumerate(sheets))
@@ -28,9 +29,11 @@ def build_workbook(sheets: Mapping[str, str], strings: Sequence[str] = ()) -> by
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         archive.writestr("_rels/.rels", links([("officeDocument", "xl/workbook.xml")]))
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
+        workbook = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        archive.writestr("xl/workbook.xml", workbook)
         archive.writestr("xl/_rels/workbook.xml.rels", links([*parts, ("sharedStrings", "sharedStrings.xml")]))
-        archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{"".join(f"<si>{s}</si>" for s in strings)}</sst>')
+        items = "".join(f"<si>{item}</si>" for item in strings)
+        archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{items}</sst>')
         for (_, path), rows in zip(parts, sheets.values()):
             archive.writestr(path[1:], f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>')
     return content.getvalue()
@@ -38,8 +41,9 @@ def build_workbook(sheets: Mapping[str, str], strings: Sequence[str] = ()) -> by
 
 def csv_records(text: str | None) -> list[list[str]] | None:
     """The header and the records of a file; None if it is broken."""
+    lines = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
     try:
-        return [row for row in csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline=""), strict=True) if row]
+        return [row for row in csv.reader(lines, strict=True) if row]
     except csv.Error:
         return None
 
@@ -56,7 +60,8 @@ def workbook_rows(content: bytes | None, sheet: str) -> dict[int, dict[str, str]
     def text(element, tag: str) -> str:
         return "".join(node.data for found in element.getElementsByTagName(tag) for node in found.childNodes)
 
-    ids = [tab.getAttribute("r:id") for tab in elements("xl/workbook.xml", "sheet") if tab.getAttribute("name") == sheet]
+    tabs = elements("xl/workbook.xml", "sheet")
+    ids = [tab.getAttribute("r:id") for tab in tabs if tab.getAttribute("name") == sheet]
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     strings, rows = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")], {}
     for target in (link.getAttribute("Target") for link in links if link.getAttribute("Id") in ids):

@@ -18,7 +18,7 @@ def value_of(spark, sql):
 
 
 # Cells that were corrupted on purpose for this test.
-NUMBERS = {" 1,234.5 ": 1234.5, "+7.": 7.0, ".5": 0.5, "1.2E+03": 1200.0, "\t-3 ": -3.0, "　2,\n": 2.0}
+NUMBERS = {" 1,234.5 ": 1234.5, "+7.": 7.0, ".5": 0.5, "1.2E+03": 1200.0, "\t-3\u00a0": -3.0, "\u30002,\n": 2.0}
 MISSING = [None, "", " ", ",", "NA", " N/A ", "NaN", "nan"]
 BAD = ["inf", "Infinity", "12.5f", "12d", "(12.5)", "$1", "0x1p3", "1e999", "1 2", ".", "-", "1e", "na", "−3", "１"]
 
@@ -63,7 +63,8 @@ def test_undefined_arithmetic_gives_null(spark):
 
 def test_flags_and_labels(spark):
     assert apply(spark, numbers.below_flag("x"), [-1e-300, 0.0, 2.0, None]) == [1, 0, 0, 0]
-    assert apply(spark, numbers.signed_label("x"), [0.01234, 0.0, -1e-9, None]) == ["+0.0123", "+0.0000", "-0.0000", None]
+    labels = apply(spark, numbers.signed_label("x"), [0.01234, 0.0, -1e-9, None])
+    assert labels == ["+0.0123", "+0.0000", "-0.0000", None]
 
 
 @pytest.mark.parametrize(
