@@ -67,6 +67,8 @@ def fit_logistic(
 
     Equal rows are first merged into one weighted row. Questionnaire answers have few combinations,
     so the optimiser's many passes then read a small table instead of every respondent.
+
+    The model is multinomial also for two classes, where it equals the binomial one with twice the ``c``.
     """
     complete = project(drop_incomplete(train, [label, *features]), *features, _label=quote(label))
     patterns = materialize(aggregate(complete, complete.columns, _rows="count(*)"))

@@ -31,7 +31,7 @@ from fitloom.models.trees.splitting import Splitter, find_gaps
 from fitloom.operators.arrays import to_matrix, vector_of
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.joins import join_lookup
-from fitloom.operators.pieces import piece_rows
+from fitloom.operators.pieces import MAX_PIECES
 from fitloom.operators.ranking import rank_parameters
 from fitloom.runtime import BROADCAST_ROWS, PIECE_ROWS, materialize, parameter_table, shuffle_width
 
@@ -148,7 +148,7 @@ def fit_tree(
     examples = Examples(table, patterns.count(), width, outputs)
 
     settings = TreeSettings(max_depth=max_depth, bootstrap=False, seed=seed)
-    small = piece_rows(spark, examples.rows)
+    small = max(PIECE_ROWS.of(spark), examples.rows // MAX_PIECES)
     top = unpack_nodes([], outputs)
     if examples.rows > small:
         top = grow_by_levels(examples, Splitter(settings, examples.gaps(), classes=True, small=small))

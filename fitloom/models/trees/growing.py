@@ -107,7 +107,8 @@ def _split_level(examples: Examples, splitter: Splitter, level: Broadcast) -> tu
     # Every task sends a full set of histograms, so tasks are few and long, and divide the trees too.
     needed = -(-len(keys) * splitter.node_cells * lines * 8 // _HISTOGRAM_BYTES_PER_TASK)
     shares = np.array_split(trees, min(len(trees), max(needed, min(slots, 8))))
-    table = examples.table.coalesce(-(-2 * slots // len(shares)))
+    # Spark would run a union of single partitions as a single task.
+    table = examples.table.coalesce(max(2 * slots // len(shares), 2))
     histograms = reduce(
         DataFrame.union,
         [

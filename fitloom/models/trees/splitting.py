@@ -104,25 +104,26 @@ class Splitter:
     def split(
         self, keys: np.ndarray, candidates: np.ndarray, cells: np.ndarray, histogram: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The records of the open nodes and of their children, from their sorted, non-empty cells."""
+        """The records of the open nodes and of their children, from their sorted, non-empty cells.
+
+        Each cell stands for the split just above its bin. ``histogram`` is used up.
+        """
         run = cells >> self.bin_bits
         run_starts = np.searchsorted(run, np.arange(candidates.size))
-        starts = run_starts[:: self.tried]
+        left, run_totals = _running_totals(histogram, run_starts)
+        starts, totals = run_starts[:: self.tried], run_totals[:, :: self.tried]
         sizes = np.diff(starts, append=len(cells))
-        run_totals = np.add.reduceat(histogram, run_starts, axis=1)
-        totals = run_totals[:, :: self.tried]
-        histogram[:, run_starts[1:]] -= run_totals[:, :-1]
-        left = np.cumsum(histogram, axis=1, out=histogram)
 
+        # The error falls by surplus² × draws / (left draws × right draws), where the surplus is what
+        # the left side's targets hold beyond the node's mean.
         left_draws = left[DRAWS].astype(float)
         surplus = left[SUMS] - left_draws * np.repeat(totals[SUMS] / totals[DRAWS], sizes, axis=1)
         balance = left_draws * np.maximum(np.repeat(totals[DRAWS], sizes) - left_draws, 1.0)
         merit = np.einsum("ij,ij->j", surplus, surplus) / balance
         least = self.settings.min_leaf
         merit[(left[ROWS] < least) | (left[ROWS] > np.repeat(totals[ROWS] - least, sizes))] = -1.0
-        best = np.maximum.reduceat(merit, starts)
-        winners = np.flatnonzero(merit == np.repeat(best, sizes))
-        cut = winners[np.searchsorted(winners, starts)]
+        cut = _first_greatest(merit, starts, sizes)
+        best = merit[cut]
 
         # Mixed classes are split even for no gain, which may come a level later. Means of a
         # number must differ by more than the unit to which it was rounded.
@@ -162,6 +163,7 @@ class Splitter:
             is_open = self.is_open(children)
             finished += [parents, children[~is_open]]
 
+            # Each row moves on to the number that its child has among the open nodes, or drops out.
             splits = parents["feature"] != LEAF
             successor = np.full((len(keys), 2), -1)
             successor[splits] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
@@ -193,6 +195,19 @@ def row_amounts(sums: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     return np.vstack([np.ones_like(drawn), sums.T * drawn])
 
 
+def _running_totals(histogram: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from the start of each run of cells up to each cell, made in place, and the sums of whole runs."""
+    whole = np.add.reduceat(histogram, starts, axis=1)
+    histogram[:, starts[1:]] -= whole[:, :-1]
+    return np.cumsum(histogram, axis=1, out=histogram), whole
+
+
+def _first_greatest(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``argmax`` within each run of values."""
+    winners = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, starts), sizes))
+    return winners[np.searchsorted(winners, starts)]
+
+
 def _is_mixed(totals: np.ndarray) -> np.ndarray:
     return totals[:, SUMS].max(axis=1) < totals[:, DRAWS]
 

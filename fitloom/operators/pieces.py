@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import literal, quote_all, row_of, window
@@ -24,15 +24,13 @@ IS_COPY = "_is_copy"
 # Pieces grow beyond this count, which bounds the sample, the list of cuts and any per-piece table.
 MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 64
+# A shuffle deals out pieces by their hash, which is even only if a task has room for several.
+_PIECES_PER_TASK = 8
+_FIRST_PIECE, _OWN_PIECE, _LAST_PIECE = "int(_zone DIV 3)", "int((_zone + 1) DIV 3)", "int((_zone + 2) DIV 3)"
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _JSON_OPTIONS = f"map('timestampFormat', '{_MICROSECONDS}XXXXX', 'timestampNTZFormat', '{_MICROSECONDS}')"
 
 
-def piece_rows(spark: SparkSession, total: int) -> int:
-    """How many rows a piece of a table with ``total`` rows should hold."""
-    return max(PIECE_ROWS.of(spark), total // MAX_PIECES)
-
-
 @dataclass(frozen=True)
 class Cuts:
     """Where the long groups of a table are cut.
@@ -51,17 +49,15 @@ class Cuts:
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's ``PIECE``, which rises with the order and is 0 in short groups."""
-        return project(self._zoned(df), *df.columns, **{PIECE: "int((_zone + 1) DIV 3)"})
+        return self._send(df, f"array({_OWN_PIECE})")
 
     def label_last(self, df: DataFrame) -> DataFrame:
         """Add as ``PIECE`` the last piece that ``overlap`` sends the row to."""
-        return project(self._zoned(df), *df.columns, **{PIECE: "int((_zone + 2) DIV 3)"})
+        return self._send(df, f"array({_LAST_PIECE})")
 
     def overlap(self, df: DataFrame) -> DataFrame:
         """Like ``label``, but rows near a cut also go to the piece across it, marked ``IS_COPY``."""
-        pieces = "explode(sequence(int(_zone DIV 3), int((_zone + 2) DIV 3)))"
-        copied = derive(self._zoned(df), **{PIECE: pieces})
-        return project(copied, *df.columns, PIECE, **{IS_COPY: f"{PIECE} != (_zone + 1) DIV 3"})
+        return self._send(df, f"sequence({_FIRST_PIECE}, {_LAST_PIECE})", **{IS_COPY: f"{PIECE} != {_OWN_PIECE}"})
 
     def attach(self, labelled: DataFrame, per_piece: DataFrame) -> DataFrame:
         """Join a table with one row per piece of the long groups; short groups get nulls."""
@@ -83,15 +79,20 @@ class Cuts:
         )
         return self.attach(labelled, spans)
 
-    def _zoned(self, df: DataFrame) -> DataFrame:
-        """Add ``_zone`` by a binary search, unrolled so that Spark can generate code for it."""
+    def _send(self, df: DataFrame, pieces: str, **more: str) -> DataFrame:
+        """Find each row's ``_zone``, and give it one row for each of the ``pieces`` that follow from that.
+
+        The binary search is unrolled so that Spark can generate code for it. Exploding, even a single
+        piece, keeps filters from being pushed into the search, where they would double at every step.
+        """
         steps, zone = {"_long": self.is_long, "_place": row_of([*self.keys, *self.order])}, "0"
         for bit in reversed(range(len(self.marks).bit_length())):
             middles = literal(f"[{','.join(self.marks[(1 << bit) - 1 :: 2 << bit])}]")
             mark = f"get(from_json({middles}, 'array<{self.mark_type}>', {_JSON_OPTIONS}), {zone})"
             name = f"_zone{bit or ''}"
             steps[name], zone = f"2 * {zone} + if(_long AND {mark} <= _place, 1, 0)", name
-        return derive(df, **steps)
+        sent = derive(derive(df, **steps), **{PIECE: f"explode({pieces})"})
+        return project(sent, *df.columns, PIECE, **more)
 
 
 def find_cuts(
@@ -103,27 +104,29 @@ def find_cuts(
     after: int = 0,
     at_least: int = 1,
 ) -> Cuts | None:
-    """Cuts for the groups of ``keys`` that are longer than a piece, or None if there are none.
+    """Cuts for the groups of ``keys`` that fill several pieces; None if there are none or the table is small.
 
     Overlapping pieces see at least ``before`` earlier and ``after`` later rows, provided that
     ``order`` is unique within a group. ``at_least`` asks for about that many pieces even from a
     small table.
     """
-    total = df.count()
-    even_share = max(total // min(at_least, MAX_PIECES), _SAMPLES_PER_PIECE)
-    size = min(piece_rows(df.sparkSession, total), even_share)
-    if total <= size:
+    total, most = df.count(), PIECE_ROWS.of(df.sparkSession)
+    even_share = max(total // at_least, _SAMPLES_PER_PIECE)
+    if total <= min(most, even_share):
         return None
 
     # Marks are sampled rows, so there are at least k rows between marks that lie k samples apart.
+    # The further features reach, the more samples a piece needs to keep the share of copies low.
     reach = before + after
-    step = max(min(size, _SAMPLES_PER_PIECE + 16 * reach), reach)
+    samples = _SAMPLES_PER_PIECE + 16 * reach
+    size = max(min(most // _PIECES_PER_TASK, even_share), total * samples // (MAX_PIECES * _SAMPLES_PER_PIECE), 1)
+    step = max(min(size, samples), reach)
     sample = project(df, *keys, _place=row_of([*keys, *order])).sample(min(step / size, 1.0), seed=0)
     groups = aggregate(sample, keys, _places="sort_array(collect_list(_place))")
     cuts = f"sequence({step}, size(_places) - {after + 1}, {step})"
     group = f"xxhash64({quote_all(keys)})" if keys else "0L"
     long_groups = project(
-        groups.where(f"size(_places) > {step + after}"),
+        groups.where(f"size(_places) > {2 * step + after}"),
         hash=group,
         marks=f"flatten(transform({cuts}, i -> array(_places[i - {before}], _places[i], _places[i + {after}])))",
         tied=f"exists({cuts}, i -> _places[i - {(step + 1) // 2}] = _places[i])",

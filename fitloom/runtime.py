@@ -27,7 +27,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A group with more rows than this is cut into pieces before it is sorted or held in memory.
+# The most rows of one group that a task may sort or hold in memory; longer groups are cut into pieces.
 PIECE_ROWS = Limit("spark.fitloom.pieceRows", 200_000)
 # A table with more rows than this is never copied to every task.
 BROADCAST_ROWS = Limit("spark.fitloom.broadcastRows", 500_000)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from fitloom.sources.tables import CSV_FORMAT, EXACT_TIMES, read_csv
 
 
 class Output:
-    """A job's output folder, with one subfolder per result. A rerun replaces just those subfolders.
+    """A job's output folder, with one subfolder per result.
 
-    Without a ``folder``, each run gets a new one in the session's shared folder.
+    A rerun replaces a result only once its successor is complete, and keeps the old one under
+    ``_replaced``. Without a ``folder``, each run gets a new one in the session's shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -35,7 +37,7 @@ class Output:
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Store a Parquet table and return it as stored."""
-        df.write.parquet(self.path(name), mode="overwrite")
+        self._write(name, df.write.parquet)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def tables(self, **results: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -49,6 +51,17 @@ class Output:
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Export CSV files, each with a header, and return what reading them back strictly gives."""
-        df.write.options(**CSV_FORMAT, **EXACT_TIMES).csv(self.path(name), mode="overwrite")
+        self._write(name, df.write.options(**CSV_FORMAT, **EXACT_TIMES).csv)
         has_text = any(kind == "string" for _, kind in df.dtypes)
         return read_csv(self.spark, self.path(name), df.schema, multiLine=str(has_text), **EXACT_TIMES)
+
+    def _write(self, name: str, write_to: Callable[[str], None]) -> None:
+        target = self.folder / name
+        if not target.exists():
+            write_to(target.uri)
+            return
+        version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = self.folder / "_drafts" / version
+        write_to(draft.uri)
+        target.move_to(self.folder / "_replaced" / version)
+        draft.move_to(target)

@@ -39,15 +39,23 @@ class Location:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear in this folder whole or not at all; fail if it is already there."""
-        store, draft = (self / f".{name}.{uuid.uuid4().hex}")._resolved()
-        _, final = (self / name)._resolved()
-        stream = store.create(draft, False)
+        draft = self / f".{name}.{uuid.uuid4().hex}"
+        store, path = draft._resolved()
+        stream = store.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if store.exists(final) or not store.rename(draft, final):
-            raise FileExistsError(f"{self.uri}/{name} was written by someone else.")
+        draft.move_to(self / name)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder; fail rather than write over another."""
+        (store, path), (_, new_path) = self._resolved(), target._resolved()
+        if store.exists(new_path):
+            raise FileExistsError(f"{target.uri} was written by someone else.")
+        store.mkdirs(new_path.getParent())
+        if not store.rename(path, new_path):
+            raise OSError(f"{self.uri} could not be moved to {target.uri}.")
 
     def _resolved(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.uri))

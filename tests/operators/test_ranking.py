@@ -25,6 +25,10 @@ def test_many_copies_of_one_row_get_consecutive_numbers(spark, as_if_large):
     assert found.to_dict("list") == {"id": sorted(ids), "position": list(range(500))}
 
 
+def test_thousands_of_pieces_can_still_be_planned_under_a_filter(spark, as_if_large):
+    assert number_rows(spark.range(30_000), ["id"]).where("position = id").count() == 30_000
+
+
 def test_an_empty_table_can_be_numbered(spark):
     assert number_rows(spark.range(0), ["id"]).collect() == []
 

@@ -86,9 +86,9 @@ def test_repeated_times_are_reported(spark, readings):
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows in one series, all of them at the same time."""
+    """A third of the rows in one series, all of them at the same time, to be cut into pieces of 1000."""
     columns = ["id", "if(id % 3 = 0, -1, id % 1000) AS key", "0 AS time", "if(id % 7 = 0, double(id % 11), NULL) AS x"]
-    with settings(spark, {PIECE_ROWS.setting: 1000}):
+    with settings(spark, {PIECE_ROWS.setting: 8000}):
         yield spark.range(60_000).selectExpr(*columns)
 
 

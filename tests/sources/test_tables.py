@@ -71,6 +71,15 @@ def test_a_rerun_replaces_its_results_and_nothing_else(spark, tmp_path):
     out.tables(first=spark.range(5), second=lambda: spark.range(2))
     assert out.table("first", spark.range(3)).count() == 3
     assert out.has("first") and out.read("second").count() == 2 and (tmp_path / "notes.txt").exists()
+    assert [spark.read.parquet(str(old)).count() for old in (tmp_path / "_replaced").iterdir()] == [5]
+
+
+def test_a_failed_rerun_leaves_the_last_result_in_place(spark, tmp_path):
+    out = Output(spark, str(tmp_path))
+    out.table("result", spark.range(5))
+    with pytest.raises(FAILURES):
+        out.table("result", spark.range(5).where("raise_error('stop') IS NULL"))
+    assert out.read("result").count() == 5
 
 
 def test_without_a_folder_each_run_gets_its_own_in_the_shared_one(spark):
