@@ -13,14 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from fitloom.functions.sql import literal, quote
 from fitloom.operators.arrays import to_matrix, to_vectors, vector_of
 from fitloom.operators.columns import derive, project
+from fitloom.runtime import shuffle_width
 
 # A spread this small next to the values themselves is rounding error, and counts as none.
 _NOISE = 1e-14
+_MERGING_TASKS = 256
 
 
 class Moments(NamedTuple):
@@ -143,8 +146,15 @@ def moment_table(
     by = [quote(key) for key in keys]
     rows = project(df.sortWithinPartitions(*by) if keys else df, *keys, _values=vector_of(columns))
     partial = rows.mapInArrow(lambda batches: _merge_sorted(summarise(batches), keys, width), schema)
-    gathered = partial.repartition(*by).sortWithinPartitions(*by) if keys else partial.repartition(1)
-    return gathered.mapInArrow(lambda batches: _merge_sorted(batches, keys, width), schema)
+
+    def merged(gathered: DataFrame) -> DataFrame:
+        in_order = gathered.sortWithinPartitions(*by) if keys else gathered
+        return in_order.mapInArrow(lambda batches: _merge_sorted(batches, keys, width), schema)
+
+    # A large group has a matrix from every partition. On a wide cluster, several tasks share those first.
+    if shuffle_width(df.sparkSession) > _MERGING_TASKS:
+        partial = merged(partial.repartition(*by, F.expr(f"spark_partition_id() % {_MERGING_TASKS}")))
+    return merged(partial.repartition(*by) if keys else partial.repartition(1))
 
 
 def correlations(

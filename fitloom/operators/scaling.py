@@ -77,7 +77,7 @@ def scale_per_fold(df: DataFrame, series: Series, value: str, folds: int = 5) ->
     """The rows of ``expanding_folds``, robust-scaled by the training rows of their series and fold.
 
     Ordinary series get their quartiles from a window, within the shuffle that made the folds. The
-    few long ones get them from a distributed selection, as a broadcast table.
+    long ones, of which there are at most ``MAX_PIECES``, get them from ``quantiles`` by a broadcast.
     """
     keys = [*series.keys, "fold"]
     cuts = series.cuts(df)

@@ -12,7 +12,7 @@ from fitloom.functions.sql import literal
 from fitloom.operators.columns import aggregate, derive, list_columns, null_non_finite, project, stack
 from fitloom.operators.joins import common_keys, group_means, join_lookup
 from fitloom.operators.ranking import number_rows
-from fitloom.runtime import concurrently, spread
+from fitloom.runtime import concurrently
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import ITEMS, SCHOOL_ANSWERS, SCHOOLS, STUDENTS, TEACHER_MEASURES, TEACHERS
 from fitloom.sources.tables import read_checked, read_table
@@ -21,21 +21,24 @@ SCHOOL = ["idschool"]
 STUDENT_COLUMNS = tuple(name for name in STUDENTS.columns if name != "submitted_at")
 VARIABLES = (*STUDENT_COLUMNS[2:], *TEACHER_MEASURES, *SCHOOL_ANSWERS)
 
+_TABLES = (STUDENTS, TEACHERS, SCHOOLS)
+
 
 class Questionnaires(NamedTuple):
+    """The answers of students, teachers and school heads, which share the school as their key."""
+
     students: DataFrame
     teachers: DataFrame
     schools: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Questionnaires:
-        return cls(*(read_table(spark, folder, table) for table in (STUDENTS, TEACHERS, SCHOOLS)))
+        return cls(*(read_table(spark, folder, table) for table in _TABLES))
 
     @classmethod
     def read_checked(cls, spark: SparkSession, folder: str) -> Questionnaires:
-        """Fail, naming what is wrong, unless the columns that the study uses are as declared."""
-        needed = ((STUDENTS, STUDENT_COLUMNS), (TEACHERS, [*SCHOOL, *TEACHER_MEASURES]), (SCHOOLS, None))
-        return cls(*concurrently(spark, *(partial(read_checked, spark, folder, *table) for table in needed)))
+        """Fail, naming what is wrong, unless their columns and types are as declared."""
+        return cls(*concurrently(spark, *(partial(read_checked, spark, folder, table) for table in _TABLES)))
 
     def column_names(self) -> DataFrame:
         """Each questionnaire's columns in order."""
@@ -58,7 +61,6 @@ def school_context(teachers: DataFrame, schools: DataFrame) -> DataFrame:
 def store_combined(spark: SparkSession, folder: str, out: Output) -> DataFrame:
     """Check and combine the questionnaires into ``survey_table``, and list their ``columns``."""
     answers = Questionnaires.read_checked(spark, folder)
-    answers = answers._replace(students=spread(answers.students))
     return out.tables(survey_table=answers.combined, columns=answers.column_names)["survey_table"]
 
 

@@ -23,6 +23,7 @@ from fitloom.runtime import shuffle_width
 from fitloom.sources.storage import Location
 
 _BATCHES_REMEMBERED = 1000
+_FOLDERS_PER_BUCKET = 32
 
 
 class _Commit(NamedTuple):
@@ -58,8 +59,9 @@ class StoredTable:
         return self._read(self._folders_of(entities)).join(project(entities, self._entity), self._entity, "semi")
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        """Add rows beside the stored ones."""
-        self._commit(batch, (), self._by_bucket(rows))
+        """Add rows beside the stored ones, and compact those once they lie in many small files."""
+        scattered = self._last.folders if len(self._last.folders) >= _FOLDERS_PER_BUCKET * self._last.buckets else []
+        self._commit(batch, scattered, self._by_bucket(self._read(scattered).unionByName(rows)))
 
     def replace_entities(self, batch: str, entities: DataFrame, rows: DataFrame) -> None:
         """Drop all rows of the entities that a stored table names, and store ``rows`` for them instead."""

@@ -29,7 +29,7 @@ EXACT_TIMES = {
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table with its declared schema, which costs no job to look at the files first."""
+    """A table with its declared schema. That costs no job, but a column absent from Parquet reads as null."""
     stored = Location(spark, folder) / f"{table.name}.parquet"
     return spark.read.schema(table.ddl).parquet(stored.uri) if stored.exists() else read_checked(spark, folder, table)
 
@@ -98,17 +98,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def _read_declared_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Match columns by name or published header, in any order and case, and give them their types."""
     header = _header(spark, path)
-    names = dedupe_names(header)
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    # Spark can compare each file's header with the first only where no name repeats.
-    options = {"enforceSchema": names != header, "multiLine": "string" in table.columns.values()}
-    text = spark.read.options(**CSV_FORMAT, **options).csv(path, as_text, mode="FAILFAST")
-
+    titles = dedupe_names(header)
     known = {name: name for name in table.columns} | {title.lower(): name for name, title in table.headers.items()}
-    columns = {}
-    for title in names:
-        name = known.get(title.lower(), title)
-        columns[name] = _typed(quote(title), name, table.columns.get(name, "string"))
+    names = [known.get(title.lower(), title) for title in titles]
+    kinds = [table.columns.get(name, "string") for name in names]
+
+    # Spark can compare each file's header with the first only where no name repeats. Text may hold
+    # line breaks, so only a file without any can be split among tasks.
+    reader = spark.read.options(**CSV_FORMAT, enforceSchema=titles != header, multiLine="string" in kinds)
+    text = reader.csv(path, StructType([StructField(title, StringType()) for title in titles]), mode="FAILFAST")
+    columns = {name: _typed(quote(title), name, kind) for title, name, kind in zip(titles, names, kinds)}
     for name, default in table.defaults.items():
         columns.setdefault(name, f"cast({default} AS {table.columns[name]})")
     return project(text, **columns)

@@ -33,6 +33,13 @@ def test_a_batch_that_comes_again_is_ignored(spark, opened):
     assert sorted(row.value for row in opened().read().collect()) == ["1", "a-1"]
 
 
+def test_many_appends_are_compacted(spark, opened, monkeypatch):
+    monkeypatch.setattr("fitloom.sources.stored_table._FOLDERS_PER_BUCKET", 2)
+    for key in range(3):
+        opened(buckets=1).append(str(key), parameter_table(spark, [(key, 1, "x")], COLUMNS))
+    assert opened().read().count() == 3 and len(opened().read().inputFiles()) == 1
+
+
 def test_a_failed_batch_changes_nothing(spark, opened, upsert):
     upsert(opened(), "first", [(1, 1, "kept")])
     failing = spark.range(9).selectExpr("id AS key", "2 AS version", "if(id = 8, raise_error('stop'), 'lost') AS value")
