@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.catalog import JOBS
 from fitloom.session import build_session
 from fitloom.sources.output import Output
+from fitloom.sources.tables import SchemaError
 
 
 def run_job(spark: SparkSession, name: str, folder: str, output: str | None = None) -> DataFrame:
@@ -45,12 +47,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+        lines = [f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()]
+        sys.stdout.write("".join(lines).replace("``", ""))
         return
     if arguments.job not in JOBS:
         parser.error(f"there is no job {arguments.job!r}; see 'fitloom list'")
     spark = build_session(f"fitloom {arguments.job}", dict(arguments.conf))
-    result = run_job(spark, arguments.job, arguments.input, arguments.output)
+    try:
+        result = run_job(spark, arguments.job, arguments.input, arguments.output)
+    except (FileNotFoundError, SchemaError) as error:
+        sys.exit(f"fitloom: {error}")
     if arguments.show:
         result.show(arguments.show, truncate=False)

@@ -28,6 +28,10 @@ EXACT_TIMES = {
 }
 
 
+class SchemaError(ValueError):
+    """An input table lacks a declared column, or has it with another type."""
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table with its declared schema. That costs no job, but a column absent from Parquet reads as null."""
     stored = Location(spark, folder) / f"{table.name}.parquet"
@@ -56,7 +60,7 @@ def check_columns(df: DataFrame, table: Table, needed: Sequence[str] | None = No
         if found.get(name) != table.columns[name]
     ]
     if faults:
-        raise ValueError(f"Table {table.name} is not as declared: {'; '.join(faults)}.")
+        raise SchemaError(f"Table {table.name} is not as declared: {'; '.join(faults)}.")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

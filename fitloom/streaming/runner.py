@@ -17,6 +17,9 @@ BATCH_BYTES = Limit("spark.fitloom.batchBytes", 64 << 30)
 
 def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The files of ``<name>.parquet`` as they arrive."""
+    arrivals = Location(spark, folder) / f"{table.name}.parquet"
+    if not arrivals.exists():
+        raise FileNotFoundError(f"{arrivals.uri} does not exist.")
     # As a glob, the path may be a single file as well as a folder.
     pattern = Location(spark, folder) / f"{{{table.name}.parquet}}"
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(pattern.uri)

@@ -17,6 +17,12 @@ def test_a_result_is_shown_and_stored(spark, odd_tables, tmp_path, capsys):
     assert sorted(pd.read_parquet(tmp_path / "common_schools")["idschool"]) == [0, 2, 3, 4, 5, 6, 7, 8]
 
 
+@pytest.mark.parametrize("job", ["teacher_school_means", "stream_teacher_means"])
+def test_missing_input_is_named(spark, tmp_path, job):
+    with pytest.raises(SystemExit, match="teachers.parquet"):
+        main(["run", job, "--input", str(tmp_path)])
+
+
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "nothing", "--input", "."])
