@@ -37,6 +37,7 @@ _ALL = (
     components.pca_outliers,
     classifiers.survey_classifier,
     classifiers.logistic_coefficients,
+    classifiers.survey_class_probabilities,
     classifiers.survey_class_report,
     classifiers.survey_confusion_counts,
     classifiers.survey_accuracy_log_loss,
@@ -76,9 +77,11 @@ _ALL = (
     consumption.consumption_features,
     consumption.consumption_forest,
     consumption.consumption_importances,
+    consumption.consumption_out_of_bag,
     consumption.forest_tree_nodes,
     consumption.forest_walk_forward,
     features.series_repeated_times,
+    features.series_after_warm_up,
     features.series_growth_rates,
     features.series_lags_and_lead,
     features.series_log_growth_target,

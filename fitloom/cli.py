@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """List the jobs, or run one and print the first rows of its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

@@ -46,6 +46,7 @@ class Tuning:
     spread: np.ndarray
 
     def model(self, features: Sequence[str]) -> LinearModel:
+        """The refitted winner, which scales its inputs itself."""
         terms = map(Term, features, self.coefficients.tolist(), self.center.tolist(), self.spread.tolist())
         return LinearModel(self.intercept, tuple(terms), self.alpha)
 

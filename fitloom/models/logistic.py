@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -12,52 +11,40 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.sql import literal, quote, weighted_sum
+from fitloom.models.labels import Classes, find_classes
 from fitloom.operators.arrays import vector_of
 from fitloom.operators.columns import aggregate, derive, drop_incomplete, project
 from fitloom.runtime import materialize, parameter_table
 
-# A label with more values than this is an id or a measure rather than a class.
-MAX_CLASSES = 1000
-
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Per class, in sorted order: its training rows, their weight, and the intercept and slopes."""
+    """Per class: the weight of its training rows, and its intercept followed by its slopes."""
 
     features: tuple[str, ...]
-    label_type: str
-    classes: tuple[Any, ...]
-    class_rows: np.ndarray
+    classes: Classes
     class_weights: np.ndarray
     coefficients: np.ndarray
 
-    @property
-    def commonest_class(self) -> Any:
-        """The class with the most training rows, the smallest on ties."""
-        return self.classes[self.class_rows.argmax()]
-
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities`` in class order, the likeliest class ``predicted``, and ``top_probability``."""
         values = [quote(feature) for feature in self.features]
         margins = {f"_class{k}": weighted_sum(values, row[1:], row[0]) for k, row in enumerate(self.coefficients)}
         scored = derive(derive(df, **margins), _top=f"greatest(double('-inf'), {', '.join(margins)})")
+        # As odds against the likeliest class, the margins cannot overflow.
         scored = derive(scored, **{odds: f"exp({odds} - _top)" for odds in margins})
-        likeliest = " ".join(f"WHEN {odds} = 1 THEN {literal(name)}" for odds, name in zip(margins, self.classes))
+        likeliest = " ".join(f"WHEN {odds} = 1 THEN {k}" for k, odds in enumerate(margins))
         return project(
             derive(scored, _total=" + ".join(margins)),
             *df.columns,
             probabilities=f"array({', '.join(f'{odds} / _total' for odds in margins)})",
-            predicted=f"cast(CASE {likeliest} END AS {self.label_type})",
+            predicted=self.classes.at(f"CASE {likeliest} END"),
             top_probability="1 / _total",
         )
 
     def probability_of(self, column: str) -> str:
         """SQL for a predicted row's probability of the class in ``column``; 0 for an unknown class."""
-        return f"coalesce(get(probabilities, {_class_index(self.classes, column)}), 0D)"
-
-
-def _class_index(classes: Sequence[Any], column: str) -> str:
-    return f"int(array_position({literal(classes)}, {quote(column)}) - 1)"
+        return f"coalesce(get(probabilities, {self.classes.index_of(column)}), 0D)"
 
 
 def fit_logistic(
@@ -70,45 +57,42 @@ def fit_logistic(
 
     The model is multinomial also for two classes, where it equals the binomial one with twice the ``c``.
     """
-    complete = project(drop_incomplete(train, [label, *features]), *features, _label=quote(label))
-    patterns = materialize(aggregate(complete, complete.columns, _rows="count(*)"))
-    counts = sorted(aggregate(patterns, ["_label"], rows="sum(_rows)").limit(MAX_CLASSES + 1).collect())
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes.")
-    if not counts:
+    columns = [label, *features]
+    patterns = materialize(aggregate(drop_incomplete(train, columns), columns, _rows="count(*)"))
+    classes = find_classes(patterns, label, "_rows")
+    if not classes:
         return None
 
-    classes, rows = tuple(count[0] for count in counts), np.array([count[1] for count in counts])
-    weights = rows.sum() / (len(rows) * rows) if balanced else np.ones(len(rows))
+    total, even = int(classes.rows.sum()), np.ones(len(classes))
+    weights = total / (len(classes) * classes.rows) if balanced else even
     coefficients = np.zeros((len(classes), 1 + len(features)))
-    coefficients[:, 0] = np.log(np.ones(len(rows)) if balanced else rows)
+    coefficients[:, 0] = np.log(even if balanced else classes.rows)
     if features and len(classes) > 1:
-        index = _class_index(classes, "_label")
+        index = classes.index_of(label)
         examples = project(
-            patterns, features=vector_of(features), label=index, weight=f"_rows * {literal(weights)}[{index}]"
+            patterns, features=vector_of(features), target=index, weight=f"_rows * {literal(weights)}[{index}]"
         )
         fitted = LogisticRegression(
             family="multinomial",
+            labelCol="target",
             weightCol="weight",
-            regParam=1 / (c * int(rows.sum())),
+            regParam=1 / (c * total),
             standardization=False,
             tol=1e-10,
             maxIter=1000,
         ).fit(examples.withColumn("features", array_to_vector("features")))
         coefficients = np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()])
-    label_type = train.schema[label].dataType.simpleString()
-    return LogisticModel(tuple(features), label_type, classes, rows, weights, coefficients - coefficients.mean(axis=0))
+    return LogisticModel(tuple(features), classes, weights, coefficients - coefficients.mean(axis=0))
 
 
 def coefficient_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
     """One row per ``label`` and ``term``. Each term's coefficients add up to 0 over the classes."""
-    rows = []
-    if model:
-        terms = ["intercept", *model.features]
-        rows = [
-            (model.classes[k], terms[j], model.class_rows[k], model.class_weights[k], coefficient)
-            for (k, j), coefficient in np.ndenumerate(model.coefficients)
-        ]
-    label = f"label {model.label_type if model else 'int'}"
-    columns = f"{label}, term string, class_rows long, class_weight double, coefficient double"
-    return parameter_table(spark, rows, columns)
+    columns = "term string, class_rows long, class_weight double, coefficient double"
+    if model is None:
+        return parameter_table(spark, [], f"label int, {columns}")
+    classes, terms = model.classes, ["intercept", *model.features]
+    rows = [
+        (classes.values[k], terms[j], classes.rows[k], model.class_weights[k], coefficient)
+        for (k, j), coefficient in np.ndenumerate(model.coefficients)
+    ]
+    return parameter_table(spark, rows, f"label {classes.data_type}, {columns}")

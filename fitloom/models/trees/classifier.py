@@ -6,17 +6,17 @@ One shuffle then brings each such node its rows, and the task finishes that bran
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import literal, quote, quote_all
-from fitloom.models.logistic import MAX_CLASSES
+from fitloom.models.labels import Classes, find_classes
 from fitloom.models.trees.growing import Examples, grow_by_levels
 from fitloom.models.trees.nodes import (
     LEAF,
@@ -41,8 +41,7 @@ class ClassificationTree:
     """The ``top`` nodes, and one stored row of ``branches`` with the nodes below each of its leaves."""
 
     features: tuple[str, ...]
-    classes: tuple[Any, ...]
-    label_type: str
+    classes: Classes
     top: np.ndarray
     branches: DataFrame
     size: int
@@ -67,10 +66,10 @@ class ClassificationTree:
         A tree without training rows returns no rows.
         """
         if not self.classes:
-            return derive(df.limit(0), predicted=f"cast(NULL AS {self.label_type})")
+            return derive(df.limit(0), predicted=self.classes.at("0"))
         small = self.size <= BROADCAST_ROWS.of(df.sparkSession)
         voted = self._vote_everywhere(df) if small else self._vote_by_branch(df)
-        return project(voted, *df.columns, predicted=f"cast({literal(self.classes)}[_vote] AS {self.label_type})")
+        return project(voted, *df.columns, predicted=self.classes.at("_vote"))
 
     def _vote_everywhere(self, df: DataFrame) -> DataFrame:
         parts = self.branches.select("nodes").toArrow()["nodes"].to_pylist()
@@ -84,7 +83,7 @@ class ClassificationTree:
         patterns = materialize(_with_branch(project(keyed, features="_features").distinct(), self.top))
         # The top has a bounded number of leaves, so their sizes can be collected.
         most = PIECE_ROWS.of(df.sparkSession)
-        sizes = [(branch, -(-count // most)) for branch, count in patterns.groupBy("branch").count().collect()]
+        sizes = [(branch, math.ceil(count / most)) for branch, count in patterns.groupBy("branch").count().collect()]
 
         def with_portions(table: DataFrame) -> DataFrame:
             portions = parameter_table(df.sparkSession, sizes, "branch int, portions long")
@@ -111,7 +110,7 @@ def _gains(nodes: np.ndarray, width: int) -> np.ndarray:
     return np.bincount(splits["feature"], splits["gain"], width).astype(float)
 
 
-def _leaf_value(df: DataFrame, nodes: np.ndarray, values: np.ndarray, vector: str) -> F.Column:
+def _leaf_value(df: DataFrame, nodes: np.ndarray, values: np.ndarray, vector: str) -> Column:
     """A column with the entry of ``values`` for the node in which each row ends."""
     tree = df.sparkSession.sparkContext.broadcast((nodes, values.astype(np.int32)))
 
@@ -130,28 +129,18 @@ def _with_branch(df: DataFrame, top: np.ndarray) -> DataFrame:
     return df.withColumn("branch", _leaf_value(df, top, top["key"], "features"))
 
 
-def fit_tree(
-    train: DataFrame, features: Sequence[str], label: str, max_depth: int = MAX_DEPTH, seed: int = 42
-) -> ClassificationTree:
-    """Split the labelled rows of a stored table until leaves are pure, inseparable or ``max_depth`` deep."""
-    spark, width = train.sparkSession, len(features)
-    labelled = project(train, *features, _label=quote(label)).where("_label IS NOT NULL")
-    classes = sorted(row[0] for row in labelled.select("_label").distinct().limit(MAX_CLASSES + 1).collect())
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes.")
-
-    # Rows with equal features cannot be told apart, so they become one example with class counts.
-    counts = ["count(*)", *(f"count_if(_label = {literal(name)})" for name in classes)]
+def _distinct_examples(train: DataFrame, features: Sequence[str], label: str, classes: Classes) -> Examples:
+    """Rows with equal features cannot be told apart, so they become one example with class counts."""
+    counts = ["count(*)", *(f"count_if({quote(label)} = {literal(value)})" for value in classes.values)]
+    labelled = train.where(f"{quote(label)} IS NOT NULL")
     patterns = materialize(aggregate(labelled, features, _sums=f"array({', '.join(counts)})"))
     table = project(patterns, features=vector_of(features), sums="_sums", hash=f"xxhash64({quote_all(features)})")
-    outputs = len(classes)
-    examples = Examples(table, patterns.count(), width, outputs)
+    return Examples(table, patterns.count(), len(features), len(classes))
 
-    settings = TreeSettings(max_depth=max_depth, bootstrap=False, seed=seed)
-    small = max(PIECE_ROWS.of(spark), examples.rows // MAX_PIECES)
-    top = unpack_nodes([], outputs)
-    if examples.rows > small:
-        top = grow_by_levels(examples, Splitter(settings, examples.gaps(), classes=True, small=small))
+
+def _grow_branches(examples: Examples, top: np.ndarray, settings: TreeSettings) -> DataFrame:
+    """One row per leaf of the top, with the ``nodes`` from there down, their number and their ``gains``."""
+    width = examples.width
 
     def finish(branch: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         values = feature_matrix(rows["features"], width)
@@ -161,11 +150,23 @@ def fit_tree(
         found = {"nodes": [nodes.tobytes()], "size": [len(nodes)], "gains": [_gains(nodes, width)]}
         return pa.table({"branch": pa.array(branch)} | found)
 
-    by_branch = _with_branch(table, top).repartition(shuffle_width(spark), "branch").groupBy("branch")
-    branches = materialize(by_branch.applyInArrow(finish, "branch int, nodes binary, size long, gains array<double>"))
-    sums = ", ".join(f"coalesce(sum(gains[{j}]), 0D)" for j in range(width))
-    size, gains = aggregate(branches, size="coalesce(sum(size), 0)", gains=f"array({sums})").first()
-    label_type = train.schema[label].dataType.simpleString()
-    return ClassificationTree(
-        tuple(features), tuple(classes), label_type, top, branches, size + len(top), _gains(top, width) + gains
-    )
+    placed = _with_branch(examples.table, top).repartition(shuffle_width(examples.table.sparkSession), "branch")
+    return placed.groupBy("branch").applyInArrow(finish, "branch int, nodes binary, size long, gains array<double>")
+
+
+def fit_tree(
+    train: DataFrame, features: Sequence[str], label: str, max_depth: int = MAX_DEPTH, seed: int = 42
+) -> ClassificationTree:
+    """Split the labelled rows until leaves are pure, inseparable or ``max_depth`` deep."""
+    classes = find_classes(train, label)
+    examples = _distinct_examples(train, features, label, classes)
+    settings = TreeSettings(max_depth=max_depth, bootstrap=False, seed=seed)
+    small = max(PIECE_ROWS.of(train.sparkSession), examples.rows // MAX_PIECES)
+    top = unpack_nodes([], len(classes))
+    if examples.rows > small:
+        top = grow_by_levels(examples, Splitter(settings, examples.gaps(), classes=True, small=small))
+
+    branches = materialize(_grow_branches(examples, top, settings))
+    sums = ", ".join(f"coalesce(sum(gains[{j}]), 0D)" for j in range(len(features)))
+    size, gains = aggregate(branches, size=f"coalesce(sum(size), 0) + {len(top)}", gains=f"array({sums})").first()
+    return ClassificationTree(tuple(features), classes, top, branches, size, _gains(top, len(features)) + gains)

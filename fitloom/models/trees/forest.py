@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import finite
@@ -34,9 +34,10 @@ from fitloom.models.trees.nodes import (
 from fitloom.models.trees.splitting import Splitter, find_gaps
 from fitloom.operators.arrays import vector_of
 from fitloom.operators.columns import aggregate, derive, project
+from fitloom.operators.metrics import add_out_of_bag_r2
 from fitloom.operators.ranking import rank_parameters, top_k
 from fitloom.operators.series import Series
-from fitloom.runtime import BROADCAST_ROWS, parameter_table, spread
+from fitloom.runtime import BROADCAST_ROWS, materialize, parameter_table, spread
 
 # A forest is sent to every task, so its settings must not allow more nodes than this.
 MAX_NODES = 1 << 23
@@ -55,6 +56,7 @@ class TargetGrid(NamedTuple):
         return cls(low, high, (high - low) / 2 ** min(40, 60 - rows.bit_length()) or 1.0)
 
     def value(self, steps: np.ndarray) -> np.ndarray:
+        """Steps, or their means, back in the units of the target."""
         return np.minimum(self.low + self.step * steps, self.high)
 
 
@@ -127,6 +129,12 @@ class Forest:
         scored = spread(df).withColumn("_scores", average(*self._inputs()))
         return scored.selectExpr(*map(quote, df.columns), "_scores.*")
 
+    def out_of_bag(self, train: DataFrame) -> DataFrame:
+        """Each training row's ids, ``actual``, ``oob_trees`` and ``oob_predicted``, and their common ``oob_r2``."""
+        scored = derive(self.predict(train), actual=quote(self.target))
+        unseen = materialize(project(scored, *self.ids, "actual", "oob_trees", "oob_predicted"))
+        return add_out_of_bag_r2(unseen, unseen)
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """``feature``, ``importance`` and ``position``. Importances add up to 1 unless no tree splits."""
         shares = _importances(self.nodes, len(self.features))
@@ -172,7 +180,7 @@ class Forest:
             impurity="greatest(second / sample_rows - pow(first / sample_rows, 2), 0D)",
         )
 
-    def _inputs(self) -> list[F.Column]:
+    def _inputs(self) -> list[Column]:
         return [F.expr(vector_of(self.features)), F.expr(_row_hash(self.ids, self.settings))]
 
 

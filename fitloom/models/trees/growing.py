@@ -8,6 +8,7 @@ and only histograms are shuffled. Both ways give the very same trees.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -51,9 +52,10 @@ class Examples:
 
     @property
     def binning_stride(self) -> int:
-        return -(-self.rows // _BINNING_ROWS)
+        return math.ceil(self.rows / _BINNING_ROWS)
 
     def gaps(self) -> np.ndarray:
+        """Where the bins of each feature end, from a sample of bounded size."""
         sample = self.table.where(f"hash % {self.binning_stride} = 0").select("features").toArrow()
         return find_gaps(feature_matrix(sample["features"], self.width), BINS)
 
@@ -105,7 +107,7 @@ def _split_level(examples: Examples, splitter: Splitter, level: Broadcast) -> tu
     keys, lines, slots = level.value[1], 2 + examples.outputs, cores(examples.table.sparkSession)
     trees = np.unique(tree_of(keys))
     # Every task sends a full set of histograms, so tasks are few and long, and divide the trees too.
-    needed = -(-len(keys) * splitter.node_cells * lines * 8 // _HISTOGRAM_BYTES_PER_TASK)
+    needed = math.ceil(len(keys) * splitter.node_cells * lines * 8 / _HISTOGRAM_BYTES_PER_TASK)
     shares = np.array_split(trees, min(len(trees), max(needed, min(slots, 8))))
     # Spark would run a union of single partitions as a single task.
     table = examples.table.coalesce(max(2 * slots // len(shares), 2))

@@ -51,18 +51,22 @@ def unpack_nodes(parts: Iterable[bytes], outputs: int) -> np.ndarray:
 
 
 def root_keys(trees: np.ndarray) -> np.ndarray:
+    """The keys of the trees' roots."""
     return (trees << 32) | 1
 
 
 def tree_of(keys: np.ndarray) -> np.ndarray:
+    """The trees that the nodes belong to."""
     return keys >> 32
 
 
 def number_of(keys: np.ndarray) -> np.ndarray:
+    """The nodes' numbers within their trees."""
     return keys & 0xFFFFFFFF
 
 
 def left_key(keys: np.ndarray) -> np.ndarray:
+    """The keys of the nodes' left children; those of the right ones follow them."""
     return keys + number_of(keys)
 
 
@@ -93,6 +97,7 @@ def feature_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarra
 
 
 def as_finite(features: np.ndarray) -> np.ndarray:
+    """Infinities become the extreme doubles, and NaN the greatest."""
     return np.nan_to_num(features, nan=np.finfo(float).max)
 
 

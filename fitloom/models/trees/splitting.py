@@ -62,21 +62,26 @@ class Splitter:
 
     @property
     def width(self) -> int:
+        """The number of features."""
         return len(self.gaps)
 
     @property
     def tried(self) -> int:
+        """The number of candidate features per node."""
         return min(self.settings.candidates or self.width, self.width)
 
     @property
     def bin_bits(self) -> int:
+        """How many low bits of a cell's number hold its bin."""
         return (self.gaps.shape[1] - 1).bit_length()
 
     @property
     def node_cells(self) -> int:
+        """The number of cells per node."""
         return self.tried << self.bin_bits
 
     def binned(self, features: np.ndarray) -> np.ndarray:
+        """The bin of every value."""
         bins = np.empty(features.shape, np.min_scalar_type(self.gaps.shape[1] - 1))
         for j, gaps in enumerate(self.gaps):
             bins[:, j] = np.searchsorted(_threshold(*gaps.T), features[:, j])

@@ -64,6 +64,7 @@ class Moments(NamedTuple):
         return cls(*(field.reshape(len(field), min(field.shape[1], width), -1) for field in fields))
 
     def take(self, groups: slice | np.ndarray) -> Moments:
+        """The moments of some of the groups."""
         return Moments(*(field[groups] for field in self))
 
     def merge(self, starts: Sequence[int] = (0,)) -> Moments:

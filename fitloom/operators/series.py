@@ -34,6 +34,7 @@ class Series:
     short: bool = False
 
     def cuts(self, df: DataFrame, before: int = 0, after: int = 0) -> Cuts | None:
+        """Where the long series of ``df`` have to be cut, if there are any."""
         return None if self.short else find_cuts(df, self.keys, self.order, before=before, after=after)
 
 

@@ -42,6 +42,10 @@ def _folds(features: DataFrame) -> list[DataFrame]:
     return [fold.split(rows, "acct_year") for fold in folds] or [derive(rows.limit(0), role="'train'")]
 
 
+def _last_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _folds(_features(spark, folder))[-1].where(IS_TRAIN)
+
+
 def _fit(fold: DataFrame) -> Forest:
     return fit_forest(fold.where(IS_TRAIN), CONSUMPTION_FEATURES, TARGET, _ROW, CONSUMPTION_FOREST)
 
@@ -80,12 +84,18 @@ def consumption_forest(spark: SparkSession, folder: str, output: str | None = No
 
 def consumption_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The consumption forest's features, ranked by importance."""
-    return _fit(_folds(_features(spark, folder))[-1]).importances(spark)
+    return _fit(_last_training_rows(spark, folder)).importances(spark)
+
+
+def consumption_out_of_bag(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate the consumption forest on its training rows, each predicted by the trees that never drew it."""
+    train = _last_training_rows(spark, folder)
+    return _fit(train).out_of_bag(train)
 
 
 def forest_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The first tree of the consumption forest as a table of nodes, for inspection or drawing."""
-    train = _folds(_features(spark, folder))[-1].where(IS_TRAIN)
+    train = _last_training_rows(spark, folder)
     return _fit(train).tree_table(train)
 
 

@@ -210,11 +210,9 @@ def forest_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_out_of_bag(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate the forest without a test set, predicting each training row by the trees that never drew it."""
-    train = derive(_training_years(spark, folder, FOREST_FEATURES), actual=TARGET)
-    scored = _fit_forest(train).predict(train)
-    unseen = materialize(project(scored, *ECONOMY_YEAR, "actual", "oob_trees", "oob_predicted"))
-    return add_out_of_bag_r2(unseen, unseen)
+    """Rate the growth forest without a test set, predicting each training row by the trees that never drew it."""
+    train = _training_years(spark, folder, FOREST_FEATURES)
+    return _fit_forest(train).out_of_bag(train)
 
 
 def forest_by_economy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

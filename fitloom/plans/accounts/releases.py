@@ -34,10 +34,12 @@ def current_accounts(releases: DataFrame, measures: Sequence[str] = MEASURES) ->
 
 
 def read_current_accounts(spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The ``current_accounts`` of an input folder."""
     return current_accounts(read_table(spark, folder, YEARLY_ACCOUNTS), measures)
 
 
 def bad_cells(releases: DataFrame) -> DataFrame:
+    """One row per cell that is neither a number nor marked missing, with its ``raw_text``."""
     cells = stack(releases, [*_VERSION, *ECONOMY_YEAR], MEASURES, "measure", "raw_text")
     return cells.where(is_bad_number("raw_text"))
 
@@ -74,6 +76,7 @@ class CurrentAccounts:
         self._measures = measures
 
     def merge(self, batch: str, releases: DataFrame) -> None:
+        """Insert the new years of a batch and replace the revised ones whole."""
         typed = derive_each(_dated(releases, self._measures), self._measures, parse_number)
         self.table.upsert(batch, typed, ECONOMY_YEAR, _VERSION)
 

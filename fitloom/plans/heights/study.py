@@ -112,6 +112,7 @@ def store_height_model(spark: SparkSession, folder: str, out: Output) -> DataFra
 
 
 def score_children(children: DataFrame, model: LinearModel | None) -> DataFrame:
+    """Add the ``predicted`` and ``actual`` height and their ``residual``."""
     return derive(predict(children, model), actual=HEIGHT, residual=f"{HEIGHT} - predicted")
 
 

@@ -18,6 +18,7 @@ from fitloom.operators.series import (
     repeated_times,
     rolling_mean,
     rolling_std,
+    slice_rows,
     trend_deviation,
 )
 from fitloom.operators.splits import cutoff_split
@@ -31,10 +32,12 @@ _READING = ("point_id", "series_id", "observed_at")
 
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings, with null for an amount that is not finite."""
     return null_non_finite(read_table(spark, folder, INDICATOR_POINTS))
 
 
 def split_readings(readings: DataFrame) -> DataFrame:
+    """Add the ``role``, by the year of the reading itself."""
     return cutoff_split(readings, "year(observed_at)", LAST_TRAINING_YEAR)
 
 
@@ -43,6 +46,12 @@ def series_repeated_times(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_times(read_readings(spark, folder), Series(READINGS.keys, ["observed_at"]))
 
 
+def series_after_warm_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that can have every feature and a label: those with three before them and one after."""
+    usable = slice_rows(read_readings(spark, folder), READINGS, start=3, stop=-1)
+    return project(usable, *_READING, "amount", "position")
+
+
 def series_growth_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Growth since the previous reading, as it stands and with values carried across missing readings."""
     growth = {"growth": pct_change("amount"), "growth_filled": pct_change("amount_filled")}

@@ -14,6 +14,10 @@ _TREND = f"""
 REPEATED_TIMES = """
 SELECT series_id, observed_at, count(*) AS n_rows FROM indicator_points GROUP BY ALL HAVING n_rows > 1"""
 
+AFTER_WARM_UP = f"""
+SELECT {_READING}, amount, row_number() OVER w - 1 AS position
+FROM {_READINGS} {_ALONG} QUALIFY position >= 3 AND lead(point_id) OVER w IS NOT NULL"""
+
 GROWTH_RATES = f"""
 SELECT {_READING}, amount / nullif(lag(amount) OVER w, 0) - 1 AS growth,
        filled / nullif(lag(filled) OVER w, 0) - 1 AS growth_filled

@@ -15,10 +15,12 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def finite(value: str) -> str:
+    """The value, or null for NaN and infinities."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
 def trimmed(text: str) -> str:
+    """The text without outer Unicode white space."""
     return rf"regexp_replace({text}, '\A{_SPACE}+|{_SPACE}+\z', '', 'g')"
 
 
@@ -28,10 +30,12 @@ def number(text: str) -> str:
 
 
 def log(value: str) -> str:
+    """The natural logarithm, or null unless the value is positive."""
     return f"ln(CASE WHEN {value} > 0 THEN {value} END)"
 
 
 def rounded(value: str, digits: int) -> str:
+    """The value scaled, rounded half to even, and scaled back."""
     return f"round_even(({value}) * {10**digits}, 0) / {10**digits}"
 
 

@@ -77,11 +77,11 @@ def survey_classifier(spark: SparkSession, folder: str, output: str | None = Non
 
     def classify() -> DataFrame:
         model = _fit_classifier(students)
-        scored = _classified(students, model)
+        scored, classes = _classified(students, model), model.classes.values if model else ()
         verdict = ["role", "label", "predicted", "top_probability", "label_probability"]
         return out.tables(
             predictions=project(scored, "idstud", *SCHOOL, *verdict),
-            classes=parameter_table(spark, enumerate(model.classes if model else ()), "position int, label int"),
+            classes=parameter_table(spark, enumerate(classes), "position int, label int"),
             test_probabilities=project(scored.where(IS_TEST), "idstud", "probabilities"),
             accuracy=lambda: accuracy(scored, ["role"]),
             class_report=lambda: classification_report(scored.where(IS_TEST)),
@@ -95,6 +95,15 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return coefficient_table(spark, _fit_classifier(read_labelled_items(spark, folder)))
 
 
+def survey_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier's probability of every class for each test student, as a long table."""
+    students = read_labelled_items(spark, folder)
+    model = _fit_classifier(students)
+    classes = f"cast({literal(model.classes.values if model else ())} AS array<int>)"
+    per_class = f"inline(arrays_zip({classes}, probabilities)) AS (class, probability)"
+    return _classified(students.where(IS_TEST), model).selectExpr("idstud", "label", per_class)
+
+
 def survey_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's precision, recall, F-score and support per class on the test students."""
     students = read_labelled_items(spark, folder)
@@ -117,7 +126,7 @@ def survey_accuracy_log_loss(spark: SparkSession, folder: str) -> DataFrame:
         n="count(*)",
         accuracy=ACCURACY,
         log_loss=LOG_LOSS,
-        majority_accuracy=f"avg(double(label = {literal(model and model.commonest_class)}))",
+        majority_accuracy=f"avg(double(label = {literal(model and model.classes.commonest)}))",
     )
 
 

@@ -16,6 +16,7 @@ _ITEM_PAIR = {"col_a": "item_a", "col_b": "item_b"}
 
 
 def variable_correlations(combined: DataFrame) -> DataFrame:
+    """The correlations of all variables of the combined table, to two decimals."""
     return derive(correlations(combined, VARIABLES), correlation=round_half_even("correlation", 2))
 
 

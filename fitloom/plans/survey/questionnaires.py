@@ -33,6 +33,7 @@ class Questionnaires(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Questionnaires:
+        """The three tables of an input folder."""
         return cls(*(read_table(spark, folder, table) for table in _TABLES))
 
     @classmethod

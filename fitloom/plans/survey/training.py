@@ -20,6 +20,7 @@ def labelled_items(combined: DataFrame) -> DataFrame:
 
 
 def read_labelled_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``labelled_items`` of an input folder."""
     return labelled_items(Questionnaires.read(spark, folder).combined())
 
 

@@ -24,6 +24,7 @@ class Limit(NamedTuple):
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit in this session."""
         return int(spark.conf.get(self.setting, str(self.default)))
 
 

@@ -55,10 +55,12 @@ def read_account_books(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_sheets(files: DataFrame) -> DataFrame:
+    """One sheet per delivered CSV file."""
     return csv_sheets(spread(files), FILE_IDS, "csv_text")
 
 
 def book_sheets(books: DataFrame) -> DataFrame:
+    """The accounts sheet of each delivered workbook."""
     return workbook_sheets(spread(books), BOOK_IDS, "xlsx_bytes", ACCOUNTS_SHEET)
 
 

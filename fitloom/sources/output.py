@@ -26,6 +26,7 @@ class Output:
         self.folder = Location(spark, folder or f"{shared_folder(spark)}/fitloom-{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
+        """Where the result of this name lies."""
         return (self.folder / name).uri
 
     def has(self, name: str) -> bool:
@@ -33,6 +34,7 @@ class Output:
         return (self.folder / name / "_SUCCESS").exists()
 
     def read(self, name: str) -> DataFrame:
+        """A table that an earlier run stored."""
         return self.spark.read.parquet(self.path(name))
 
     def table(self, name: str, df: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ class StoredTable:
             self._last = _Commit(0, buckets or shuffle_width(spark), [], [])
 
     def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name is among the recent commits."""
         return batch in self._last.batches
 
     def read(self) -> DataFrame:

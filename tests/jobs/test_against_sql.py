@@ -38,6 +38,7 @@ STATEMENTS = {
     "growth_features_forest": accounts.GROWTH_FEATURES_FOREST,
     "growth_feature_correlations": accounts.GROWTH_FEATURE_CORRELATIONS,
     "series_repeated_times": indicators.REPEATED_TIMES,
+    "series_after_warm_up": indicators.AFTER_WARM_UP,
     "series_growth_rates": indicators.GROWTH_RATES,
     "series_lags_and_lead": indicators.LAGS_AND_LEAD,
     "series_log_growth_target": indicators.LOG_GROWTH_TARGET,

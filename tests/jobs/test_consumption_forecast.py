@@ -65,6 +65,8 @@ def test_the_whole_forecast(spark, tables, features, tested_in, tmp_path):
     scores = pd.read_parquet(tmp_path / "scores").iloc[0]
     assert scores.r2_test == round(r2(y[test], found["predicted"][test]), 3)
     assert scores.oob_r2 == pytest.approx(r2(y[~test], plain.oob_predicted), abs=0.04)
+    unseen = frame(consumption.consumption_out_of_bag(spark, tables), *KEY)
+    assert scores.oob_r2 == round(r2(y[~test], unseen["oob_predicted"]), 3)
     importances = consumption.consumption_importances(spark, tables)
     assert_same_rows(spark.read.parquet(str(tmp_path / "importances")), importances)
 

@@ -77,6 +77,12 @@ def test_coefficients_and_scores_of_the_classifier(spark, tables, students, opti
     assert counts["n"].tolist() == students.groupby(["train", "label", probabilities.argmax(axis=1)]).size().tolist()
 
 
+def test_class_probabilities_of_test_students(spark, tables, students, optimum):
+    found = frame(classifiers.survey_class_probabilities(spark, tables))
+    expected = pd.DataFrame(optimum[1], students.idstud)[~students.train.to_numpy()].stack().sort_index()
+    np.testing.assert_allclose(found.sort_values(["idstud", "class"])["probability"], expected, atol=1e-4)
+
+
 def test_the_tree_agrees_with_a_plain_one(spark, tables, students, plain_tree):
     ranked = frame(classifiers.tree_feature_selection(spark, tables), "item")
     np.testing.assert_allclose(ranked["importance"], plain_tree.importances, atol=0.02)
