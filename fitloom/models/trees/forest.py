@@ -37,7 +37,7 @@ from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.metrics import add_out_of_bag_r2
 from fitloom.operators.ranking import rank_parameters, top_k
 from fitloom.operators.series import Series
-from fitloom.runtime import BROADCAST_ROWS, materialize, parameter_table, spread
+from fitloom.runtime import BROADCAST_ROWS, materialize, parameter_table
 
 # A forest is sent to every task, so its settings must not allow more nodes than this.
 MAX_NODES = 1 << 23
@@ -126,7 +126,7 @@ class Forest:
                 columns = [pa.array(values, from_pandas=True) for values in scores.values()]
                 yield pa.StructArray.from_arrays(columns, list(scores))
 
-        scored = spread(df).withColumn("_scores", average(*self._inputs()))
+        scored = df.withColumn("_scores", average(*self._inputs()))
         return scored.selectExpr(*map(quote, df.columns), "_scores.*")
 
     def out_of_bag(self, train: DataFrame) -> DataFrame:

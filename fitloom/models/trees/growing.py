@@ -2,8 +2,8 @@
 
 An example has ``features``, integer ``sums`` (how many equal rows it stands for, then their summed
 targets) and a ``hash`` that seeds its bootstrap draws. Few examples are copied to every task, which
-grows its share of the trees alone. Many stay where they are: each level of all trees is one scan,
-and only histograms are shuffled. Both ways give the very same trees.
+grows its share of the trees alone. Many stay where they are, packed to a byte per feature: each
+level of all trees is one job, and only histograms are shuffled. Both ways give the very same trees.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from fitloom.models.trees.nodes import (
 from fitloom.models.trees.splitting import Splitter, find_gaps, non_empty, row_amounts
 from fitloom.operators.arrays import to_matrix
 from fitloom.operators.columns import derive
-from fitloom.runtime import cores
+from fitloom.runtime import cores, materialize
 
 BINS = 128
 # Bins are placed by about this many rows, picked by their hash.
@@ -89,35 +89,52 @@ def grow_by_trees(examples: Examples, settings: TreeSettings) -> np.ndarray:
 
 def grow_by_levels(examples: Examples, splitter: Splitter) -> np.ndarray:
     """Share out the rows. A task holds one batch of them and the histograms of some of the trees."""
-    context = examples.table.sparkSession.sparkContext
+    context, blocks = examples.table.sparkSession.sparkContext, _binned_blocks(examples.table, splitter)
     finished = np.zeros(0, node_type(examples.outputs))
     open_nodes = np.zeros(splitter.settings.trees, finished.dtype)
     open_nodes["key"], open_nodes["feature"] = root_keys(np.arange(len(open_nodes))), LEAF
     while len(open_nodes):
         so_far = unpack_nodes([finished.tobytes(), open_nodes.tobytes()], examples.outputs)
-        level = context.broadcast((so_far, open_nodes["key"]))
-        parents, children = _split_level(examples, splitter, level)
+        level = context.broadcast((splitter.in_bins(so_far), open_nodes["key"]))
+        parents, children = _split_level(blocks, splitter, level, examples.outputs)
         level.unpersist()
         is_open = splitter.is_open(children)
         finished, open_nodes = np.concatenate([finished, parents, children[~is_open]]), children[is_open]
     return unpack_nodes([finished.tobytes()], examples.outputs)
 
 
-def _split_level(examples: Examples, splitter: Splitter, level: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    keys, lines, slots = level.value[1], 2 + examples.outputs, cores(examples.table.sparkSession)
+def _binned_blocks(examples: DataFrame, splitter: Splitter) -> DataFrame:
+    """Store each batch of examples as one row of raw arrays, which the levels then read at little cost."""
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bins = splitter.binned(feature_matrix(batch["features"], splitter.width))
+        arrays = {"bins": bins, "sums": to_matrix(batch["sums"], -1), "hashes": batch["hash"].to_numpy()}
+        return pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
+
+    blocks = examples.mapInArrow(lambda batches: map(pack, batches), "bins binary, sums binary, hashes binary")
+    return materialize(blocks)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for block in batch.to_pylist():
+            hashes = np.frombuffer(block["hashes"], np.int64)
+            bins, sums = np.frombuffer(block["bins"], np.uint8), np.frombuffer(block["sums"], np.int64)
+            yield bins.reshape(len(hashes), -1), sums.reshape(len(hashes), -1), hashes
+
+
+def _split_level(blocks: DataFrame, splitter: Splitter, level: Broadcast, outputs: int) -> tuple[np.ndarray, ...]:
+    """The records of a level's open nodes, and those of their children."""
+    keys, lines, slots = level.value[1], 2 + outputs, cores(blocks.sparkSession)
     trees = np.unique(tree_of(keys))
     # Every task sends a full set of histograms, so tasks are few and long, and divide the trees too.
     needed = math.ceil(len(keys) * splitter.node_cells * lines * 8 / _HISTOGRAM_BYTES_PER_TASK)
     shares = np.array_split(trees, min(len(trees), max(needed, min(slots, 8))))
     # Spark would run a union of single partitions as a single task.
-    table = examples.table.coalesce(max(2 * slots // len(shares), 2))
-    histograms = reduce(
-        DataFrame.union,
-        [
-            table.mapInArrow(partial(_histograms, splitter, level, share), "tree long, cells binary, totals binary")
-            for share in shares
-        ],
-    )
+    blocks = blocks.coalesce(max(2 * slots // len(shares), 2))
+    columns = "tree long, cells binary, totals binary"
+    per_share = [blocks.mapInArrow(partial(_histograms, splitter, level, share), columns) for share in shares]
+    histograms = reduce(DataFrame.union, per_share)
 
     def split_tree(tree: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = level.value[1][tree_of(level.value[1]) == tree[0].as_py()]
@@ -131,8 +148,7 @@ def _split_level(examples: Examples, splitter: Splitter, level: Broadcast) -> tu
 
     by_tree = histograms.repartition(min(len(trees), 2 * slots), "tree").groupBy("tree")
     found = by_tree.applyInArrow(split_tree, "parents binary, children binary").toArrow()
-    parents, children = (unpack_nodes(found[name].to_pylist(), examples.outputs) for name in found.column_names)
-    return parents, children
+    return tuple(unpack_nodes(column.to_pylist(), outputs) for column in found.columns)
 
 
 def _histograms(
@@ -147,16 +163,14 @@ def _histograms(
     open_index[np.searchsorted(router.keys, keys)] = np.arange(len(keys))
 
     histogram = np.zeros((lines, len(keys) * splitter.node_cells), np.int64)
-    for batch in batches:
-        features = feature_matrix(batch["features"], splitter.width)
-        bins, sums = splitter.binned(features), to_matrix(batch["sums"], lines - 1)
-        for portion in in_portions(trees, len(batch)):
-            drawn = draws(batch["hash"].to_numpy(), portion, splitter.settings)
-            reached = open_index[router.leaves(features, portion)]
-            counted = (drawn > 0) & (reached >= 0)
-            rows = counted.nonzero()[1]
-            cells = splitter.cells(bins, rows, reached[counted], candidates)
-            splitter.add_up(histogram, cells, row_amounts(sums[rows], drawn[counted]))
+    for bins, sums, hashes in _unpacked(batches):
+        for portion in in_portions(trees, len(bins)):
+            drawn = draws(hashes, portion, splitter.settings)
+            by, rows = drawn.nonzero()
+            nodes = open_index[router.follow(bins, rows, portion[by])]
+            by, rows, nodes = by[nodes >= 0], rows[nodes >= 0], nodes[nodes >= 0]
+            cells = splitter.cells(bins, rows, nodes, candidates)
+            splitter.add_up(histogram, cells, row_amounts(sums.take(rows, axis=0), drawn[by, rows]))
 
     tree_starts = np.searchsorted(tree_of(keys), trees[1:]) * splitter.node_cells
     for tree, own in zip(trees, np.split(histogram, tree_starts, axis=1)):

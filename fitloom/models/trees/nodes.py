@@ -106,7 +106,8 @@ class Router:
 
     def __init__(self, nodes: np.ndarray) -> None:
         self.keys = np.ascontiguousarray(nodes["key"])
-        self.trees, self._roots = np.unique(tree_of(self.keys), return_index=True)
+        self.trees = np.unique(tree_of(self.keys))
+        self._roots = np.searchsorted(tree_of(self.keys), np.arange(self.trees[-1] + 1))
         splits = nodes["feature"] != LEAF
         # A leaf leads back to itself, so all rows can take the same number of steps.
         self._left = np.where(splits, np.searchsorted(self.keys, left_key(self.keys)), np.arange(len(nodes)))
@@ -116,8 +117,12 @@ class Router:
 
     def leaves(self, features: np.ndarray, trees: np.ndarray) -> np.ndarray:
         """For each of the trees and each row, the index of the node in which the row ends."""
-        at = np.repeat(self._roots[np.searchsorted(self.trees, trees), None], len(features), axis=1)
-        values, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
+        return self.follow(features, np.arange(len(features)), trees[:, None])
+
+    def follow(self, features: np.ndarray, rows: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The same for chosen pairs of a row and a tree."""
+        at = self._roots[trees] + np.zeros_like(rows)
+        values, row_starts = features.ravel(), rows * features.shape[1]
         for _ in range(self._steps):
             at = self._left[at] + (values[row_starts + self._feature[at]] > self._threshold[at])
         return at

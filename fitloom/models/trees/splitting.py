@@ -87,6 +87,14 @@ class Splitter:
             bins[:, j] = np.searchsorted(_threshold(*gaps.T), features[:, j])
         return bins
 
+    def in_bins(self, nodes: np.ndarray) -> np.ndarray:
+        """The nodes with bins for thresholds, which send the binned rows that they were grown on the same way."""
+        binned = nodes.copy()
+        for j, gaps in enumerate(self.gaps):
+            own = nodes["feature"] == j
+            binned["threshold"][own] = np.searchsorted(_threshold(*gaps.T), nodes["threshold"][own])
+        return binned
+
     def candidates(self, keys: np.ndarray) -> np.ndarray:
         """The features that each node tries, in a random order that also breaks ties."""
         node_hashes = mix(np.full(1, self.settings.seed), keys)

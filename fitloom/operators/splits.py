@@ -6,14 +6,13 @@ import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from fitloom.functions.sql import quote, quote_all
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.joins import join_lookup
 from fitloom.operators.series import Series, add_positions
-from fitloom.runtime import materialize
+from fitloom.runtime import PIECE_ROWS, materialize
 
 IS_TRAIN = "role = 'train'"
 IS_TEST = "role = 'test'"
@@ -36,20 +35,28 @@ def random_split(df: DataFrame, ids: Sequence[str], test_fraction: float = 0.25,
     """Test exactly ``test_fraction`` of the rows, rounded up. ``ids`` must be unique.
 
     The rows with the smallest hashes are tested, so the draw is uniform and depends only on the ids
-    and the seed. Counting the rows per hash prefix finds the last of them without sorting the rest.
+    and the seed, not on how the rows are stored.
     """
     drawn = materialize(derive(df, _draw=f"xxhash64({seed}L, {quote_all(ids)})"))
-    prefixed = derive(drawn, _prefix="shiftright(_draw, 48)")
-    prefixes = aggregate(prefixed, ["_prefix"], size="count(*)").toArrow().sort_by("_prefix")
-    before = np.append(0, prefixes["size"].to_numpy().cumsum())
-    wanted, is_test = math.ceil(before[-1] * test_fraction), "false"
-    if wanted:
-        last = np.searchsorted(before, wanted) - 1
-        closing = prefixed.where(f"_prefix = {prefixes['_prefix'][last]}").select("_draw").sort("_draw")
-        is_test = f"_draw <= {closing.offset(int(wanted - before[last]) - 1).first()[0]}"
+    wanted = math.ceil(drawn.count() * test_fraction)
+    is_test = f"_draw <= {_nth_draw(drawn.select('_draw'), wanted)}" if wanted else "false"
     return derive(drawn, role=_role(is_test)).drop("_draw")
 
 
+def _nth_draw(draws: DataFrame, nth: int) -> int:
+    """The ``nth`` smallest hash, from 1. Counts per prefix narrow it down until the rest fits a task."""
+    for shift in range(54, 0, -10):
+        prefix = f"shiftright(_draw, {shift})"
+        for value, size in sorted(project(draws, prefix=prefix).groupBy("prefix").count().collect()):
+            if nth <= size:
+                break
+            nth -= size
+        draws = draws.where(f"{prefix} = {value}")
+        if size <= PIECE_ROWS.of(draws.sparkSession):
+            break
+    return draws.sort("_draw").offset(nth - 1).first()[0]
+
+
 def cutoff_split(df: DataFrame, period: str, last_trained: int) -> DataFrame:
     """Train on rows whose ``period``, an expression, is at most ``last_trained``; test the later ones."""
     return derive(df, role=_role(f"({period}) > {last_trained}"))

@@ -21,6 +21,10 @@ def test_the_random_split_is_exact_even_and_independent_of_storage(spark):
     assert (tested[tested < 4000] // 400).value_counts().between(70, 130).all()
 
 
+def test_the_random_split_narrows_down_further_in_a_large_table(spark, as_if_large):
+    assert splits.random_split(spark.range(100_001), ["id"], 0.1).where(splits.IS_TEST).count() == 10_001
+
+
 def test_the_cutoff_itself_is_trained_on(spark):
     assert splits.cutoff_split(spark.range(2014, 2016), "id", 2014).collect() == [(2014, "train"), (2015, "test")]
 
