@@ -11,6 +11,8 @@ from fitloom.functions.numbers import finite
 from fitloom.functions.sql import literal, quote
 from fitloom.runtime import parameter_table
 
+_FLOATING = ("double", "float")
+
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {quote(name)}" for name, sql in expressions.items()]
@@ -66,7 +68,7 @@ def list_columns(df: DataFrame) -> DataFrame:
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and infinite values into null in every floating-point column."""
-    return derive_each(df, [name for name, kind in df.dtypes if kind in ("double", "float")], finite)
+    return derive_each(df, [name for name, kind in df.dtypes if kind in _FLOATING], finite)
 
 
 def fill_missing(df: DataFrame, columns: Iterable[str], value: float = 0) -> DataFrame:
@@ -76,7 +78,15 @@ def fill_missing(df: DataFrame, columns: Iterable[str], value: float = 0) -> Dat
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Remove rows with a null or NaN in any of the columns, or in any column at all."""
-    return df.na.drop(subset=[quote(name) for name in (df.columns if columns is None else columns)])
+    # ``DataFrame.dropna`` makes one predicate of all columns, from which the optimiser derives a
+    # constraint for every subset of the computed ones. Separate predicates keep that linear.
+    kinds = dict(df.dtypes)
+    require_columns(df, columns or ())
+    present = [
+        f"nanvl({quote(name)}, NULL) IS NOT NULL" if kinds[name] in _FLOATING else f"{quote(name)} IS NOT NULL"
+        for name in (kinds if columns is None else columns)
+    ]
+    return df.where(" AND ".join(present) or "true")
 
 
 def stack(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:

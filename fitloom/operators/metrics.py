@@ -45,15 +45,15 @@ def regression_metrics(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     when nothing is left unexplained and 0 otherwise.
     """
     totals = aggregate(
-        add_residuals(df).where("residual IS NOT NULL"),
+        derive(add_residuals(df), actual="if(residual IS NULL, NULL, actual)"),
         keys,
-        n="count(*)",
+        n="count(residual)",
         mean_residual="avg(residual)",
         mse="avg(residual * residual)",
         mae="avg(abs(residual))",
         actual_variance=variance("actual"),
         residual_variance=variance("residual"),
-    )
+    ).where("n > 0")
 
     def explained(left_over: str) -> str:
         return f"if(actual_variance = 0, double({left_over} = 0), 1 - try_divide({left_over}, actual_variance))"
@@ -98,7 +98,7 @@ def rounded_scores(df: DataFrame, names: Sequence[str], digits: int) -> DataFram
 def add_out_of_bag_r2(df: DataFrame, train: DataFrame, digits: int | None = None) -> DataFrame:
     """Add ``oob_r2``: the R² of ``oob_predicted`` on a forest's training rows; null unless their targets vary."""
     scores = regression_metrics(project(train, "actual", predicted="oob_predicted")).first()
-    r2 = f"double({literal(scores.r2 if scores.actual_std else None)})"
+    r2 = f"double({literal(scores.r2 if scores and scores.actual_std else None)})"
     return derive(df, oob_r2=r2 if digits is None else round_half_even(r2, digits))
 
 

@@ -15,6 +15,7 @@ from tests.support.spark import settings
         "pca_outliers",
         "tree_class_predictions",
         "lasso_penalty_search",
+        "next_year_growth_forecast",
         "forest_out_of_bag",
         "stream_student_context",
     ],
