@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
-# With features at unit variance, less than this left unexplained by the active ones is collinear.
-_COLLINEAR = 1e-13
+# Just above the rounding error of a correlation matrix. Added to its diagonal, it keeps every block
+# solvable, however collinear the features are.
+_ROUNDING = 1e-13
 _OPTIMAL = 1e-9
 
 
@@ -24,9 +25,9 @@ def lasso_path(covariance: np.ndarray, alphas: np.ndarray) -> np.ndarray:
     if not len(varying):
         return path
     unit = 1 / deviation[varying]
-    gram = covariance[np.ix_(varying, varying)] * np.outer(unit, unit)
+    gram = covariance[np.ix_(varying, varying)] * np.outer(unit, unit) + _ROUNDING * np.eye(len(varying))
     link = covariance[varying, -1] * unit
-    noise = _COLLINEAR * np.sqrt(covariance[-1, -1])
+    noise = _ROUNDING * np.sqrt(covariance[-1, -1])
     all_zero_from = np.abs(covariance[varying, -1]).max()
 
     weights = np.zeros(len(varying))
@@ -54,16 +55,11 @@ def _descend(gram: np.ndarray, link: np.ndarray, penalty: np.ndarray, noise: flo
         if excess[new] <= 0:
             return
         # Raise the new weight while the active ones make room. If it only repeats them, this goes
-        # on until one of them reaches zero, so the active features always stay independent.
+        # on until one of them reaches zero and it takes that one's place.
         room = np.linalg.solve(block, gram[active, new])
-        fresh = 1 - gram[new, active] @ room
+        unexplained = max(gram[new, new] - gram[new, active] @ room, _ROUNDING)
         sign = np.sign(pull[new])
-        furthest = (abs(pull[new]) - penalty[new]) / fresh if fresh > _COLLINEAR else np.inf
-        length = _advance(weights, active, -sign * room, furthest)
-        if length < np.inf:
-            weights[new] = sign * length
-        else:
-            allowed[new] = np.inf
+        weights[new] = sign * _advance(weights, active, -sign * room, (abs(pull[new]) - penalty[new]) / unexplained)
 
 
 def _advance(weights: np.ndarray, active: np.ndarray, direction: np.ndarray, furthest: float) -> float:
@@ -71,9 +67,8 @@ def _advance(weights: np.ndarray, active: np.ndarray, direction: np.ndarray, fur
     current = weights[active]
     shrinking = -direction / current
     fastest = shrinking.max(initial=0.0)
-    if fastest > 1 / furthest:
+    if fastest * furthest > 1:
         weights[active] = np.where(shrinking == fastest, 0.0, current + direction / fastest)
         return 1 / fastest
-    if furthest < np.inf:
-        weights[active] = current + furthest * direction
+    weights[active] = current + furthest * direction
     return furthest

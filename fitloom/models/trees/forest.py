@@ -232,7 +232,7 @@ def _fit_series(
     scores = _Scorer(nodes, grid, settings)(features, hashes)
     unseen = scores["oob_trees"][is_train] > 0
     errors = (actual - scores["oob_predicted"][is_train])[unseen]
-    varies = unseen.any() and np.ptp(actual[unseen]) > 0
+    varies = unseen.any() and np.ptp(actual[unseen]) ** 2 > 0
     return {
         "predicted": scores["predicted"],
         "train_rows": len(actual),

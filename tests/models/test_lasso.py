@@ -28,6 +28,15 @@ def test_the_path_is_optimal_with_collinear_features_and_few_rows(rows, width, s
         assert lasso_violation(x, y - x @ weights, weights, alpha) < 1e-3
 
 
+@pytest.mark.parametrize("outlier", [1e6, 1e8, 1e10])
+def test_a_shared_outlier_makes_features_collinear_but_not_unsolvable(outlier):
+    generator = np.random.default_rng(0)
+    x, y = generator.normal(size=(12, 30)), generator.normal(size=12)
+    x[3, :10] = x[7, 5:20] = outlier
+    for weights in lasso_path(np.cov(np.column_stack([x, y]).T, bias=True), ALPHAS):
+        assert np.var(y - x @ weights) < np.var(y)
+
+
 @pytest.fixture(scope="module")
 def rows() -> pd.DataFrame:
     generator = np.random.default_rng(0)
