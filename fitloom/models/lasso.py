@@ -54,10 +54,13 @@ class Tuning:
 def _tune(blocks: Moments, center: np.ndarray, spread: np.ndarray, alphas: np.ndarray) -> Tuning:
     """Score each block of time but the first with fits on all earlier ones, then refit the winner."""
     units = np.append(spread, 1.0)
+    # A feature whose squares overflow cannot be weighed, and gets the coefficient 0.
+    usable = np.isfinite(np.diagonal(blocks.pooled()[2]) / units**2)
 
     def scaled_moments(which: slice) -> tuple[np.ndarray, np.ndarray]:
         _, mean, covariance = blocks.take(which).pooled()
-        return (mean - np.append(center, 0.0)) / units, covariance / np.outer(units, units)
+        mean, covariance = (mean - np.append(center, 0.0)) / units, covariance / np.outer(units, units)
+        return np.where(usable, mean, 0.0), np.where(np.outer(usable, usable), covariance, 0.0)
 
     errors = []
     for tested in range(1, len(blocks.rows)):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.operators.columns import drop_columns
 from fitloom.sources.deliveries import (
     ParsedAccounts,
     book_sheets,
@@ -45,4 +46,4 @@ def csv_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
     """Validate each workbook before it is loaded: is it readable, and does it have the sheet and all columns?"""
     checked = check_sheets(book_sheets(read_account_books(spark, folder)), ["book_id"], [*ACCOUNT_HEADERS.values()])
-    return checked.drop("short_records", "long_records")
+    return drop_columns(checked, ["short_records", "long_records"])

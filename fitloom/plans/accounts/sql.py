@@ -27,9 +27,9 @@ YEAR_CHECK = f"""
 SELECT economy_id, count(*) AS n_rows, count(*) - count(acct_year) AS null_year_rows,
        count(DISTINCT acct_year) AS n_years, min(acct_year) AS first_year, max(acct_year) AS last_year,
        count(DISTINCT acct_year) FILTER (step = 0) AS repeated_years,
-       coalesce(last_year - first_year + 1 - n_years, 0) AS missing_years,
+       coalesce(last_year::bigint - first_year + 1 - n_years, 0) AS missing_years,
        greatest(max(step) - 1, 0)::bigint AS longest_gap
-FROM (SELECT economy_id, acct_year, acct_year - lag(acct_year) OVER w AS step FROM yearly_accounts {_ALONG})
+FROM (SELECT economy_id, acct_year, acct_year::bigint - lag(acct_year) OVER w AS step FROM yearly_accounts {_ALONG})
 GROUP BY economy_id"""
 
 ACCOUNT_RATIOS = f"""

@@ -72,6 +72,13 @@ def test_ties_go_to_the_largest_penalty(spark, rows):
     assert (tuning.alpha, tuning.intercept) == (10, 0.3)
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_an_absurd_figure_costs_only_its_feature(spark, rows):
+    absurd = rows.assign(small=rows.small.where(rows.index != 9, 1e300))
+    tuning = tune_lasso(from_pandas(spark, absurd), FEATURES, "y", "year", ALPHAS)
+    assert tuning.coefficients[1] == 0 < tuning.coefficients[0] and np.isfinite(tuning.errors).all()
+
+
 def test_too_few_periods_give_no_model(spark, rows):
     assert tune_lasso(from_pandas(spark, rows[rows.year < 1995]), FEATURES, "y", "year") is None
 
