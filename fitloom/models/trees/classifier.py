@@ -95,7 +95,8 @@ class ClassificationTree:
         def vote(rows: pa.Table, branch: pa.Table) -> pa.Table:
             nodes = unpack_nodes(branch["nodes"].to_pylist(), outputs)
             leaves = Router(nodes).leaves(feature_matrix(rows["features"], width), np.zeros(1, int))[0]
-            return pa.table({"_features": rows["features"].cast(pa.list_(pa.float64())), "_vote": _votes(nodes)[leaves]})
+            vectors = rows["features"].cast(pa.list_(pa.float64()))
+            return pa.table({"_features": vectors, "_vote": _votes(nodes)[leaves]})
 
         paired = rows.groupBy("branch", "portion").cogroup(copies.groupBy("branch", "portion"))
         return join_lookup(keyed, paired.applyInArrow(vote, "_features array<double>, _vote int"), ["_features"])

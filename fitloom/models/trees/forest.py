@@ -108,13 +108,12 @@ class Forest:
     grid: TargetGrid
     nodes: np.ndarray
 
-    def predict(self, df: DataFrame) -> DataFrame:
+    def predict(self, df: DataFrame, trained: str | None = None) -> DataFrame:
         """Add ``predicted``, the mean over all trees. A forest without training rows returns no rows.
 
-        For training rows, ``oob_predicted`` is the mean over the ``oob_trees`` that never drew them.
+        Given a condition that holds for the ``trained`` rows, those also get ``oob_predicted``: the
+        mean over the ``oob_trees`` that never drew them.
         """
-        if not len(self.nodes):
-            return derive(df.limit(0), predicted="0D", oob_trees="0", oob_predicted="0D")
         nodes, grid, settings = df.sparkSession.sparkContext.broadcast(self.nodes), self.grid, self.settings
         width = len(self.features)
 
@@ -126,12 +125,13 @@ class Forest:
                 columns = [pa.array(values, from_pandas=True) for values in scores.values()]
                 yield pa.StructArray.from_arrays(columns, list(scores))
 
-        scored = df.withColumn("_scores", average(*self._inputs()))
-        return scored.selectExpr(*map(quote, df.columns), "_scores.*")
+        scored = (df if len(self.nodes) else df.limit(0)).withColumn("_scores", average(*self._inputs()))
+        unseen = {name: f"if({trained}, _scores.{name}, NULL)" for name in ("oob_trees", "oob_predicted") if trained}
+        return project(scored, *df.columns, predicted="_scores.predicted", **unseen)
 
     def out_of_bag(self, train: DataFrame) -> DataFrame:
         """Each training row's ids, ``actual``, ``oob_trees`` and ``oob_predicted``, and their common ``oob_r2``."""
-        scored = derive(self.predict(train), actual=quote(self.target))
+        scored = derive(self.predict(train, trained="true"), actual=quote(self.target))
         unseen = materialize(project(scored, *self.ids, "actual", "oob_trees", "oob_predicted"))
         return add_out_of_bag_r2(unseen, unseen)
 
@@ -161,6 +161,7 @@ class Forest:
         routed = (labelled if len(nodes) else labelled.limit(0)).withColumn("_at", route(*self._inputs()))
         sums = {"train_rows": "1", "sample_rows": "drawn", "first": "drawn * _y", "second": "drawn * _y * _y"}
         leaves = aggregate(routed.selectExpr("_at.*", "_y"), ["leaf"], **{k: f"sum({v})" for k, v in sums.items()})
+        # The numbers of a leaf's ancestors are the binary prefixes of its own.
         paths = derive(leaves, up="explode(sequence(0, length(bin(leaf)) - 1))")
         paths = derive(paths, node_id="int(shiftright(leaf, up))")
         totals = aggregate(paths, ["node_id"], **{name: f"sum({name})" for name in sums})

@@ -32,7 +32,7 @@ def common_keys(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int | None = None
 ) -> DataFrame:
-    """Inner or left join to a table with one row per key. Clashing names get ``_x`` and ``_y``.
+    """Inner or left join to a narrow table with one row per key. Clashing names get ``_x`` and ``_y``.
 
     ``max_rows`` is a known bound on the rows of ``lookup``; without it they are counted. A small
     lookup is broadcast. Of a large one only the rows of hot keys are, so the facts of those keys

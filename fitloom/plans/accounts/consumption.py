@@ -71,7 +71,7 @@ def consumption_forest(spark: SparkSession, folder: str, output: str | None = No
     shown = [*_ROW, "acct_year", "role", "actual", "predicted"]
 
     def predict_and_score() -> DataFrame:
-        predictions = out.table("predictions", project(forest.predict(fold), *shown, "oob_predicted"))
+        predictions = out.table("predictions", project(forest.predict(fold, IS_TRAIN), *shown, "oob_predicted"))
         held_out = rounded_scores(predictions, ["mse", "rmse", "r2_test", "explained_variance"], 3)
         out.table("scores", add_out_of_bag_r2(held_out, predictions.where(IS_TRAIN), 3))
         return project(predictions, *shown)

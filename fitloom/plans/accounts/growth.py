@@ -189,7 +189,7 @@ def growth_forest(spark: SparkSession, folder: str, output: str | None = None) -
     features = _store_features(spark, folder, FOREST_FEATURES, out)
     years = derive(split_years(features), actual=TARGET)
     forest, _ = concurrently(spark, lambda: _fit_forest(years), lambda: out.csv("features_csv", features))
-    scored = project(forest.predict(years), *ECONOMY_YEAR, "role", "actual", "predicted", "oob_predicted")
+    scored = project(forest.predict(years, IS_TRAIN), *ECONOMY_YEAR, "role", "actual", "predicted", "oob_predicted")
     predictions = out.table("predictions", add_residuals(scored))
 
     def scores() -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ from fitloom.operators.columns import project
 from fitloom.operators.ranking import newest_rows
 from fitloom.runtime import shuffle_width
 from fitloom.sources.storage import Location
+from fitloom.sources.tables import SchemaError
 
 _BATCHES_REMEMBERED = 1000
 _FOLDERS_PER_BUCKET = 32
@@ -28,11 +29,18 @@ _FOLDERS_PER_BUCKET = 32
 
 class _Commit(NamedTuple):
     number: int
+    schema: dict[str, Any]
+    entity: str
     buckets: int
     batches: list[str]
     folders: list[str]
 
 
+def _last_commit(log: Location) -> _Commit | None:
+    commits = log.names()
+    return _Commit(**json.loads((log / commits[-1]).read_text())) if commits else None
+
+
 class StoredTable:
     """The table in ``folder``, bucketed by its ``entity`` column. Its first commit fixes the number of buckets."""
 
@@ -42,10 +50,19 @@ class StoredTable:
         self._spark, self._entity = spark, entity
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._data, self._log = Location(spark, folder) / "data", Location(spark, folder) / "commits"
-        if commits := self._log.names():
-            self._last = _Commit(**json.loads((self._log / commits[-1]).read_text()))
-        else:
-            self._last = _Commit(0, buckets or shuffle_width(spark), [], [])
+        empty = _Commit(0, self._schema.toNullable().jsonValue(), entity, buckets or shuffle_width(spark), [], [])
+        self._last = _last_commit(self._log) or empty
+        stored = StructType.fromJson(self._last.schema).simpleString()
+        if (stored, self._last.entity) != (self._schema.simpleString(), entity):
+            raise SchemaError(f"{folder} holds another table: {stored} by {self._last.entity}.")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> StoredTable:
+        """A table that some job has already committed to."""
+        commit = _last_commit(Location(spark, folder) / "commits")
+        if commit is None:
+            raise FileNotFoundError(f"{folder} holds no committed table.")
+        return cls(spark, folder, StructType.fromJson(commit.schema), commit.entity)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name is among the recent commits."""

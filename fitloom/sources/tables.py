@@ -29,7 +29,7 @@ EXACT_TIMES = {
 
 
 class SchemaError(ValueError):
-    """An input table lacks a declared column, or has it with another type."""
+    """A table lacks a declared column, or has it with another type."""
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

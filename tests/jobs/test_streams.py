@@ -16,6 +16,7 @@ from fitloom.plans.indicators import sql as indicators
 from fitloom.plans.survey import sql as survey
 from fitloom.sources import schemas
 from fitloom.sources.storage import Location
+from fitloom.sources.stored_table import StoredTable
 from fitloom.streaming.runner import BATCH_BYTES
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_tables import as_table, odd_rows
@@ -105,8 +106,8 @@ def test_the_newest_delivery_wins_whenever_it_arrives(spark, tmp_path):
     deliver(tmp_path, schemas.ACCOUNT_FILES, [older, broken])
     found = run().select("acct_year", "file_id", "record_no", "services").sort("acct_year").collect()
     assert found == [(2000, 4, 1, 1.0), (2001, 5, 2, None), (2002, 5, 3, 9.0)]
-    rejects = pq.read_table(tmp_path / "out" / "quarantine" / "data")
-    assert sorted(rejects["reason"].to_pylist()) == ["broken", "empty", "no_year"]
+    rejects = StoredTable.open(spark, str(tmp_path / "out" / "quarantine")).read()
+    assert sorted(row.reason for row in rejects.collect()) == ["broken", "empty", "no_year"]
 
 
 def test_a_backfill_resumes_where_it_stopped(spark, odd_tables, tmp_path):

@@ -43,7 +43,8 @@ def test_one_tree_on_all_rows_is_the_exact_greedy_tree(spark, rows):
 def test_the_forest_is_as_good_as_a_plain_one(spark, rows, forest):
     x, y = rows[FEATURES].to_numpy(), rows[["y"]].to_numpy()
     plain = plain_forest(x[:400], y[:400], x[400:], SETTINGS)
-    found = frame(forest.predict(from_pandas(spark, rows)), "id")
+    found = frame(forest.predict(from_pandas(spark, rows), trained="id < 400"), "id")
+    assert found["oob_predicted"][400:].isna().all()
     assert rmse(y[400:], found["predicted"][400:]) < 1.05 * rmse(y[400:], plain.predicted)
     assert r2(y[:400], found["oob_predicted"][:400]) == pytest.approx(r2(y[:400], plain.oob_predicted), abs=0.02)
     assert found["oob_trees"].mean() == pytest.approx(60 / np.e, rel=0.03)

@@ -27,6 +27,15 @@ def test_a_batch_rewrites_only_the_buckets_that_it_touches(opened, upsert):
     assert sorted(opened().read().collect()) == [(5, 3, None) if key == 5 else (key, 2, "first") for key in range(100)]
 
 
+def test_a_table_knows_its_own_columns(spark, opened, upsert, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        StoredTable.open(spark, str(tmp_path))
+    upsert(opened(), "first", [(1, 1, "kept")])
+    assert StoredTable.open(spark, str(tmp_path)).read().collect() == [(1, 1, "kept")]
+    with pytest.raises(ValueError, match="another table"):
+        StoredTable(spark, str(tmp_path), "key long, other int", "key")
+
+
 def test_a_batch_that_comes_again_is_ignored(spark, opened):
     for batch in ("a-1", "1", "a-1"):
         opened().append(batch, parameter_table(spark, [(1, 1, batch)], COLUMNS))
