@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from fitloom.functions.sql import literal, quote
 from fitloom.operators.arrays import to_matrix, to_vectors, vector_of
 from fitloom.operators.columns import derive, project
-from fitloom.runtime import shuffle_width
+from fitloom.operators.pieces import find_cuts
+from fitloom.runtime import shuffle_width, spread_by
 
 # A spread this small next to the values themselves is rounding error, and counts as none.
 _NOISE = 1e-14
@@ -126,10 +127,8 @@ def _merge_sorted(batches: Iterable[pa.RecordBatch], keys: Sequence[str], width:
         yield unfinished
 
 
-def moment_table(
-    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), *, pairwise: bool = False
-) -> DataFrame:
-    """One row of flattened ``Moments`` per group, from complete rows or, if ``pairwise``, from all."""
+def _partial_moments(df: DataFrame, columns: Sequence[str], keys: Sequence[str], pairwise: bool) -> DataFrame:
+    """One row of moments per group and partition."""
     width = len(columns)
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,13 +143,25 @@ def moment_table(
 
     fields = [StructField(f"_{name}", ArrayType(DoubleType())) for name in Moments._fields]
     schema = StructType([*(StructField(key, df.schema[key].dataType) for key in keys), *fields])
-    by = [quote(key) for key in keys]
-    rows = project(df.sortWithinPartitions(*by) if keys else df, *keys, _values=vector_of(columns))
-    partial = rows.mapInArrow(lambda batches: _merge_sorted(summarise(batches), keys, width), schema)
+    rows = project(_in_order(df, keys), *keys, _values=vector_of(columns))
+    return rows.mapInArrow(lambda batches: _merge_sorted(summarise(batches), keys, width), schema)
+
+
+def _in_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.sortWithinPartitions(*map(quote, keys)) if keys else df
+
+
+def moment_table(
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), *, pairwise: bool = False
+) -> DataFrame:
+    """One row of flattened ``Moments`` per group, from complete rows or, if ``pairwise``, from all.
+
+    Rows are reduced before the shuffle, which suits groups that are large.
+    """
+    partial, by, width = _partial_moments(df, columns, keys, pairwise), list(map(quote, keys)), len(columns)
 
     def merged(gathered: DataFrame) -> DataFrame:
-        in_order = gathered.sortWithinPartitions(*by) if keys else gathered
-        return in_order.mapInArrow(lambda batches: _merge_sorted(batches, keys, width), schema)
+        return _in_order(gathered, keys).mapInArrow(lambda found: _merge_sorted(found, keys, width), gathered.schema)
 
     # A large group has a matrix from every partition. On a wide cluster, several tasks share those first.
     if shuffle_width(df.sparkSession) > _MERGING_TASKS:
@@ -158,6 +169,18 @@ def moment_table(
     return merged(partial.repartition(*by) if keys else partial.repartition(1))
 
 
+def group_moments(df: DataFrame, columns: Sequence[str], keys: Sequence[str], *, pairwise: bool = False) -> DataFrame:
+    """The ``moment_table`` of many groups of any size.
+
+    A short group's few rows in a partition are smaller than their matrix, so they are shuffled as
+    they are. Only the long groups are reduced first.
+    """
+    cuts = find_cuts(df, keys)
+    short = df.where(f"NOT {cuts.is_long}") if cuts else df
+    found = _partial_moments(spread_by(short, keys), columns, keys, pairwise)
+    return found.union(moment_table(df.where(cuts.is_long), columns, keys, pairwise=pairwise)) if cuts else found
+
+
 def correlations(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), *, pairwise: bool = True
 ) -> DataFrame:
@@ -167,7 +190,7 @@ def correlations(
     pair uses the ``n`` rows that have both values; without ``pairwise``, the rows that have all.
     """
     width = len(columns)
-    table = moment_table(df, columns, keys, pairwise=pairwise)
+    table = (group_moments if keys else moment_table)(df, columns, keys, pairwise=pairwise)
     cells = table.selectExpr("*", "posexplode(_products) AS (_cell, _product)")
     cells = derive(cells, _a=f"int(_cell DIV {width})", _b=f"_cell % {width}")
 
