@@ -18,7 +18,7 @@ from fitloom.sources import schemas
 from fitloom.sources.storage import Location
 from fitloom.sources.stored_table import StoredTable
 from fitloom.streaming.runner import BATCH_BYTES
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, frame, run_sql
 from tests.support.odd_tables import as_table, odd_rows
 from tests.support.spark import settings
 
@@ -110,6 +110,13 @@ def test_the_newest_delivery_wins_whenever_it_arrives(spark, tmp_path):
     assert sorted(row.reason for row in rejects.collect()) == ["broken", "empty", "no_year"]
 
 
+def test_streamed_deliveries_are_the_newest_of_the_loaded_ones(spark, tables):
+    year = ["economy_id", "acct_year"]
+    loaded = frame(JOBS["accounts_csv_load"](spark, tables), *year, "file_id", "record_no")
+    streamed = frame(JOBS["stream_account_files"](spark, tables), *year)
+    assert streamed.equals(loaded.drop_duplicates(year, keep="last", ignore_index=True)[streamed.columns])
+
+
 def test_a_backfill_resumes_where_it_stopped(spark, odd_tables, tmp_path):
     def run():
         return accounts_revision_upsert(spark, odd_tables, str(tmp_path), years_per_batch=20)
