@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql import literal, quote_all, row_of, window
 from fitloom.operators.columns import aggregate, derive, project
-from fitloom.runtime import PIECE_ROWS
+from fitloom.runtime import PIECE_ROWS, shuffle_width
 
 PIECE = "_piece"
+TASK = "_task"
 IS_COPY = "_is_copy"
 
 # Pieces grow beyond this count, which bounds the sample, the list of cuts and any per-piece table.
 MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 64
-# A shuffle deals out pieces by their hash, which is even only if a task has room for several.
+# Tasks get even loads only if each has room for several pieces.
 _PIECES_PER_TASK = 8
 _FIRST_PIECE, _OWN_PIECE, _LAST_PIECE = "int(_zone DIV 3)", "int((_zone + 1) DIV 3)", "int((_zone + 2) DIV 3)"
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -59,6 +60,12 @@ class Cuts:
         """Like ``label``, but rows near a cut also go to the piece across it, marked ``IS_COPY``."""
         return self._send(df, f"sequence({_FIRST_PIECE}, {_LAST_PIECE})", **{IS_COPY: f"{PIECE} != {_OWN_PIECE}"})
 
+    def deal(self, labelled: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Shuffle each group's pieces to consecutive ``TASK``s. Also gives the keys for a window over them."""
+        width = shuffle_width(labelled.sparkSession)
+        dealt = derive(labelled, **{TASK: f"int(pmod({_group_hash(self.keys)} % {width} + {PIECE}, {width}))"})
+        return dealt.repartitionById(width, TASK), [TASK, *self.keys, PIECE]
+
     def attach(self, labelled: DataFrame, per_piece: DataFrame) -> DataFrame:
         """Join a table with one row per piece of the long groups; short groups get nulls."""
         on = [*self.keys, PIECE]
@@ -95,6 +102,10 @@ class Cuts:
         return project(sent, *df.columns, PIECE, **more)
 
 
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({quote_all(keys)})" if keys else "0L"
+
+
 def find_cuts(
     df: DataFrame,
     keys: Sequence[str],
@@ -124,10 +135,9 @@ def find_cuts(
     sample = project(df, *keys, _place=row_of([*keys, *order])).sample(min(step / size, 1.0), seed=0)
     groups = aggregate(sample, keys, _places="sort_array(collect_list(_place))")
     cuts = f"sequence({step}, size(_places) - {after + 1}, {step})"
-    group = f"xxhash64({quote_all(keys)})" if keys else "0L"
     long_groups = project(
         groups.where(f"size(_places) > {2 * step + after}"),
-        hash=group,
+        hash=_group_hash(keys),
         marks=f"flatten(transform({cuts}, i -> array(_places[i - {before}], _places[i], _places[i + {after}])))",
         tied=f"exists({cuts}, i -> _places[i - {(step + 1) // 2}] = _places[i])",
     )
@@ -139,6 +149,6 @@ def find_cuts(
     ).first()
     if not found.marks:
         return None
-    is_long = f"({group} IN ({', '.join(f'{value}L' for value in found.groups)}))"
+    is_long = f"({_group_hash(keys)} IN ({', '.join(f'{value}L' for value in found.groups)}))"
     mark_type = sample.schema["_place"].dataType.simpleString()
     return Cuts(tuple(keys), tuple(order), tuple(found.marks), mark_type, is_long, found.tied)

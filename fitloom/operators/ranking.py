@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.sql import literal, quote, window
 from fitloom.operators.columns import derive
-from fitloom.operators.pieces import PIECE, find_cuts
+from fitloom.operators.pieces import PIECE, TASK, find_cuts
 from fitloom.runtime import cores, materialize, parameter_table
 
 
@@ -30,8 +30,9 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") ->
     labelled = cuts.label(df)
     sizes = dict(labelled.groupBy(PIECE).count().collect())
     offsets = list(accumulate((sizes.get(piece, 0) for piece in range(max(sizes))), initial=0))
-    number = f"row_number() OVER ({window([PIECE], order)}) - 1L + {literal(offsets)}[{PIECE}]"
-    return derive(labelled, **{name: number}).drop(PIECE, "_tie")
+    dealt, piece = cuts.deal(labelled)
+    number = f"row_number() OVER ({window(piece, order)}) - 1L + {literal(offsets)}[{PIECE}]"
+    return derive(dealt, **{name: number}).drop(PIECE, TASK, "_tie")
 
 
 def rank_by(df: DataFrame, score: str, tie_break: Sequence[str]) -> DataFrame:

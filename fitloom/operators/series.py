@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from fitloom.functions.numbers import natural_log, ratio
 from fitloom.functions.sql import quote, row_of, window
 from fitloom.operators.columns import aggregate, derive, derive_each
-from fitloom.operators.pieces import IS_COPY, PIECE, Cuts, find_cuts
+from fitloom.operators.pieces import IS_COPY, PIECE, TASK, Cuts, find_cuts
 from fitloom.runtime import spread_by
 
 _WINDOW = "<series window>"
@@ -134,8 +134,8 @@ def add_features(
     before = sum(max((feature.before for feature in step.values()), default=0) for step in features)
     after = sum(max((feature.after for feature in step.values()), default=0) for step in features)
     cuts = series.cuts(df, before, after)
-    rows, keys = (cuts.overlap(df), [*series.keys, PIECE]) if cuts else (df, series.keys)
-    if sum(map(len, features)) >= _MANY_FEATURES:
+    rows, keys = cuts.deal(cuts.overlap(df)) if cuts else (df, series.keys)
+    if not cuts and sum(map(len, features)) >= _MANY_FEATURES:
         rows = spread_by(rows, keys)
     along = window(keys, series.order)
 
@@ -146,7 +146,7 @@ def add_features(
             rows = _fill_across_cuts(rows, df, series, cuts, fill)
     for step in features:
         rows = derive(rows, **{name: feature.sql.replace(_WINDOW, along) for name, feature in step.items()})
-    return rows.where(f"NOT {IS_COPY}").drop(PIECE, IS_COPY) if cuts else rows
+    return rows.where(f"NOT {IS_COPY}").drop(PIECE, TASK, IS_COPY) if cuts else rows
 
 
 def _fill_across_cuts(
@@ -173,17 +173,17 @@ def _fill_across_cuts(
 def add_positions(df: DataFrame, series: Series) -> DataFrame:
     """Add each row's ``position`` in its series, from 0, and the ``series_rows`` of that series."""
     cuts = series.cuts(df)
-    keys = [*series.keys, PIECE] if cuts else series.keys
+    rows, keys = cuts.deal(cuts.with_spans(df)) if cuts else (df, series.keys)
     position = f"row_number() OVER ({window(keys, series.order)}) - 1L"
     length = f"count(*) OVER ({window(keys)})"
     if not cuts:
-        return derive(df, position=position, series_rows=length)
+        return derive(rows, position=position, series_rows=length)
     placed = derive(
-        cuts.with_spans(df),
+        rows,
         position=f"coalesce(_offset, 0) + {position}",
         series_rows=f"coalesce(_length, {length})",
     )
-    return placed.drop(PIECE, "_offset", "_size", "_length")
+    return placed.drop(PIECE, TASK, "_offset", "_size", "_length")
 
 
 def slice_rows(df: DataFrame, series: Series, start: int = 0, stop: int | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def spread(df: DataFrame) -> DataFrame:
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make the shuffle that work per group of ``keys`` needs anyway, but keep all of its partitions.
 
-    Adaptive execution merges partitions by their bytes, which underrates many features per row.
+    Adaptive execution merges partitions by their bytes, which underrates costly work per row.
     """
     return df.repartition(shuffle_width(df.sparkSession), *map(quote, keys)) if keys else df
 

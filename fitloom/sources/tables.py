@@ -29,7 +29,7 @@ EXACT_TIMES = {
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column, or has it with another type."""
+    """A table's columns or their types are not known to be the declared ones."""
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -111,6 +111,8 @@ def _read_declared_csv(spark: SparkSession, path: str, table: Table) -> DataFram
     # line breaks, so only a file without any can be split among tasks.
     reader = spark.read.options(**CSV_FORMAT, enforceSchema=titles != header, multiLine="string" in kinds)
     text = reader.csv(path, StructType([StructField(title, StringType()) for title in titles]), mode="FAILFAST")
+    if titles != header and len(text.inputFiles()) > 1:
+        raise SchemaError(f"{path} repeats a column name, so the headers of its several files cannot be checked.")
     columns = {name: _typed(quote(title), name, kind) for title, name, kind in zip(titles, names, kinds)}
     for name, default in table.defaults.items():
         columns.setdefault(name, f"cast({default} AS {table.columns[name]})")

@@ -106,7 +106,8 @@ def test_sampled_cuts_change_no_value(skewed):
     assert_same_rows(s.add_features(skewed, SERIES, *steps, fill=["x"]), whole)
 
 
-def test_cut_series_are_still_shuffled_once(skewed):
-    plan = plan_of(s.add_features(skewed, SERIES, *s.growth_against_trend("x")))
-    assert plan.count("Exchange") == 1
-    assert PIECE in next(line for line in plan.splitlines() if "Exchange" in line)
+def test_cut_series_are_shuffled_once_and_load_the_tasks_evenly(skewed):
+    features = s.add_features(skewed, SERIES, *s.growth_against_trend("x"))
+    assert plan_of(features).count("Exchange") == 1
+    loads = frame(features.selectExpr("*", "spark_partition_id() AS task"))["task"].value_counts()
+    assert len(loads) == 4 and loads.max() < 1.15 * loads.mean()

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from fitloom.runtime import parameter_table
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import Table
-from fitloom.sources.tables import dedupe_names, read_checked, read_csv, read_table
+from fitloom.sources.tables import SchemaError, dedupe_names, read_checked, read_csv, read_table
 from tests.support.compare import assert_same_rows
 
 TABLE = Table(
@@ -37,6 +37,15 @@ def test_a_declared_csv_is_matched_by_name_or_header(spark, tmp_path):
     assert found == [(9007199254740993, 2, 1.5, "two\nlines", 7), (1, None, None, None, 7)]
 
 
+@pytest.mark.parametrize("notes", ["second,other", "Note,Note"])
+def test_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path, notes):
+    (tmp_path / "things.csv").mkdir()
+    (tmp_path / "things.csv" / "a.csv").write_text(f"id,size,price,{notes}\n1,2,3,x,y\n")
+    (tmp_path / "things.csv" / "b.csv").write_text(f"size,id,price,{notes}\n2,1,3,x,y\n")
+    with pytest.raises((*FAILURES, SchemaError)):
+        read_table(spark, str(tmp_path), TABLE).collect()
+
+
 def test_a_value_of_the_wrong_type_names_its_column(spark, tmp_path):
     (tmp_path / "things.csv").write_text("id,size,price,second\n1,2.5,1,x\n")
     with pytest.raises(FAILURES, match="Column size holds no int: 2.5"):
