@@ -20,17 +20,17 @@ class Location:
         return Location(self.spark, f"{str(self.uri).rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        store, path = self._resolved()
+        store, path = self.resolved()
         return store.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
-        store, path = self._resolved()
+        store, path = self.resolved()
         found = [status.getPath().getName() for status in store.listStatus(path)] if store.exists(path) else []
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def read_text(self) -> str:
-        store, path = self._resolved()
+        store, path = self.resolved()
         stream = store.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -40,7 +40,7 @@ class Location:
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear in this folder whole or not at all; fail if it is already there."""
         draft = self / f".{name}.{uuid.uuid4().hex}"
-        store, path = draft._resolved()
+        store, path = draft.resolved()
         stream = store.create(path, False)
         try:
             stream.write(text.encode())
@@ -50,13 +50,14 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder; fail rather than write over another."""
-        (store, path), (_, new_path) = self._resolved(), target._resolved()
+        (store, path), (_, new_path) = self.resolved(), target.resolved()
         if store.exists(new_path):
             raise FileExistsError(f"{target.uri} was written by someone else.")
         store.mkdirs(new_path.getParent())
         if not store.rename(path, new_path):
             raise OSError(f"{self.uri} could not be moved to {target.uri}.")
 
-    def _resolved(self) -> tuple[Any, Any]:
+    def resolved(self) -> tuple[Any, Any]:
+        """The Hadoop file system and path of this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.uri))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
