@@ -71,9 +71,9 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle is set to have, and at least one per core."""
-    default = "0" if _is_single_machine(spark) else "200"
-    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(cores(spark), *(int(spark.conf.get(name, None) or default) for name in names))
+    usual = spark.conf.get("spark.sql.shuffle.partitions", None) or (0 if _is_single_machine(spark) else 200)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0
+    return max(cores(spark), int(usual), int(initial))
 
 
 def spread(df: DataFrame) -> DataFrame:
