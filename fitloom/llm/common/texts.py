@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.common.batches import unused_name
 from fitloom.operators.columns import aggregate, derive
-from fitloom.runtime import Limit
+from fitloom.runtime import Limit, cores
 
 TEXT_KEY = "unhex(left(sha2(coalesce(text, ''), 256), 32))"
 # A table that holds more bytes than this is never copied to every executor.
 BROADCAST_BYTES = Limit("spark.fitloom.llm.broadcastBytes", 32 << 20)
+_LEAST_TASK_BYTES = 4 << 20
+
+
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Give every core a share of a table whose files are too small to be split among them all."""
+    wanted, size = cores(df.sparkSession), df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(wanted) if size < wanted * _LEAST_TASK_BYTES else df
 
 
 def distinct_texts(docs: DataFrame, **aggregates: str) -> DataFrame:

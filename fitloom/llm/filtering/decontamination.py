@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.common.scratch import scratch_tables
-from fitloom.llm.common.texts import TEXT_KEY, attach, broadcast_if_small
+from fitloom.llm.common.texts import TEXT_KEY, attach, broadcast_if_small, spread_if_small
 from fitloom.operators.columns import aggregate, derive, project
-from fitloom.runtime import materialize, spread
+from fitloom.runtime import materialize
 
 _WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
 _WORDS = f"regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), {_WORD}, 0)"
@@ -89,7 +89,7 @@ def _hits_by_text(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
         winnow(items.where(f"least(needed, {gram}) = {size}"), {size: span}, ["item_id", "needed"], item_words=around)
         for size, span in spans.items()
     ]
-    texts = project(spread(docs.select("text")), "text", key=TEXT_KEY)
+    texts = project(spread_if_small(docs.select("text")), "text", key=TEXT_KEY)
 
     with scratch_tables(docs.sparkSession) as store:
         prints = store(reduce(DataFrame.union, prints).drop("position").distinct())
