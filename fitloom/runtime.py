@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,6 +100,21 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+class _WithCode:
+    """Unpickles as the value itself."""
+
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
+def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value with the classes and functions that it needs, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def parameter_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A DataFrame of model-sized rows, such as coefficients, with the columns declared in ``ddl``."""
     schema = StructType.fromDDL(ddl)
