@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -48,23 +48,20 @@ def row_type(ddl: str) -> pa.StructType:
     return to_arrow_type(StructType.fromDDL(ddl))
 
 
-def add_columns(
-    df: DataFrame, inputs: Sequence[str], ddl: str, start: Callable[[], Callable[..., Sequence[Any]]]
-) -> DataFrame:
+def add_columns(df: DataFrame, inputs: Sequence[str], ddl: str, function: Callable[..., Sequence[Any]]) -> DataFrame:
     """Add or replace the columns declared in ``ddl``. Only the ``inputs``, given as SQL, leave the JVM.
 
-    Each task calls ``start`` once. The function that it returns maps one Arrow array per input to
-    one sequence per new column, for slices in which the first input has a bounded size.
+    The ``function`` maps one Arrow array per input to one sequence per new column. It gets slices in
+    which the first input has a bounded size.
     """
     kind = row_type(ddl)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = start()
         for batch in batches:
             arguments = batch.flatten()
             for rows in slices(arguments[0]):
                 columns = function(*(argument[rows] for argument in arguments))
-                arrays = [pa.array(column, field.type) for column, field in zip(columns, kind, strict=True)]
+                arrays = [_as_array(column, field.type) for column, field in zip(columns, kind, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=list(kind))
 
     # Spark would run a deterministic function again for every filter on one of its results.
@@ -75,13 +72,17 @@ def add_columns(
     return computed.withColumns({field.name: F.col(name)[field.name] for field in kind}).drop(name)
 
 
+def _as_array(values: Sequence[Any], kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def add_per_row(df: DataFrame, inputs: Sequence[str], ddl: str, function: Callable[..., tuple]) -> DataFrame:
     """Like ``add_columns``, for a function from one row's Python values to a tuple of results."""
 
     def columns(*arrays: pa.Array) -> list[tuple]:
         return list(zip(*map(function, *(array.to_pylist() for array in arrays))))
 
-    return add_columns(df, inputs, ddl, lambda: columns)
+    return add_columns(df, inputs, ddl, columns)
 
 
 def map_rows(

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.llm.common.batches import add_columns
+from fitloom.llm.common.texts import spread_if_small
 from fitloom.llm.common.words import words_of
 from fitloom.llm.dedup.jaccard_join import jaccard_join
 from fitloom.llm.dedup.substrings import remove_repeats
@@ -23,7 +19,6 @@ from fitloom.llm.tokens.token_store import read_token_store, write_token_store
 from fitloom.llm.web.html_extraction import fit_content_model
 from fitloom.llm.web.warc import read_warc, write_warc
 from fitloom.operators.columns import derive, project
-from fitloom.runtime import spread
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import Table
 from fitloom.sources.tables import read_checked
@@ -36,6 +31,8 @@ LABELS = Table("labels", {"doc_id": "bigint", "toxic": "int"})
 TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
+# How many distinct abusive terms make a toxic text of grade 2, and of grade 3.
+SEVERE_FROM_TERMS = (3, 6)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +49,14 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
-    """Grades 0 to 3, learnt from the yes-or-no labels: a toxic text is worse from three and six abusive terms."""
+    """A model of grades 0 to 3, learnt from the folder's yes-or-no labels."""
     labels = read_checked(spark, folder, LABELS, ["doc_id"])
-    return fit_severity(_documents(spark, folder), labels, "toxic", split_at=(3, 6))
+    return fit_severity(_documents(spark, folder), labels, "toxic", split_at=SEVERE_FROM_TERMS)
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cleaned text, and whether it is long, varied and clean enough to keep."""
-    counted = add_text_statistics(spread(_documents(spark, folder)))
+    counted = add_text_statistics(spread_if_small(_documents(spark, folder)))
     judged = clean_lines(derive(counted, base_failed="n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     return derive(judged, kept="kept AND NOT base_failed").drop("text")
 
@@ -67,7 +64,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How many of each document's tokens go to its first sentence, its last line and the body between."""
     lead = r"length(regexp_extract(text, r'\A[^.!?\n]*+[.!?]*+\s*+', 0))"
-    docs = derive(spread(_documents(spark, folder)), lead=lead, n_chars="length(text)")
+    docs = derive(spread_if_small(_documents(spark, folder)), lead=lead, n_chars="length(text)")
     docs = derive(docs, body=r"greatest(lead, n_chars - length(substring_index(text, '\n', -1)))")
     bounds = {"lead": ("0", "lead"), "body": ("lead", "body"), "last_line": ("body", "n_chars")}
     sections = ", ".join(f"struct({start} AS start, {stop} AS stop)" for start, stop in bounds.values())
@@ -83,17 +80,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
-def token_shards(spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def token_shards(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Store the documents as seekable token shards, and report each one's place and checksum as read back."""
     store = Output(spark, output)
     write_token_store(_documents(spark, folder), store, vocabulary_file(TOKENIZER, tokenizers), END_OF_DOCUMENT)
-
-    def summarised(lists: pa.Array) -> tuple[list[int], list[int]]:
-        documents = [np.asarray(ids.values).astype("<u4") for ids in lists]
-        return list(map(len, documents)), list(map(zlib.crc32, documents))
-
-    stored = add_columns(read_token_store(store), ["token_ids"], "n_tokens long, ids_crc32 long", lambda: summarised)
-    return stored.drop("token_ids")
+    stored = read_token_store(store, packed=True)
+    return project(stored, "doc_id", "start", n_tokens="length(token_ids) DIV 4", ids_crc32="crc32(token_ids)")
 
 
 def page_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -111,27 +105,27 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected severity, and whether it is more likely toxic than not."""
-    scored = severity_model(spark, folder).score(spread(_documents(spark, folder)))
+    scored = severity_model(spark, folder).score(spread_if_small(_documents(spark, folder)))
     return scored.select("doc_id", "expected_severity", "toxic_probability", "toxic")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in repeated 35-word passages, and a digest of the others."""
-    cut = remove_repeats(spread(_documents(spark, folder)))
+    cut = remove_repeats(spread_if_small(_documents(spark, folder)))
     digest = f"sha2(array_join({words_of('kept_text')}, ' '), 256)"
     return project(cut, "doc_id", "n_words", "n_removed", kept_sha256=digest)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's article without menus, adverts and other furniture."""
-    pages = spread(_pages(spark, folder))
+    pages = spread_if_small(_pages(spark, folder))
     return fit_content_model(pages).extract(pages).select("page_id", "url", "text", "n_chars")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode each document with the multilingual vocabulary and decode it again, with digests of both."""
     ranks = byte_bpe.read_ranks(vocabulary_file(MULTILINGUAL_RANKS, tokenizers))
-    both = byte_bpe.decode(byte_bpe.encode(spread(_documents(spark, folder)), ranks), ranks)
+    both = byte_bpe.round_trip(spread_if_small(_documents(spark, folder)), ranks)
     return project(
         both,
         "doc_id",

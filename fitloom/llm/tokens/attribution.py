@@ -61,20 +61,15 @@ def attribute_tokens(
     if not tokenizer.is_byte_level:
         raise ValueError(f"The tokens of {tokenizer_path} do not spell a text's bytes, so their spans are unknown.")
 
-    def start() -> Callable[..., list[tuple]]:
-        encoder = tokenizer.encoder()
-
-        def counted(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> list[tuple]:
-            ids, bounds = encoder.encode(texts)
-            spans = _token_spans(flat_bytes(texts)[0], tokenizer.token_lengths[ids])
-            rows = zip(np.split(spans, bounds[1:-1], axis=1), starts.to_pylist(), stops.to_pylist())
-            return list(zip(*(_join_spans(own, first or [], last or [], allocate) for own, first, last in rows)))
-
-        return counted
+    def counted(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> list[tuple]:
+        ids, bounds = tokenizer.encode(texts)
+        spans = _token_spans(flat_bytes(texts)[0], tokenizer.token_lengths[ids])
+        rows = zip(np.split(spans, bounds[1:-1], axis=1), starts.to_pylist(), stops.to_pylist())
+        return list(zip(*(_join_spans(own, first or [], last or [], allocate) for own, first, last in rows)))
 
     bounds = [f"transform({sections}, section -> bigint(section.{bound}))" for bound in ("start", "stop")]
     ddl = "n_tokens long, section_tokens array<double>, n_crossing long, n_outside long"
-    return add_columns(docs, ["text", *bounds], ddl, start)
+    return add_columns(docs, ["text", *bounds], ddl, counted)
 
 
 def _token_spans(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -90,7 +85,7 @@ def _join_spans(spans: np.ndarray, starts: list, stops: list, allocate: Callable
     if not n_tokens:
         return 0, shares, 0, 0
     token_starts, token_stops = spans - spans[0, 0]
-    given = sorted((start, place, stop) for place, (start, stop) in enumerate(zip(starts, stops)) if None not in (start, stop))
+    given = sorted(section for section in zip(starts, range(len(starts)), stops) if None not in section)
     covered, edges = 0, []
     for start, place, stop in given:
         start, stop = max(start, covered), min(stop, int(token_stops[-1]))

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Mapping
-from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.llm.common.batches import add_columns, list_array
-from fitloom.llm.tokens.chunks import SPLIT_PATTERN, ChunkedEncoder, byte_strings, flat_bytes
-
-_NO_PAIR = float("inf")
-_REMEMBERED_PIECES = 200_000
+from fitloom.llm.tokens.chunks import SPLIT_PATTERN, ChunkedEncoder, Encoded, byte_strings, flat_bytes
+from fitloom.llm.tokens.merge_trees import Merger
+from fitloom.runtime import broadcast_with_code
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -26,70 +25,14 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of a piece: merge the leftmost pair of least rank until no pair has one.
-
-    Leaf ``i`` of the tree holds ``rank * width + i`` for the pair that begins at byte ``i``, and every
-    other node the lesser of its children, so the root names the next merge. A merge changes three
-    leaves, of its two parts and the live part before them, so n bytes take O(n log n).
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    width = 1 << (size - 1).bit_length()
-    tree = [_NO_PAIR] * (2 * width)
-    tree[width : width + size - 1] = [rank_of(piece[i : i + 2], _NO_PAIR) * width + i for i in range(size - 1)]
-    level = width
-    while level > 1:
-        tree[level // 2 : level] = map(min, tree[level : 2 * level : 2], tree[level + 1 : 2 * level : 2])
-        level //= 2
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-
-    def update(position: int, rank: float) -> None:
-        node, least = width + position, rank * width + position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    while tree[1] != _NO_PAIR:
-        left = tree[1] % width
-        before, right = preceding[left], following[left]
-        following[left] = after = following[right]
-        preceding[after] = left
-        update(right, _NO_PAIR)
-        if before >= 0:
-            update(before, rank_of(piece[before:after], _NO_PAIR))
-        update(left, rank_of(piece[left : following[after]], _NO_PAIR) if after < size else _NO_PAIR)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, merging every match of ``pattern`` separately.
 
     There are no special tokens. A null or empty text has no ids. Rows are encoded one by one
     without a shuffle, so repeated rows get equal ids and an empty table stays empty.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def start() -> Callable[[pa.Array], list[pa.Array]]:
-        split, own_ranks = regex.compile(pattern).findall, shared.value
-        ids_of = lru_cache(_REMEMBERED_PIECES)(lambda piece: merge_bytes(piece.encode(), own_ranks))
-        encoder = ChunkedEncoder(
-            lambda chunks: ([token for piece in split(chunk) for token in ids_of(piece)] for chunk in chunks),
-            cut=pattern == SPLIT_PATTERN,
-        )
-        return lambda texts: [list_array(*encoder.encode(texts))]
-
-    return add_columns(docs, ["text"], "token_ids array<int>", start)
+    encoded = _encoder(docs.sparkSession, ranks, pattern)
+    return add_columns(docs, ["text"], "token_ids array<int>", lambda texts: [encoded(texts)])
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -97,18 +40,52 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
+    decoded = _decoder(encoded.sparkSession, ranks)
+    return add_columns(encoded, ["token_ids"], "decoded binary", lambda lists: [decoded(lists)])
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass through Python."""
+    encoded, decoded = _encoder(docs.sparkSession, ranks, pattern), _decoder(docs.sparkSession, ranks)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        lists = encoded(texts)
+        return [lists, decoded(lists)]
+
+    return add_columns(docs, ["text"], "token_ids array<int>, decoded binary", both)
+
+
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
+
+    def start() -> Callable[[pa.Array], Encoded]:
+        split, merger = regex.compile(pattern).findall, Merger(ranks)
+
+        def encode_chunks(chunks: pa.Array) -> Encoded:
+            pieces = list(map(split, chunks.cast(pa.string()).to_numpy(zero_copy_only=False)))
+            ids, bounds = merger.merge(list(map(str.encode, chain.from_iterable(pieces))))
+            return ids, bounds[np.cumsum([0, *map(len, pieces)])]
+
+        return encode_chunks
+
+    shared = broadcast_with_code(spark, ChunkedEncoder(start, cut=pattern == SPLIT_PATTERN))
+    return lambda texts: list_array(*shared.value.encode(texts))
+
+
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     tokens = [None] * (max(ranks.values()) + 2)
     for token, rank in ranks.items():
         tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
+    shared = spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
 
-    def decoded(lists: pa.Array) -> list[pa.Array]:
+    def decoded(lists: pa.Array) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(shared.value) - 1
         parts = shared.value.take(np.where(ids < 0, unknown, ids.clip(max=unknown)))
         bounds = np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum())
         data, offsets = flat_bytes(parts)
         spoilt = np.zeros(len(lists), bool)
         spoilt[np.searchsorted(bounds, pc.indices_nonzero(parts.is_null()), "right") - 1] = True
-        return [pc.if_else(spoilt, None, byte_strings(data, offsets[bounds]))]
+        return pc.if_else(spoilt, None, byte_strings(data, offsets[bounds]))
 
-    return add_columns(encoded, ["token_ids"], "decoded binary", lambda: decoded)
+    return decoded

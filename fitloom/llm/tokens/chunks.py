@@ -1,24 +1,27 @@
-"""Encode each distinct word of a corpus once per task instead of once per occurrence.
+"""Encode each distinct word of a corpus once per worker instead of once per occurrence.
 
 The split pattern of byte-level tokenizers never matches across a place where white space follows
-something else, and never looks back. A text cut at those places therefore has the same tokens as
-the whole, and its chunks, mostly a space and a word, are repeated very often.
+something else or punctuation follows a letter, and never looks back. A text cut at those places has
+the same tokens as the whole, and its chunks, mostly a space and a word, are repeated very often.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_CHUNKS = 400_000
-_REMEMBERED_BYTES = 64
+# The ids of several texts one after another, and where each text's begin, followed by their number.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_REMEMBERED_BYTES = 48 << 20
 # The last two UTF-8 bytes of every white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -41,46 +44,58 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def concatenated(lists: Sequence[Sequence[int]]) -> Encoded:
+    """Lists of ids in their flat form."""
+    return np.fromiter(chain.from_iterable(lists), np.int32), np.cumsum([0, *map(len, lists)])
 
 
 class ChunkedEncoder:
-    """Encodes texts through ``encode_chunks``, which maps strings to their ids, with a bounded memory of them.
+    """Encodes texts chunk by chunk, with a bounded memory of the chunks that it has met.
 
+    ``start`` is called at the first text and returns the function that encodes an array of chunks.
+    Broadcast the encoder, so that each worker keeps its copy, and the memory, from task to task.
     Without ``cut``, for tokenizers that split otherwise, every text is a single chunk.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]], cut: bool = True) -> None:
-        self._encode_chunks, self._cut = encode_chunks, cut
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, start: Callable[[], Callable[[pa.Array], Encoded]], cut: bool = True) -> None:
+        self._start, self._cut, self._encode_chunks = start, cut, None
+        self._known = pa.table({"chunk": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and where each text's begin followed by their number. Null is empty."""
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of all texts; null is empty."""
         data, text_starts = flat_bytes(texts)
-        begins = np.zeros(len(data) + 1, bool)
+        begins = _chunk_beginnings(data) if self._cut else np.zeros(len(data) + 1, bool)
         begins[text_starts] = True
-        if self._cut:
-            begins[_cuts(data)] = True
         chunk_starts = np.flatnonzero(begins)
         chunks = byte_strings(data, chunk_starts).dictionary_encode()
-        distinct = pa.array(self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, offsets = flat_bytes(distinct.take(chunks.indices))
+        packed, offsets = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
         return packed.view(np.int32), offsets[np.searchsorted(chunk_starts, text_starts)] // 4
 
-    def _packed_ids(self, chunks: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        new = [position for position, ids in enumerate(found) if ids is None]
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        for position, ids in zip(new, self._encode_chunks([chunk.decode() for chunk in chunks[new]]), strict=True):
-            found[position] = array("i", ids).tobytes()
-            if len(chunks[position]) <= _REMEMBERED_BYTES:
-                self._known[chunks[position]] = found[position]
-        return found
-
-
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow a character which is surely not white space."""
-    cuts = np.flatnonzero(((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)) + 1
-    before = data[cuts - 2].astype(np.int32) << 8 | data[cuts - 1]
-    return cuts[~np.isin(before, _WIDE_SPACE_ENDS)]
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each chunk as bytes."""
+        self._encode_chunks = self._encode_chunks or self._start()
+        places = pc.index_in(self._known["chunk"], value_set=distinct)
+        met, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[met] = False
+        new = distinct.filter(is_new)
+        ids, bounds = self._encode_chunks(new)
+        learnt = pa.table({"chunk": new, "ids": byte_strings(ids.view(np.uint8), 4 * bounds)})
+        current = pa.concat_tables([self._known.filter(places.is_valid()), learnt])
+        # A full memory keeps just the chunks of these texts, which include the common ones.
+        is_full = self._known.get_total_buffer_size() > _REMEMBERED_BYTES or self._known["ids"].num_chunks > 500
+        self._known = current.combine_chunks() if is_full else pa.concat_tables([self._known, learnt])
+        return current["ids"].combine_chunks().take(np.argsort(np.append(met, np.flatnonzero(is_new))))
+
+
+def _chunk_beginnings(data: np.ndarray) -> np.ndarray:
+    """Marks spaces and line feeds after what is surely no white space, and commas and stops after a to z."""
+    before, byte, begins = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    is_space, is_mark = (byte == ord(" ")) | (byte == ord("\n")), (byte == ord(",")) | (byte == ord("."))
+    begins[1:-1] = is_space & (before > ord(" ")) | is_mark & (before - ord("a") < 26)
+    doubtful = np.flatnonzero(is_space & (before > 127)) + 1
+    begins[doubtful] = ~np.isin(data[doubtful - 2].astype(np.int32) << 8 | data[doubtful - 1], _WIDE_SPACE_ENDS)
+    return begins

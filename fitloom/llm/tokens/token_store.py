@@ -47,10 +47,9 @@ def write_token_store(
     ending = end_id.to_bytes(id_bytes, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-        encoder = tokenizer.encoder()
         for batch in batches:
             for rows in slices(batch["text"]):
-                ids, bounds = encoder.encode(batch["text"][rows])
+                ids, bounds = tokenizer.encode(batch["text"][rows])
                 documents = np.split(ids.astype(f"<u{id_bytes}"), bounds[1:-1])
                 yield from zip(batch["doc_id"][rows].to_pylist(), (own.tobytes() + ending for own in documents))
 
@@ -84,17 +83,18 @@ def _with_starts(shards: DataFrame) -> DataFrame:
     return derive(placed, start="start + sum(n_tokens) OVER (PARTITION BY part ORDER BY number) - n_tokens")
 
 
-def read_token_store(output: Output, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_store(output: Output, wanted: DataFrame | None = None, packed: bool = False) -> DataFrame:
     """The ``doc_id``, ``start`` in the whole stream and ``token_ids`` of the stored documents.
 
     With ``wanted``, a table of ``doc_id``, only those documents' frames are fetched and decompressed;
     ids that are null, repeated or not in the store add nothing. A damaged frame fails the job.
+    If ``packed``, the ids come as the bytes of little-endian 32-bit integers instead of as an array.
     """
     folder = shard_folder(output)
     shards = committed_manifest(output).select("file", "id_bytes", "start", "doc_ids", "offsets")
     shards = derive(shards, frames="sequence(0, size(doc_ids) - 1)")
     if wanted is not None:
-        entries = shards.selectExpr("file", "id_bytes", "start", "explode(arrays_zip(frames, doc_ids, offsets)) AS entry")
+        entries = project(shards, "file", "id_bytes", "start", entry="explode(arrays_zip(frames, doc_ids, offsets))")
         ids = project(wanted, wanted_id="doc_id")
         chosen = entries.join(ids, F.expr("entry.doc_ids = wanted_id"), "semi")
         chosen = aggregate(chosen, ["file", "id_bytes", "start"], entries="sort_array(collect_list(entry))")
@@ -105,7 +105,8 @@ def read_token_store(output: Output, wanted: DataFrame | None = None) -> DataFra
             with open_shard(folder, name) as file:
                 reader = FrameReader(file)
                 for doc_id, offset, frame in zip(doc_ids, offsets, frames):
-                    yield doc_id, start + offset, np.frombuffer(reader.read(frame), f"<u{id_bytes}").astype(np.int32)
+                    ids = np.frombuffer(reader.read(frame), f"<u{id_bytes}").astype("<i4")
+                    yield doc_id, start + offset, ids.tobytes() if packed else ids
 
     tasks = shards.repartition(shuffle_width(output.spark))
-    return map_rows(tasks, read, "doc_id long, start long, token_ids array<int>", batch_rows=256)
+    return map_rows(tasks, read, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}", 256)

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fitloom.llm.tokens.chunks import ChunkedEncoder
+from fitloom.llm.tokens.chunks import ChunkedEncoder, Encoded, concatenated, flat_bytes
+from fitloom.runtime import broadcast_with_code
 
-_CHUNKS_AT_ONCE = 2_048
+_CHUNKS_AT_ONCE = 256
 
 
 class TokenizerFile:
@@ -27,27 +30,39 @@ class TokenizerFile:
     def __init__(self, spark: SparkSession, path: str | Path) -> None:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
-        self._definition = spark.sparkContext.broadcast(definition)
         self.is_byte_level = _is_plain_byte_level(tokenizer)
         vocabulary = tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte as one character.
         self.token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        start = partial(_load, definition, self.token_lengths if self.is_byte_level else None)
+        self._encoder = broadcast_with_code(spark, ChunkedEncoder(start, cut=self.is_byte_level))
 
-    def encoder(self) -> ChunkedEncoder:
-        """An encoder for one task."""
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of some texts, inside a task."""
+        return self._encoder.value.encode(texts)
 
-        def encode_chunks(chunks: list[str]) -> Iterator[list[int]]:
-            for some in batched(chunks, _CHUNKS_AT_ONCE):
-                yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-        return ChunkedEncoder(encode_chunks, cut=self.is_byte_level)
+def _load(definition: str, token_lengths: np.ndarray | None) -> Callable[[pa.Array], Encoded]:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def ids_of(chunks: Sequence[str]) -> list[int]:
+        return tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def encode_chunks(chunks: pa.Array) -> Encoded:
+        strings = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
+        if token_lengths is None:
+            return concatenated([ids_of([string]) for string in strings])
+        # Many chunks share a call, and their tokens are told apart by the bytes that they spell.
+        ids, _ = concatenated([ids_of(some) for some in batched(strings, _CHUNKS_AT_ONCE)])
+        return ids, np.searchsorted(token_lengths[ids].cumsum(), flat_bytes(chunks)[1], "right")
+
+    return encode_chunks
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
