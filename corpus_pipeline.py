@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import quote
+from fitloom.llm.common.texts import spread_if_small
 from fitloom.llm.dedup.jaccard_join import jaccard_join
 from fitloom.llm.dedup.substrings import remove_repeats
 from fitloom.llm.filtering.decontamination import drop_contaminated
@@ -23,7 +24,6 @@ from fitloom.llm.jobs import DOCUMENTS, MULTILINGUAL_RANKS, read_benchmark, seve
 from fitloom.llm.tokens import byte_bpe
 from fitloom.llm.tokens.chunks import vocabulary_file
 from fitloom.operators.columns import project
-from fitloom.runtime import spread
 from fitloom.session import build_session
 from fitloom.sources.output import Output
 from fitloom.sources.tables import read_checked
@@ -31,7 +31,8 @@ from fitloom.sources.tables import read_checked
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The ``text``, and all other columns in one struct, where no operator's results can replace them."""
-    return spread(docs).select("text", F.struct(*(F.col(quote(name)) for name in docs.columns if name != "text")).alias("rest"))
+    others = [quote(name) for name in docs.columns if name != "text"]
+    return spread_if_small(docs).select("text", F.struct(*others).alias("rest"))
 
 
 def _restore(rows: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:
@@ -70,7 +71,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding them ``round_trips`` to the text."""
     ranks = byte_bpe.read_ranks(vocabulary_file(MULTILINGUAL_RANKS))
-    both = byte_bpe.decode(byte_bpe.encode(spread(docs.select("doc_id", "text")), ranks), ranks)
+    both = byte_bpe.round_trip(spread_if_small(docs.select("doc_id", "text")), ranks)
     restored = "decoded = binary(coalesce(text, ''))"
     return project(both, "doc_id", "token_ids", n_tokens="bigint(size(token_ids))", round_trips=restored)
 
