@@ -15,11 +15,10 @@ from fitloom.llm.common.batches import add_columns, add_per_row
 from fitloom.llm.common.scratch import scratch_tables
 from fitloom.llm.filtering.ordinal import fit_cumulative_logit, sigmoid
 from fitloom.operators.columns import aggregate, project
-from fitloom.runtime import spread
 
 _TERM = re.compile(r"\w+")
-# Likelihood-ratio statistics above which a term is a feature (p = 0.01) and a marker of abuse (p = 1e-6).
-_FEATURE_EVIDENCE = 6.6
+# Likelihood-ratio statistics above which a term is a feature (p = 1e-4) and a marker of abuse (p = 1e-6).
+_FEATURE_EVIDENCE = 15.1
 _MARKER_EVIDENCE = 24.0
 
 
@@ -49,7 +48,7 @@ class SeverityModel:
             return chances.tolist(), chances @ self.grades, toxic, toxic >= reject_from
 
         ddl = "grade_probabilities array<double>, expected_severity double, toxic_probability double, toxic boolean"
-        return add_columns(docs, ["text"], ddl, lambda: scored)
+        return add_columns(docs, ["text"], ddl, scored)
 
 
 def fit_severity(
@@ -75,8 +74,7 @@ def fit_severity(
     model gives that grade to every text.
     """
     known = aggregate(labels.dropna(subset=["doc_id", grade]), ["doc_id"], grade=f"int(max({grade}))")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    labelled = spread(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(_lowest_hashes(known, max_rows)), "doc_id")
     labelled = aggregate(labelled, ["doc_id", "grade"], text="max(text)")
     with scratch_tables(docs.sparkSession) as store:
         examples = add_per_row(labelled, ["text"], "terms array<string>", lambda text: (list(_terms(text)),))
@@ -96,6 +94,12 @@ def fit_severity(
     return SeverityModel(dict(zip(evidence, weights.tolist())), tuple(thresholds.tolist()), tuple(grades.tolist()))
 
 
+def _lowest_hashes(labels: DataFrame, count: int) -> DataFrame:
+    """The ``count`` labels whose ids hash lowest. A cut-off first leaves about twice as many to sort."""
+    cut_off = min(2**64 * (2 * count + 100) // max(labels.count(), 1), 2**64 - 1) - 2**63
+    return labels.where(f"xxhash64(doc_id) <= {cut_off}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+
+
 def _terms(text: str | None) -> set[str]:
     return set(_TERM.findall((text or "").casefold()))
 
