@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.llm.common.batches import add_columns, map_rows
-from fitloom.llm.web.html_tokens import FURNITURE, INLINE, INSET, LINK_WORDS, OPEN, PROSE, WORDS, Token, tokenize
+from fitloom.llm.web.html_tokens import INLINE, INSET, LINK_WORDS, OPEN, PROSE, WORDS, Token, tokenize
 from fitloom.operators.columns import aggregate
 
-# A kind of token: its zone, its name and, for a tag, the name of the token before it.
-Feature = tuple[str, str, str]
+# A kind of token: its zone, its name, and whether its block has had words outside links before it.
+Feature = tuple[str, str, bool]
 
 _TAG_COST = 2.0
 # The prior share of a kind of token weighs as much as this many labelled ones.
@@ -37,55 +39,48 @@ class ContentModel:
     def weight(self, feature: Feature) -> float:
         """The score of one word or tag of this kind."""
         inside, seen = self.counts.get(feature, (0, 0))
-        share = (inside + _PRIOR_TOKENS * _prior_share(*feature[:2])) / (seen + _PRIOR_TOKENS)
+        share = (inside + _PRIOR_TOKENS * _prior_share(*feature)) / (seen + _PRIOR_TOKENS)
         return share if feature[1] in (WORDS, LINK_WORDS) else _TAG_COST * math.log(share)
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add the main ``text`` of each whole ``html`` and its ``n_chars``, without a shuffle.
 
-        Character references are decoded, white space within a block becomes one space, and blocks
-        are joined by a blank line. Furniture within the best run, such as an advert between two
-        paragraphs, is left out. Of equally good runs the first wins. A null or empty page, or one
+        The blocks that the best run touches are joined by a blank line, with character references
+        decoded and their white space as single spaces. Furniture among them, such as an advert between
+        two paragraphs, is left out. Of equally good runs the first wins. A null or empty page, or one
         without such words, has an empty text. Broken markup never fails, and rows are independent.
         """
 
-        def start() -> Callable[[pa.Array], tuple[list[str], list[int]]]:
-            weight = cache(self.weight)
-
-            def main_text(html: str | None) -> str:
+        def extracted(htmls: pa.Array) -> tuple[list[str], list[int]]:
+            weight, texts = cache(self.weight), []
+            for html in htmls.to_pylist():
                 tokens = tokenize(html or "")
-                return _render(tokens[best_run([times * weight(feature) for feature, times in _features(tokens)])])
-
-            def extracted(htmls: pa.Array) -> tuple[list[str], list[int]]:
-                texts = list(map(main_text, htmls.to_pylist()))
-                return texts, list(map(len, texts))
+                scores = [times * weight(feature) for feature, times in _features(tokens)]
+                texts.append(_render(tokens, best_run(scores)))
+            return texts, list(map(len, texts))
 
-            return extracted
-
-        return add_columns(pages, ["html"], "text string, n_chars long", start)
+        return add_columns(pages, ["html"], "text string, n_chars long", extracted)
 
 
 def fit_content_model(pages: DataFrame) -> ContentModel:
     """Count the tokens of all pages whose authors labelled the main text with an article or main element.
 
-    The main text runs from the first to the last word in those elements outside furniture. Other
-    pages, null ones too, add nothing; without any labelled page the model is its prior. Tag names
-    come from a fixed list, so the model's size does not grow with the pages.
+    Other pages, null ones too, add nothing; without any labelled page the model is its prior. Tag
+    names come from a fixed list, so the model's size does not grow with the pages.
     """
 
     def count(rows: Iterator[tuple[str | None]]) -> Iterator[tuple]:
         inside, seen = Counter(), Counter()
         for (html,) in rows:
             tokens = tokenize(html or "")
-            labelled = [i for i, token in enumerate(tokens) if token.marked and token.zone == OPEN and token.text.strip()]
-            for position, (feature, times) in enumerate(_features(tokens) if labelled else ()):
+            for is_inside, (feature, times) in zip(_labels(tokens), _features(tokens)):
                 seen[feature] += times
-                inside[feature] += times * (labelled[0] <= position <= labelled[-1])
+                inside[feature] += times * is_inside
         yield from ((*feature, inside[feature], times) for feature, times in seen.items())
 
     candidates = pages.select("html").where("html RLIKE '<(?i:article|main)'")
-    counted = map_rows(candidates, count, "zone string, name string, previous string, inside long, seen long")
-    totals = aggregate(counted, ["zone", "name", "previous"], inside="sum(inside)", seen="sum(seen)").collect()
+    counted = map_rows(candidates, count, "zone string, name string, in_prose boolean, inside long, seen long")
+    totals = aggregate(counted, ["zone", "name", "in_prose"], inside="sum(inside)", seen="sum(seen)").collect()
     return ContentModel({tuple(row[:3]): tuple(row[3:]) for row in totals})
 
 
@@ -101,34 +96,44 @@ def best_run(scores: Sequence[float]) -> slice:
     return best
 
 
-def _prior_share(zone: str, name: str) -> float:
-    if zone == FURNITURE:
-        return 0.001
-    if name == LINK_WORDS:
-        return 0.3
+def _labels(tokens: list[Token]) -> list[bool]:
+    """Whether each token lies in the main text: in the articles, or else in the main element. Empty without either."""
+    for marker in ("article", "main"):
+        held = [token.marked == marker and token.zone == OPEN and token.name.lstrip("/") != marker for token in tokens]
+        if worded := [place for place, token in enumerate(tokens) if held[place] and token.text.strip()]:
+            return [is_held or worded[0] < place < worded[-1] for place, is_held in enumerate(held)]
+    return []
+
+
+def _prior_share(zone: str, name: str, in_prose: bool) -> float:
     element = name.lstrip("/")
-    if name == WORDS or zone == INSET or element in PROSE or element in INLINE or element == "header":
+    if zone != OPEN:
+        return 0.97 if zone == INSET else 0.001
+    if element in (LINK_WORDS, "a") and not in_prose:
+        return 0.4
+    if name in (WORDS, LINK_WORDS) or element in PROSE or element in INLINE or element == "header":
         return 0.97
     return 0.4 if element in ("div", "section", "other") else 0.05
 
 
+def _ends_block(token: Token) -> bool:
+    return not token.text and token.name != "br" and token.name.lstrip("/") not in INLINE
+
+
 def _features(tokens: list[Token]) -> Iterator[tuple[Feature, int]]:
     """Each token's kind, and how many words or tags it is."""
-    previous = ""
-    for name, zone, text, _ in tokens:
-        times = len(text.split()) if text else 1
-        yield (zone, name, "" if text else previous), times
-        if times:
-            previous = name
-
-
-def _render(tokens: list[Token]) -> str:
-    blocks = [[]]
-    for name, zone, text, _ in tokens:
-        if text:
-            blocks[-1].append(text if zone == OPEN else "")
-        elif name.lstrip("/") == "br":
-            blocks[-1].append(" ")
-        elif name.lstrip("/") not in INLINE:
-            blocks.append([])
-    return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+    in_prose = False
+    for token in tokens:
+        times = len(token.text.split()) if token.text else 1
+        yield (token.zone, token.name, in_prose), times
+        in_prose = (in_prose and not _ends_block(token)) or (token.name == WORDS and times > 0)
+
+
+def _render(tokens: list[Token], run: slice) -> str:
+    numbers, blocks = list(accumulate(map(_ends_block, tokens))), []
+    touched = set(numbers[run])
+    for number, own in groupby(zip(numbers, tokens), itemgetter(0)):
+        if number in touched:
+            parts = (" " if token.name == "br" else token.text for _, token in own if token.zone == OPEN)
+            blocks.append(" ".join("".join(parts).split()))
+    return "\n\n".join(filter(None, blocks))

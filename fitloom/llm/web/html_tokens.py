@@ -54,32 +54,35 @@ WORDS, LINK_WORDS = "#words", "#link"
 
 
 class Token(NamedTuple):
-    """A tag such as ``p`` or ``/p``, or a run of ``text``. ``marked`` if it lies in an article or main element."""
+    """A tag such as ``p`` or ``/p``, or a run of ``text``. ``marked`` is the article or main element around it."""
 
     name: str
     zone: str
     text: str
-    marked: bool
+    marked: str
 
 
 class _Element(NamedTuple):
     name: str
     zone: str
     in_article: bool
-    marked: bool
+    marked: str
+    has_paragraphs: bool = False
 
 
 class _OpenElements:
     """The elements around the current place. An end tag closes all that were opened after its own."""
 
     def __init__(self) -> None:
-        self.stack = [_Element("", OPEN, False, False)]
+        self.stack = [_Element("", OPEN, False, "")]
         self.counts = Counter()
 
     def open(self, name: str, attributes: str) -> _Element:
         if name not in INLINE and name != "br" and name in _KNOWN:
             self._end_implied(name)
         element = _classify(name, attributes, self.stack[-1])
+        if name == "p" and self.stack[-1].name not in ("", "html", "body"):
+            self.stack[-1] = self.stack[-1]._replace(has_paragraphs=True)
         if name not in _VOID and not (attributes.endswith("/") and name not in _KNOWN - {"svg"}):
             self.stack.append(element)
             self.counts[name] += 1
@@ -109,14 +112,14 @@ def _classify(name: str, attributes: str, parent: _Element) -> _Element:
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     # Some sites wrap the whole page in a form or a misnamed element, which the main element overrules.
     if name == "main" and not hidden:
-        return _Element(name, OPEN, True, True)
+        return _Element(name, OPEN, True, name)
     if parent.zone != OPEN:
         return _Element(name, *parent[1:])
     is_page_header = (name == "header" or "header" in hints) and not (parent.in_article or hints & _ARTICLE_HINTS)
     if name in _FURNITURE or hints & _FURNITURE_HINTS or hidden or is_page_header:
-        return _Element(name, INSET if parent.in_article else FURNITURE, *parent[2:])
+        return _Element(name, INSET if parent.in_article or parent.has_paragraphs else FURNITURE, *parent[2:])
     in_article = parent.in_article or name == "article" or bool(hints & _ARTICLE_HINTS)
-    return _Element(name, OPEN, in_article, parent.marked or name == "article")
+    return _Element(name, OPEN, in_article, name if name == "article" else parent.marked)
 
 
 def tokenize(html: str) -> list[Token]:
