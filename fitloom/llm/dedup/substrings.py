@@ -26,7 +26,7 @@ from fitloom.llm.common.texts import attach, broadcast_if_small, distinct_texts
 from fitloom.llm.common.words import word_hashes
 from fitloom.llm.dedup.passage_routing import route_passages
 from fitloom.llm.dedup.suffix_automaton import build_automaton, matching_statistics
-from fitloom.operators.columns import aggregate, derive, project
+from fitloom.operators.columns import aggregate, derive
 from fitloom.runtime import Limit, materialize, spread_by
 
 # The reference words that a shard holds on average, and that all broadcast shards hold at most.
@@ -108,7 +108,7 @@ def _deal_shards(passages: DataFrame) -> DataFrame:
     totals = dict(sized.where("is_reference").groupBy("is_popular").sum("n_words").collect())
     popular, others = (totals.get(kind, 0) // SHARD_WORDS.of(passages.sparkSession) + 1 for kind in (True, False))
     shard = f"if(is_popular, pmod(xxhash64(home), {popular}), {popular} + pmod(xxhash64(home), {others}))"
-    return project(sized, "is_reference", "node", "start", "copies", "lanes", "n_words", shard=shard, text="binary(text)")
+    return derive(sized, shard=shard, text="binary(text)")
 
 
 def _shards_to_broadcast(dealt: DataFrame) -> int:

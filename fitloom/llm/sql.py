@@ -30,10 +30,13 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE docs AS MATERIALIZED (SELECT doc_id, {_WORDS.format(text=_LOWERED)} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, passage FROM (SELECT doc_id, {_windows("least(len(words), 5)")} FROM docs WHERE len(words) > 0)
+    SELECT DISTINCT doc_id, passage
+    FROM (SELECT doc_id, {_windows("least(len(words), 5)")} FROM docs WHERE len(words) > 0)
 ),
 sizes AS (SELECT doc_id, count(passage) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (passage) GROUP BY ALL),
+common AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (passage) GROUP BY ALL
+),
 links AS MATERIALIZED (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 75 * (x.size + y.size - n)
