@@ -6,6 +6,7 @@ whole tree in one process, although a fully grown tree is as large as its data.
 
 - ``nodes``: the node records, bootstrap draws and the routing of rows.
 - ``splitting``: histograms and the choice of splits, as done inside a task.
-- ``growing``: the Spark jobs that grow trees, divided by trees or by rows.
-- ``forest`` and ``classifier``: the models.
+- ``thresholds``: the Spark jobs that rank all values, for bins and for exact splits.
+- ``growing``: the Spark jobs that grow a forest level by level from shares of its rows.
+- ``forest`` and ``classifier``: the models, and ``forest_tables``, which stores a forest.
 """

@@ -1,7 +1,9 @@
 """A fully grown Gini classification tree, which stays a table because it grows with the data.
 
-The top of the tree is grown from histograms, level by level, until every open node fits one task.
-One shuffle then brings each such node its rows, and the task finishes that branch exactly.
+Spark splits the top of the tree level by level, from running class counts over all sorted values,
+until every open node holds only a small share of the rows. One shuffle then brings each such node
+its rows, and tasks finish those branches side by side. Every split is the best of all thresholds,
+so the tree does not depend on where the top ends.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql import literal, quote, quote_all
+from fitloom.functions.sql import literal, quote
 from fitloom.models.labels import Classes, find_classes
-from fitloom.models.trees.growing import Examples, grow_by_levels
+from fitloom.models.trees.growing import Examples
 from fitloom.models.trees.nodes import (
     LEAF,
     MAX_DEPTH,
@@ -25,9 +27,11 @@ from fitloom.models.trees.nodes import (
     Router,
     TreeSettings,
     feature_matrix,
+    root_keys,
     unpack_nodes,
 )
 from fitloom.models.trees.splitting import Splitter, find_gaps
+from fitloom.models.trees.thresholds import split_exactly
 from fitloom.operators.arrays import to_matrix, vector_of
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.joins import join_lookup
@@ -35,6 +39,9 @@ from fitloom.operators.pieces import MAX_PIECES
 from fitloom.operators.ranking import rank_parameters
 from fitloom.runtime import BROADCAST_ROWS, PIECE_ROWS, materialize, parameter_table, shuffle_width
 
+# However small the table, one task finishes at most this share of its distinct rows.
+_BRANCH_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class ClassificationTree:
@@ -121,7 +128,8 @@ def _leaf_value(df: DataFrame, nodes: np.ndarray, values: np.ndarray, vector: st
         for vectors in batches:
             yield pa.array(tree.value[1][router.leaves(feature_matrix(vectors, -1), router.trees)[0]])
 
-    return look_up(F.expr(vector))
+    # Spark would run a deterministic function again for a filter on its result.
+    return look_up.asNondeterministic()(F.expr(vector))
 
 
 def _with_branch(df: DataFrame, top: np.ndarray) -> DataFrame:
@@ -135,17 +143,31 @@ def _distinct_examples(train: DataFrame, features: Sequence[str], label: str, cl
     counts = ["count(*)", *(f"count_if({quote(label)} = {literal(value)})" for value in classes.values)]
     labelled = train.where(f"{quote(label)} IS NOT NULL")
     patterns = materialize(aggregate(labelled, features, _sums=f"array({', '.join(counts)})"))
-    table = project(patterns, features=vector_of(features), sums="_sums", hash=f"xxhash64({quote_all(features)})")
+    table = project(patterns, features=vector_of(features), sums="_sums")
     return Examples(table, patterns.count(), len(features), len(classes))
 
 
+def _grow_top(examples: Examples, settings: TreeSettings) -> np.ndarray:
+    """The nodes down to where each open one is small enough for a task."""
+    most = min(PIECE_ROWS.of(examples.table.sparkSession), int(examples.rows * _BRANCH_SHARE))
+    small = max(most, examples.rows // MAX_PIECES, 1)
+    rules = Splitter(settings, np.zeros((examples.width, 2, 2)), classes=True, small=small)
+    top, keys = unpack_nodes([], examples.outputs), root_keys(np.arange(int(examples.rows > small)))
+    while len(keys):
+        parents, children = split_exactly(_with_branch(examples.table, top), keys, rules, examples.outputs)
+        levels = top[~np.isin(top["key"], keys)], parents, children
+        top = unpack_nodes([nodes.tobytes() for nodes in levels], examples.outputs)
+        keys = children["key"][rules.is_open(children)]
+    return top
+
+
 def _grow_branches(examples: Examples, top: np.ndarray, settings: TreeSettings) -> DataFrame:
     """One row per leaf of the top, with the ``nodes`` from there down, their number and their ``gains``."""
     width = examples.width
 
     def finish(branch: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         values = feature_matrix(rows["features"], width)
-        splitter = Splitter(settings, find_gaps(values, None), classes=True)
+        splitter = Splitter(settings, find_gaps(values), classes=True)
         root, each_once = np.array([branch[0].as_py()]), np.ones((1, len(rows)), np.int64)
         nodes = splitter.grow(values, splitter.binned(values), to_matrix(rows["sums"], -1), each_once, root)
         found = {"nodes": [nodes.tobytes()], "size": [len(nodes)], "gains": [_gains(nodes, width)]}
@@ -162,11 +184,7 @@ def fit_tree(
     classes = find_classes(train, label)
     examples = _distinct_examples(train, features, label, classes)
     settings = TreeSettings(max_depth=max_depth, bootstrap=False, seed=seed)
-    small = max(PIECE_ROWS.of(train.sparkSession), examples.rows // MAX_PIECES)
-    top = unpack_nodes([], len(classes))
-    if examples.rows > small:
-        top = grow_by_levels(examples, Splitter(settings, examples.gaps(), classes=True, small=small))
-
+    top = _grow_top(examples, settings)
     branches = materialize(_grow_branches(examples, top, settings))
     sums = ", ".join(f"coalesce(sum(gains[{j}]), 0D)" for j in range(len(features)))
     size, gains = aggregate(branches, size=f"coalesce(sum(size), 0) + {len(top)}", gains=f"array({sums})").first()

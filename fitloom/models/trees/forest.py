@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import finite
 from fitloom.functions.sql import literal, quote, quote_all
 from fitloom.models.per_group import GroupModels, fit_per_group
-from fitloom.models.trees.growing import BINS, Examples, grow_by_levels, grow_by_trees, grow_trees
+from fitloom.models.trees.growing import Examples, grow_by_levels
 from fitloom.models.trees.nodes import (
     DRAWS,
     LEAF,
@@ -28,16 +28,18 @@ from fitloom.models.trees.nodes import (
     mix,
     never_drawn,
     number_of,
+    root_keys,
     tree_of,
     unpack_nodes,
 )
 from fitloom.models.trees.splitting import Splitter, find_gaps
-from fitloom.operators.arrays import vector_of
+from fitloom.models.trees.thresholds import bin_gaps
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.metrics import add_out_of_bag_r2
 from fitloom.operators.ranking import rank_parameters, top_k
+from fitloom.operators.scaling import fit_robust, scaled
 from fitloom.operators.series import Series
-from fitloom.runtime import BROADCAST_ROWS, materialize, parameter_table
+from fitloom.runtime import PIECE_ROWS, materialize, parameter_table
 
 # A forest is sent to every task, so its settings must not allow more nodes than this.
 MAX_NODES = 1 << 23
@@ -97,11 +99,19 @@ def _row_hash(ids: Sequence[str], settings: TreeSettings) -> str:
     return f"xxhash64({settings.seed}L, {quote_all(ids)})"
 
 
+def _scaled_vector(features: Sequence[str], scales: Sequence[tuple[float, float]]) -> str:
+    return f"array({', '.join(scaled(quote(name), *scale) for name, scale in zip(features, scales, strict=True))})"
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. ``ids`` identify a row, and so tell which trees drew it in training."""
+    """A fitted forest. ``ids`` identify a row, and so tell which trees drew it in training.
+
+    It takes features in their own units, and applies each one's center and spread in ``scales`` itself.
+    """
 
     features: tuple[str, ...]
+    scales: tuple[tuple[float, float], ...]
     target: str
     ids: tuple[str, ...]
     settings: TreeSettings
@@ -145,6 +155,7 @@ class Forest:
 
         ``sample_rows`` counts the draws that reach the node, and ``prediction`` and ``impurity`` are
         the mean and population variance of their targets. ``train_rows`` counts every row once.
+        A ``threshold`` is in the feature's own, unscaled units.
         """
         tree = np.unique(tree_of(self.nodes["key"]))[index : index + 1]
         nodes = self.nodes[np.isin(tree_of(self.nodes["key"]), tree)]
@@ -167,7 +178,9 @@ class Forest:
         totals = aggregate(paths, ["node_id"], **{name: f"sum({name})" for name in sums})
 
         splits = nodes[nodes["feature"] != LEAF]
-        rules = zip(number_of(splits["key"]), (self.features[j] for j in splits["feature"]), splits["threshold"])
+        center, spread = np.array(self.scales)[splits["feature"]].T
+        names = (self.features[j] for j in splits["feature"])
+        rules = zip(number_of(splits["key"]), names, center + spread * splits["threshold"])
         rules = parameter_table(train.sparkSession, rules, "node_id int, feature string, threshold double")
         return project(
             totals.join(F.broadcast(rules), "node_id", "left"),
@@ -182,36 +195,55 @@ class Forest:
         )
 
     def _inputs(self) -> list[Column]:
-        return [F.expr(vector_of(self.features)), F.expr(_row_hash(self.ids, self.settings))]
+        return [F.expr(_scaled_vector(self.features, self.scales)), F.expr(_row_hash(self.ids, self.settings))]
 
 
 def fit_forest(
-    train: DataFrame, features: Sequence[str], target: str, ids: Sequence[str], settings: TreeSettings
+    train: DataFrame,
+    features: Sequence[str],
+    target: str,
+    ids: Sequence[str],
+    settings: TreeSettings,
+    *,
+    robust_scale: bool = False,
 ) -> Forest:
     """Grow a forest on the rows of a stored table that have a finite target and unique ``ids``.
 
-    The same rows give the same forest, in whatever order and partitions they lie. Trees compare a
-    feature only with itself, so centring and scaling the features first would change nothing.
+    The same rows give the same forest, in whatever order and partitions they lie. With
+    ``robust_scale``, features are first scaled by their median and interquartile range in those rows.
     """
     labelled = derive(train, _y=finite(quote(target))).where("_y IS NOT NULL")
     rows, low, high = aggregate(labelled, rows="count(*)", low="min(_y)", high="max(_y)").first()
     if settings.trees * min(2 << settings.max_depth, 2 * rows // settings.min_leaf) > MAX_NODES:
         raise ValueError(f"These settings allow more than {MAX_NODES} nodes; use fewer or smaller trees.")
     grid = TargetGrid.covering(low or 0.0, high or 0.0, rows)
+    scales = dict.fromkeys(features, (0.0, 1.0))
+    if robust_scale:
+        fitted = fit_robust(labelled, features, short=rows <= PIECE_ROWS.of(train.sparkSession))
+        scales |= {row.feature: (row.center, row.spread) for row in fitted.collect()}
+    scales = tuple(scales.values())
     table = project(
         labelled,
-        features=vector_of(features),
+        features=_scaled_vector(features, scales),
         sums=f"array(1L, bigint(rint((_y - {literal(grid.low)}) / {literal(grid.step)})))",
         hash=_row_hash(ids, settings),
     )
     examples = Examples(table, rows, len(features), outputs=1)
-    if not rows:
-        nodes = unpack_nodes([], examples.outputs)
-    elif rows <= BROADCAST_ROWS.of(train.sparkSession):
-        nodes = grow_by_trees(examples, settings)
-    else:
-        nodes = grow_by_levels(examples, Splitter(settings, examples.gaps()))
-    return Forest(tuple(features), target, tuple(ids), settings, grid, nodes)
+    nodes = unpack_nodes([], examples.outputs)
+    if rows:
+        nodes = grow_by_levels(examples, Splitter(settings, bin_gaps(table, len(features), settings.bins)))
+    return Forest(tuple(features), scales, target, tuple(ids), settings, grid, nodes)
+
+
+def _grow_series(features: np.ndarray, sums: np.ndarray, hashes: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """The nodes of one short series' forest, grown by the task that holds the series."""
+    splitter = Splitter(settings, find_gaps(features))
+    bins = splitter.binned(features)
+    grown = (
+        splitter.grow(features, bins, sums, draws(hashes, trees, settings), root_keys(trees)).tobytes()
+        for trees in in_portions(np.arange(settings.trees), len(bins))
+    )
+    return unpack_nodes(grown, outputs=1)
 
 
 def _fit_series(
@@ -224,9 +256,7 @@ def _fit_series(
     grid = TargetGrid.covering(actual.min(), actual.max(), len(actual))
     sums = np.column_stack([np.ones(len(actual)), np.rint((actual - grid.low) / grid.step)]).astype(np.int64)
     hashes = mix(np.full(1, settings.seed), is_train.cumsum())
-    splitter = Splitter(settings, find_gaps(features[is_train], BINS))
-    grown = grow_trees(splitter, features[is_train], sums, hashes[is_train], np.arange(settings.trees))
-    nodes = unpack_nodes([grown], outputs=1)
+    nodes = _grow_series(features[is_train], sums, hashes[is_train], settings)
     if not len(nodes):
         return None
 

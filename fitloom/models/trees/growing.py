@@ -1,9 +1,9 @@
-"""The Spark jobs that grow trees, after PLANET (Panda et al., 2009).
+"""The Spark jobs that grow a forest level by level, after PLANET (Panda et al., 2009).
 
 An example has ``features``, integer ``sums`` (how many equal rows it stands for, then their summed
-targets) and a ``hash`` that seeds its bootstrap draws. Few examples are copied to every task, which
-grows its share of the trees alone. Many stay where they are, packed to a byte per feature: each
-level of all trees is one job, and only histograms are shuffled. Both ways give the very same trees.
+targets) and a ``hash`` that seeds its bootstrap draws. At every size the examples are divided among
+tasks, packed to a byte per feature. Each level of all trees reads them once and shuffles only
+histograms, whose integer sums do not depend on that division.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from fitloom.models.trees.nodes import (
     LEAF,
     Router,
-    TreeSettings,
     draws,
     feature_matrix,
     in_portions,
@@ -30,15 +29,17 @@ from fitloom.models.trees.nodes import (
     tree_of,
     unpack_nodes,
 )
-from fitloom.models.trees.splitting import Splitter, find_gaps, non_empty, row_amounts
+from fitloom.models.trees.splitting import Histogram, Splitter, add_histograms, row_amounts
 from fitloom.operators.arrays import to_matrix
 from fitloom.operators.columns import derive
-from fitloom.runtime import cores, materialize
+from fitloom.runtime import Limit, broadcast_with_code, cores, materialize
 
-BINS = 128
-# Bins are placed by about this many rows, picked by their hash.
-_BINNING_ROWS = 50_000
-_HISTOGRAM_BYTES_PER_TASK = 256 << 20
+# How many bytes of packed examples one task adds up per level.
+TASK_BYTES = Limit("spark.fitloom.treeTaskBytes", 64 << 20)
+# The histograms of more tasks than this are added up in two steps.
+_FAN_IN = 64
+_ROWS_AT_ONCE = 1 << 18
+_HISTOGRAMS = "portion int, cells binary, totals array<binary>"
 
 
 @dataclass(frozen=True)
@@ -51,59 +52,32 @@ class Examples:
     outputs: int
 
     @property
-    def binning_stride(self) -> int:
-        return math.ceil(self.rows / _BINNING_ROWS)
-
-    def gaps(self) -> np.ndarray:
-        """Where the bins of each feature end, from a sample of bounded size."""
-        sample = self.table.where(f"hash % {self.binning_stride} = 0").select("features").toArrow()
-        return find_gaps(feature_matrix(sample["features"], self.width), BINS)
-
-
-def grow_trees(
-    splitter: Splitter, features: np.ndarray, sums: np.ndarray, hashes: np.ndarray, trees: np.ndarray
-) -> bytes:
-    """Grow whole trees inside a task that holds all of their examples."""
-    bins, settings = splitter.binned(features), splitter.settings
-    return b"".join(
-        splitter.grow(features, bins, sums, draws(hashes, portion, settings), root_keys(portion)).tobytes()
-        for portion in in_portions(trees, len(bins))
-    )
-
-
-def grow_by_trees(examples: Examples, settings: TreeSettings) -> np.ndarray:
-    """Share out the trees. The caller has checked that the examples fit one task."""
-    tasks = min(settings.trees, cores(examples.table.sparkSession))
-    width, outputs, stride = examples.width, examples.outputs, examples.binning_stride
-
-    def grow_share(task: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        features, hashes = feature_matrix(rows["features"], width), rows["hash"].to_numpy()
-        splitter = Splitter(settings, find_gaps(features[hashes % stride == 0], BINS))
-        share = np.arange(task[0].as_py(), settings.trees, tasks)
-        return pa.table({"nodes": [grow_trees(splitter, features, to_matrix(rows["sums"], -1), hashes, share)]})
-
-    copies = derive(examples.table, task=f"explode(sequence(0, {tasks - 1}))").repartitionById(tasks, "task")
-    shares = copies.groupBy("task").applyInArrow(grow_share, "nodes binary").toArrow()
-    return unpack_nodes(shares["nodes"].to_pylist(), outputs)
+    def tasks(self) -> int:
+        """Among how many tasks the examples are divided: by their packed size, and at least one per core."""
+        spark, size = self.table.sparkSession, self.rows * (self.width + 8 * (2 + self.outputs))
+        return max(math.ceil(size / TASK_BYTES.of(spark)), cores(spark), 2)
 
 
 def grow_by_levels(examples: Examples, splitter: Splitter) -> np.ndarray:
-    """Share out the rows. A task holds one batch of them and the histograms of some of the trees."""
-    context, blocks = examples.table.sparkSession.sparkContext, _binned_blocks(examples.table, splitter)
+    """The nodes of all trees, sorted by key."""
+    spark, blocks = examples.table.sparkSession, _binned_blocks(examples, splitter)
     finished = np.zeros(0, node_type(examples.outputs))
     open_nodes = np.zeros(splitter.settings.trees, finished.dtype)
     open_nodes["key"], open_nodes["feature"] = root_keys(np.arange(len(open_nodes))), LEAF
     while len(open_nodes):
         so_far = unpack_nodes([finished.tobytes(), open_nodes.tobytes()], examples.outputs)
-        level = context.broadcast((splitter.in_bins(so_far), open_nodes["key"]))
-        parents, children = _split_level(blocks, splitter, level, examples.outputs)
-        level.unpersist()
+        trees = tree_of(open_nodes["key"])
+        firsts = [portion[0] for portion in in_portions(np.unique(trees), examples.rows)]
+        portions = np.split(open_nodes["key"], np.searchsorted(trees, firsts[1:]))
+        level = broadcast_with_code(spark, (Router(splitter.in_bins(so_far)), portions))
+        parents, children = _split_level(blocks, examples, splitter, level, len(portions))
+        level.destroy()
         is_open = splitter.is_open(children)
         finished, open_nodes = np.concatenate([finished, parents, children[~is_open]]), children[is_open]
     return unpack_nodes([finished.tobytes()], examples.outputs)
 
 
-def _binned_blocks(examples: DataFrame, splitter: Splitter) -> DataFrame:
+def _binned_blocks(examples: Examples, splitter: Splitter) -> DataFrame:
     """Store each batch of examples as one row of raw arrays, which the levels then read at little cost."""
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,69 +85,69 @@ def _binned_blocks(examples: DataFrame, splitter: Splitter) -> DataFrame:
         arrays = {"bins": bins, "sums": to_matrix(batch["sums"], -1), "hashes": batch["hash"].to_numpy()}
         return pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
 
-    blocks = examples.mapInArrow(lambda batches: map(pack, batches), "bins binary, sums binary, hashes binary")
-    return materialize(blocks)
+    shares = examples.table.repartition(examples.tasks, "hash")
+    return materialize(shares.mapInArrow(lambda batches: map(pack, batches), "bins binary, sums binary, hashes binary"))
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for block in batch.to_pylist():
-            hashes = np.frombuffer(block["hashes"], np.int64)
-            bins, sums = np.frombuffer(block["bins"], np.uint8), np.frombuffer(block["sums"], np.int64)
-            yield bins.reshape(len(hashes), -1), sums.reshape(len(hashes), -1), hashes
-
-
-def _split_level(blocks: DataFrame, splitter: Splitter, level: Broadcast, outputs: int) -> tuple[np.ndarray, ...]:
-    """The records of a level's open nodes, and those of their children."""
-    keys, lines, slots = level.value[1], 2 + outputs, cores(blocks.sparkSession)
-    trees = np.unique(tree_of(keys))
-    # Every task sends a full set of histograms, so tasks are few and long, and divide the trees too.
-    needed = math.ceil(len(keys) * splitter.node_cells * lines * 8 / _HISTOGRAM_BYTES_PER_TASK)
-    shares = np.array_split(trees, min(len(trees), max(needed, min(slots, 8))))
-    # Spark would run a union of single partitions as a single task.
-    blocks = blocks.coalesce(max(2 * slots // len(shares), 2))
-    columns = "tree long, cells binary, totals binary"
-    per_share = [blocks.mapInArrow(partial(_histograms, splitter, level, share), columns) for share in shares]
-    histograms = reduce(DataFrame.union, per_share)
-
-    def split_tree(tree: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = level.value[1][tree_of(level.value[1]) == tree[0].as_py()]
-        histogram = np.zeros((lines, len(own) * splitter.node_cells), np.int64)
-        for batch in parts:
-            for cells, totals in zip(batch["cells"], batch["totals"]):
-                amounts = np.frombuffer(totals.as_py(), np.int64).reshape(lines, -1)
-                histogram[:, np.frombuffer(cells.as_py(), np.int64)] += amounts
-        parents, children = splitter.split(own, splitter.candidates(own), *non_empty(histogram))
-        yield pa.record_batch({"parents": [parents.tobytes()], "children": [children.tobytes()]})
+def _split_level(
+    blocks: DataFrame, examples: Examples, splitter: Splitter, level: Broadcast, portions: int
+) -> tuple[np.ndarray, ...]:
+    """The records of a level's open nodes, and those of their children. A portion is the nodes of a few trees."""
 
-    by_tree = histograms.repartition(min(len(trees), 2 * slots), "tree").groupBy("tree")
-    found = by_tree.applyInArrow(split_tree, "parents binary, children binary").toArrow()
-    return tuple(unpack_nodes(column.to_pylist(), outputs) for column in found.columns)
+    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_row(key[0].as_py(), add_histograms(_from_rows(parts)))
 
+    def split(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = level.value[1][key[0].as_py()]
+        parents, children = splitter.split_reached(keys, *add_histograms(_from_rows(parts)))
+        yield pa.record_batch({"parents": [parents.tobytes()], "children": [children.tobytes()]})
 
-def _histograms(
-    splitter: Splitter, level: Broadcast, trees: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One partition's histograms for the open nodes of the trees, as one sparse row per tree."""
-    so_far, open_keys = level.value
-    router = Router(so_far[np.isin(tree_of(so_far["key"]), trees)])
-    keys = open_keys[np.isin(tree_of(open_keys), trees)]
-    candidates, lines = splitter.candidates(keys), so_far["totals"].shape[1]
+    histograms = blocks.mapInArrow(partial(_histograms, splitter, level), _HISTOGRAMS)
+    if examples.tasks > _FAN_IN:
+        bundled = derive(histograms, bundle=f"spark_partition_id() % {math.isqrt(examples.tasks)}")
+        histograms = bundled.groupBy("portion", "bundle").applyInArrow(add_up, _HISTOGRAMS)
+    by_portion = histograms.repartitionById(min(portions, examples.tasks), "portion").groupBy("portion")
+    found = by_portion.applyInArrow(split, "parents binary, children binary").toArrow()
+    return tuple(unpack_nodes(column.to_pylist(), examples.outputs) for column in found.columns)
+
+
+def _histograms(splitter: Splitter, level: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The histograms of one task's examples, as one sparse row per portion."""
+    blocks = [block for batch in batches for block in batch.to_pylist()]
+    if not blocks:
+        return
+    kinds = {"bins": splitter.bin_type, "sums": np.int64, "hashes": np.int64}
+    bins, sums, hashes = (np.frombuffer(b"".join(block[name] for block in blocks), kinds[name]) for name in kinds)
+    bins, sums = bins.reshape(len(hashes), -1), sums.reshape(len(hashes), -1)
+    router, portions = level.value
     open_index = np.full(len(router.keys), -1)
-    open_index[np.searchsorted(router.keys, keys)] = np.arange(len(keys))
-
-    histogram = np.zeros((lines, len(keys) * splitter.node_cells), np.int64)
-    for bins, sums, hashes in _unpacked(batches):
-        for portion in in_portions(trees, len(bins)):
-            drawn = draws(hashes, portion, splitter.settings)
-            by, rows = drawn.nonzero()
-            nodes = open_index[router.follow(bins, rows, portion[by])]
-            by, rows, nodes = by[nodes >= 0], rows[nodes >= 0], nodes[nodes >= 0]
-            cells = splitter.cells(bins, rows, nodes, candidates)
-            splitter.add_up(histogram, cells, row_amounts(sums.take(rows, axis=0), drawn[by, rows]))
-
-    tree_starts = np.searchsorted(tree_of(keys), trees[1:]) * splitter.node_cells
-    for tree, own in zip(trees, np.split(histogram, tree_starts, axis=1)):
-        cells, totals = non_empty(own)
-        if len(cells):
-            yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()], "totals": [totals.tobytes()]})
+
+    def histogram_from(start: int, keys: np.ndarray) -> Histogram:
+        trees = np.unique(tree_of(keys))
+        drawn = draws(hashes[start : start + _ROWS_AT_ONCE], trees, splitter.settings)
+        by, rows = drawn.nonzero()
+        nodes = open_index[router.follow(bins, start + rows, trees[by])]
+        by, rows, nodes = by[nodes >= 0], rows[nodes >= 0], nodes[nodes >= 0]
+        cells = splitter.cells(bins, start + rows, nodes, splitter.candidates(keys))
+        return splitter.histogram(cells, len(keys), row_amounts(sums.take(start + rows, axis=0), drawn[by, rows]))
+
+    for portion, keys in enumerate(portions):
+        open_index[np.searchsorted(router.keys, keys)] = np.arange(len(keys))
+        histogram = add_histograms(histogram_from(start, keys) for start in range(0, len(hashes), _ROWS_AT_ONCE))
+        if len(histogram.cells):
+            yield _as_row(portion, histogram)
+
+
+def _as_row(portion: int, histogram: Histogram) -> pa.RecordBatch:
+    """Totals are never negative, and each line of them travels in the narrowest type that holds it."""
+    lines = [line.astype(np.min_scalar_type(line.max())).tobytes() for line in histogram.totals]
+    cells = histogram.cells.astype(np.uint32).tobytes()
+    return pa.record_batch({"portion": pa.array([portion], pa.int32()), "cells": [cells], "totals": [lines]})
+
+
+def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Histogram]:
+    for batch in batches:
+        for packed, lines in zip(batch["cells"], batch["totals"]):
+            cells = np.frombuffer(packed.as_py(), np.uint32).astype(np.int64)
+            totals = [np.frombuffer(line, f"u{len(line) // len(cells)}").astype(np.int64) for line in lines.as_py()]
+            yield Histogram(cells, np.stack(totals))

@@ -13,6 +13,7 @@ from fitloom.operators.arrays import to_matrix
 
 LEAF = -1
 MAX_DEPTH = 30
+MAX_BINS = 4096
 # A node's totals are its distinct rows, its draws, and then the sums of its targets over the draws.
 ROWS, DRAWS, SUMS = 0, 1, slice(2, None)
 
@@ -21,7 +22,11 @@ _POISSON_STEPS = (np.cumsum([exp(-1) / factorial(k) for k in range(16)]) * 2.0**
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``candidates`` features are tried per split, or all; a leaf keeps ``min_leaf`` distinct rows."""
+    """``candidates`` features are tried per split, or all; a leaf keeps ``min_leaf`` distinct rows.
+
+    A pooled forest splits a feature between any two values if it has at most ``bins`` of them, and
+    otherwise at ``bins - 1`` exact quantiles of all training rows.
+    """
 
     trees: int = 1
     max_depth: int = MAX_DEPTH
@@ -29,10 +34,13 @@ class TreeSettings:
     min_leaf: int = 1
     bootstrap: bool = True
     seed: int = 42
+    bins: int = 128
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}.")
+        if not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"bins must lie between 2 and {MAX_BINS}.")
 
 
 def node_type(outputs: int) -> np.dtype:

@@ -7,7 +7,9 @@ target columns. With one indicator column per class, that is the Gini criterion.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,27 +25,36 @@ from fitloom.models.trees.nodes import (
     number_of,
 )
 
+# Values that differ by less than about this share of their size differ only by rounding error.
+LEAST_GAP = 1e-12
+_PENDING_CELLS = 1 << 22
 
-def find_gaps(features: np.ndarray, bins: int | None) -> np.ndarray:
-    """Per feature, the values on both sides of each gap between its bins, padded with infinity.
 
-    Without ``bins``, every gap counts that is more than rounding error. Otherwise bins narrow
-    towards the extremes, where a few rows can carry much of the error.
-    """
+class Histogram(NamedTuple):
+    """The sorted ``cells`` that hold rows, and their ``totals``, with one line per kind of total."""
+
+    cells: np.ndarray
+    totals: np.ndarray
+
+
+def find_gaps(features: np.ndarray) -> np.ndarray:
+    """The ``padded_gaps`` between all the values of rows that are at hand."""
     per_feature = []
     for ordered in np.sort(features.T, axis=1):
-        steps = np.flatnonzero(np.diff(ordered / 2) > 1e-12 * np.abs(ordered[1:]))
-        if bins and len(steps) >= bins:
-            ranks = (1 - np.cos(np.linspace(0, np.pi, bins + 1)[1:-1])) / 2 * (len(ordered) - 1)
-            steps = steps[np.unique(np.minimum(np.searchsorted(steps, ranks), len(steps) - 1))]
+        steps = np.flatnonzero(np.diff(ordered / 2) > LEAST_GAP * np.abs(ordered[1:]))
         per_feature.append(ordered[steps[:, None] + [0, 1]])
+    return padded_gaps(per_feature)
+
+
+def padded_gaps(per_feature: Sequence[np.ndarray]) -> np.ndarray:
+    """Per feature, the values on both sides of each gap between its bins, padded with infinity."""
     gaps = np.full((len(per_feature), max(map(len, per_feature)) + 1, 2), np.inf)
     for padded, found in zip(gaps, per_feature):
         padded[: len(found)] = found
     return gaps
 
 
-def _threshold(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+def threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     """Just over halfway, so that a value exactly between the two goes left whatever its rounding error."""
     return 0.499 * below + 0.501 * above
 
@@ -80,11 +91,16 @@ class Splitter:
         """The number of cells per node."""
         return self.tried << self.bin_bits
 
+    @property
+    def bin_type(self) -> np.dtype:
+        """The narrowest type that holds a bin."""
+        return np.min_scalar_type(self.gaps.shape[1] - 1)
+
     def binned(self, features: np.ndarray) -> np.ndarray:
         """The bin of every value."""
-        bins = np.empty(features.shape, np.min_scalar_type(self.gaps.shape[1] - 1))
+        bins = np.empty(features.shape, self.bin_type)
         for j, gaps in enumerate(self.gaps):
-            bins[:, j] = np.searchsorted(_threshold(*gaps.T), features[:, j])
+            bins[:, j] = np.searchsorted(threshold_between(*gaps.T), features[:, j])
         return bins
 
     def in_bins(self, nodes: np.ndarray) -> np.ndarray:
@@ -92,7 +108,7 @@ class Splitter:
         binned = nodes.copy()
         for j, gaps in enumerate(self.gaps):
             own = nodes["feature"] == j
-            binned["threshold"][own] = np.searchsorted(_threshold(*gaps.T), nodes["threshold"][own])
+            binned["threshold"][own] = np.searchsorted(threshold_between(*gaps.T), nodes["threshold"][own])
         return binned
 
     def candidates(self, keys: np.ndarray) -> np.ndarray:
@@ -109,10 +125,16 @@ class Splitter:
         cells += bins.ravel()[places]
         return cells.ravel()
 
-    def add_up(self, histogram: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> None:
-        """Add the ``amounts`` of each row, laid out like a node's totals, to its cells."""
-        for line, amount in zip(histogram, amounts):
-            np.add.at(line, cells, np.repeat(amount, self.tried))
+    def histogram(self, cells: np.ndarray, nodes: int, amounts: np.ndarray) -> Histogram:
+        """Add the ``amounts`` of each row, laid out like a node's totals, to its ``cells``."""
+        return _sum_by_cell(cells, nodes * self.node_cells, [np.repeat(amount, self.tried) for amount in amounts])
+
+    def split_reached(self, keys: np.ndarray, cells: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Like ``split``, but without the roots of trees that drew no row at all."""
+        reached = np.diff(np.searchsorted(cells, np.arange(len(keys) + 1) * self.node_cells)) > 0
+        if not reached.all():
+            cells = cells - np.cumsum(~reached)[cells // self.node_cells] * self.node_cells
+        return self.split(keys[reached], self.candidates(keys[reached]), cells, histogram)
 
     def split(
         self, keys: np.ndarray, candidates: np.ndarray, cells: np.ndarray, histogram: np.ndarray
@@ -132,7 +154,7 @@ class Splitter:
         left_draws = left[DRAWS].astype(float)
         surplus = left[SUMS] - left_draws * np.repeat(totals[SUMS] / totals[DRAWS], sizes, axis=1)
         balance = left_draws * np.maximum(np.repeat(totals[DRAWS], sizes) - left_draws, 1.0)
-        merit = np.einsum("ij,ij->j", surplus, surplus) / balance
+        merit = sum(line * line for line in surplus) / balance
         least = self.settings.min_leaf
         merit[(left[ROWS] < least) | (left[ROWS] > np.repeat(totals[ROWS] - least, sizes))] = -1.0
         cut = _first_greatest(merit, starts, sizes)
@@ -141,14 +163,14 @@ class Splitter:
         # Mixed classes are split even for no gain, which may come a level later. Means of a
         # number must differ by more than the unit to which it was rounded.
         worthwhile = _is_mixed(totals.T) if self.classes else np.abs(surplus[0, cut]) > left_draws[cut]
-        chosen = np.flatnonzero((best >= 0) & worthwhile)
+        chosen = np.flatnonzero((best >= 0) & worthwhile & (number_of(keys) < 1 << self.settings.max_depth))
         cut = cut[chosen]
         feature, mask = candidates.ravel()[run[cut]], (1 << self.bin_bits) - 1
         below, above = self.gaps[feature, cells[cut] & mask, 0], self.gaps[feature, (cells[cut + 1] & mask) - 1, 1]
 
         parents = _leaves(keys, totals.T)
         parents["feature"][chosen] = feature
-        parents["threshold"][chosen] = _threshold(below, above)
+        parents["threshold"][chosen] = threshold_between(below, above)
         parents["gain"][chosen] = (best * totals[DRAWS])[chosen]
         sides = np.stack([left[:, cut].T, (totals[:, chosen] - left[:, cut]).T], axis=1)
         children = _leaves((left_key(keys[chosen])[:, None] + [0, 1]).ravel(), sides.reshape(-1, len(totals)))
@@ -171,7 +193,7 @@ class Splitter:
         finished = [np.empty(0, node_type(sums.shape[1] - 1))]
         while len(keys):
             candidates = self.candidates(keys)
-            cells, histogram = self._histogram(self.cells(bins, rows, nodes, candidates), len(keys), amounts)
+            cells, histogram = self.histogram(self.cells(bins, rows, nodes, candidates), len(keys), amounts)
             parents, children = self.split(keys, candidates, cells, histogram)
             is_open = self.is_open(children)
             finished += [parents, children[~is_open]]
@@ -187,20 +209,28 @@ class Splitter:
             amounts = amounts.take(going_on, axis=1)
         return np.concatenate(finished)
 
-    def _histogram(self, cells: np.ndarray, nodes: int, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The non-empty cells and their totals. Deep levels have far more cells than rows to fill them."""
-        every_cell = nodes * self.node_cells
-        sparse = every_cell > len(cells) // 2
-        kept, places = _distinct(cells, every_cell) if sparse else (np.arange(every_cell), cells)
-        histogram = np.zeros((len(amounts), len(kept)), np.int64)
-        self.add_up(histogram, places, amounts)
-        return (kept, histogram) if sparse else non_empty(histogram)
+
+def add_histograms(parts: Iterable[Histogram]) -> Histogram:
+    """The sum of one or more histograms, of which only a bounded number of cells are held besides it."""
+
+    def added(pending: list[Histogram]) -> Histogram:
+        cells, totals = (np.concatenate(arrays, axis=-1) for arrays in zip(*pending))
+        return _sum_by_cell(cells, cells.max(initial=0) + 1, totals)
+
+    pending = []
+    for part in parts:
+        pending.append(part)
+        if sum(len(cells) for cells, _ in pending[1:]) > _PENDING_CELLS:
+            pending = [added(pending)]
+    return added(pending) if len(pending) > 1 else pending[0]
 
 
-def non_empty(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of a full histogram that hold rows, and their totals."""
-    cells = histogram[ROWS].nonzero()[0]
-    return cells, histogram.take(cells, axis=1)
+def _sum_by_cell(cells: np.ndarray, bound: int, lines: Sequence[np.ndarray]) -> Histogram:
+    distinct, places = _distinct(cells, bound)
+    totals = np.zeros((len(lines), len(distinct)), np.int64)
+    for total, line in zip(totals, lines):
+        np.add.at(total, places, line)
+    return Histogram(distinct, totals)
 
 
 def row_amounts(sums: np.ndarray, drawn: np.ndarray) -> np.ndarray:

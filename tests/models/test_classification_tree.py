@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from fitloom.models.trees.classifier import fit_tree
-from fitloom.models.trees.nodes import TreeSettings
+from fitloom.models.trees.nodes import LEAF, TreeSettings, unpack_nodes
 from fitloom.runtime import BROADCAST_ROWS, PIECE_ROWS
 from tests.support.compare import assert_same_rows, frame
 from tests.support.plain_models import plain_forest
@@ -51,6 +51,21 @@ def test_a_tree_grown_and_applied_in_branches_is_the_same_tree(spark, rows, tree
     np.testing.assert_allclose(branched.shares, tree.shares)
 
 
+def test_continuous_features_give_the_same_tree_wherever_the_top_ends(spark, rows):
+    jitter = np.random.default_rng(1).random((len(rows), 4))
+    df = from_pandas(spark, rows.assign(**(rows[FEATURES] + jitter).mask(jitter < 0.02)))
+
+    def nodes_of(tree):
+        below = [row.nodes for row in tree.branches.collect()]
+        return unpack_nodes([tree.top[tree.top["feature"] != LEAF].tobytes(), *below], outputs=3).tobytes()
+
+    usual = fit_tree(df, FEATURES, "label")
+    with settings(spark, {PIECE_ROWS.setting: 200}):
+        deeper = fit_tree(df, FEATURES, "label")
+    assert 4 <= usual.branches.count() < deeper.branches.count()
+    assert nodes_of(deeper) == nodes_of(usual)
+
+
 def test_a_split_without_gain_is_made_if_classes_are_mixed(spark):
     exclusive_or = from_pandas(spark, pd.DataFrame({"a": [0, 0, 1, 1], "b": [0, 1, 0, 1], "label": [0, 1, 1, 0]}))
     assert fit_tree(exclusive_or, ["a", "b"], "label").predict(exclusive_or).where("predicted = label").count() == 4

@@ -5,9 +5,14 @@ import pandas as pd
 import pytest
 
 from fitloom.models.trees.forest import fit_forest, fit_forest_per_series, series_importances
+from fitloom.models.trees.forest_tables import load_forest, store_forest
+from fitloom.models.trees.growing import TASK_BYTES
 from fitloom.models.trees.nodes import LEAF, ROWS, TreeSettings, draws, number_of
+from fitloom.models.trees.thresholds import bin_gaps
+from fitloom.operators.columns import project
 from fitloom.operators.series import Series
-from fitloom.runtime import BROADCAST_ROWS
+from fitloom.runtime import PIECE_ROWS
+from fitloom.sources.output import Output
 from tests.support.compare import assert_same_rows, frame
 from tests.support.plain_models import plain_forest, r2, rmse, robust_scaled
 from tests.support.spark import from_pandas, settings
@@ -53,10 +58,41 @@ def test_the_forest_is_as_good_as_a_plain_one(spark, rows, forest):
     assert np.abs(importances[FEATURES] - plain.importances).sum() < 0.1
 
 
-def test_dividing_the_rows_gives_the_same_trees_as_dividing_the_trees(spark, rows, forest):
-    with settings(spark, {BROADCAST_ROWS.setting: 10, "spark.sql.execution.arrow.maxRecordsPerBatch": 64}):
-        by_levels = grow(spark, rows[:400].sample(frac=1))
-    assert by_levels.nodes.tobytes() == forest.nodes.tobytes()
+def test_the_forest_does_not_depend_on_how_its_rows_are_divided(spark, rows, forest, monkeypatch):
+    monkeypatch.setattr("fitloom.models.trees.growing._FAN_IN", 4)
+    monkeypatch.setattr("fitloom.models.trees.growing._ROWS_AT_ONCE", 25)
+    limits = {TASK_BYTES.setting: 1_000, PIECE_ROWS.setting: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 16}
+    with settings(spark, limits):
+        divided = grow(spark, rows[:400].sample(frac=1))
+    assert divided.nodes.tobytes() == forest.nodes.tobytes()
+
+
+def test_a_single_row_among_many_can_decide_a_threshold(spark):
+    flags = {f"flag{row}": f"double(id = {row})" for row in range(4)}
+    table = project(spark.range(120_000), "id", **flags, y="if(id < 4, 100D, id % 2)")
+    tree = fit_forest(table, list(flags), "y", ["id"], TreeSettings(max_depth=4, bootstrap=False))
+    assert [row.predicted for row in tree.predict(table.where("id < 4")).collect()] == [100] * 4
+
+
+def test_bins_lie_at_exact_quantiles_or_between_all_values(spark, rows, either_size):
+    capped = np.minimum(rows.weak, 0.0)
+    table = from_pandas(spark, rows.assign(capped=capped))
+    table = project(table, features="array(signal, double(flag), flat, capped)")
+    gaps, ordered = bin_gaps(table, 4, bins=7), np.sort(rows.signal)
+    ranks = np.ceil((1 - np.cos(np.pi * np.arange(1, 7) / 7)) / 2 * len(rows)).astype(int)
+    np.testing.assert_array_equal(gaps[0, :-1], np.column_stack([ordered[ranks - 1], ordered[ranks]]))
+    assert [own[np.isfinite(own)].tolist() for own in gaps[1:3]] == [[0, 1], []]
+    assert [capped[capped < 0].max(), 0] in gaps[3].tolist()
+
+
+def test_a_scaled_forest_reports_unscaled_thresholds_and_survives_storing(spark, rows, forest, tmp_path):
+    train, everyone, out = from_pandas(spark, rows[:400]), from_pandas(spark, rows), Output(spark, str(tmp_path))
+    scaled = fit_forest(train, FEATURES, "y", ["id"], SETTINGS, robust_scale=True)
+    low, middle, high = rows.signal[:400].quantile([0.25, 0.5, 0.75])
+    assert scaled.scales[0] == pytest.approx((middle, high - low))
+    assert_same_rows(scaled.tree_table(train), forest.tree_table(train))
+    store_forest(scaled, out)
+    assert_same_rows(load_forest(out).predict(everyone, "id < 400"), scaled.predict(everyone, "id < 400"), rtol=0)
 
 
 def test_scaling_the_features_changes_no_prediction(spark, rows, forest):
