@@ -44,6 +44,13 @@ class Components:
         rows = [(k + 1, self.features[j], loading) for (k, j), loading in np.ndenumerate(self.vectors[: self.kept])]
         return parameter_table(spark, rows, "component int, feature string, loading double")
 
+    def model_table(self, spark: SparkSession) -> DataFrame:
+        """The whole model as one row, which ``load_components`` reads."""
+        arrays = (values.tolist() for values in (self.mean, self.deviation, self.eigenvalues, self.vectors))
+        columns = """features array<string>, mean array<double>, deviation array<double>,
+            eigenvalues array<double>, vectors array<array<double>>, kept int"""
+        return parameter_table(spark, [(self.features, *arrays, self.kept)], columns)
+
     def add_scores(self, df: DataFrame) -> DataFrame:
         """Add ``pc1``, ``pc2`` and so on for the kept components."""
         if not self.kept:
@@ -82,3 +89,9 @@ def fit_components(df: DataFrame, features: Sequence[str], share: float = 0.85)
     vectors = vectors * np.sign(vectors[np.arange(len(vectors)), largest])[:, None]
     kept = int(np.searchsorted(eigenvalues.cumsum(), share * eigenvalues.sum(), side="right")) + 1
     return Components(tuple(features), mean, deviation, eigenvalues, vectors, min(kept, len(features)))
+
+
+def load_components(table: DataFrame) -> Components:
+    """The components that ``model_table`` described."""
+    features, *arrays, kept = table.first()
+    return Components(tuple(features), *map(np.array, arrays), kept)

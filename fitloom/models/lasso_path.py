@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import numpy as np
 
+from fitloom.models.errors import ConvergenceError
+
 # Just above the rounding error of a correlation matrix. Added to its diagonal, it keeps every block
 # solvable, however collinear the features are.
 _ROUNDING = 1e-13
 _OPTIMAL = 1e-9
+_STEPS_PER_FEATURE = 50
 
 
 def lasso_path(covariance: np.ndarray, alphas: np.ndarray) -> np.ndarray:
@@ -41,7 +44,7 @@ def lasso_path(covariance: np.ndarray, alphas: np.ndarray) -> np.ndarray:
 def _descend(gram: np.ndarray, link: np.ndarray, penalty: np.ndarray, noise: float, weights: np.ndarray) -> None:
     """Move ``weights`` to the optimum in place. Every step lowers the objective."""
     allowed = penalty * (1 + _OPTIMAL) + noise
-    for _ in range(50 * len(weights)):
+    for _ in range(_STEPS_PER_FEATURE * len(weights)):
         active = weights.nonzero()[0]
         block = gram[active[:, None], active]
         best = np.linalg.solve(block, link[active] - np.copysign(penalty[active], weights[active]))
@@ -60,6 +63,7 @@ def _descend(gram: np.ndarray, link: np.ndarray, penalty: np.ndarray, noise: flo
         unexplained = max(gram[new, new] - gram[new, active] @ room, _ROUNDING)
         sign = np.sign(pull[new])
         weights[new] = sign * _advance(weights, active, -sign * room, (abs(pull[new]) - penalty[new]) / unexplained)
+    raise ConvergenceError(f"The lasso did not converge in {_STEPS_PER_FEATURE} steps per feature.")
 
 
 def _advance(weights: np.ndarray, active: np.ndarray, direction: np.ndarray, furthest: float) -> float:

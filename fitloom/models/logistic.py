@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.sql import literal, quote, weighted_sum
+from fitloom.models.errors import ConvergenceError
 from fitloom.models.labels import Classes, find_classes
 from fitloom.operators.arrays import vector_of
 from fitloom.operators.columns import aggregate, derive, drop_incomplete, project
@@ -48,7 +49,7 @@ class LogisticModel:
 
 
 def fit_logistic(
-    train: DataFrame, features: Sequence[str], label: str, *, c: float = 1.0, balanced: bool = True
+    train: DataFrame, features: Sequence[str], label: str, *, c: float = 1.0, balanced: bool = True, steps: int = 1000
 ) -> LogisticModel | None:
     """Minimise ``c`` times the weighted log loss plus half the squared slopes; None without rows.
 
@@ -56,6 +57,7 @@ def fit_logistic(
     so the optimiser's many passes then read a small table instead of every respondent.
 
     The model is multinomial also for two classes, where it equals the binomial one with twice the ``c``.
+    The fit fails if it has not converged after ``steps`` iterations.
     """
     columns = [label, *features]
     patterns = materialize(aggregate(drop_incomplete(train, columns), columns, _rows="count(*)"))
@@ -79,8 +81,10 @@ def fit_logistic(
             regParam=1 / (c * total),
             standardization=False,
             tol=1e-10,
-            maxIter=1000,
+            maxIter=steps,
         ).fit(examples.withColumn("features", array_to_vector("features")))
+        if fitted.summary.totalIterations >= steps:
+            raise ConvergenceError(f"The logistic model did not converge in {steps} steps.")
         coefficients = np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()])
     return LogisticModel(tuple(features), classes, weights, coefficients - coefficients.mean(axis=0))
 
@@ -96,3 +100,15 @@ def coefficient_table(spark: SparkSession, model: LogisticModel | None) -> DataF
         for (k, j), coefficient in np.ndenumerate(model.coefficients)
     ]
     return parameter_table(spark, rows, f"label {classes.data_type}, {columns}")
+
+
+def load_logistic(table: DataFrame) -> LogisticModel | None:
+    """The model that ``coefficient_table`` described."""
+    cells = {(row.label, row.term): row for row in table.collect()}
+    if not cells:
+        return None
+    labels, features = sorted({label for label, _ in cells}), sorted({term for _, term in cells} - {"intercept"})
+    rows, weights = np.array([cells[label, "intercept"][2:4] for label in labels]).T
+    classes = Classes(tuple(labels), rows.astype(int), table.schema["label"].dataType.simpleString())
+    coefficients = [[cells[label, term].coefficient for term in ("intercept", *features)] for label in labels]
+    return LogisticModel(tuple(features), classes, weights, np.array(coefficients))
