@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from fitloom.functions.numbers import finite
 from fitloom.functions.sql import literal, quote
 from fitloom.models.linear import LinearModel, Term
 from fitloom.operators.arrays import to_matrix, to_vectors
-from fitloom.operators.columns import aggregate, derive, drop_incomplete, project
+from fitloom.operators.columns import aggregate, derive, project
 from fitloom.runtime import materialize
 
 # A predictor is a linear function of earlier terms if they leave less than this share of its variance.
@@ -84,16 +85,25 @@ class LeastSquares:
 
 def fit_least_squares(df: DataFrame, target: str, predictors: Sequence[str], keys: Sequence[str] = ()) -> LeastSquares:
     """Fit ``target`` on an intercept and the predictors, over the rows where all of them are finite."""
-    values = {f"_v{i}": finite(quote(name)) for i, name in enumerate([*predictors, target])}
-    size = len(values)
-    covariances = [f"covar_pop(_v{i}, _v{j})" for i, j in zip(*np.triu_indices(size))]
-    moments = aggregate(
-        drop_incomplete(project(df, *keys, **values), list(values)),
-        keys,
-        n="count(*)",
-        _means=f"array({', '.join(f'avg({value})' for value in values)})",
-        _covariances=f"array({', '.join(covariances)})",
-    ).where("n > 0")
+    moments = aggregate(df, keys, _moments=moments_of(target, predictors))
+    return solve_least_squares(moments, "_moments", predictors, keys)
+
+
+def moments_of(target: str, predictors: Sequence[str]) -> str:
+    """SQL for the aggregate that a fit needs, so that several fits and other aggregates can share a scan."""
+    names = [quote(name) for name in [*predictors, target]]
+    complete = f"FILTER (WHERE {' AND '.join(f'{finite(name)} IS NOT NULL' for name in names)})"
+    means = ", ".join(f"avg(double({name})) {complete}" for name in names)
+    pairs = ", ".join(f"covar_pop({a}, {b}) {complete}" for a, b in combinations_with_replacement(names, 2))
+    return f"struct(count(*) {complete} AS n, array({means}) AS _means, array({pairs}) AS _covariances)"
+
+
+def solve_least_squares(
+    table: DataFrame, column: str, predictors: Sequence[str], keys: Sequence[str] = ()
+) -> LeastSquares:
+    """The fits whose ``moments_of`` a column holds."""
+    moments = table.selectExpr(*map(quote, keys), f"{quote(column)}.*").where("n > 0")
+    size = len(predictors) + 1
 
     @F.arrow_udf("df_model int, tss double, rss double, estimate array<double>, factor array<double>")
     def solve(n: pa.Array, means: pa.Array, triangles: pa.Array) -> pa.Array:

@@ -102,19 +102,23 @@ def add_out_of_bag_r2(df: DataFrame, train: DataFrame, digits: int | None = None
     return derive(df, oob_r2=r2 if digits is None else round_half_even(r2, digits))
 
 
-def accuracy(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``n`` and the share of rows predicted correctly."""
-    return aggregate(df, keys, n="count(*)", accuracy=ACCURACY)
+def accuracy(df: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """``n`` and the share of rows predicted correctly.
+
+    Here and below a row counts ``weight`` times, so that all reports can share one ``confusion_counts``.
+    """
+    correct = f"sum(int(label = predicted) * {weight}) / sum(if((label = predicted) IS NULL, NULL, {weight}))"
+    return aggregate(df, keys, n=f"coalesce(sum({weight}), 0)", accuracy=correct)
 
 
-def confusion_counts(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def confusion_counts(df: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """``n`` for every ``label`` and ``predicted`` that occur together."""
-    return aggregate(df, [*keys, "label", "predicted"], n="count(*)")
+    return aggregate(df, [*keys, "label", "predicted"], n=f"sum({weight})")
 
 
-def class_scores(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def class_scores(df: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Precision, recall, F-score and support of each ``class`` that is a label or a prediction; 0/0 is 0."""
-    sides = confusion_counts(df, keys).selectExpr(
+    sides = confusion_counts(df, keys, weight).selectExpr(
         *map(quote, keys),
         "stack(2, label, n, 0L, if(label = predicted, n, 0L), predicted, 0L, n, 0L)"
         " AS (class, labelled, chosen, correct)",
@@ -128,10 +132,10 @@ def class_scores(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def classification_summary(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def classification_summary(df: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """``n``, ``accuracy``, the ``macro_`` and ``weighted_`` mean of each class score, and ``classes``."""
     return aggregate(
-        class_scores(df, keys),
+        class_scores(df, keys, weight),
         keys,
         n="sum(support)",
         accuracy="sum(correct) / sum(support)",
@@ -141,7 +145,7 @@ def classification_summary(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     ).where("n > 0")
 
 
-def classification_report(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def classification_report(df: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """The class scores under ``row_name``, followed by 'accuracy', 'macro avg' and 'weighted avg'."""
 
     def row(name: str, values: Sequence[str]) -> str:
@@ -150,4 +154,5 @@ def classification_report(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     means = [row(f"{kind} avg", [f"{kind}_{score}" for score in _CLASS_SCORES]) for kind in ("macro", "weighted")]
     closing = ", ".join([row("accuracy", ["NULL", "NULL", "accuracy"]), *means])
-    return classification_summary(df, keys).selectExpr(*map(quote, keys), f"inline(concat(classes, array({closing})))")
+    summary = classification_summary(df, keys, weight)
+    return summary.selectExpr(*map(quote, keys), f"inline(concat(classes, array({closing})))")

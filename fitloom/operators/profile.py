@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import finite
@@ -66,13 +66,21 @@ def null_counts(df: DataFrame) -> DataFrame:
     return project(filled, "column_name", null_rows="_total - _filled", total_rows="_total")
 
 
-def scatter_bins(df: DataFrame, x: str, y: str, bins: int) -> DataFrame:
+def extent_of(x: str, y: str) -> str:
+    """SQL for an aggregate of the least and greatest ``x`` and ``y`` among the finite points."""
+    points = f"FILTER (WHERE {finite(quote(x))} IS NOT NULL AND {finite(quote(y))} IS NOT NULL)"
+    x_range, y_range = (f"array(min({quote(axis)}) {points}, max({quote(axis)}) {points})" for axis in (x, y))
+    return f"struct({x_range} AS x, {y_range} AS y)"
+
+
+def scatter_bins(df: DataFrame, x: str, y: str, bins: int, extent: Row | None = None) -> DataFrame:
     """Count the finite points in each cell of a ``bins`` by ``bins`` grid that just covers them.
 
     A cell has its numbers ``x_bin`` and ``y_bin``, its lower edges ``x_from`` and ``y_from``, and ``n``.
+    A known ``extent_of`` the points saves a scan.
     """
     points = drop_incomplete(project(df, x=finite(quote(x)), y=finite(quote(y))))
-    extent = aggregate(points, x="array(min(x), max(x))", y="array(min(y), max(y))").first()
+    extent = extent or aggregate(df, extent=extent_of(x, y)).first().extent
     numbers, edges = {}, {}
     for axis in ("x", "y"):
         low, high = (f"double({literal(bound)})" for bound in extent[axis])

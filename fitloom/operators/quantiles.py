@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.functions.sql import literal, quote, row_of, window
 from fitloom.operators.columns import aggregate, derive, project
@@ -33,12 +34,14 @@ def quantiles(
     *,
     weight: str | None = None,
     short: bool = False,
+    few: bool = False,
 ) -> DataFrame:
     """One row per group with non-null values, and one column per named probability.
 
     ``weight`` names a column that says how often a row counts. ``short`` promises that every group
     fits in memory. Otherwise the values are counted in narrow bands, and only the few bands that
-    hold a wanted position are shuffled and sorted; as a rule that takes two scans.
+    hold a wanted position are shuffled and sorted; as a rule that takes two scans. ``few`` promises
+    that the number of groups does not grow with the data, so that those bands can be broadcast.
     """
     values = project(df, *keys, _value=f"double({quote(value)})", _count=quote(weight) if weight else "1L")
     values = values.where("_value IS NOT NULL")
@@ -48,7 +51,7 @@ def quantiles(
 
     # One struct as the key lets groups with null keys take part in the joins.
     values = project(values, "_value", "_count", _group=row_of(keys) if keys else "0")
-    candidates = _wanted_bands(values, probabilities.values())
+    candidates = _wanted_bands(values, probabilities.values(), few)
     counted = aggregate(candidates, ["_group", "_offset", "_length", "_value"], _count="sum(_count)")
     in_band = f"OVER ({window(['_group', '_offset'], ['_value'])} ROWS UNBOUNDED PRECEDING)"
     ranked = derive(counted, _up_to=f"_offset + sum(_count) {in_band}")
@@ -56,7 +59,7 @@ def quantiles(
     return found.selectExpr(*(f"_group.c{i} AS {quote(key)}" for i, key in enumerate(keys)), *map(quote, probabilities))
 
 
-def _wanted_bands(values: DataFrame, probabilities: Iterable[float]) -> DataFrame:
+def _wanted_bands(values: DataFrame, probabilities: Iterable[float], few: bool) -> DataFrame:
     """The values in the bands that hold the quantiles, narrowed until each fits a task or is one value.
 
     A band lies ``_offset`` values into a group of ``_length``.
@@ -75,7 +78,7 @@ def _wanted_bands(values: DataFrame, probabilities: Iterable[float]) -> DataFram
         )
         wanted = materialize(bands.where(holds_one))
         count, fullest = aggregate(wanted, bands="count(*)", fullest="max(_size) FILTER (WHERE _low < _high)").first()
-        values = join_lookup(values, wanted, on, max_rows=count)
+        values = values.join(F.broadcast(wanted), on) if few else join_lookup(values, wanted, on, max_rows=count)
         if (fullest or 0) <= PIECE_ROWS.of(values.sparkSession):
             return values
         values = derive(values, _outer="_offset", _outer_length="_length", _band=_NARROWER_BAND)

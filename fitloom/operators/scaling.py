@@ -45,7 +45,7 @@ def fit_robust(
     ``short`` promises that every group fits in memory.
     """
     values = train.selectExpr(*map(quote, keys), f"posexplode({vector_of(features)}) AS (_feature, value)")
-    quartiles = quantiles(values, "value", QUARTILES, [*keys, "_feature"], short=short)
+    quartiles = quantiles(values, "value", QUARTILES, [*keys, "_feature"], short=short, few=not keys)
     return project(quartiles, *keys, feature=f"{literal(features)}[_feature]", **_FROM_QUARTILES)
 
 

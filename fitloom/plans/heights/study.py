@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import literal
 from fitloom.functions.text import recode
-from fitloom.models.least_squares import LeastSquares, fit_least_squares
+from fitloom.models.least_squares import LeastSquares, fit_least_squares, moments_of, solve_least_squares
 from fitloom.models.linear import LinearModel, load_model, model_table, predict
 from fitloom.models.lines import fit_lines
-from fitloom.operators.columns import derive, null_non_finite, project, stack
-from fitloom.operators.profile import scatter_bins
+from fitloom.operators.columns import aggregate, derive, null_non_finite, project, stack
+from fitloom.operators.profile import extent_of, scatter_bins
 from fitloom.operators.quantiles import quantiles
-from fitloom.runtime import PIECE_ROWS, concurrently
+from fitloom.runtime import PIECE_ROWS, materialize
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import CHILD_HEIGHTS
 from fitloom.sources.tables import read_checked, read_table
@@ -39,14 +39,12 @@ def _read_children(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_children(read_table(spark, folder, CHILD_HEIGHTS))
 
 
-def _fit_models(children: DataFrame) -> tuple[dict[str, LeastSquares], int]:
-    """Both fits by name, and the number of rows that they could have used."""
-
-    def fit(name: str) -> LeastSquares:
-        return fit_least_squares(children, HEIGHT, MODELS[name]).computed()
-
-    rows, *fits = concurrently(children.sparkSession, children.count, *(partial(fit, name) for name in MODELS))
-    return dict(zip(MODELS, fits)), rows
+def _fit_models(children: DataFrame) -> tuple[dict[str, LeastSquares], int, Row]:
+    """From one scan: both fits by name, the number of rows that they could have used, and the scatter's extent."""
+    moments = {name: moments_of(HEIGHT, predictors) for name, predictors in MODELS.items()}
+    totals = materialize(aggregate(children, **moments, rows="count(*)", extent=extent_of("age_months", HEIGHT)))
+    fits = {name: solve_least_squares(totals, name, predictors).computed() for name, predictors in MODELS.items()}
+    return fits, *totals.select("rows", "extent").first()
 
 
 def _by_model(tables: dict[str, DataFrame]) -> DataFrame:
@@ -58,14 +56,14 @@ def _fit_summaries(children: DataFrame, fits: dict[str, LeastSquares], rows: int
     errors = {name: f"{HEIGHT} - {model.prediction if model else 'NULL'}" for name, model in models.items()}
     residuals = stack(project(children, **errors), (), list(errors), "model", "residual")
     short = rows <= PIECE_ROWS.of(children.sparkSession)
-    spread = quantiles(residuals, "residual", _FIVE_NUMBERS, ["model"], short=short)
+    spread = quantiles(residuals, "residual", _FIVE_NUMBERS, ["model"], short=short, few=True)
     summaries = spread.join(F.broadcast(_by_model({name: fit.summary() for name, fit in fits.items()})), "model")
     quality = ["residual_se", "r2", "adj_r2", "f_value", "p_value"]
     return project(summaries, "model", "n", "df_model", "df_residual", *_FIVE_NUMBERS, *quality)
 
 
-def _age_by_height(children: DataFrame) -> DataFrame:
-    grid = scatter_bins(children, "age_months", HEIGHT, bins=20)
+def _age_by_height(children: DataFrame, extent: Row | None = None) -> DataFrame:
+    grid = scatter_bins(children, "age_months", HEIGHT, bins=20, extent=extent)
     return grid.toDF("age_bin", "height_bin", "age_from", "height_from", "n")
 
 
@@ -75,10 +73,10 @@ def regression_study(spark: SparkSession, folder: str, output: str | None = None
     Besides the returned ``coefficients`` it stores the ``scatter`` grid and each model's ``fit_summary``.
     """
     children = prepare_children(read_checked(spark, folder, CHILD_HEIGHTS, _STUDY_COLUMNS))
-    fits, rows = _fit_models(children)
+    fits, rows, extent = _fit_models(children)
     return Output(spark, output).tables(
         coefficients=lambda: _by_model({name: fit.coefficients() for name, fit in fits.items()}),
-        scatter=lambda: _age_by_height(children),
+        scatter=lambda: _age_by_height(children, extent),
         fit_summary=lambda: derive(_fit_summaries(children, fits, rows), rows_left_out=f"{rows} - n"),
     )["coefficients"]
 
@@ -86,7 +84,8 @@ def regression_study(spark: SparkSession, folder: str, output: str | None = None
 def ols_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How well both models fit: residual quartiles and standard error, R², and the overall F test."""
     children = _read_children(spark, folder)
-    return _fit_summaries(children, *_fit_models(children))
+    fits, rows, _ = _fit_models(children)
+    return _fit_summaries(children, fits, rows)
 
 
 def height_scatter_bins(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from fitloom.operators.splits import IS_TEST, IS_TRAIN
 from fitloom.plans.survey.profiles import variable_correlations
 from fitloom.plans.survey.questionnaires import SCHOOL, store_combined
 from fitloom.plans.survey.training import labelled_items, read_labelled_items
-from fitloom.runtime import concurrently, parameter_table
+from fitloom.runtime import concurrently, materialize, parameter_table
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import ITEMS
 
@@ -32,7 +32,8 @@ MODEL_ITEMS = ("is17a", "is17c", "is17e")
 IMPORTANCE_THRESHOLD = 0.08
 
 
-def _fit_classifier(students: DataFrame) -> LogisticModel | None:
+def fit_classifier(students: DataFrame) -> LogisticModel | None:
+    """The study's logistic model, fitted on the training students; None if there are none."""
     return fit_logistic(students.where(IS_TRAIN), MODEL_ITEMS, "label")
 
 
@@ -62,7 +63,7 @@ def survey_classifier(spark: SparkSession, folder: str, output: str | None = Non
     """
     out = Output(spark, output)
     combined = store_combined(spark, folder, out)
-    students = labelled_items(combined)
+    students = materialize(labelled_items(combined))
 
     def component_variance() -> DataFrame:
         kept = fit_components(students, ITEMS).variance_table(spark).where("kept")
@@ -76,15 +77,17 @@ def survey_classifier(spark: SparkSession, folder: str, output: str | None = Non
         )
 
     def classify() -> DataFrame:
-        model = _fit_classifier(students)
-        scored, classes = _classified(students, model), model.classes.values if model else ()
+        model = fit_classifier(students)
+        classes = model.classes.values if model else ()
         verdict = ["role", "label", "predicted", "top_probability", "label_probability"]
+        scored = materialize(project(_classified(students, model), "idstud", *SCHOOL, *verdict, "probabilities"))
+        confusion = materialize(confusion_counts(scored, ["role"]))
         return out.tables(
             predictions=project(scored, "idstud", *SCHOOL, *verdict),
             classes=parameter_table(spark, enumerate(classes), "position int, label int"),
             test_probabilities=project(scored.where(IS_TEST), "idstud", "probabilities"),
-            accuracy=lambda: accuracy(scored, ["role"]),
-            class_report=lambda: classification_report(scored.where(IS_TEST)),
+            accuracy=lambda: accuracy(confusion, ["role"], weight="n"),
+            class_report=lambda: classification_report(confusion.where(IS_TEST), weight="n"),
         )["predictions"]
 
     return concurrently(spark, classify, explore)[0]
@@ -92,13 +95,13 @@ def survey_classifier(spark: SparkSession, folder: str, output: str | None = Non
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's coefficients and class weights, for interpretation."""
-    return coefficient_table(spark, _fit_classifier(read_labelled_items(spark, folder)))
+    return coefficient_table(spark, fit_classifier(read_labelled_items(spark, folder)))
 
 
 def survey_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's probability of every class for each test student, as a long table."""
     students = read_labelled_items(spark, folder)
-    model = _fit_classifier(students)
+    model = fit_classifier(students)
     classes = f"cast({literal(model.classes.values if model else ())} AS array<int>)"
     per_class = f"inline(arrays_zip({classes}, probabilities)) AS (class, probability)"
     return _classified(students.where(IS_TEST), model).selectExpr("idstud", "label", per_class)
@@ -107,19 +110,19 @@ def survey_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def survey_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's precision, recall, F-score and support per class on the test students."""
     students = read_labelled_items(spark, folder)
-    return classification_report(_classified(students.where(IS_TEST), _fit_classifier(students)))
+    return classification_report(_classified(students.where(IS_TEST), fit_classifier(students)))
 
 
 def survey_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Which classes the classifier takes for which, among training and among test students."""
     students = read_labelled_items(spark, folder)
-    return confusion_counts(_classified(students, _fit_classifier(students)), ["role"])
+    return confusion_counts(_classified(students, fit_classifier(students)), ["role"])
 
 
 def survey_accuracy_log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's accuracy and log loss per role, beside always guessing the commonest class."""
     students = read_labelled_items(spark, folder)
-    model = _fit_classifier(students)
+    model = fit_classifier(students)
     return aggregate(
         _classified(students, model),
         ["role"],

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.columns import fill_missing, project
+from fitloom.operators.joins import common_keys, join_lookup
 from fitloom.operators.scaling import fit_standard, scale_columns
 from fitloom.operators.splits import IS_TRAIN, add_balanced_weights, hash_split, random_split
 from fitloom.plans.survey.questionnaires import SCHOOL, Questionnaires
+from fitloom.runtime import materialize
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import ITEMS, PLAN_CAPACITY, STUDENTS
 from fitloom.sources.tables import read_table
@@ -20,8 +22,11 @@ def labelled_items(combined: DataFrame) -> DataFrame:
 
 
 def read_labelled_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``labelled_items`` of an input folder."""
-    return labelled_items(Questionnaires.read(spark, folder).combined())
+    """The ``labelled_items`` of the students whose school has teachers and a head's answers, stored once."""
+    students, teachers, schools = Questionnaires.read(spark, folder)
+    answers = project(students, "idstud", *SCHOOL, *ITEMS, PLAN_CAPACITY)
+    surveyed = join_lookup(answers, common_keys([teachers, schools], SCHOOL), SCHOOL)
+    return materialize(labelled_items(surveyed))
 
 
 def student_random_split(spark: SparkSession, folder: str) -> DataFrame:
