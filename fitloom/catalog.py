@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fitloom.plans.accounts import consumption, growth, loading, releases, reports
+from fitloom.plans import untyped
+from fitloom.plans.accounts import consumption, growth, loading, releases, reports, strict_loading, vintages
 from fitloom.plans.heights import study
 from fitloom.plans.indicators import features, revenue, validation
 from fitloom.plans.survey import classifiers, components, profiles, questionnaires, training
@@ -47,6 +48,8 @@ _ALL = (
     classifiers.school_confusion_counts,
     classifiers.school_benchmark_scores,
     loading.accounts_csv_load,
+    strict_loading.accounts_strict_load,
+    untyped.csv_inferred_load,
     loading.workbook_load,
     loading.csv_column_catalog,
     loading.csv_delivery_check,
@@ -74,12 +77,14 @@ _ALL = (
     growth.forest_out_of_bag,
     growth.forest_by_economy,
     growth.growth_model_comparison,
+    vintages.growth_realtime_backtest,
     consumption.consumption_features,
     consumption.consumption_forest,
     consumption.consumption_importances,
     consumption.consumption_out_of_bag,
     consumption.forest_tree_nodes,
     consumption.forest_walk_forward,
+    consumption.stored_forest_forecast,
     features.series_repeated_times,
     features.series_after_warm_up,
     features.series_growth_rates,
@@ -104,6 +109,7 @@ _ALL = (
     indicator_streams.stream_series_trend,
     questionnaire_streams.stream_teacher_means,
     questionnaire_streams.stream_student_context,
+    questionnaire_streams.stream_survey_scoring,
     height_streams.stream_height_regression,
     height_streams.stream_daily_model_error,
 )

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.catalog import JOBS
 from fitloom.session import build_session
 from fitloom.sources.output import Output
-from fitloom.sources.tables import SchemaError
+from fitloom.sources.schemas import SchemaError
 
 
-def run_job(spark: SparkSession, name: str, folder: str, output: str | None = None) -> DataFrame:
+def run_job(spark: SparkSession, name: str, folder: str, output: str | None = None, **options: object) -> DataFrame:
     """Run a job by name. One that stores nothing by itself has its result stored under its name."""
     job = JOBS[name]
     if "output" in inspect.signature(job).parameters:
-        return job(spark, folder, output)
+        return job(spark, folder, output, **options)
     return Output(spark, output).table(name, job(spark, folder)) if output else job(spark, folder)
 
 
@@ -38,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="a name from 'fitloom list'")
     run.add_argument("--input", required=True, help="the folder with the input tables")
     run.add_argument("--output", help="the folder for the results")
+    run.add_argument("--strict", action="store_true", help="stop at a cell that is no number")
+    run.add_argument("--model", metavar="FOLDER", help="use the model that an earlier run left in this output folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     run.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     return parser
@@ -53,9 +55,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if arguments.job not in JOBS:
         parser.error(f"there is no job {arguments.job!r}; see 'fitloom list'")
+    options = {name: value for name in ("strict", "model") if (value := getattr(arguments, name))}
+    for name in options.keys() - inspect.signature(JOBS[arguments.job]).parameters.keys():
+        parser.error(f"{arguments.job} does not take --{name}")
     spark = build_session(f"fitloom {arguments.job}", dict(arguments.conf))
     try:
-        result = run_job(spark, arguments.job, arguments.input, arguments.output)
+        result = run_job(spark, arguments.job, arguments.input, arguments.output, **options)
     except (FileNotFoundError, SchemaError) as error:
         sys.exit(f"fitloom: {error}")
     if arguments.show:

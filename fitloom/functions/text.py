@@ -9,13 +9,15 @@ from fitloom.functions.sql import literal
 
 # Cells that mark a missing figure, besides null and blank ones.
 MISSING_MARKS = ("NA", "N/A", "NaN", "nan")
+# The types of cells from the most to the least specific; a column has the least specific of its cells.
+CELL_TYPES = ("empty", "integer", "double", "string")
 
 _MISSING = "|".join(MISSING_MARKS) + "|"
 _INTEGER = r"[+-]?[0-9]++"
 # Spark's own cast is too lenient to decide this: it also accepts "12.5f", "inf" and "0x1p3".
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 # What nearly every cell looks like; it is known to be a finite number without being converted.
-_ORDINARY = r"\A[0-9][0-9,]{0,30}+\.?+[0-9]*+\z"
+_ORDINARY = r"\A[0-9][0-9,]{0,30}+(?:\.[0-9]*+)?+\z"
 
 
 def _padded(pattern: str) -> str:
@@ -41,6 +43,16 @@ def is_decimal(text: str) -> str:
     return f"(({text}) RLIKE {_padded(_DECIMAL)})"
 
 
+def cell_type(text: str) -> str:
+    """The position of a cell's type in ``CELL_TYPES``."""
+    return f"CASE WHEN {is_missing(text)} THEN 0 WHEN {is_integer(text)} THEN 1 ELSE if({is_decimal(text)}, 2, 3) END"
+
+
+def whole_number(text: str, kind: str = "bigint") -> str:
+    """The integer that a cell spells between its outer white space, if the type ``kind`` holds it, else null."""
+    return f"try_cast(nullif(regexp_extract({text}, {_padded(_INTEGER)}, 1), '') AS {kind})"
+
+
 def decimal_number(text: str) -> str:
     """The finite decimal number that a cell spells between its outer white space, else null."""
     return finite(f"try_cast(regexp_extract({text}, {_padded(_DECIMAL)}, 1) AS double)")

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.sql import literal
 from fitloom.models.trees.forest import Forest, fit_forest
+from fitloom.models.trees.forest_tables import load_forest, store_forest
 from fitloom.models.trees.nodes import TreeSettings
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.metrics import add_out_of_bag_r2, regression_metrics, rounded_scores
 from fitloom.operators.series import Series
 from fitloom.operators.splits import IS_TEST, IS_TRAIN, period_folds, period_rows
-from fitloom.plans.accounts.features import CONSUMPTION_FEATURES, TARGET, consumption_table
+from fitloom.plans.accounts.features import (
+    CONSUMPTION_FEATURES,
+    TARGET,
+    complete_years,
+    consumption_candidates,
+    consumption_table,
+)
 from fitloom.runtime import concurrently, materialize
 from fitloom.sources.deliveries import parse_books, read_account_books
 from fitloom.sources.output import Output
@@ -47,7 +54,7 @@ def _last_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(fold: DataFrame) -> Forest:
-    return fit_forest(fold.where(IS_TRAIN), CONSUMPTION_FEATURES, TARGET, _ROW, CONSUMPTION_FOREST)
+    return fit_forest(fold.where(IS_TRAIN), CONSUMPTION_FEATURES, TARGET, _ROW, CONSUMPTION_FOREST, robust_scale=True)
 
 
 def consumption_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -116,3 +123,30 @@ def forest_walk_forward(spark: SparkSession, folder: str, output: str | None = N
     scores = regression_metrics(predictions, ["fold"])
     out.table("scores", project(scores, "fold", "n", "mse", "rmse", "r2", "explained_variance"))
     return predictions
+
+
+def stored_forest_forecast(
+    spark: SparkSession, folder: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Store the consumption forest, load it again, and forecast the year after each workbook's last.
+
+    Given the output folder of an earlier run as ``model``, that run's forest is used and nothing is
+    fitted. A last year with ``missing_features`` gets no forecast. Besides the returned ``forecasts``
+    the job stores the ``quarantine``.
+    """
+    out, parsed = Output(spark, output), parse_books(read_account_books(spark, folder))
+    needed = [*_ROW, *CONSUMPTION_FEATURES, TARGET, "consumption", "has_sides", "is_latest"]
+    candidates = materialize(project(consumption_candidates(parsed.accepted, SHEETS), *needed))
+    if model is None:
+        store_forest(_fit(_folds(complete_years(candidates, SHEETS))[-1]), out)
+    forest = load_forest(out if model is None else Output(spark, model))
+
+    gaps = " + ".join(f"int({feature} IS NULL)" for feature in forest.features)
+    latest = forest.predict(derive(candidates.where("is_latest"), missing_features=gaps))
+    forecasts = project(
+        derive(latest, forecast_year="acct_year + 1", predicted_growth="if(missing_features = 0, predicted, NULL)"),
+        *_ROW,
+        *("acct_year", "forecast_year", "consumption", "missing_features", "predicted_growth"),
+        predicted_consumption="consumption * (1 + predicted_growth)",
+    )
+    return out.tables(forecasts=forecasts, quarantine=parsed.rejected)["forecasts"]

@@ -95,24 +95,32 @@ def growth_table(accounts: DataFrame, series: Series, features: Sequence[str]) -
     return labelled_growth(growth_candidates(accounts, series), series, features)
 
 
-def consumption_table(accounts: DataFrame, series: Series) -> DataFrame:
-    """The training table of the consumption forecast, labelled with next year's consumption growth.
+def consumption_candidates(accounts: DataFrame, series: Series) -> DataFrame:
+    """Every year with the consumption features, gaps and all, next year's growth, ``is_latest`` and ``has_sides``.
 
-    Rates are rounded to three decimals before lags and trends are taken, trends include the year
-    itself, and a year with any gap, even in a side measure, is dropped instead of filled.
+    Rates are rounded to three decimals before lags and trends are taken, and trends include the year itself.
     """
 
     def rounded(features: dict[str, Feature]) -> dict[str, Feature]:
         return {name: replace(feature, sql=round_half_even(feature.sql, 3)) for name, feature in features.items()}
 
     ratios = {"savings_rate": surplus_rate("wages", "consumption"), **SHARES}
-    features = add_features(
+    return add_features(
         derive(accounts, has_sides=" AND ".join(f"{measure} IS NOT NULL" for measure in SIDE_MEASURES)),
         series,
         rounded(_GROWTH | {name: Feature(sql) for name, sql in ratios.items()}),
-        {**lags(LAGGED), **rounded(_rolling(prior=False)), TARGET: lead("consumption_yoy")},
-        {**_DEVIATIONS, "is_recession": below_flag("gdp_yoy")},
+        {**lags(LAGGED), **rounded(_rolling(prior=False)), TARGET: lead("consumption_yoy"), "later": lead("acct_year")},
+        {**_DEVIATIONS, "is_recession": below_flag("gdp_yoy"), "is_latest": "later IS NULL"},
         fill=GROWING,
     )
+
+
+def complete_years(candidates: DataFrame, series: Series) -> DataFrame:
+    """The labelled years. One with any gap, even in a side measure, is dropped instead of filled."""
     columns = dict.fromkeys([*series.keys, *series.order, *CONSUMPTION_FEATURES, TARGET])
-    return drop_incomplete(project(features.where("has_sides"), *columns))
+    return drop_incomplete(project(candidates.where("has_sides"), *columns))
+
+
+def consumption_table(accounts: DataFrame, series: Series) -> DataFrame:
+    """The training table of the consumption forecast, labelled with next year's consumption growth."""
+    return complete_years(consumption_candidates(accounts, series), series)

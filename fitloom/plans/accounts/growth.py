@@ -1,4 +1,7 @@
-"""Forecast next year's GDP log growth with a lasso and with a random forest."""
+"""Forecast next year's GDP log growth with a lasso and with a random forest.
+
+Jobs that take ``strict`` then fail at the first cell that is no number, instead of quarantining it.
+"""
 
 from __future__ import annotations
 
@@ -42,7 +45,7 @@ from fitloom.plans.accounts.releases import (
 )
 from fitloom.runtime import concurrently, materialize
 from fitloom.sources.output import Output
-from fitloom.sources.schemas import MEASURES, YEARLY_ACCOUNTS
+from fitloom.sources.schemas import MEASURES, YEARLY_ACCOUNTS, BadCellError
 from fitloom.sources.tables import read_checked
 
 # The forest's settings, and how many coefficients and importances the reports show.
@@ -59,9 +62,11 @@ def _training_years(spark: SparkSession, folder: str, features: Sequence[str]) -
     return materialize(_features(spark, folder, features).where(IS_TRAIN))
 
 
-def _store_features(spark: SparkSession, folder: str, features: Sequence[str], out: Output) -> DataFrame:
+def _store_features(spark: SparkSession, folder: str, features: Sequence[str], out: Output, strict: bool) -> DataFrame:
     """Check the releases, then store their ``features`` and, in ``quarantine``, their bad cells."""
     releases = read_checked(spark, folder, YEARLY_ACCOUNTS, ["record_id", *ECONOMY_YEAR, *MEASURES])
+    if strict and (bad := bad_cells(releases).orderBy("record_id", "acct_year", "measure").first()):
+        raise BadCellError(f"record {bad.record_id} of economy {bad.economy_id}, {bad.acct_year}", *bad[-2:])
     return out.tables(
         features=lambda: growth_table(current_accounts(releases, GROWTH_INPUTS), HISTORIES, features),
         quarantine=lambda: bad_cells(releases),
@@ -72,15 +77,19 @@ def _test_residuals(predictions: DataFrame) -> DataFrame:
     return label_residuals(project(predictions.where(IS_TEST), *ECONOMY_YEAR, "residual"))
 
 
-def growth_features_lasso(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def growth_features_lasso(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the 45 lasso ``features``, levels included, and put unreadable cells in ``quarantine``."""
-    return _store_features(spark, folder, LASSO_FEATURES, Output(spark, output))
+    return _store_features(spark, folder, LASSO_FEATURES, Output(spark, output), strict)
 
 
-def growth_features_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def growth_features_forest(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the 32 forest ``features``, also as ``features_csv``, and put unreadable cells in ``quarantine``."""
     out = Output(spark, output)
-    features = _store_features(spark, folder, FOREST_FEATURES, out)
+    features = _store_features(spark, folder, FOREST_FEATURES, out, strict)
     out.csv("features_csv", features)
     return features
 
@@ -95,12 +104,13 @@ def _tune(years: DataFrame) -> Tuning | None:
     return tune_lasso(years.where(IS_TRAIN), LASSO_FEATURES, TARGET, "acct_year")
 
 
-def _fit_lasso(years: DataFrame) -> LinearModel | None:
+def fit_lasso(years: DataFrame) -> LinearModel | None:
+    """The lasso tuned on the training rows of a stored table; None if they span too few years."""
     tuning = _tune(years)
     return tuning and tuning.model(LASSO_FEATURES)
 
 
-def _apply_lasso(years: DataFrame, model: LinearModel | None) -> DataFrame:
+def apply_lasso(years: DataFrame, model: LinearModel | None) -> DataFrame:
     """The years with ``alpha`` and ``predicted``; none without a model."""
     return derive(predict(years if model else years.limit(0), model), alpha=literal(model.alpha if model else 0.0))
 
@@ -112,16 +122,16 @@ def _ranked_coefficients(spark: SparkSession, model: LinearModel | None) -> Data
     return ranked.selectExpr("feature", alpha, "coefficient", "position", f"position < {TOP_COEFFICIENTS} AS is_top")
 
 
-def growth_lasso(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def growth_lasso(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The whole lasso forecast: features, robust scaling, a penalty tuned on expanding folds, predictions.
 
     Besides the returned ``predictions`` it stores ``features``, ``quarantine``, the ``model``, its
     ``top_coefficients``, its ``scores`` and the labelled ``test_residuals``.
     """
     out = Output(spark, output)
-    years = split_years(_store_features(spark, folder, LASSO_FEATURES, out))
-    model = _fit_lasso(years)
-    scored = project(_apply_lasso(years, model), *ECONOMY_YEAR, "role", "alpha", actual=TARGET, predicted="predicted")
+    years = split_years(_store_features(spark, folder, LASSO_FEATURES, out, strict))
+    model = fit_lasso(years)
+    scored = project(apply_lasso(years, model), *ECONOMY_YEAR, "role", "alpha", actual=TARGET, predicted="predicted")
     predictions = out.table("predictions", add_residuals(scored))
     out.tables(
         model=lambda: model_table(spark, model),
@@ -139,18 +149,18 @@ def lasso_penalty_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def lasso_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The tuned lasso's coefficients in scaled units, ranked, with the seven greatest marked."""
-    return _ranked_coefficients(spark, _fit_lasso(_training_years(spark, folder, LASSO_FEATURES)))
+    return _ranked_coefficients(spark, fit_lasso(_training_years(spark, folder, LASSO_FEATURES)))
 
 
 def next_year_growth_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the lasso as ``model``, load it, and forecast from each economy's latest, unlabelled year."""
     candidates = growth_candidates(read_current_accounts(spark, folder, GROWTH_INPUTS), HISTORIES)
     candidates = materialize(project(candidates, *ECONOMY_YEAR, *LASSO_FEATURES, TARGET, "is_latest"))
-    fitted = _fit_lasso(split_years(labelled_growth(candidates, HISTORIES, LASSO_FEATURES)))
+    fitted = fit_lasso(split_years(labelled_growth(candidates, HISTORIES, LASSO_FEATURES)))
     model = load_model(Output(spark, output).table("model", model_table(spark, fitted)))
     latest = fill_missing(derive(candidates.where("is_latest"), reported_gdp="gdp"), LASSO_FEATURES)
     return project(
-        _apply_lasso(latest, model),
+        apply_lasso(latest, model),
         *ECONOMY_YEAR,
         forecast_year="try_add(acct_year, 1)",
         gdp="reported_gdp",
@@ -179,14 +189,14 @@ def _ranked_importances(spark: SparkSession, forest: Forest) -> DataFrame:
     return derive(forest.importances(spark), is_top=f"position < {TOP_IMPORTANCES}")
 
 
-def growth_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def growth_forest(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The whole random-forest forecast: features, export, training and predictions.
 
     Besides the returned ``predictions`` it stores ``features``, ``features_csv``, ``quarantine``,
     the ``top_importances``, the ``scores`` and the labelled ``test_residuals``.
     """
     out = Output(spark, output)
-    features = _store_features(spark, folder, FOREST_FEATURES, out)
+    features = _store_features(spark, folder, FOREST_FEATURES, out, strict)
     years = derive(split_years(features), actual=TARGET)
     forest, _ = concurrently(spark, lambda: _fit_forest(years), lambda: out.csv("features_csv", features))
     scored = project(forest.predict(years, IS_TRAIN), *ECONOMY_YEAR, "role", "actual", "predicted", "oob_predicted")
@@ -235,7 +245,7 @@ def growth_model_comparison(spark: SparkSession, folder: str, output: str | None
     years = materialize(_features(spark, folder, LASSO_FEATURES))
     lasso, forest, (mean,) = concurrently(
         spark,
-        lambda: _fit_lasso(years),
+        lambda: fit_lasso(years),
         lambda: _fit_forest(years),
         aggregate(years.where(IS_TRAIN), mean=f"avg({TARGET})").first,
     )

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.sql import literal
 from fitloom.functions.text import is_bad_number, parse_number
 from fitloom.operators.columns import aggregate, derive, derive_each, project, stack
 from fitloom.operators.ranking import newest_rows
@@ -14,7 +13,7 @@ from fitloom.operators.series import Series, add_features, diff
 from fitloom.runtime import concurrently
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import MEASURES, YEARLY_ACCOUNTS
-from fitloom.sources.stored_table import StoredTable
+from fitloom.sources.stored_table import Batch, StoredTable
 from fitloom.sources.tables import read_table
 
 ECONOMY_YEAR = ("economy_id", "acct_year")
@@ -24,13 +23,14 @@ HISTORIES = Series(keys=("economy_id",), order=("acct_year",), short=True)
 _VERSION = ("record_id",)
 
 
-def _dated(releases: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return project(releases.where("acct_year IS NOT NULL"), *ECONOMY_YEAR, *_VERSION, *measures)
+def _dated(releases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return project(releases.where("acct_year IS NOT NULL"), *ECONOMY_YEAR, *_VERSION, *columns)
 
 
-def current_accounts(releases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The newest version of each economy's year, with its measures as numbers."""
-    return derive_each(newest_rows(_dated(releases, measures), ECONOMY_YEAR, _VERSION), measures, parse_number)
+def current_accounts(releases: DataFrame, measures: Sequence[str] = MEASURES, per: Sequence[str] = ()) -> DataFrame:
+    """The newest version of each economy's year, in each group of ``per``, with its measures as numbers."""
+    newest = newest_rows(_dated(releases, [*measures, *per]), [*per, *ECONOMY_YEAR], _VERSION)
+    return derive_each(newest, measures, parse_number)
 
 
 def read_current_accounts(spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -75,7 +75,7 @@ class CurrentAccounts:
         self.table = StoredTable(out.spark, out.path("accounts"), columns, "economy_id")
         self._measures = measures
 
-    def merge(self, batch: str, releases: DataFrame) -> None:
+    def merge(self, batch: Batch, releases: DataFrame) -> None:
         """Insert the new years of a batch and replace the revised ones whole."""
         typed = derive_each(_dated(releases, self._measures), self._measures, parse_number)
         self.table.upsert(batch, typed, ECONOMY_YEAR, _VERSION)
@@ -93,11 +93,18 @@ def accounts_revision_upsert(
     releases = read_table(spark, folder, YEARLY_ACCOUNTS)
     accounts = CurrentAccounts(out)
 
+    def released_in(era: int | None) -> str:
+        """A range of times, which Parquet's statistics can answer."""
+        if era is None:
+            return "released_at IS NULL"
+        start, stop = (f"make_timestamp_ntz({years_per_batch * number}, 1, 1, 0, 0, 0)" for number in (era, era + 1))
+        return f"released_at >= {start} AND released_at < {stop}"
+
     def merge_all() -> None:
-        batched = derive(releases, era=f"year(released_at) DIV {years_per_batch}")
+        batched = derive(releases, era=f"floor(year(released_at) / {years_per_batch})")
         batches = aggregate(batched, ["era"], records="count(*)", digest="hex(bit_xor(xxhash64(record_id)))")
         for era, records, digest in sorted(batches.collect(), key=lambda batch: batch.era or 0):
-            accounts.merge(f"{era}-{records}-{digest}", batched.where(f"era <=> {literal(era)}"))
+            accounts.merge(Batch(f"{era}-{records}-{digest}"), releases.where(released_in(era)))
 
     undated = derive(releases.where("acct_year IS NULL"), reason="'no_year'")
     concurrently(spark, merge_all, lambda: out.table("quarantine", undated))

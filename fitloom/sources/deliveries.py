@@ -82,19 +82,21 @@ def parse_books(books: DataFrame) -> ParsedAccounts:
     return _parse(book_sheets(books), BOOK_IDS, "sheet_row")
 
 
-def _parse(sheets: DataFrame, ids: Sequence[str], number: str) -> ParsedAccounts:
+def typed_records(sheets: DataFrame, ids: Sequence[str], number: str) -> DataFrame:
+    """Every record with its numbers, its raw ``fields``, their ``places``, and any ``reason`` to reject it."""
     numbers = derive_each(sheet_records(sheets, ids, ACCOUNT_HEADERS), ACCOUNT_HEADERS, parse_number)
-    records = project(
-        derive(numbers, reason=_REASON_TO_REJECT),
-        *ids,
-        *MEASURES,
-        "reason",
-        **{number: "number"},
-        acct_year="try_cast(acct_year AS int)",
-        fields="if(reason IS NULL, NULL, fields)",
-    )
-    records = materialize(records)
+    judged, year = derive(numbers, reason=_REASON_TO_REJECT), "try_cast(acct_year AS int)"
+    return project(judged, *ids, *MEASURES, "reason", "fields", "places", **{number: "number"}, acct_year=year)
+
+
+def split_records(records: DataFrame, ids: Sequence[str], number: str) -> ParsedAccounts:
+    """Divide stored ``typed_records`` by whether they have a reason to be rejected."""
     return ParsedAccounts(
         accepted=project(records.where("reason IS NULL"), *ids, number, "acct_year", *MEASURES),
         rejected=project(records.where("reason IS NOT NULL"), *ids, number, "reason", "fields"),
     )
+
+
+def _parse(sheets: DataFrame, ids: Sequence[str], number: str) -> ParsedAccounts:
+    records = derive(typed_records(sheets, ids, number).drop("places"), fields="if(reason IS NULL, NULL, fields)")
+    return split_records(materialize(records), ids, number)

@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.runtime import concurrently, shared_folder
+from fitloom.sources.csv_files import CSV_FORMAT, EXACT_TIMES, read_csv
 from fitloom.sources.storage import Location
-from fitloom.sources.tables import CSV_FORMAT, EXACT_TIMES, read_csv
 
 
 class Output:
@@ -37,9 +37,9 @@ class Output:
         """A table that an earlier run stored."""
         return self.spark.read.parquet(self.path(name))
 
-    def table(self, name: str, df: DataFrame) -> DataFrame:
-        """Store a Parquet table and return it as stored."""
-        self._write(name, df.write.parquet)
+    def table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store a Parquet table, if asked with a subfolder per value of one column, and return it as stored."""
+        self._write(name, partial(df.write.parquet, partitionBy=partition_by))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def tables(self, **results: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:

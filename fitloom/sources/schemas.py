@@ -8,18 +8,31 @@ from dataclasses import dataclass, field
 from fitloom.functions.sql import quote
 
 
+class SchemaError(ValueError):
+    """A table's columns or their types are not known to be the declared ones."""
+
+
+class BadCellError(SchemaError):
+    """A strict run met a cell that is neither a number nor marked missing."""
+
+    def __init__(self, place: str, column: str, text: str) -> None:
+        super().__init__(f"In {place}, {column} is not a number: {text!r}")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's ``columns`` with their types.
 
     In a CSV file a column may carry its ``headers`` entry instead of its name, and one that has
-    ``defaults`` SQL may be left out.
+    ``defaults`` SQL may be left out. A default other than null stands in for an id, which is safe
+    only if no ``key`` then repeats.
     """
 
     name: str
     columns: Mapping[str, str]
     headers: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -129,6 +142,7 @@ YEARLY_ACCOUNTS = Table(
     | {"released_at": "timestamp_ntz"},
     headers=ACCOUNT_HEADERS,
     defaults={"record_id": "0", "economy_id": "0", "released_at": "NULL"},
+    key=("economy_id", "acct_year"),
 )
 ACCOUNT_FILES = Table("account_files", {"file_id": "bigint", "economy_id": "bigint", "csv_text": "string"})
 ACCOUNT_BOOKS = Table("account_books", {"book_id": "bigint", "xlsx_bytes": "binary"})

@@ -7,12 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fitloom.functions.sql import literal, quote
-from fitloom.functions.text import is_decimal, is_integer, is_missing
+from fitloom.functions.text import CELL_TYPES, cell_type
 from fitloom.operators.columns import derive, project
 
-# Column types from the most to the least specific; a column has the least specific of its cells.
-_TYPES = ("empty", "integer", "double", "string")
-
 
 def dedupe_headers(sheets: DataFrame) -> DataFrame:
     """In each header, the second column called X becomes X.1, the third X.2, and so on."""
@@ -24,13 +21,14 @@ def dedupe_headers(sheets: DataFrame) -> DataFrame:
 def sheet_records(sheets: DataFrame, ids: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
     """One row per record: its ``number``, whether it ``is_long``, and the text under each of ``headers``.
 
-    Absent columns and fields are null. A sheet without records keeps one row, with a null number.
+    ``places`` tells where those lie among the ``fields``. Absent columns, at place -1, and absent fields
+    are null. A sheet without records keeps one row, with a null number.
     """
     places = ", ".join(f"int(array_position(header, {literal(header)})) - 1" for header in headers.values())
     matched = derive(dedupe_headers(sheets), places=f"array({places})", width="size(header)")
     records = matched.selectExpr(*map(quote, ids), "problem", "places", "width", "inline_outer(records)")
     cells = {name: f"get(fields, places[{i}])" for i, name in enumerate(headers)}
-    return project(records, *ids, "problem", "number", "fields", is_long="size(fields) > width", **cells)
+    return project(records, *ids, "problem", "number", "fields", "places", is_long="size(fields) > width", **cells)
 
 
 def check_sheets(sheets: DataFrame, ids: Sequence[str], expected: Sequence[str]) -> DataFrame:
@@ -63,8 +61,7 @@ def column_catalog(sheets: DataFrame, ids: Sequence[str]) -> DataFrame:
     Records with more fields than the header are ignored. Each sheet is summed up where it lies,
     without a shuffle.
     """
-    cell = "get(record.fields, i)"
-    kind = f"CASE WHEN {is_missing(cell)} THEN 0 WHEN {is_integer(cell)} THEN 1 ELSE if({is_decimal(cell)}, 2, 3) END"
+    kind = cell_type("get(record.fields, i)")
     kinds = f"transform(filter(records, record -> size(record.fields) <= size(header)), record -> {kind})"
     columns = dedupe_headers(sheets).selectExpr(
         *map(quote, ids),
@@ -75,6 +72,6 @@ def column_catalog(sheets: DataFrame, ids: Sequence[str]) -> DataFrame:
         *ids,
         "position",
         column_name="found.name",
-        inferred_type=f"{literal(_TYPES)}[coalesce(array_max(found.kinds), 0)]",
+        inferred_type=f"{literal(CELL_TYPES)}[coalesce(array_max(found.kinds), 0)]",
         missing_cells="bigint(size(found.kinds) - size(array_remove(found.kinds, 0)))",
     )

@@ -1,9 +1,11 @@
 """A Parquet table that batches are merged into, each one whole or not at all, and only once.
 
-Rows lie in buckets by a hash of their entity, and a batch rewrites only the buckets that it touches,
-into a new folder. It then publishes a small commit file that lists the current folders. A batch
-that stops halfway leaves no commit and so changes nothing, and one that comes again is recognised
-by its name. There must be one writer at a time.
+A batch writes just its own rows, as a new layer, and a read lets newer rows override older ones.
+Once the newest layers have grown to half the size of the one below, they are compacted into one.
+So there are only logarithmically many layers, and a row is rewritten only that often.
+
+A small commit file lists the current layers and each writer's last batch. A batch that stops halfway
+leaves no commit and so changes nothing. There must be one writing job at a time.
 """
 
 from __future__ import annotations
@@ -14,26 +16,39 @@ from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.functions.sql import quote
-from fitloom.operators.columns import project
+from fitloom.functions.sql import quote, window
+from fitloom.operators.columns import aggregate, derive, project
 from fitloom.operators.ranking import newest_rows
-from fitloom.runtime import shuffle_width
+from fitloom.runtime import BROADCAST_ROWS
+from fitloom.sources.schemas import SchemaError
 from fitloom.sources.storage import Location
-from fitloom.sources.tables import SchemaError
 
-_BATCHES_REMEMBERED = 1000
-_FOLDERS_PER_BUCKET = 32
+# Each stored row has the commit that brought it, and may only mark that its entity's older rows are gone.
+_BOOKKEEPING = "_commit long, _erases boolean"
+
+
+class Batch(NamedTuple):
+    """The batch ``number`` of a ``writer``. Numbers rise, and mean something only within one ``sequence``."""
+
+    writer: str
+    number: int = 0
+    sequence: str = ""
+
+
+class LostProgressError(RuntimeError):
+    """A writer has begun to number its batches anew, so repeated ones cannot be told from new ones."""
 
 
 class _Commit(NamedTuple):
     number: int
     schema: dict[str, Any]
     entity: str
-    buckets: int
-    batches: list[str]
-    folders: list[str]
+    writers: dict[str, tuple[str, int]]
+    layers: list[tuple[str, int]]
+    rule: list | None = None
 
 
 def _last_commit(log: Location) -> _Commit | None:
@@ -42,16 +57,13 @@ def _last_commit(log: Location) -> _Commit | None:
 
 
 class StoredTable:
-    """The table in ``folder``, bucketed by its ``entity`` column. Its first commit fixes the number of buckets."""
+    """The table in ``folder``, sorted by its ``entity`` column. It is always merged into in the same way."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, entity: str, buckets: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, entity: str) -> None:
         self._spark, self._entity = spark, entity
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._data, self._log = Location(spark, folder) / "data", Location(spark, folder) / "commits"
-        empty = _Commit(0, self._schema.toNullable().jsonValue(), entity, buckets or shuffle_width(spark), [], [])
-        self._last = _last_commit(self._log) or empty
+        self._last = _last_commit(self._log) or _Commit(0, self._schema.toNullable().jsonValue(), entity, {}, [])
         stored = StructType.fromJson(self._last.schema).simpleString()
         if (stored, self._last.entity) != (self._schema.simpleString(), entity):
             raise SchemaError(f"{folder} holds another table: {stored} by {self._last.entity}.")
@@ -64,72 +76,89 @@ class StoredTable:
             raise FileNotFoundError(f"{folder} holds no committed table.")
         return cls(spark, folder, StructType.fromJson(commit.schema), commit.entity)
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name is among the recent commits."""
-        return batch in self._last.batches
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether this batch, or a later one of its writer, has been committed."""
+        sequence, number = self._last.writers.get(batch.writer, (batch.sequence, -1))
+        if sequence != batch.sequence:
+            raise LostProgressError(
+                f"{self._log.uri} was written by {batch.writer} {sequence}, not {batch.sequence}."
+                " Restore that writer's progress, or start again in a new folder."
+            )
+        return batch.number <= number
 
     def read(self) -> DataFrame:
         """The rows as last committed."""
-        return self._read(self._last.folders)
+        return self._current(self._scan(self._last.layers))
 
     def read_entities(self, entities: DataFrame) -> DataFrame:
-        """The rows of the entities that a stored table names, from just their buckets."""
-        return self._read(self._folders_of(entities)).join(project(entities, self._entity), self._entity, "semi")
-
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add rows beside the stored ones, and compact those once they lie in many small files."""
-        scattered = self._last.folders if len(self._last.folders) >= _FOLDERS_PER_BUCKET * self._last.buckets else []
-        self._commit(batch, scattered, self._by_bucket(self._read(scattered).unionByName(rows)))
-
-    def replace_entities(self, batch: str, entities: DataFrame, rows: DataFrame) -> None:
-        """Drop all rows of the entities that a stored table names, and store ``rows`` for them instead."""
-        touched = self._folders_of(entities)
-        others = self._read(touched).join(project(entities, self._entity), self._entity, "anti")
-        self._commit(batch, touched, self._by_bucket(others.unionByName(rows)))
-
-    def upsert(self, batch: str, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
-        """Keep the row with the greatest ``version`` per key. ``rows`` is read twice."""
-        if self.has_batch(batch):
-            return
-        touched = self._folders_of(rows)
-        # The batch is reduced on its own first, since one key may hold much of it.
-        merged = self._by_bucket(self._read(touched).unionByName(newest_rows(rows, keys, version)))
-        self._commit(batch, touched, newest_rows(merged, ["bucket", *keys], version) if touched else merged)
+        """The rows of the entities that a stored table names. Files outside their range are skipped."""
+        name, wanted = quote(self._entity), project(entities, self._entity)
+        count, low, high = aggregate(wanted, n="count(*)", low=f"min({name})", high=f"max({name})").first()
+        nearby = self._scan(self._last.layers).where(F.col(name).between(low, high))
+        small = count <= BROADCAST_ROWS.of(self._spark)
+        return self._current(nearby.join(F.broadcast(wanted) if small else wanted, self._entity, "semi"))
+
+    def append(self, batch: Batch, rows: DataFrame) -> None:
+        """Add rows beside the stored ones."""
+        self._commit(batch, ["append"], derive(rows, _erases="false"))
+
+    def replace_entities(self, batch: Batch, entities: DataFrame, rows: DataFrame) -> None:
+        """Drop all rows of the distinct ``entities``, and store ``rows`` for them instead."""
+        layer = derive(rows, _erases="false")
+        if self._last.layers:
+            layer = layer.unionByName(project(entities, self._entity, _erases="true"), allowMissingColumns=True)
+        self._commit(batch, ["replace"], layer)
+
+    def upsert(self, batch: Batch, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Keep the row with the greatest ``version`` per key."""
+        self._commit(batch, ["upsert", [*keys], [*version]], derive(newest_rows(rows, keys, version), _erases="false"))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced buckets and unfinished batches, for a retention job to remove."""
-        written = {f"{write}/{bucket}" for write in self._data.names() for bucket in (self._data / write).names()}
-        return [(self._data / folder).uri for folder in sorted(written - set(self._last.folders))]
-
-    @property
-    def _bucket(self) -> str:
-        return f"int(pmod(xxhash64({quote(self._entity)}), {self._last.buckets}))"
-
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        if not self._last.folders:
-            return []
-        buckets = {f"bucket={row[0]}" for row in rows.selectExpr(self._bucket).distinct().collect()}
-        return [folder for folder in self._last.folders if folder.partition("/")[2] in buckets]
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*((self._data / folder).uri for folder in folders))
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return project(rows, *self._schema.names, bucket=self._bucket).repartitionById(self._last.buckets, "bucket")
-
-    def _commit(self, batch: str, replaced: Sequence[str], rows: DataFrame) -> None:
+        """Folders of compacted layers and unfinished batches, for a retention job to remove."""
+        return [(self._data / name).uri for name in self._data.names() if name not in dict(self._last.layers)]
+
+    def _scan(self, layers: Sequence[tuple[str, int]]) -> DataFrame:
+        schema = StructType(self._schema.fields + StructType.fromDDL(_BOOKKEEPING).fields)
+        if not layers:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*((self._data / name).uri for name, _ in layers))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        newest = self._newest(rows, self._last.rule) if len(self._last.layers) > 1 else rows
+        return project(newest.where("NOT _erases"), *self._schema.names)
+
+    def _newest(self, rows: DataFrame, rule: list) -> DataFrame:
+        """The rows of several layers that no other one overrides."""
+        if rule[0] == "replace":
+            age = f"rank() OVER ({window([self._entity], ['_commit'])} DESC)"
+            return derive(rows, _age=age).where("_age = 1").drop("_age")
+        return newest_rows(rows, *rule[1:]) if rule[0] == "upsert" else rows
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        name = f"{self._last.number + 1:010d}-{uuid.uuid4().hex}"
+        rows.sortWithinPartitions(quote(self._entity)).write.parquet((self._data / name).uri)
+        return name, self._scan([(name, 0)]).count()
+
+    def _compacted(self, layers: list[tuple[str, int]], rule: list) -> list[tuple[str, int]]:
+        sizes = [rows for _, rows in layers]
+        first = next((i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :])), None)
+        if first is None:
+            return layers
+        rows = self._newest(self._scan(layers[first:]).repartitionByRange(quote(self._entity)), rule)
+        return [*layers[:first], self._write(rows if first else rows.where("NOT _erases"))]
+
+    def _commit(self, batch: Batch, rule: list, rows: DataFrame) -> None:
         if self.has_batch(batch):
             return
+        if self._last.rule not in (None, rule):
+            raise SchemaError(f"{self._log.uri} is merged by the rule {self._last.rule}, not {rule}.")
         number = self._last.number + 1
-        write = f"{number:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet((self._data / write).uri, partitionBy="bucket")
-        written = [f"{write}/{bucket}" for bucket in (self._data / write).names()]
+        written = self._write(project(rows, *self._schema.names, _commit=f"{number}L", _erases="_erases"))
         commit = self._last._replace(
             number=number,
-            batches=[*self._last.batches, batch][-_BATCHES_REMEMBERED:],
-            folders=sorted(set(self._last.folders) - set(replaced)) + written,
+            writers=self._last.writers | {batch.writer: (batch.sequence, batch.number)},
+            layers=self._compacted([layer for layer in [*self._last.layers, written] if layer[1]], rule),
+            rule=rule,
         )
         self._log.publish_text(f"{number:010d}.json", json.dumps(commit._asdict()))
         self._last = commit

@@ -2,35 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from fitloom.functions.sql import literal, quote
 from fitloom.functions.text import is_missing
-from fitloom.operators.columns import null_non_finite, project
-from fitloom.runtime import parameter_table
-from fitloom.sources.schemas import Table
+from fitloom.operators.columns import aggregate, drop_incomplete, project
+from fitloom.runtime import shuffle_width
+from fitloom.sources.csv_files import read_cells
+from fitloom.sources.schemas import SchemaError, Table
 from fitloom.sources.storage import Location
 
-# CSV as spreadsheets write it: quotes are doubled rather than escaped, and white space is data.
-CSV_FORMAT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
-class SchemaError(ValueError):
-    """A table's columns or their types are not known to be the declared ones."""
-
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table with its declared schema. That costs no job, but a column absent from Parquet reads as null."""
@@ -64,59 +48,39 @@ def check_columns(df: DataFrame, table: Table, needed: Sequence[str] | None = No
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The URL-encoded ``name`` and the binary ``content`` of each file, which is null if it has no bytes."""
+    """The ``name`` and the binary ``content`` of each file, which is null if it has no bytes."""
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    files = project(scan, name="substring_index(_metadata.file_path, '/', -1)", content="content")
-    # Spark lists empty files but gives no row for them, and they too have to be reported.
-    listed = parameter_table(spark, ([path.rpartition("/")[2]] for path in scan.inputFiles()), "name string")
+    files = project(scan, name="substring_index(path, '/', -1)", content="content")
+    if not len(scan._jdf.inputFiles()):
+        return files
+    # Spark's file source gives no row for an empty file, and those too have to be reported.
+    listed = project(_file_paths(spark, folder, pattern), name="substring_index(value, '/', -1)")
     return files.unionByName(listed.join(files.select("name"), "name", "anti"), allowMissingColumns=True)
 
 
-def dedupe_names(names: Iterable[str]) -> list[str]:
-    """The second column called X becomes X.1, the third X.2, and so on."""
-    seen, unique = Counter(), []
-    for name in names:
-        unique.append(f"{name}.{seen[name]}" if seen[name] else name)
-        seen[name] += 1
-    return unique
-
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.options(**CSV_FORMAT | {"header": "false"}).csv(path).first() or ()
-    return [name or f"Unnamed: {position}" for position, name in enumerate(first)]
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
-    """CSV files with a header, in which an empty field is null.
-
-    With a ``schema``, a file whose header or values do not fit it fails the job. Without one, types
-    are inferred in an extra scan, repeated names get a suffix, and NA and NaN are null as well.
-    """
-    reader = spark.read.options(**CSV_FORMAT | options)
-    if schema is not None:
-        return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
-    inferred = reader.csv(path, inferSchema=True, nullValue="NA")
-    return null_non_finite(inferred.toDF(*dedupe_names(_header(spark, path))))
+def _file_paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each matching file's path as ``value``. Tasks take it from their input splits, and open no file."""
+    verbatim = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder).replace(",", r"{\,}")
+    paths = spark.sparkContext._jsc.binaryFiles(f"{verbatim}/{pattern}", shuffle_width(spark)).keys()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths.rdd(), strings).toDF(), spark)
 
 
 def _read_declared_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Match columns by name or published header, in any order and case, and give them their types."""
-    header = _header(spark, path)
-    titles = dedupe_names(header)
+    text = read_cells(spark, path)
     known = {name: name for name in table.columns} | {title.lower(): name for name, title in table.headers.items()}
-    names = [known.get(title.lower(), title) for title in titles]
-    kinds = [table.columns.get(name, "string") for name in names]
-
-    # Spark can compare each file's header with the first only where no name repeats. Text may hold
-    # line breaks, so only a file without any can be split among tasks.
-    reader = spark.read.options(**CSV_FORMAT, enforceSchema=titles != header, multiLine="string" in kinds)
-    text = reader.csv(path, StructType([StructField(title, StringType()) for title in titles]), mode="FAILFAST")
-    if titles != header and len(text.inputFiles()) > 1:
-        raise SchemaError(f"{path} repeats a column name, so the headers of its several files cannot be checked.")
-    columns = {name: _typed(quote(title), name, kind) for title, name, kind in zip(titles, names, kinds)}
-    for name, default in table.defaults.items():
-        columns.setdefault(name, f"cast({default} AS {table.columns[name]})")
-    return project(text, **columns)
+    titles = {known.get(title.lower(), title): title for title in text.columns}
+    columns = {name: _typed(quote(title), name, table.columns.get(name, "string")) for name, title in titles.items()}
+    absent = {name: default for name, default in table.defaults.items() if name not in columns}
+    df = project(text, **columns, **{name: f"cast({sql} AS {table.columns[name]})" for name, sql in absent.items()})
+
+    ids = [name for name, default in absent.items() if default != "NULL"]
+    if ids and table.key and set(table.key) <= set(df.columns):
+        repeated = aggregate(drop_incomplete(df, table.key), table.key, _rows="count(*)").where("_rows > 1")
+        if not repeated.isEmpty():
+            raise SchemaError(f"{path} needs {' and '.join(ids)} to tell its rows of equal {table.key[-1]} apart.")
+    return df
 
 
 def _typed(cell: str, name: str, kind: str) -> str:

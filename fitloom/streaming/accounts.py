@@ -10,7 +10,7 @@ from fitloom.runtime import materialize
 from fitloom.sources.deliveries import parse_files
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import ACCOUNT_FILES, MEASURES, YEARLY_ACCOUNTS
-from fitloom.sources.stored_table import StoredTable
+from fitloom.sources.stored_table import Batch, StoredTable
 from fitloom.streaming.runner import drain, read_stream
 
 _FIGURES = "economy_id long, acct_year int, file_id long, record_no int, " + ", ".join(f"{m} double" for m in MEASURES)
@@ -21,9 +21,9 @@ def stream_account_files(spark: SparkSession, folder: str, output: str | None =
     """Keep in ``accounts`` each economy's years from the newest CSV delivery; rejects go to ``quarantine``."""
     out = Output(spark, output)
     accounts = StoredTable(spark, out.path("accounts"), _FIGURES, "economy_id")
-    quarantine = StoredTable(spark, out.path("quarantine"), _REJECTS, "file_id", buckets=1)
+    quarantine = StoredTable(spark, out.path("quarantine"), _REJECTS, "file_id")
 
-    def store(batch: str, files: DataFrame) -> None:
+    def store(batch: Batch, files: DataFrame) -> None:
         parsed = parse_files(files)
         quarantine.append(batch, parsed.rejected)
         accounts.upsert(batch, parsed.accepted, ECONOMY_YEAR, ["file_id", "record_no"])
@@ -43,7 +43,7 @@ def stream_growth_features(spark: SparkSession, folder: str, output: str | None
     schema = growth_table(accounts.table.read(), HISTORIES, FOREST_FEATURES).schema
     features = StoredTable(spark, out.path("features"), schema, "economy_id")
 
-    def store(batch: str, releases: DataFrame) -> None:
+    def store(batch: Batch, releases: DataFrame) -> None:
         accounts.merge(batch, releases)
         touched = materialize(releases.select("economy_id").distinct())
         histories = accounts.table.read_entities(touched)

@@ -12,7 +12,7 @@ from fitloom.plans.heights.study import HEIGHT, prepare_children, score_children
 from fitloom.runtime import materialize
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import CHILD_HEIGHTS
-from fitloom.sources.stored_table import StoredTable
+from fitloom.sources.stored_table import Batch, StoredTable
 from fitloom.streaming.runner import drain, read_stream
 
 _DAY = "measured_on"
@@ -26,9 +26,9 @@ def stream_height_regression(spark: SparkSession, folder: str, output: str | Non
     """Publish in ``fits`` the line of height on age as of each day; a late row revises all days from its own."""
     out = Output(spark, output)
     columns = f"{_DAY} date, n long, slope double, intercept double, r2 double"
-    fits = StoredTable(spark, out.path("fits"), columns, _DAY, buckets=1)
+    fits = StoredTable(spark, out.path("fits"), columns, _DAY)
 
-    def store(batch: str, state: DataFrame) -> None:
+    def store(batch: Batch, state: DataFrame) -> None:
         days = materialize(state)
         fits.replace_entities(batch, days, lines_from(running_moments(days, _DAY), [_DAY]))
 
@@ -45,9 +45,9 @@ def stream_daily_model_error(spark: SparkSession, folder: str, output: str | Non
     model = load_model(out.read("model") if out.has("model") else store_height_model(spark, folder, out))
     running = regression_metrics(score_children(_arriving_children(spark, folder), model), [_DAY])
     running = project(running, _DAY, "n", "mean_residual", "rmse", "mae")
-    errors = StoredTable(spark, out.path("errors"), running.schema, _DAY, buckets=1)
+    errors = StoredTable(spark, out.path("errors"), running.schema, _DAY)
 
-    def store(batch: str, changed: DataFrame) -> None:
+    def store(batch: Batch, changed: DataFrame) -> None:
         errors.upsert(batch, materialize(changed), [_DAY], version=["n"])
 
     drain(running, out, store, mode="update")

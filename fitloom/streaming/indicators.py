@@ -15,7 +15,7 @@ from fitloom.plans.indicators.features import READINGS
 from fitloom.runtime import materialize
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import INDICATOR_POINTS
-from fitloom.sources.stored_table import StoredTable
+from fitloom.sources.stored_table import Batch, StoredTable
 from fitloom.streaming.runner import drain, read_stream
 
 # The latest growth rate and the three before it take five readings. A late reading that is older
@@ -47,7 +47,7 @@ def stream_series_trend(spark: SparkSession, folder: str, output: str | None = N
     out = Output(spark, output)
     trends = StoredTable(spark, out.path("trends"), _STATE, "series_id")
 
-    def store(batch: str, readings: DataFrame) -> None:
+    def store(batch: Batch, readings: DataFrame) -> None:
         arrived = materialize(aggregate(readings, READINGS.keys, n="count(*)"))
         trends.replace_entities(batch, arrived, _advance(trends.read_entities(arrived), readings, arrived))
 

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitloom.operators.columns import project
+from fitloom.models.components import fit_components, load_components
+from fitloom.models.logistic import coefficient_table, load_logistic
+from fitloom.operators.columns import derive, fill_missing, project
 from fitloom.operators.joins import group_means, join_lookup
+from fitloom.plans.survey.classifiers import fit_classifier
 from fitloom.plans.survey.questionnaires import SCHOOL, school_context
-from fitloom.runtime import materialize
+from fitloom.plans.survey.training import read_labelled_items
+from fitloom.runtime import concurrently, materialize
 from fitloom.sources.output import Output
-from fitloom.sources.schemas import PLAN_CAPACITY, SCHOOLS, STUDENTS, TEACHER_MEASURES, TEACHERS
-from fitloom.sources.stored_table import StoredTable
+from fitloom.sources.schemas import ITEMS, PLAN_CAPACITY, SCHOOLS, STUDENTS, TEACHER_MEASURES, TEACHERS
+from fitloom.sources.stored_table import Batch, StoredTable
 from fitloom.sources.tables import read_table
 from fitloom.streaming.runner import drain, read_stream
 
+_SCORES = """idstud long, idschool long, submitted_at timestamp_ntz,
+    predicted int, top_probability double, t2 double, is_outlier boolean"""
+
 
 def stream_teacher_means(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each school's teacher means current in ``means``."""
@@ -29,7 +36,7 @@ def stream_teacher_means(spark: SparkSession, folder: str, output: str | None =
     running = project(running, *SCHOOL, "teacher_rows", *TEACHER_MEASURES, "last_submitted_at")
     means = StoredTable(spark, out.path("means"), running.schema, "idschool")
 
-    def store(batch: str, changed: DataFrame) -> None:
+    def store(batch: Batch, changed: DataFrame) -> None:
         means.upsert(batch, materialize(changed), SCHOOL, version=["teacher_rows"])
 
     drain(running, out, store, mode="update")
@@ -37,11 +44,7 @@ def stream_teacher_means(spark: SparkSession, folder: str, output: str | None =
 
 
 def stream_student_context(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Append each student to ``students`` once, however often they are sent, with their school's context.
-
-    A repeat may come at any time. The stored table itself tells who has been seen, so the stream
-    keeps no state that would grow with the study.
-    """
+    """Append each student to ``students`` once, however often they are sent, with their school's context."""
     out = Output(spark, output)
     context = materialize(school_context(read_table(spark, folder, TEACHERS), read_table(spark, folder, SCHOOLS)))
     schools = context.count()
@@ -49,10 +52,46 @@ def stream_student_context(spark: SparkSession, folder: str, output: str | None
     schema = StructType(arriving.schema.fields + context.drop(*SCHOOL).schema.fields)
     students = StoredTable(spark, out.path("students"), schema, "idstud")
 
-    def store(batch: str, sent: DataFrame) -> None:
-        distinct = materialize(sent.distinct())
-        new = distinct.join(students.read_entities(distinct).select("idstud"), "idstud", "anti")
-        students.append(batch, join_lookup(new, context, SCHOOL, max_rows=schools))
+    def store(batch: Batch, new: DataFrame) -> None:
+        students.append(batch, join_lookup(materialize(new), context, SCHOOL, max_rows=schools))
 
-    drain(arriving.where("idschool IS NOT NULL"), out, store)
+    drain(_first_arrivals(arriving.where("idschool IS NOT NULL")), out, store)
     return students.read()
+
+
+def stream_survey_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predict each arriving student's planning capacity and flag unusual answers, appending to ``scores``.
+
+    The first run that has training rows fits and stores the ``classifier`` and the ``components``;
+    later runs keep to them. Until then the arrivals wait.
+    """
+    out = Output(spark, output)
+    scores = StoredTable(spark, out.path("scores"), _SCORES, "idstud")
+    if not out.has("classifier") and not _store_survey_models(read_labelled_items(spark, folder), out):
+        return scores.read()
+    classifier, components = load_logistic(out.read("classifier")), load_components(out.read("components"))
+
+    def store(batch: Batch, new: DataFrame) -> None:
+        scored = classifier.predict(fill_missing(materialize(new), ITEMS))
+        unflagged = derive(scored, t2="double(NULL)", is_outlier="boolean(NULL)")
+        scores.append(batch, components.flag_outliers(scored) if components.kept else unflagged)
+
+    arriving = project(read_stream(spark, folder, STUDENTS), "idstud", *SCHOOL, "submitted_at", *ITEMS)
+    drain(_first_arrivals(arriving), out, store)
+    return scores.read()
+
+
+def _first_arrivals(students: DataFrame) -> DataFrame:
+    """Drop repeats however late they come. A batch looks up only its own ids in the state store."""
+    return students.dropDuplicates(["idstud"])
+
+
+def _store_survey_models(students: DataFrame, out: Output) -> bool:
+    """Whether there was anything to learn from. The classifier is stored last, and so vouches for both."""
+    classifier, components = concurrently(
+        out.spark, lambda: fit_classifier(students), lambda: fit_components(students, ITEMS)
+    )
+    if classifier:
+        out.table("components", components.model_table(out.spark))
+        out.table("classifier", coefficient_table(out.spark, classifier))
+    return classifier is not None

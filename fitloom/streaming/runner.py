@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from fitloom.runtime import Limit
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import Table
 from fitloom.sources.storage import Location
+from fitloom.sources.stored_table import Batch
 
 # A backlog is worked off in batches of about this many bytes of input files.
 BATCH_BYTES = Limit("spark.fitloom.batchBytes", 64 << 30)
@@ -25,16 +27,18 @@ def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(pattern.uri)
 
 
-def drain(stream: DataFrame, out: Output, store: Callable[[str, DataFrame], object], mode: str = "append") -> None:
-    """Pass every batch that is due to ``store``, with its name, and return when none is left.
+def drain(stream: DataFrame, out: Output, store: Callable[[Batch, DataFrame], object], mode: str = "append") -> None:
+    """Pass every batch that is due to ``store``, and return when none is left.
 
-    After a stop the last batch may come again, under the same name and with the same rows.
+    After a stop the last batch may come again, with the same number and rows. If ``progress`` is
+    lost, batches belong to a new sequence, which a stored table refuses.
     """
+    progress = out.folder / "progress"
 
     def handle(rows: DataFrame, number: int) -> None:
-        store(f"stream-{number}", rows)
+        store(Batch("stream", number, json.loads((progress / "metadata").read_text())["id"]), rows)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", out.path("progress"))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.uri)
     query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

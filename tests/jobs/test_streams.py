@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,3 +126,34 @@ def test_a_backfill_resumes_where_it_stopped(spark, odd_tables, tmp_path):
     assert_same_rows(run(), run_sql(odd_tables, accounts.CURRENT_ACCOUNTS))
     assert len(Location(spark, str(tmp_path / "accounts" / "commits")).names()) == 4
     assert pq.read_table(tmp_path / "quarantine")["acct_year"].to_pylist() == [None, None]
+
+
+def test_a_stream_whose_progress_is_lost_fails_instead_of_skipping_rows(spark, tmp_path):
+    rows = odd_rows(schemas.TEACHERS)
+    deliver(tmp_path, schemas.TEACHERS, rows[:5])
+    JOBS["stream_teacher_means"](spark, str(tmp_path), str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out" / "means", tmp_path / "restored" / "means")
+    deliver(tmp_path, schemas.TEACHERS, rows[5:])
+    with pytest.raises(StreamingQueryException, match="Restore that writer's progress"):
+        JOBS["stream_teacher_means"](spark, str(tmp_path), str(tmp_path / "restored"))
+
+
+def test_arrivals_are_scored_once_by_the_models_of_the_first_run(spark, odd_tables, tmp_path):
+    def run():
+        return JOBS["stream_survey_scoring"](spark, str(tmp_path), str(tmp_path / "out"))
+
+    for other in ("teachers", "schools"):
+        shutil.copy(Path(odd_tables) / f"{other}.parquet", tmp_path)
+    rows = odd_rows(schemas.STUDENTS)
+    deliver(tmp_path, schemas.STUDENTS, rows)
+    run_into_crash(run, after_commit=True)
+    twins = [(row[0] + 10**9, *row[1:]) for row in rows[:40]]
+    deliver(tmp_path, schemas.STUDENTS, rows[:9] + twins)
+    run_into_crash(run, after_commit=False)
+    found = frame(run(), "idstud").set_index("idstud")
+    assert found.index.tolist() == sorted({row[0] for row in rows + twins})
+    assert found.t2[[twin[0] for twin in twins]].tolist() == found.t2[[row[0] for row in rows[:40]]].tolist()
+    shared = {"survey_classifier": ["predicted", "top_probability"], "pca_outliers": ["t2", "is_outlier"]}
+    for job, columns in shared.items():
+        expected = frame(JOBS[job](spark, odd_tables)).set_index("idstud")[columns].astype(float)
+        np.testing.assert_allclose(found.loc[expected.index, columns].astype(float), expected, rtol=1e-5)

@@ -1,30 +1,52 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from fitloom.runtime import parameter_table
-from fitloom.sources.stored_table import StoredTable
+from fitloom.sources.stored_table import Batch, LostProgressError, StoredTable
 
 COLUMNS = "key long, version int, value string"
 
 
 @pytest.fixture
 def opened(spark, tmp_path):
-    return lambda buckets=8: StoredTable(spark, str(tmp_path), COLUMNS, "key", buckets)
+    return lambda: StoredTable(spark, str(tmp_path), COLUMNS, "key")
 
 
 @pytest.fixture
 def upsert(spark):
-    return lambda table, batch, rows: table.upsert(batch, parameter_table(spark, rows, COLUMNS), ["key"], ["version"])
+    def merge(table, writer, rows):
+        table.upsert(Batch(writer), parameter_table(spark, rows, COLUMNS), ["key"], ["version"])
+
+    return merge
+
 
+def rows_written(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
-def test_a_batch_rewrites_only_the_buckets_that_it_touches(opened, upsert):
+
+def test_a_batch_writes_only_its_own_rows(opened, upsert, tmp_path):
     assert opened().read().collect() == []
-    upsert(opened(), "all", [(key, 2, "first") for key in range(100)])
-    files = set(opened().read().inputFiles())
-    upsert(opened(buckets=3), "one", [(5, 3, None), (5, 1, "stale")])
-    assert len(files) == 8 and len(files - set(opened().read().inputFiles())) == 1
-    assert len(opened().unused_folders()) == 1
-    assert sorted(opened().read().collect()) == [(5, 3, None) if key == 5 else (key, 2, "first") for key in range(100)]
+    upsert(opened(), "all", [(key, 2, "first") for key in range(20_000)])
+    revised = [(key, 3, None) for key in range(0, 20_000, 1_000)]
+    upsert(opened(), "few", [*revised, (0, 1, "stale"), (5, 1, "stale")])
+    assert rows_written(tmp_path) == 20_000 + 21 and opened().unused_folders() == []
+    assert sorted(opened().read().collect()) == [(k, 2, "first") if k % 1_000 else (k, 3, None) for k in range(20_000)]
+
+
+def test_erased_entities_stay_erased_through_compaction(spark, opened):
+    expected = {}
+    batches = [dict.fromkeys(range(12), 2), {1: 0, 2: 1}, {3: 0}, {1: 1}, dict.fromkeys(range(5, 14), 1), {13: 0}]
+    for number, sizes in enumerate(batches):
+        rows = {key: [(key, number, str(copy)) for copy in range(size)] for key, size in sizes.items()}
+        entities = parameter_table(spark, zip(sizes), "key long")
+        opened().replace_entities(Batch("a", number), entities, parameter_table(spark, sum(rows.values(), []), COLUMNS))
+        expected |= rows
+        assert sorted(opened().read().collect()) == sorted(sum(expected.values(), []))
+        assert sorted(opened().read_entities(entities).collect()) == sum(rows.values(), [])
+    assert opened().unused_folders()
 
 
 def test_a_table_knows_its_own_columns(spark, opened, upsert, tmp_path):
@@ -36,25 +58,34 @@ def test_a_table_knows_its_own_columns(spark, opened, upsert, tmp_path):
         StoredTable(spark, str(tmp_path), "key long, other int", "key")
 
 
-def test_a_batch_that_comes_again_is_ignored(spark, opened):
-    for batch in ("a-1", "1", "a-1"):
-        opened().append(batch, parameter_table(spark, [(1, 1, batch)], COLUMNS))
-    assert sorted(row.value for row in opened().read().collect()) == ["1", "a-1"]
+def test_a_batch_that_comes_again_is_ignored_however_late(spark, opened):
+    for batch in (Batch("a", 1), Batch("b", 1), Batch("a", 5_000), Batch("a", 1), Batch("a", 5_000)):
+        opened().append(batch, parameter_table(spark, [(1, batch.number, batch.writer)], COLUMNS))
+    assert sorted(opened().read().collect()) == [(1, 1, "a"), (1, 1, "b"), (1, 5_000, "a")]
+
+
+def test_a_writer_that_numbers_anew_or_merges_otherwise_is_refused(spark, opened, upsert):
+    rows = parameter_table(spark, [(1, 1, "x")], COLUMNS)
+    opened().append(Batch("stream", 3, "old"), rows)
+    with pytest.raises(LostProgressError):
+        opened().append(Batch("stream", 0, "new"), rows)
+    with pytest.raises(ValueError, match="rule"):
+        upsert(opened(), "other", [])
 
 
-def test_many_appends_are_compacted(spark, opened, monkeypatch):
-    monkeypatch.setattr("fitloom.sources.stored_table._FOLDERS_PER_BUCKET", 2)
-    for key in range(3):
-        opened(buckets=1).append(str(key), parameter_table(spark, [(key, 1, "x")], COLUMNS))
-    assert opened().read().count() == 3 and len(opened().read().inputFiles()) == 1
+def test_many_appends_are_compacted_at_little_cost(spark, opened, tmp_path):
+    for key in range(16):
+        opened().append(Batch("a", key), parameter_table(spark, [(key, 1, "x")], COLUMNS))
+    assert opened().read().count() == 16 and rows_written(tmp_path) <= 5 * 16
+    assert len({Path(file).parent for file in opened().read().inputFiles()}) <= 3
 
 
 def test_a_failed_batch_changes_nothing(spark, opened, upsert):
     upsert(opened(), "first", [(1, 1, "kept")])
     failing = spark.range(9).selectExpr("id AS key", "2 AS version", "if(id = 8, raise_error('stop'), 'lost') AS value")
     with pytest.raises(PySparkException):
-        opened().append("second", failing)
-    assert opened().read().collect() == [(1, 1, "kept")] and not opened().has_batch("second")
+        opened().upsert(Batch("second"), failing, ["key"], ["version"])
+    assert opened().read().collect() == [(1, 1, "kept")] and not opened().has_batch(Batch("second"))
 
 
 def test_a_second_writer_cannot_overwrite_the_first(opened, upsert):

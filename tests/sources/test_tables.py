@@ -5,10 +5,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fitloom.runtime import parameter_table
+from fitloom.sources.csv_files import dedupe_names, infer_types, read_cells, read_csv
 from fitloom.sources.output import Output
-from fitloom.sources.schemas import Table
-from fitloom.sources.tables import SchemaError, dedupe_names, read_checked, read_csv, read_table
+from fitloom.sources.schemas import YEARLY_ACCOUNTS, SchemaError, Table
+from fitloom.sources.tables import read_checked, read_files, read_table
 from tests.support.compare import assert_same_rows
+from tests.support.spark import plan_of, settings
 
 TABLE = Table(
     "things",
@@ -25,8 +27,8 @@ def test_repeated_names_are_numbered():
 
 def test_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "in.csv").write_text('X,X,Name\n1,NA,"a, ""b"""\n,2.5,\n3,NaN,c\n')
-    df = read_csv(spark, str(tmp_path / "in.csv"))
-    assert df.dtypes == [("X", "int"), ("X.1", "double"), ("Name", "string")]
+    df, _ = infer_types(read_cells(spark, str(tmp_path / "in.csv")))
+    assert df.dtypes == [("X", "bigint"), ("X.1", "double"), ("Name", "string")]
     assert df.collect() == [(1, None, 'a, "b"'), (None, 2.5, None), (3, None, "c")]
 
 
@@ -46,6 +48,42 @@ def test_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path, no
         read_table(spark, str(tmp_path), TABLE).collect()
 
 
+def test_several_files_may_share_a_header_that_repeats_a_name(spark, tmp_path):
+    (tmp_path / "things.csv").mkdir()
+    (tmp_path / "things.csv" / "a.csv").write_text("id,size,price,Note,Note\n1,2,3,x,y\n")
+    (tmp_path / "things.csv" / "b.csv").write_text('\ufeffid,size,price,"Note",Note\r\n4,5,6,v,w\r\n', encoding="utf-8")
+    assert sorted(read_table(spark, str(tmp_path), TABLE).select("id", "second").collect()) == [(1, "y"), (4, "w")]
+
+
+def test_a_large_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "things.csv").write_text("id,size,price,second\n" + '1,2,3,"a, ""b"""\n' * 5_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        things = read_table(spark, str(tmp_path), TABLE)
+        assert things.rdd.getNumPartitions() >= 4
+        assert things.groupBy("second").count().collect() == [('a, "b"', 5_000)]
+
+
+def test_ids_may_be_left_out_only_if_no_year_repeats(spark, tmp_path):
+    def read(records):
+        (tmp_path / "yearly_accounts.csv").write_text(f"record_id,economy,Year\n{records}")
+        return read_checked(spark, str(tmp_path), YEARLY_ACCOUNTS, ["economy_id", "acct_year"])
+
+    assert read("1,a,2000\n2,a,2001\n3,a,\n4,a,\n").count() == 4
+    with pytest.raises(SchemaError, match="needs economy_id"):
+        read("1,a,2000\n2,b,2000\n")
+
+
+def test_empty_files_are_found_without_a_local_list_of_paths(spark, tmp_path):
+    folder = tmp_path / "late, with space"
+    folder.mkdir()
+    assert read_files(spark, str(folder), "*.csv").collect() == []
+    for name, content in {"full 1%.csv": b"x", "empty.csv": b"", "other.txt": b""}.items():
+        (folder / name).write_bytes(content)
+    files = read_files(spark, str(folder), "*.csv")
+    assert sorted(files.collect()) == [("empty.csv", None), ("full 1%.csv", b"x")]
+    assert "LocalTableScan" not in plan_of(files)
+
+
 def test_a_value_of_the_wrong_type_names_its_column(spark, tmp_path):
     (tmp_path / "things.csv").write_text("id,size,price,second\n1,2.5,1,x\n")
     with pytest.raises(FAILURES, match="Column size holds no int: 2.5"):

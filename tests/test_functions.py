@@ -90,3 +90,9 @@ def test_literals_come_back_unchanged(spark, value):
 def test_any_name_can_be_quoted(spark):
     name = "Proprietors' `income`.1"
     assert spark.sql(f"SELECT 1 AS {quote(name)}").columns == [name]
+
+
+def test_an_integer_too_large_for_a_double_is_a_bad_number(spark):
+    cells = [f"1{'0' * 400}", f"1.{'0' * 400}", f"1{'0' * 40}"]
+    verdicts = spark.range(1).selectExpr(*(text.is_bad_number(literal(cell)) for cell in cells))
+    assert verdicts.first() == (True, False, False)
