@@ -2,7 +2,8 @@
 
 Two sets that must share ``overlap`` shingles have their first ``m`` common ones among the first
 ``size - overlap + m`` of each, in any fixed order. Every text picks its own ``m`` by estimated
-cost (Wang, Li and Feng, SIGMOD 2012), and only candidates with that many matches are verified.
+cost (Wang, Li and Feng, SIGMOD 2012). Posting lists give the candidates with a first match, their
+lengthened prefixes are compared, and only those with ``m`` matches are verified on whole sets.
 
 A large group of near copies would still give all its pairs. So each text first meets only the
 most central text of each posting list, which connects nearly all of every group. The full join
@@ -99,46 +100,43 @@ def _overlap(similarity: Similarity, size: str, other_size: str) -> str:
     return _ceiling(f"{top} * (bigint({size}) + {other_size})", top + bottom)
 
 
-def _prefixes(sets: DataFrame, overlap: str, matches: str | int) -> DataFrame:
-    """A row for each prefix shingle, with ``rest``: how many of the set's shingles it and later ones make."""
-    length = f"int(greatest(size(shared) - {overlap} + {matches}, 0))"
-    columns = [name for name in sets.columns if name in ("node", "root", "size", "matches")]
-    prefix = f"posexplode(slice(shared, 1, {length})) AS (position, shingle)"
-    postings = sets.selectExpr(*columns, "size(shared) AS n_shared", prefix)
-    return derive(postings, rest="n_shared - position").drop("position")
+def _least_overlap(similarity: Similarity) -> str:
+    """SQL for the overlap that a set needs with its smallest possible partner."""
+    top, bottom = similarity.ratio.as_integer_ratio()
+    return _ceiling(f"{top} * bigint(size)", bottom)
 
 
-def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Prefixes long enough for the smallest possible partner, at each text's own number of matches."""
-    top, bottom = similarity.ratio.as_integer_ratio()
-    return _prefixes(sets, _ceiling(f"{top} * bigint(size)", bottom), "matches")
+def _prefix(shingles: str, count: str, overlap: str, matches: str | int = 1) -> str:
+    """SQL for as many of a set's ``count`` shared ``shingles`` as must hold the first ``matches`` of an ``overlap``."""
+    return f"slice({shingles}, 1, int(greatest({count} - {overlap} + {matches}, 0)))"
+
+
+def _postings(sets: DataFrame, overlap: str) -> DataFrame:
+    """A row for each shingle that can be a first match, with the ``rest``: how many it and all later ones make."""
+    columns = [name for name in sets.columns if name in ("node", "root", "size")]
+    prefix = f"posexplode({_prefix('shared', 'size(shared)', overlap)}) AS (position, shingle)"
+    exploded = sets.selectExpr(*columns, "size(shared) AS n_shared", prefix)
+    return project(exploded, *columns, "shingle", rest="n_shared - position")
 
 
 def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Prefixes long enough for any partner that is no smaller, whatever number of matches it asks for."""
-    postings = _prefixes(sets, _overlap(similarity, "size", "size"), similarity.max_matches).drop("matches")
+    """The postings of each set as the ``other``, smaller one of a pair, for which a shorter prefix suffices."""
+    postings = _postings(sets, _overlap(similarity, "size", "size"))
     renamed = {name: f"other_{name}" for name in postings.columns if name != "shingle"}
     return postings.withColumnsRenamed(renamed | {"node": "other"})
 
 
-def _may_match(similarity: Similarity) -> str:
-    """Whether two postings lie early enough in sets of fitting sizes to be among a link's first matches."""
-    overlap = _overlap(similarity, "size", "other_size")
-    return f"least(n_shared, other_n_shared, rest + matches - 1, other_rest + matches - 1) >= {overlap}"
-
-
-def _enough_matches(met: DataFrame, similarity: Similarity) -> DataFrame:
-    counted = met.where(_may_match(similarity)).groupBy("node", "other", "matches").count()
-    return counted.where("count >= matches").select("node", "other")
+def _early_enough(similarity: Similarity) -> str:
+    """Whether two sets could still link if these postings were their first match."""
+    return f"least(rest, other_rest) >= {_overlap(similarity, 'size', 'other_size')}"
 
 
 def _central_candidates(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Candidates among the leaders of the posting lists: the texts with the fewest rarer shingles."""
-    best = "min(struct(other_size - other_rest, other_size, other, other_n_shared, other_rest))"
-    leaders = aggregate(_index(sets, similarity), ["shingle"], best=best)
-    fields = ("other", "other_size", "other_n_shared", "other_rest")
-    leaders = store(project(leaders, "shingle", **{name: f"best.{name}" for name in fields}))
-    return _enough_matches(_probes(sets, similarity).join(leaders, "shingle").where("node != other"), similarity)
+    best = "min(struct(other_size - other_rest AS rarer, other_size, other, other_rest))"
+    leaders = store(aggregate(_index(sets, similarity), ["shingle"], best=best).select("shingle", "best.*"))
+    met = _postings(sets, _least_overlap(similarity)).join(leaders, "shingle")
+    return met.where(f"node != other AND {_early_enough(similarity)}")
 
 
 def _crossing_candidates(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -147,20 +145,31 @@ def _crossing_candidates(sets: DataFrame, similarity: Similarity, store: Store)
     A probe first meets one row per component in a posting list, which holds the best case of that
     component's postings, and only then the postings of the foreign components that pass.
     """
-    index = _index(sets, similarity)
-    best_case = {"other_size": "min(other_size)", "other_n_shared": "max(other_n_shared)", "other_rest": "max(other_rest)"}
+    index, best_case = _index(sets, similarity), {"other_size": "min(other_size)", "other_rest": "max(other_rest)"}
     parts = store(aggregate(index, ["shingle", "other_root"], **best_case))
-    reached = _probes(sets, similarity).join(parts, "shingle")
-    reached = reached.where(f"root != other_root AND other_size <= size AND {_may_match(similarity)}")
+    reached = _postings(sets, _least_overlap(similarity)).join(parts, "shingle")
+    reached = reached.where(f"root != other_root AND other_size <= size AND {_early_enough(similarity)}")
     met = store(reached.drop(*best_case)).join(index, ["shingle", "other_root"])
-    return _enough_matches(met.where("other_size < size OR other_size = size AND other < node"), similarity)
+    return met.where(f"(other_size < size OR other_size = size AND other < node) AND {_early_enough(similarity)}")
+
+
+def _with_enough_matches(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose prefixes, lengthened by the probing text's choice, share that many shingles."""
+    longest = _prefix("shared", "size(shared)", _least_overlap(similarity), similarity.max_matches)
+    own = project(sets, "node", "size", "matches", n_shared="size(shared)", prefix=longest)
+    others = project(own, other="node", other_size="size", other_n_shared="n_shared", other_prefix="prefix")
+    overlap = _overlap(similarity, "size", "other_size")
+    prefixes = (_prefix(f"{side}prefix", f"{side}n_shared", overlap, "matches") for side in ("", "other_"))
+    pairs = candidates.select("node", "other").distinct().join(own, "node").join(others, "other")
+    return pairs.where(f"size(array_intersect({', '.join(prefixes)})) >= matches").select("node", "other")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     own = project(sets, "node", "size", "shared", doc_id="first_id")
     others = project(sets, other="node", other_size="size", other_shared="shared", other_id="first_id")
-    pairs = derive(candidates.join(own, "node").join(others, "other"), common="size(array_intersect(shared, other_shared))")
-    linked = pairs.where(f"common >= {_overlap(similarity, 'size', 'other_size')}")
+    pairs = _with_enough_matches(candidates, sets, similarity).join(own, "node").join(others, "other")
+    compared = derive(pairs, common="size(array_intersect(shared, other_shared))")
+    linked = compared.where(f"common >= {_overlap(similarity, 'size', 'other_size')}")
     return project(linked, "node", "other", "doc_id", "other_id", similarity="common / (size - common + other_size)")
 
 

@@ -28,8 +28,6 @@ _BLOCK_TEXTS = 2_048
 _BLOCK_BYTES = 8 << 20
 # One bucket counts the shingles of about this much text.
 _BUCKET_BYTES = 4 << 20
-# Verifying a candidate costs about as much per shingle as this many probed postings.
-_VERIFY_COST = 0.25
 _SETS = "node long, key binary, first_id long, size int, matches int, shared array<long>"
 
 
@@ -63,17 +61,18 @@ class Similarity:
     def choose_matches(self, frequencies: np.ndarray) -> int:
         """How many prefix shingles a candidate must share with a text of these ascending frequencies.
 
-        Each further match lengthens the prefix by one shingle, whose postings must be probed, and
-        lowers a bound on the candidates, since each of them takes up that many postings. The
-        cheapest sum wins. The answer is 0 if too few shingles are shared for any link.
+        Each further match lengthens the prefix that every candidate is compared on. It also lowers a
+        bound on those left to verify, each of which takes up that many postings, unless the added
+        shingle is common. The cheapest sum wins. It is 0 if too few shingles are shared for any link.
         """
         size = len(frequencies)
         shortest = size - math.ceil(self.ratio * size) + 1
         if not size or frequencies[shortest - 1] == 1:
             return 0
         postings = np.cumsum(frequencies[: shortest + self.max_matches - 1] - 1)[shortest - 1 :]
-        candidates = np.minimum.accumulate(postings // np.arange(1, len(postings) + 1))
-        return int(np.argmin(postings + _VERIFY_COST * size * candidates)) + 1
+        matches = np.arange(1, len(postings) + 1)
+        left = np.minimum.accumulate(postings // matches)
+        return int(matches[np.argmin(postings[0] * matches + size * left)])
 
 
 def ordered_sets(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
