@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +14,14 @@ from fitloom.session import build_session
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import SchemaError
 
+Job = Callable[..., DataFrame]
 
-def run_job(spark: SparkSession, name: str, folder: str, output: str | None = None, **options: object) -> DataFrame:
-    """Run a job by name. One that stores nothing by itself has its result stored under its name."""
-    job = JOBS[name]
+
+def run_job(spark: SparkSession, job: Job, folder: str, output: str | None = None, **options: object) -> DataFrame:
+    """Run a job. One that stores nothing by itself has its result stored under its name."""
     if "output" in inspect.signature(job).parameters:
         return job(spark, folder, output, **options)
-    return Output(spark, output).table(name, job(spark, folder)) if output else job(spark, folder)
+    return Output(spark, output).table(job.__name__, job(spark, folder)) if output else job(spark, folder)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -45,22 +46,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """List the jobs, or run one and print the first rows of its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        lines = [f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()]
+        lines = [f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()]
         sys.stdout.write("".join(lines).replace("``", ""))
         return
-    if arguments.job not in JOBS:
+    if arguments.job not in jobs:
         parser.error(f"there is no job {arguments.job!r}; see 'fitloom list'")
     options = {name: value for name in ("strict", "model") if (value := getattr(arguments, name))}
-    for name in options.keys() - inspect.signature(JOBS[arguments.job]).parameters.keys():
+    for name in options.keys() - inspect.signature(jobs[arguments.job]).parameters.keys():
         parser.error(f"{arguments.job} does not take --{name}")
     spark = build_session(f"fitloom {arguments.job}", dict(arguments.conf))
     try:
-        result = run_job(spark, arguments.job, arguments.input, arguments.output, **options)
+        result = run_job(spark, jobs[arguments.job], arguments.input, arguments.output, **options)
     except (FileNotFoundError, SchemaError) as error:
         sys.exit(f"fitloom: {error}")
     if arguments.show:

@@ -27,3 +27,11 @@ def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "nothing", "--input", "."])
     assert "no job 'nothing'" in capsys.readouterr().err
+
+
+def test_a_strict_run_names_the_bad_cell_and_only_some_jobs_take_it(spark, odd_tables, capsys):
+    with pytest.raises(SystemExit, match="is not a number"):
+        main(["run", "growth_lasso", "--input", odd_tables, "--strict"])
+    with pytest.raises(SystemExit):
+        main(["run", "common_schools", "--input", odd_tables, "--strict"])
+    assert "does not take --strict" in capsys.readouterr().err
