@@ -133,3 +133,18 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
         ids_sha256="sha2(btrim(to_json(token_ids), '[]'), 256)",
         decoded_sha256="sha2(decoded, 256)",
     )
+
+
+_ALL = (
+    page_archive,
+    page_texts,
+    line_quality,
+    toxicity_severity,
+    benchmark_contamination,
+    near_duplicate_classes,
+    repeated_passages,
+    bpe_round_trip,
+    section_token_counts,
+    token_shards,
+)
+JOBS = {job.__name__: job for job in _ALL}
