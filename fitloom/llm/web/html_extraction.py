@@ -3,6 +3,9 @@
 Labelled pages tell how often each kind of token lies within the main text. A word scores that
 share, which is positive, and a tag a multiple of its logarithm, which is negative: a tag between
 paragraphs costs almost nothing, and one that the text hardly ever crosses costs many words.
+
+The labels are the article and main elements that authors wrote. Each labelled page is counted
+twice: with that markup as a feature of its tokens, and without, for the pages that have none.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.llm.common.batches import add_columns, map_rows
-from fitloom.llm.web.html_tokens import INLINE, INSET, LINK_WORDS, OPEN, PROSE, WORDS, Token, tokenize
+from fitloom.llm.web.html_tokens import CONTROLS, INLINE, INSET, LINK_WORDS, OPEN, PROSE, WORDS, Token, tokenize
 from fitloom.operators.columns import aggregate
 
 # A kind of token: its zone, its name, and whether its block has had words outside links before it.
 Feature = tuple[str, str, bool]
 
+# Zones that take the place of the open one where a page's markup is used.
+_MARKED, _UNMARKED = "marked", "unmarked"
 _TAG_COST = 2.0
 # The prior share of a kind of token weighs as much as this many labelled ones.
 _PRIOR_TOKENS = 20
@@ -55,7 +60,7 @@ class ContentModel:
             weight, texts = cache(self.weight), []
             for html in htmls.to_pylist():
                 tokens = tokenize(html or "")
-                scores = [times * weight(feature) for feature, times in _features(tokens)]
+                scores = [times * weight(feature) for feature, times in _features(tokens, _labels(tokens))]
                 texts.append(_render(tokens, best_run(scores)))
             return texts, list(map(len, texts))
 
@@ -73,9 +78,10 @@ def fit_content_model(pages: DataFrame) -> ContentModel:
         inside, seen = Counter(), Counter()
         for (html,) in rows:
             tokens = tokenize(html or "")
-            for is_inside, (feature, times) in zip(_labels(tokens), _features(tokens)):
-                seen[feature] += times
-                inside[feature] += times * is_inside
+            for is_inside, (plain, times) in zip(_labels(tokens), _features(tokens)):
+                for feature in {plain, _with_markup(plain, is_inside)}:
+                    seen[feature] += times
+                    inside[feature] += times * is_inside
         yield from ((*feature, inside[feature], times) for feature, times in seen.items())
 
     candidates = pages.select("html").where("html RLIKE '<(?i:article|main)'")
@@ -97,18 +103,27 @@ def best_run(scores: Sequence[float]) -> slice:
 
 
 def _labels(tokens: list[Token]) -> list[bool]:
-    """Whether each token lies in the main text: in the articles, or else in the main element. Empty without either."""
+    """Whether each token lies in the main text: in the articles, or else in the main element.
+
+    Empty if the page has neither, or if its headline lies outside them, as when only teasers are articles.
+    """
+    headlines = [place for place, token in enumerate(tokens) if token.name == "h1" and token.zone == OPEN]
     for marker in ("article", "main"):
         held = [token.marked == marker and token.zone == OPEN and token.name.lstrip("/") != marker for token in tokens]
-        if worded := [place for place, token in enumerate(tokens) if held[place] and token.text.strip()]:
+        worded = [place for place, token in enumerate(tokens) if held[place] and token.text.strip()]
+        if worded and (not headlines or any(held[place] for place in headlines)):
             return [is_held or worded[0] < place < worded[-1] for place, is_held in enumerate(held)]
     return []
 
 
+def _with_markup(feature: Feature, is_marked: bool) -> Feature:
+    return (_MARKED if is_marked else _UNMARKED, *feature[1:]) if feature[0] == OPEN else feature
+
+
 def _prior_share(zone: str, name: str, in_prose: bool) -> float:
     element = name.lstrip("/")
     if zone != OPEN:
-        return 0.97 if zone == INSET else 0.001
+        return 0.97 if zone in (INSET, _MARKED) else 0.001
     if element in (LINK_WORDS, "a") and not in_prose:
         return 0.4
     if name in (WORDS, LINK_WORDS) or element in PROSE or element in INLINE or element == "header":
@@ -117,15 +132,17 @@ def _prior_share(zone: str, name: str, in_prose: bool) -> float:
 
 
 def _ends_block(token: Token) -> bool:
-    return not token.text and token.name != "br" and token.name.lstrip("/") not in INLINE
+    name = token.name.lstrip("/")
+    is_control = name in CONTROLS or (name == "other" and token.zone != OPEN)
+    return not (token.text or name == "br" or name in INLINE or is_control)
 
 
-def _features(tokens: list[Token]) -> Iterator[tuple[Feature, int]]:
+def _features(tokens: list[Token], marks: Sequence[bool] = ()) -> Iterator[tuple[Feature, int]]:
     """Each token's kind, and how many words or tags it is."""
     in_prose = False
-    for token in tokens:
-        times = len(token.text.split()) if token.text else 1
-        yield (token.zone, token.name, in_prose), times
+    for place, token in enumerate(tokens):
+        feature, times = (token.zone, token.name, in_prose), len(token.text.split()) if token.text else 1
+        yield _with_markup(feature, marks[place]) if marks else feature, times
         in_prose = (in_prose and not _ends_block(token)) or (token.name == WORDS and times > 0)
 
 

@@ -20,6 +20,7 @@ _LAYOUT = frozenset("address article body center details div head header html ma
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
 )
+CONTROLS = frozenset("button label select svg".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNRENDERED = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _KNOWN = INLINE | PROSE | _LAYOUT | _FURNITURE
@@ -28,10 +29,10 @@ _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 
 # Words in a class, id or role that mark menus, notices, adverts and reader comments, and the article itself.
 _FURNITURE_HINTS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr login masthead menu "
+    "menubar modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 _ARTICLE_HINTS = frozenset("article content entry main post story".split())
 
@@ -98,7 +99,7 @@ class _OpenElements:
         return element
 
     def _end_implied(self, block: str) -> None:
-        if self.counts["p"] and block not in ("button", "label", "select", "svg"):
+        if self.counts["p"] and block not in CONTROLS:
             self.close("p")
         if block in _SELF_ENDING and self.stack[-1].name == block:
             self.close(block)

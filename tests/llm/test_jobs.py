@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -12,6 +13,8 @@ import pytest
 
 from fitloom.llm import jobs, sql
 from fitloom.llm.filtering.toxicity import fit_severity
+from fitloom.llm.web.html_extraction import fit_content_model
+from fitloom.operators.columns import derive
 from tests.llm.support import library_encoding, library_tokenizer
 from tests.support.compare import assert_same_rows, frame, run_sql
 
@@ -64,6 +67,16 @@ def test_page_texts_are_the_articles(spark, tables):
     assert frame(jobs.page_texts(spark, tables), "page_id").text.tolist() == list(map(article, pages.html))
 
 
+def test_learnt_weights_find_the_text_of_held_out_pages_without_telling_markup(spark, tables):
+    pages = spark.read.parquet(f"{tables}/pages.parquet")
+    model, held_out = fit_content_model(pages.where("page_id % 2 = 0")), pages.where("page_id % 2 = 1")
+    anonymous = """regexp_replace(html, '<(/?)(article|nav|footer|div)[^>]*>', '<$1div>')"""
+    found, true = (frame(model.extract(own), "page_id").text for own in (derive(held_out, html=anonymous), held_out))
+    found, true = (texts.str.split().map(Counter) for texts in (found, true))
+    common = sum((a & b).total() for a, b in zip(found, true))
+    assert common > 0.99 * true.map(Counter.total).sum() and common > 0.9 * found.map(Counter.total).sum()
+
+
 def test_line_quality_agrees_with_the_labels(spark, tables):
     judged = frame(jobs.line_quality(spark, tables)).merge(pd.read_parquet(f"{tables}/labels.parquet"))
     assert judged.base_failed.equals((judged.n_words < 50) | (2 * judged.n_repeat_words > judged.n_words))

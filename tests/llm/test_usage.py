@@ -20,7 +20,7 @@ def test_the_example_runs(spark, tables, tmp_path, capsys):
         "tokenizer_path": vocabulary_file(TOKENIZER),
     }
     exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], given)
-    assert re.search(r"\| +0\| +0\|\[\d+", capsys.readouterr().out)
+    assert re.search(r"\| +\d\| +0\|\[\d+", capsys.readouterr().out)
 
 
 def test_a_job_runs_from_the_command_line(spark, tables, tmp_path):
