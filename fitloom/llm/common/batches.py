@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
+_BATCH_ROWS = 1_024
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -85,19 +87,29 @@ def add_per_row(df: DataFrame, inputs: Sequence[str], ddl: str, function: Callab
     return add_columns(df, inputs, ddl, columns)
 
 
-def map_rows(
-    df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str, batch_rows: int = 1024
-) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str) -> DataFrame:
     """Stream each partition's rows, as tuples and in order, through a generator of other rows."""
     kind = row_type(ddl)
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for start in range(0, len(batch), batch_rows):
-                yield from zip(*(column.to_pylist() for column in batch.slice(start, batch_rows).columns))
+            for start in range(0, len(batch), _BATCH_ROWS):
+                yield from zip(*(column.to_pylist() for column in batch.slice(start, _BATCH_ROWS).columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(function(rows_of(batches)), batch_rows):
+        for rows in _bundles(function(rows_of(batches))):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
     return df.mapInArrow(run, ddl)
+
+
+def _bundles(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    bundle, size = [], 0
+    for row in rows:
+        bundle.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= SLICE_BYTES:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle

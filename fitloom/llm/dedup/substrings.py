@@ -82,7 +82,7 @@ def _match(passages: DataFrame, window: int) -> DataFrame:
             yield shard, _automaton_of(references)
 
     near, far = dealt.where(f"shard < {n_broadcast}"), dealt.where(f"shard >= {n_broadcast}")
-    built = map_rows(in_order(near.where("is_reference"), "0"), build, "shard long, automaton binary", batch_rows=64)
+    built = map_rows(in_order(near.where("is_reference"), "0"), build, "shard long, automaton binary")
     automata = spark.sparkContext.broadcast(dict(built.collect()))
 
     def stream(rows: Iterator[tuple]) -> Iterator[tuple]:

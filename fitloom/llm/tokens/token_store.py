@@ -109,4 +109,4 @@ def read_token_store(output: Output, wanted: DataFrame | None = None, packed: bo
                     yield doc_id, start + offset, ids.tobytes() if packed else ids
 
     tasks = shards.repartition(shuffle_width(output.spark))
-    return map_rows(tasks, read, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}", 256)
+    return map_rows(tasks, read, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}")
