@@ -51,11 +51,11 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     if not header:
         return spark.range(0).select()
     titles = dedupe_names(name or f"Unnamed: {position}" for position, name in enumerate(header))
-    reader = spark.read.options(**CSV_FORMAT, multiLine=_survey_files(spark, path, header))
+    reader = spark.read.options(**CSV_FORMAT, multiLine=_inspect_files(spark, path, header))
     return reader.csv(path, StructType([StructField(title, StringType()) for title in titles]), mode="FAILFAST")
 
 
-def _survey_files(spark: SparkSession, path: str, header: list[str | None]) -> bool:
+def _inspect_files(spark: SparkSession, path: str, header: list[str | None]) -> bool:
     """Fail if a file lacks the header, however it is quoted, and tell whether any line ends within quotes."""
     unquoted = """replace(value, '"')"""
     wanted = ",".join(name or "" for name in header).replace('"', "").replace("\r", "\n").partition("\n")[0]
