@@ -18,7 +18,7 @@ from fitloom.llm.tokens.chunks import vocabulary_file
 from fitloom.llm.tokens.token_store import read_token_store, write_token_store
 from fitloom.llm.web.html_extraction import fit_content_model
 from fitloom.llm.web.warc import read_warc, write_warc
-from fitloom.operators.columns import derive, project
+from fitloom.operators.columns import derive, other_columns, project
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import Table
 from fitloom.sources.tables import read_checked
@@ -57,8 +57,10 @@ def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cleaned text, and whether it is long, varied and clean enough to keep."""
     counted = add_text_statistics(spread_if_small(_documents(spark, folder)))
-    judged = clean_lines(derive(counted, base_failed="n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
-    return derive(judged, kept="kept AND NOT base_failed").drop("text")
+    counted = derive(counted, base_failed="n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    judged = derive(clean_lines(counted), kept="kept AND NOT base_failed")
+    verdict = [*counted.columns, "kept"]
+    return judged.select(*verdict, *other_columns(judged, verdict)).drop("text")
 
 
 def section_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

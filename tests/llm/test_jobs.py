@@ -81,6 +81,7 @@ def test_line_quality_agrees_with_the_labels(spark, tables):
     judged = frame(jobs.line_quality(spark, tables)).merge(pd.read_parquet(f"{tables}/labels.parquet"))
     assert judged.base_failed.equals((judged.n_words < 50) | (2 * judged.n_repeat_words > judged.n_words))
     assert not judged[judged.base_failed].kept.any()
+    assert judged.columns[6:9].tolist() == ["base_failed", "kept", "clean_text"]
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.05
 
