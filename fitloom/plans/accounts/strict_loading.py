@@ -35,7 +35,7 @@ def accounts_strict_load(
     files = materialize(_judge_files(records))
     if strict and (bad := files.where("status = 'bad_cell'").orderBy("file_id").first()):
         raise BadCellError(f"file {bad.file_id}, record {bad.bad_record_no}", bad.bad_measure, bad.bad_text)
-    judged = records.join(project(files, "file_id", "status"), "file_id")
+    judged = records.join(project(files, *FILE_IDS, "status"), [*FILE_IDS])
     parsed = split_records(derive(judged, reason="coalesce(reason, nullif(status, 'loaded'))"), FILE_IDS, "record_no")
     return Output(spark, output).tables(files=files, accounts=parsed.accepted, quarantine=parsed.rejected)["files"]
 
