@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ from fitloom.llm.common.texts import TEXT_KEY, attach, broadcast_if_small, sprea
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.runtime import materialize
 
-_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+# Java tests listed characters with one table lookup, but ranges one by one.
+_WORD = rf"r'[{digits}{ascii_uppercase}{ascii_lowercase}\x80-\x{{10FFFF}}]+'"
 _WORDS = f"regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), {_WORD}, 0)"
 _POSITION_BITS = 31
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
@@ -58,21 +60,25 @@ def winnow(words: DataFrame, spans: Mapping[int, int], keep: list[str], **more:
     ``spans`` gives for each k the length of the spans that are guaranteed a fingerprint. Rows carry
     the ``keep`` columns and ``more``, which is SQL over ``words`` and the position ``p``.
     """
-    ranked, picks = {}, []
-    fields = "".join(f", '{name}', {sql}" for name, sql in more.items())
+    # Generated code passes the arrays to each span by reference, and is far faster than a lambda over them.
+    hashed = derive(words, hashes="transform(words, word -> xxhash64(word))")
+    rows = derive(hashed, start=f"explode(sequence(0, greatest(size(hashes) - {min(spans.values())}, 0)))")
+    picks = []
     for gram, span in spans.items():
-        fingerprint = f"xxhash64(slice(words, p + 1, {gram}))"
         # With the position in the low bits, a plain minimum finds the leftmost least hash and where it is.
-        ranked[f"ranked{gram}"] = _over_runs(gram, f"shiftleft({fingerprint}, {_POSITION_BITS}) | p")
-        least = f"int(array_min(slice(ranked{gram}, p + 1, {span - gram + 1})) & {(1 << _POSITION_BITS) - 1})"
-        pick = f"named_struct('position', p, 'fingerprint', {fingerprint}{fields})"
-        picks.append(f"transform(array_distinct({_over_runs(span, least)}), p -> {pick})")
-    return derive(words, **ranked).selectExpr(*keep, f"inline(concat({', '.join(picks)}))")
+        places = {f"rank_{gram}_{offset + 1}": f"(start + {offset})" for offset in range(-1, span - gram + 1)}
+        ranks = {name: f"shiftleft({_gram_hash(gram, at)}, {_POSITION_BITS}) | {at}" for name, at in places.items()}
+        (left_behind, *within), rows = ranks, derive(rows, **ranks)
+        least = f"least({', '.join(within)}, NULL)"
+        is_new = f"start = 0 OR {left_behind} < {least} OR {within[-1]} = {least}"
+        picks.append(f"if(start + {span} <= size(hashes) AND ({is_new}), int({least} & {_POSITION_MASK}), NULL)")
+    picked = rows.selectExpr(*keep, "words", "hashes", f"posexplode(array({', '.join(picks)})) AS (kind, p)")
+    kinds = " ".join(f"WHEN {kind} THEN {_gram_hash(gram, 'p')}" for kind, gram in enumerate(spans))
+    return project(picked.where("p IS NOT NULL"), *keep, position="p", fingerprint=f"CASE kind {kinds} END", **more)
 
 
-def _over_runs(length: int, value: str) -> str:
-    """An array of ``value`` for each position ``p`` at which ``length`` words begin."""
-    return f"if(size(words) < {length}, array(), transform(sequence(0, size(words) - {length}), p -> {value}))"
+def _gram_hash(gram: int, position: str) -> str:
+    return f"xxhash64({', '.join(f'get(hashes, {position} + {word})' for word in range(gram))})"
 
 
 def _hits_by_text(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
@@ -89,7 +95,7 @@ def _hits_by_text(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
         winnow(items.where(f"least(needed, {gram}) = {size}"), {size: span}, ["item_id", "needed"], item_words=around)
         for size, span in spans.items()
     ]
-    texts = project(spread_if_small(docs.select("text")), "text", key=TEXT_KEY)
+    texts = project(spread_if_small(docs), "text", key=TEXT_KEY)
 
     with scratch_tables(docs.sparkSession) as store:
         prints = store(reduce(DataFrame.union, prints).drop("position").distinct())
