@@ -5,13 +5,12 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-WORD = r"[^\x20\x09-\x0D]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str) -> str:
     """SQL for the array of a text's words; null has none."""
-    return f"regexp_extract_all(coalesce({text}, ''), r'{WORD}', 0)"
+    return rf"regexp_extract_all(coalesce({text}, ''), r'\S++', 0)"
 
 
 def word_hashes(text: bytes) -> np.ndarray:

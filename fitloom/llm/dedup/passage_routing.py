@@ -16,9 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.llm.common.batches import map_rows
+from fitloom.llm.common.batches import slices, utf8
 from fitloom.llm.common.scratch import Store
 from fitloom.llm.common.words import gram_hashes, least_positions, word_hashes, words_of
 from fitloom.operators.columns import aggregate, derive, project
@@ -27,6 +28,8 @@ from fitloom.operators.columns import aggregate, derive, project
 _HOME_WINDOWS = 1_024
 CROWD = 16
 LANE_PASSAGES = 256
+# Small enough for the work arrays to stay in the processor's cache.
+_BYTES_AT_ONCE = 96 << 10
 
 _HOME = f"xxhash64(node, first DIV {_HOME_WINDOWS})"
 _ROUTE = ("home", "role", "lanes")
@@ -87,14 +90,23 @@ def _route(texts: DataFrame, window: int, gram: int, route: dict[str, str], stor
 def _anchor_runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """A row for each place of an ``anchor``, with the ``first`` window that it serves and their ``count``."""
 
-    def runs_of(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for node, start, copies, text in rows:
-            grams = gram_hashes(word_hashes(text or b""), gram)
-            places = least_positions(grams, window - gram + 1)
-            firsts = np.flatnonzero(np.diff(places, prepend=-1))
-            bounds = (start + np.append(firsts, len(places))).astype(np.int32)
-            yield node, start, copies, grams[places[firsts]].view(np.int64), bounds[:-1], np.diff(bounds)
-
-    ddl = "node long, start int, copies long, anchor array<long>, first array<int>, count array<int>"
-    lists = map_rows(project(texts, "node", "start", "copies", text="binary(text)"), runs_of, ddl)
-    return lists.selectExpr("node", "start", "copies", "inline(arrays_zip(anchor, first, count))")
+    def runs_in(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Finds anchors in all texts at once, and then keeps the windows that lie within one."""
+        words = list(map(word_hashes, utf8(batch["text"])))
+        lengths, grams = np.fromiter(map(len, words), np.int64), gram_hashes(np.concatenate(words), gram)
+        places, ends = least_positions(grams, window - gram + 1), lengths.cumsum()
+        rows = np.repeat(np.arange(len(words)), lengths)[: len(places)]
+        windows = np.flatnonzero(np.arange(len(places)) + window <= ends[rows])
+        changes = np.flatnonzero(np.diff(places[windows], prepend=-1))
+        firsts = windows[changes]
+        found = batch.drop_columns("text").take(rows[firsts])
+        first = found["start"].to_numpy() + firsts - (ends - lengths)[rows[firsts]]
+        count = np.diff(changes, append=len(windows))
+        added = grams[places[firsts]].view(np.int64), first.astype(np.int32), count.astype(np.int32)
+        return pa.record_batch([*found.columns, *added], names=[*found.column_names, "anchor", "first", "count"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (runs_in(batch[rows]) for batch in batches for rows in slices(batch["text"], _BYTES_AT_ONCE))
+
+    ddl = "node long, start int, copies long, anchor long, first int, count int"
+    return texts.select("node", "start", "copies", "text").mapInArrow(runs, ddl)

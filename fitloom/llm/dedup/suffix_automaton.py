@@ -54,7 +54,8 @@ def _flatten(edges: list[dict[int, int]], links: np.ndarray, lengths: np.ndarray
     degrees = np.fromiter(map(len, edges), np.int64, len(edges))
     words = np.fromiter(chain.from_iterable(edges), np.uint64)
     targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int64)
-    order = np.lexsort((words, np.repeat(np.arange(len(edges)), degrees)))
+    by_word = np.argsort(words)
+    order = by_word[np.sort(np.repeat(np.arange(len(edges)), degrees)[by_word] << 32 | np.arange(len(words))) % 2**32]
     # A state occurs where a passage's prefix ends in it, and at least once for each state that links to it.
     occurs_twice = ends + np.bincount(links[1:], minlength=len(edges)) > 1
     repeated = np.where(occurs_twice, lengths, lengths[links.clip(0)])
@@ -70,11 +71,12 @@ def matching_statistics(automaton: bytes, words: np.ndarray) -> np.ndarray:
     targets = numbers[:n_edges]
     links, lengths, repeated, first_edges = (numbers[n_edges + part * n_states :] for part in range(4))
 
-    state, matched, found = 0, 0, []
+    state, matched, states, matches = 0, 0, [], []
     for word in words.tolist():
         while True:
-            stop = first_edges[state + 1]
-            edge = bisect_left(labels, word, first_edges[state], stop)
+            edge, stop = first_edges[state], first_edges[state + 1]
+            if stop - edge > 1:
+                edge = bisect_left(labels, word, edge, stop)
             if edge < stop and labels[edge] == word:
                 state, matched = targets[edge], matched + 1
                 break
@@ -82,5 +84,6 @@ def matching_statistics(automaton: bytes, words: np.ndarray) -> np.ndarray:
                 break
             state = links[state]
             matched = lengths[state]
-        found.append(min(matched, repeated[state]))
-    return np.array(found, np.int64)
+        states.append(state)
+        matches.append(matched)
+    return np.minimum(np.array(matches, np.int32), np.asarray(repeated)[states])
