@@ -7,7 +7,8 @@ lengthened prefixes are compared, and only those with ``m`` matches are verified
 
 A large group of near copies would still give all its pairs. So each text first meets only the
 most central text of each posting list, which connects nearly all of every group. The full join
-then runs between different components only, and finds every link that could still join two.
+then runs between different components only, and finds every link that could still join two. It
+meets a large component's members in growing turns, and leaves out the rest once it has joined it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from fitloom.llm.dedup.shingle_order import Similarity, ordered_sets
 from fitloom.operators.columns import aggregate, derive, project
 from fitloom.runtime import materialize
 
+# A probe meets about this many members of a component at first, and this many times more in each turn.
+_TURN_GROWTH = 32
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -74,16 +78,29 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Near
         texts = docs.select("doc_id", "text")
         texts = store(distinct_texts(texts, first_id="bigint(min(doc_id))", bytes="first(octet_length(text))"))
         sets = store(ordered_sets(texts, similarity, store))
-        linkable = sets.where("matches > 0")
-
-        first_links = store(_verified(_central_candidates(linkable, similarity, store), linkable, similarity))
-        groups = connected_components(first_links.select("node", "other"), store)
-        later = _crossing_candidates(_with_root(linkable, groups), similarity, store)
-        links = materialize(first_links.union(_verified(later, linkable, similarity)))
-        if links.count() > first_links.count():
-            groups = connected_components(links.select("node", "other"), store)
+        links, groups = _connect(sets.where("matches > 0"), similarity, store)
+        links = materialize(links.select("doc_id", "other_id", "similarity").distinct())
         classes = materialize(_name_classes(_with_root(sets.drop("shared"), groups), store))
-    return NearDuplicates(docs, classes, links.select("doc_id", "other_id", "similarity"))
+    return NearDuplicates(docs, classes, links)
+
+
+def _connect(sets: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Verified links that connect all that can be connected, and their components."""
+    links = store(_verified(_central_candidates(sets, similarity, store), sets, similarity))
+    groups = connected_components(links.select("node", "other"), store)
+    probes, members = _crossings(_with_root(sets, groups), similarity, store)
+    is_candidate = f"(other_size < size OR other_size = size AND other < node) AND {_early_enough(similarity)}"
+    apart = probes
+    for turn in sorted(row.turn for row in members.select("turn").distinct().collect()):
+        met = apart.join(members.where(f"turn = {turn}"), ["shingle", "other_root"]).where(is_candidate)
+        found = store(_verified(met, sets, similarity))
+        if found.count():
+            links = links.union(found)
+            groups = connected_components(groups.union(found.select("node", "other")), store)
+            theirs = project(groups, other_root="node", joined_root="root")
+            rooted = _with_root(probes, groups).join(theirs, "other_root", "left")
+            apart = rooted.where("root != coalesce(joined_root, other_root)")
+    return links, groups
 
 
 def _with_root(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -139,18 +156,19 @@ def _central_candidates(sets: DataFrame, similarity: Similarity, store: Store) -
     return met.where(f"node != other AND {_early_enough(similarity)}")
 
 
-def _crossing_candidates(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """All candidates with different roots.
+def _crossings(sets: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The probes that may match in a foreign component, and that component's postings, each with its ``turn``.
 
-    A probe first meets one row per component in a posting list, which holds the best case of that
-    component's postings, and only then the postings of the foreign components that pass.
+    A probe meets only one row per component in a posting list, which holds the best case of its postings.
     """
-    index, best_case = _index(sets, similarity), {"other_size": "min(other_size)", "other_rest": "max(other_rest)"}
-    parts = store(aggregate(index, ["shingle", "other_root"], **best_case))
-    reached = _postings(sets, _least_overlap(similarity)).join(parts, "shingle")
-    reached = reached.where(f"root != other_root AND other_size <= size AND {_early_enough(similarity)}")
-    met = store(reached.drop(*best_case)).join(index, ["shingle", "other_root"])
-    return met.where(f"(other_size < size OR other_size = size AND other < node) AND {_early_enough(similarity)}")
+    index, part = _index(sets, similarity), ["shingle", "other_root"]
+    parts = aggregate(index, part, other_size="min(other_size)", other_rest="max(other_rest)", members="count(*)")
+    reached = _postings(sets, _least_overlap(similarity)).join(store(parts), "shingle")
+    reached = store(reached.where(f"root != other_root AND other_size <= size AND {_early_enough(similarity)}"))
+    place = f"members * (shiftrightunsigned(xxhash64(other), 12) / {2**52})"
+    members = index.join(store(reached.select(*part, "members").distinct()), part)
+    members = derive(members, turn=f"int(log({_TURN_GROWTH}, greatest({place}, 1)))")
+    return reached.select(*part, "node", "size", "rest"), store(members)
 
 
 def _with_enough_matches(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

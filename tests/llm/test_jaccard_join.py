@@ -49,10 +49,12 @@ def test_a_pair_exactly_on_the_threshold_links_and_chains_connect(spark):
     assert [component for _, component in found] == [0, 0, 2, 3] + [4] * 20
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
+@pytest.mark.parametrize("fewest_edits", [0, 1])
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, fewest_edits):
     rng = random.Random(0)
     original = random_words(rng, 150)
-    texts = [" ".join(edited(rng, original, rng.randrange(9))) for _ in range(600)]
+    copies = (edited(rng, original, rng.randrange(9)) for _ in range(900))
+    texts = [" ".join(words) for words in copies if words != original or not fewest_edits]
     joined = jaccard_join(documents(spark, texts))
     assert classes_of(joined) == jaccard_classes(texts)
     assert joined.links.count() < 10 * len(texts)
