@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numbers import finite
+from fitloom.functions.numbers import finite, round_half_even
 from fitloom.functions.sql import literal, quote, quote_all
 from fitloom.models.per_group import GroupModels, fit_per_group
 from fitloom.models.trees.growing import Examples, grow_by_levels
@@ -43,6 +43,7 @@ from fitloom.runtime import PIECE_ROWS, materialize, parameter_table
 
 # A forest is sent to every task, so its settings must not allow more nodes than this.
 MAX_NODES = 1 << 23
+_MOST_DECIMALS = 6
 
 
 class TargetGrid(NamedTuple):
@@ -99,6 +100,12 @@ def _row_hash(ids: Sequence[str], settings: TreeSettings) -> str:
     return f"xxhash64({settings.seed}L, {quote_all(ids)})"
 
 
+def _last_place(value: str) -> str:
+    """SQL for the last decimal place of a rounded value, such as 0.01 for 2.25; 0 if it has many decimals."""
+    places = (f"WHEN {round_half_even(value, digits)} THEN 1e-{digits}D" for digits in range(_MOST_DECIMALS + 1))
+    return f"CASE {value} {' '.join(places)} ELSE 0D END"
+
+
 def _scaled_vector(features: Sequence[str], scales: Sequence[tuple[float, float]]) -> str:
     return f"array({', '.join(scaled(quote(name), *scale) for name, scale in zip(features, scales, strict=True))})"
 
@@ -213,7 +220,8 @@ def fit_forest(
     ``robust_scale``, features are first scaled by their median and interquartile range in those rows.
     """
     labelled = derive(train, _y=finite(quote(target))).where("_y IS NOT NULL")
-    rows, low, high = aggregate(labelled, rows="count(*)", low="min(_y)", high="max(_y)").first()
+    extent = aggregate(labelled, rows="count(*)", low="min(_y)", high="max(_y)", place=f"min({_last_place('_y')})")
+    rows, low, high, place = extent.first()
     if settings.trees * min(2 << settings.max_depth, 2 * rows // settings.min_leaf) > MAX_NODES:
         raise ValueError(f"These settings allow more than {MAX_NODES} nodes; use fewer or smaller trees.")
     grid = TargetGrid.covering(low or 0.0, high or 0.0, rows)
@@ -228,7 +236,7 @@ def fit_forest(
         sums=f"array(1L, bigint(rint((_y - {literal(grid.low)}) / {literal(grid.step)})))",
         hash=_row_hash(ids, settings),
     )
-    examples = Examples(table, rows, len(features), outputs=1)
+    examples = Examples(table, rows, len(features), outputs=1, unit=max((place or 0.0) / grid.step, 1.0))
     nodes = unpack_nodes([], examples.outputs)
     if rows:
         nodes = grow_by_levels(examples, Splitter(settings, bin_gaps(table, len(features), settings.bins)))

@@ -1,9 +1,12 @@
 """The Spark jobs that grow a forest level by level, after PLANET (Panda et al., 2009).
 
 An example has ``features``, integer ``sums`` (how many equal rows it stands for, then their summed
-targets) and a ``hash`` that seeds its bootstrap draws. At every size the examples are divided among
-tasks, packed to a byte per feature. Each level of all trees reads them once and shuffles only
-histograms, whose integer sums do not depend on that division.
+targets) and a ``hash`` that seeds its bootstrap draws. At every size the examples are divided into
+shares, packed to a byte per feature. Each level shuffles only histograms, whose integer sums do not
+depend on that division.
+
+Every share sends a histogram of nearly every node, and those of deep trees outweigh the examples
+many times. So the shares are as few as a task's memory allows, and further cores divide the trees.
 """
 
 from __future__ import annotations
@@ -12,6 +15,9 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +25,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from fitloom.models.trees.nodes import (
+    DRAWS,
     LEAF,
+    SUMS,
     Router,
     draws,
     feature_matrix,
@@ -29,125 +37,162 @@ from fitloom.models.trees.nodes import (
     tree_of,
     unpack_nodes,
 )
-from fitloom.models.trees.splitting import Histogram, Splitter, add_histograms, row_amounts
+from fitloom.models.trees.packing import Packing
+from fitloom.models.trees.splitting import Histogram, Placed, Splitter, add_histograms, row_amounts
 from fitloom.operators.arrays import to_matrix
 from fitloom.operators.columns import derive
-from fitloom.runtime import Limit, broadcast_with_code, cores, materialize
+from fitloom.runtime import Limit, broadcast_with_code, collect_and_release, cores, materialize
 
 # How many bytes of packed examples one task adds up per level.
 TASK_BYTES = Limit("spark.fitloom.treeTaskBytes", 64 << 20)
-# The histograms of more tasks than this are added up in two steps.
+# The histograms of more shares than this are added up in two steps.
 _FAN_IN = 64
-_ROWS_AT_ONCE = 1 << 18
-_HISTOGRAMS = "portion int, cells binary, totals array<binary>"
+_ROWS_AT_ONCE = 1 << 14
+_BLOCKS = "share int, bins binary, sums binary, hashes binary"
+_HISTOGRAMS = "portion int, size long, lines array<array<binary>>"
+
+
+class Division(NamedTuple):
+    """A task adds up one of the ``shares`` of the examples for one of the ``groves`` of the trees."""
+
+    shares: int
+    groves: int
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks per level."""
+        return self.shares * self.groves
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A stored ``table`` of ``rows`` examples with ``width`` features and ``outputs`` targets."""
+    """A stored ``table`` of ``rows`` examples with ``width`` features and ``outputs`` targets.
+
+    Rounded targets lie about whole multiples of ``unit`` apart. It changes no result, only the size of the shuffles.
+    """
 
     table: DataFrame
     rows: int
     width: int
     outputs: int
+    unit: float = 1.0
 
-    @property
-    def tasks(self) -> int:
-        """Among how many tasks the examples are divided: by their packed size, and at least one per core."""
+    def division(self, trees: int) -> Division:
+        """Shares by packed size, and at least two; with the groves they make about a task per core or more."""
         spark, size = self.table.sparkSession, self.rows * (self.width + 8 * (2 + self.outputs))
-        return max(math.ceil(size / TASK_BYTES.of(spark)), cores(spark), 2)
+        fewest, slots = max(math.ceil(size / TASK_BYTES.of(spark)), 2), cores(spark)
+        groves = max(min(slots // fewest, trees), 1)
+        return Division(max(fewest, slots // groves), groves)
+
+
+class _Portion(NamedTuple):
+    """The open nodes of a few trees, and how their histograms travel."""
+
+    keys: np.ndarray
+    packing: Packing
 
 
 def grow_by_levels(examples: Examples, splitter: Splitter) -> np.ndarray:
     """The nodes of all trees, sorted by key."""
-    spark, blocks = examples.table.sparkSession, _binned_blocks(examples, splitter)
+    spark, division = examples.table.sparkSession, examples.division(splitter.settings.trees)
+    blocks = _binned_blocks(examples, splitter, division)
     finished = np.zeros(0, node_type(examples.outputs))
     open_nodes = np.zeros(splitter.settings.trees, finished.dtype)
     open_nodes["key"], open_nodes["feature"] = root_keys(np.arange(len(open_nodes))), LEAF
     while len(open_nodes):
         so_far = unpack_nodes([finished.tobytes(), open_nodes.tobytes()], examples.outputs)
-        trees = tree_of(open_nodes["key"])
-        firsts = [portion[0] for portion in in_portions(np.unique(trees), examples.rows)]
-        portions = np.split(open_nodes["key"], np.searchsorted(trees, firsts[1:]))
+        portions = _portions(open_nodes, examples, splitter)
         level = broadcast_with_code(spark, (Router(splitter.in_bins(so_far)), portions))
-        parents, children = _split_level(blocks, examples, splitter, level, len(portions))
+        found = collect_and_release(_split_level(blocks, division, splitter, level, len(portions)))
         level.destroy()
+        parents, children = (unpack_nodes((row[side] for row in found), examples.outputs) for side in (0, 1))
         is_open = splitter.is_open(children)
         finished, open_nodes = np.concatenate([finished, parents, children[~is_open]]), children[is_open]
     return unpack_nodes([finished.tobytes()], examples.outputs)
 
 
-def _binned_blocks(examples: Examples, splitter: Splitter) -> DataFrame:
-    """Store each batch of examples as one row of raw arrays, which the levels then read at little cost."""
+def _portions(open_nodes: np.ndarray, examples: Examples, splitter: Splitter) -> list[_Portion]:
+    trees, totals = tree_of(open_nodes["key"]), open_nodes["totals"].T
+    firsts = [portion[0] for portion in in_portions(np.unique(trees), examples.rows)]
+    starts = np.searchsorted(trees, firsts[1:])
+    means = np.rint(totals[SUMS] / np.maximum(totals[DRAWS], 1) / examples.unit).astype(np.int64)
+    parts = zip(np.split(open_nodes["key"], starts), np.split(means, starts, axis=1))
+    return [_Portion(keys, Packing(examples.unit, own, splitter.node_cells)) for keys, own in parts]
+
+
+def _binned_blocks(examples: Examples, splitter: Splitter, division: Division) -> DataFrame:
+    """Store each batch of examples as one row of raw arrays per ``grove``, which the levels read at little cost."""
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         bins = splitter.binned(feature_matrix(batch["features"], splitter.width))
         arrays = {"bins": bins, "sums": to_matrix(batch["sums"], -1), "hashes": batch["hash"].to_numpy()}
-        return pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
+        return pa.record_batch({"share": batch["share"][:1]} | {name: [own.tobytes()] for name, own in arrays.items()})
 
-    shares = examples.table.repartition(examples.tasks, "hash")
-    return materialize(shares.mapInArrow(lambda batches: map(pack, batches), "bins binary, sums binary, hashes binary"))
+    shares = derive(examples.table, share=f"int(pmod(hash, {division.shares}))")
+    blocks = shares.repartitionById(division.shares, "share").mapInArrow(lambda batches: map(pack, batches), _BLOCKS)
+    copies = derive(blocks, grove=f"explode(sequence(0, {division.groves - 1}))")
+    dealt = derive(copies, task=f"grove * {division.shares} + share").repartitionById(division.tasks, "task")
+    return materialize(dealt)
 
 
 def _split_level(
-    blocks: DataFrame, examples: Examples, splitter: Splitter, level: Broadcast, portions: int
-) -> tuple[np.ndarray, ...]:
-    """The records of a level's open nodes, and those of their children. A portion is the nodes of a few trees."""
+    blocks: DataFrame, division: Division, splitter: Splitter, level: Broadcast, portions: int
+) -> DataFrame:
+    """Per portion, the records of a level's open nodes and those of their children."""
+
+    def total(portion: int, parts: Iterable[pa.RecordBatch]) -> Histogram:
+        packing = level.value[1][portion].packing
+        rows = (row for batch in parts for row in zip(batch["size"], batch["lines"]))
+        return add_histograms(packing.unpack(size.as_py(), lines.as_py()) for size, lines in rows)
 
     def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_row(key[0].as_py(), add_histograms(_from_rows(parts)))
+        portion = key[0].as_py()
+        yield _as_row(portion, level.value[1][portion].packing, total(portion, parts))
 
     def split(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = level.value[1][key[0].as_py()]
-        parents, children = splitter.split_reached(keys, *add_histograms(_from_rows(parts)))
+        portion = key[0].as_py()
+        parents, children = splitter.split_reached(level.value[1][portion].keys, *total(portion, parts))
         yield pa.record_batch({"parents": [parents.tobytes()], "children": [children.tobytes()]})
 
-    histograms = blocks.mapInArrow(partial(_histograms, splitter, level), _HISTOGRAMS)
-    if examples.tasks > _FAN_IN:
-        bundled = derive(histograms, bundle=f"spark_partition_id() % {math.isqrt(examples.tasks)}")
+    histograms = blocks.mapInArrow(partial(_histograms, splitter, level, division.groves), _HISTOGRAMS)
+    if division.shares > _FAN_IN:
+        bundled = derive(histograms, bundle=f"spark_partition_id() % {math.isqrt(division.shares)}")
         histograms = bundled.groupBy("portion", "bundle").applyInArrow(add_up, _HISTOGRAMS)
-    by_portion = histograms.repartitionById(min(portions, examples.tasks), "portion").groupBy("portion")
-    found = by_portion.applyInArrow(split, "parents binary, children binary").toArrow()
-    return tuple(unpack_nodes(column.to_pylist(), examples.outputs) for column in found.columns)
+    by_portion = histograms.repartitionById(min(portions, division.tasks), "portion").groupBy("portion")
+    return by_portion.applyInArrow(split, "parents binary, children binary")
 
 
-def _histograms(splitter: Splitter, level: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The histograms of one task's examples, as one sparse row per portion."""
-    blocks = [block for batch in batches for block in batch.to_pylist()]
-    if not blocks:
-        return
+def _histograms(
+    splitter: Splitter, level: Broadcast, groves: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The histograms of one task's examples, as one sparse row per portion of its grove."""
     kinds = {"bins": splitter.bin_type, "sums": np.int64, "hashes": np.int64}
-    bins, sums, hashes = (np.frombuffer(b"".join(block[name] for block in blocks), kinds[name]) for name in kinds)
-    bins, sums = bins.reshape(len(hashes), -1), sums.reshape(len(hashes), -1)
     router, portions = level.value
     open_index = np.full(len(router.keys), -1)
 
-    def histogram_from(start: int, keys: np.ndarray) -> Histogram:
-        trees = np.unique(tree_of(keys))
+    def placed_from(start: int, trees: np.ndarray) -> Placed:
         drawn = draws(hashes[start : start + _ROWS_AT_ONCE], trees, splitter.settings)
-        by, rows = drawn.nonzero()
-        nodes = open_index[router.follow(bins, start + rows, trees[by])]
-        by, rows, nodes = by[nodes >= 0], rows[nodes >= 0], nodes[nodes >= 0]
-        cells = splitter.cells(bins, start + rows, nodes, splitter.candidates(keys))
-        return splitter.histogram(cells, len(keys), row_amounts(sums.take(start + rows, axis=0), drawn[by, rows]))
-
-    for portion, keys in enumerate(portions):
-        open_index[np.searchsorted(router.keys, keys)] = np.arange(len(keys))
-        histogram = add_histograms(histogram_from(start, keys) for start in range(0, len(hashes), _ROWS_AT_ONCE))
-        if len(histogram.cells):
-            yield _as_row(portion, histogram)
-
-
-def _as_row(portion: int, histogram: Histogram) -> pa.RecordBatch:
-    """Totals are never negative, and each line of them travels in the narrowest type that holds it."""
-    lines = [line.astype(np.min_scalar_type(line.max())).tobytes() for line in histogram.totals]
-    cells = histogram.cells.astype(np.uint32).tobytes()
-    return pa.record_batch({"portion": pa.array([portion], pa.int32()), "cells": [cells], "totals": [lines]})
-
-
-def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Histogram]:
-    for batch in batches:
-        for packed, lines in zip(batch["cells"], batch["totals"]):
-            cells = np.frombuffer(packed.as_py(), np.uint32).astype(np.int64)
-            totals = [np.frombuffer(line, f"u{len(line) // len(cells)}").astype(np.int64) for line in lines.as_py()]
-            yield Histogram(cells, np.stack(totals))
+        pairs = np.flatnonzero(drawn > 0)
+        by = pairs // drawn.shape[1]
+        rows = start + pairs - by * drawn.shape[1]
+        nodes = open_index[router.follow(bins, rows, trees[by])]
+        pairs, rows, nodes = pairs[nodes >= 0], rows[nodes >= 0], nodes[nodes >= 0]
+        return Placed(rows, nodes, row_amounts(sums.take(rows, axis=0), drawn.take(pairs)))
+
+    for grove, blocks in groupby((block for batch in batches for block in batch.to_pylist()), itemgetter("grove")):
+        columns = zip(*map(itemgetter(*kinds), blocks))
+        bins, sums, hashes = (np.frombuffer(b"".join(parts), kind) for parts, kind in zip(columns, kinds.values()))
+        bins, sums = bins.reshape(len(hashes), -1), sums.reshape(len(hashes), -1)
+        for portion in range(grove, len(portions), groves):
+            keys, packing = portions[portion]
+            open_index[np.searchsorted(router.keys, keys)] = np.arange(len(keys))
+            trees = np.unique(tree_of(keys))
+            parts = (placed_from(start, trees) for start in range(0, len(hashes), _ROWS_AT_ONCE))
+            histogram = splitter.add_up(bins, parts, splitter.candidates(keys))
+            if len(histogram.cells):
+                yield _as_row(portion, packing, histogram)
+
+
+def _as_row(portion: int, packing: Packing, histogram: Histogram) -> pa.RecordBatch:
+    packed = {"size": [len(histogram.cells)], "lines": [packing.pack(histogram)]}
+    return pa.record_batch({"portion": pa.array([portion], pa.int32())} | packed)

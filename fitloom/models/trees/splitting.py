@@ -28,6 +28,8 @@ from fitloom.models.trees.nodes import (
 # Values that differ by less than about this share of their size differ only by rounding error.
 LEAST_GAP = 1e-12
 _PENDING_CELLS = 1 << 22
+# Up to this many cells are added up in place, empty ones included.
+_DENSE_CELLS = 1 << 22
 
 
 class Histogram(NamedTuple):
@@ -37,6 +39,14 @@ class Histogram(NamedTuple):
     totals: np.ndarray
 
 
+class Placed(NamedTuple):
+    """Drawn ``rows``, the open ``nodes`` in which they lie, and their ``row_amounts``."""
+
+    rows: np.ndarray
+    nodes: np.ndarray
+    amounts: np.ndarray
+
+
 def find_gaps(features: np.ndarray) -> np.ndarray:
     """The ``padded_gaps`` between all the values of rows that are at hand."""
     per_feature = []
@@ -129,6 +139,29 @@ class Splitter:
         """Add the ``amounts`` of each row, laid out like a node's totals, to its ``cells``."""
         return _sum_by_cell(cells, nodes * self.node_cells, [np.repeat(amount, self.tried) for amount in amounts])
 
+    def add_up(self, bins: np.ndarray, parts: Iterable[Placed], candidates: np.ndarray) -> Histogram:
+        """The histogram of all ``parts`` of a task's rows."""
+        count = len(candidates)
+        if count * self.node_cells > _DENSE_CELLS:
+            return add_histograms(
+                self.histogram(self.cells(bins, rows, nodes, candidates), count, amounts)
+                for rows, nodes, amounts in parts
+            )
+        # Rows and draws share the halves of one integer, which saves a pass over every candidate.
+        dense, values, features = None, bins.ravel(), np.ascontiguousarray(candidates.T)
+        for rows, nodes, amounts in parts:
+            lines = [amounts[DRAWS] << 32 | amounts[ROWS], *np.ascontiguousarray(amounts[SUMS])]
+            if dense is None:
+                dense = np.zeros((len(lines), count * self.node_cells), np.int64)
+            row_starts, first_cells = rows * bins.shape[1], nodes * self.node_cells
+            for place, feature in enumerate(features):
+                cells = first_cells + values.take(row_starts + feature.take(nodes))
+                for total, line in zip(dense, lines):
+                    np.add.at(total[place << self.bin_bits :], cells, line)
+        cells = np.flatnonzero(dense[0] > 0)
+        counts, *sums = dense.take(cells, axis=1)
+        return Histogram(cells, np.stack([counts & 0xFFFFFFFF, counts >> 32, *sums]))
+
     def split_reached(self, keys: np.ndarray, cells: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
         """Like ``split``, but without the roots of trees that drew no row at all."""
         reached = np.diff(np.searchsorted(cells, np.arange(len(keys) + 1) * self.node_cells)) > 0

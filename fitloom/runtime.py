@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +64,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def collect_and_release(df: DataFrame) -> list[Row]:
+    """Collect a model-sized result and let Spark drop the shuffle files that it wrote on the way.
+
+    They would otherwise stay until the next garbage collection, and pile up under a loop.
+    """
+    rows = df.select("*").rdd
+    try:
+        return rows.collect()
+    finally:
+        rows.cleanShuffleDependencies(blocking=True)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from glob import glob
 
 import pandas as pd
 import pyarrow as pa
@@ -31,6 +32,19 @@ def from_pandas(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The shuffle files that the session holds on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {name for folder in folders for name in glob(f"{folder.getPath()}/*/shuffle_*.data")}
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain()
