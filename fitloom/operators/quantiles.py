@@ -8,8 +8,10 @@ groups that are known to be short.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # of the data; a band that is still too full is divided evenly between its extremes.
 _FIRST_BAND = "coalesce(signum(_value) * rint(500 * (ln(abs(_value)) + 750)), 0D)"
 _NARROWER_BAND = "if(_low < _high, rint(try_divide(_value - _low, _high - _low) * 4096), 0D)"
+# The sign, exponent and ten leading bits of a double: a band that is at most 0.1% wide.
+_LEADING_BITS = -1 << 42
+_VALUES_AT_ONCE = 1 << 22
 
 
 def quantiles(
@@ -51,12 +56,73 @@ def quantiles(
 
     # One struct as the key lets groups with null keys take part in the joins.
     values = project(values, "_value", "_count", _group=row_of(keys) if keys else "0")
+    found = _long_quantiles(derive(values, _outer="0L", _outer_length="bigint(NULL)"), probabilities, few)
+    return found.selectExpr(*(f"_group.c{i} AS {quote(key)}" for i, key in enumerate(keys)), *map(quote, probabilities))
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], name: str) -> DataFrame:
+    """The ``quantiles`` of whole columns of a stored table, with each column's position from 0 as ``name``.
+
+    Tasks count each column's bands without making a row of every cell. A second scan then passes on
+    only the values in the few bands that hold a wanted position.
+    """
+    table = project(df, **{f"c{i}": f"double({quote(column)})" for i, column in enumerate(columns)})
+
+    def count_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_counted(column, _leading(values)) for column, values in _column_values(batches))
+
+    counts = "_group int, _value double, _count long"
+    bands = aggregate(table.mapInArrow(count_bands, counts), ["_group", "_value"], _size="sum(_count)")
+    bands = derive(
+        bands,
+        _offset=f"sum(_size) OVER ({window(['_group'], ['_value'])} ROWS UNBOUNDED PRECEDING) - _size",
+        _length=f"sum(_size) OVER ({window(['_group'])})",
+    )
+    wanted = bands.where(_holds_one(probabilities.values())).select("_group", "_value", "_offset", "_length").collect()
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for column, values in _column_values(batches):
+            leading = _leading(values)
+            for _, band, offset, length in (row for row in wanted if row[0] == column):
+                inside = np.isnan(leading) if math.isnan(band) else leading == band
+                yield _counted(column, values[inside], _outer=offset, _outer_length=length)
+
+    picked = materialize(table.mapInArrow(pick, f"{counts}, _outer long, _outer_length long"))
+    return _long_quantiles(picked, probabilities, few=True).withColumnRenamed("_group", name)
+
+
+def _column_values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each column's position and non-null values, for a bounded number of rows at a time."""
+    batches = iter(batches)
+    for first in batches:
+        held, rows = [first], len(first)
+        while rows * first.num_columns < _VALUES_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            rows += len(batch)
+        for position, column in enumerate(pa.Table.from_batches(held).columns):
+            yield position, column.drop_null().to_numpy()
+
+
+def _leading(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(values), np.nan, (values.view(np.int64) & _LEADING_BITS).view(float))
+
+
+def _counted(column: int, values: np.ndarray, **constants: int) -> pa.RecordBatch:
+    distinct, counts = np.unique(values, return_counts=True)
+    counted = {"_group": np.full(len(counts), column, np.int32), "_value": distinct, "_count": counts}
+    return pa.record_batch(counted | {name: np.full(len(counts), value) for name, value in constants.items()})
+
+
+def _long_quantiles(values: DataFrame, probabilities: Mapping[str, float], few: bool) -> DataFrame:
+    """Quantiles from those stretches of each ``_group`` that hold them.
+
+    A stretch lies ``_outer`` values into a group of ``_outer_length``, which is null if it is the whole group.
+    """
     candidates = _wanted_bands(values, probabilities.values(), few)
     counted = aggregate(candidates, ["_group", "_offset", "_length", "_value"], _count="sum(_count)")
     in_band = f"OVER ({window(['_group', '_offset'], ['_value'])} ROWS UNBOUNDED PRECEDING)"
     ranked = derive(counted, _up_to=f"_offset + sum(_count) {in_band}")
-    found = aggregate(ranked, ["_group"], **{name: _interpolated(p) for name, p in probabilities.items()})
-    return found.selectExpr(*(f"_group.c{i} AS {quote(key)}" for i, key in enumerate(keys)), *map(quote, probabilities))
+    return aggregate(ranked, ["_group"], **{name: _interpolated(p) for name, p in probabilities.items()})
 
 
 def _wanted_bands(values: DataFrame, probabilities: Iterable[float], few: bool) -> DataFrame:
@@ -64,9 +130,8 @@ def _wanted_bands(values: DataFrame, probabilities: Iterable[float], few: bool)
 
     A band lies ``_offset`` values into a group of ``_length``.
     """
-    holds_one = " OR ".join(f"({at} > _offset - 1 AND {at} < _offset + _size)" for at in map(_position, probabilities))
     on = ["_group", "_outer", "_band"]
-    values = derive(values, _outer="0L", _outer_length="bigint(NULL)", _band=_FIRST_BAND)
+    values = derive(values, _band=_FIRST_BAND)
     while True:
         bands = aggregate(
             values, on, _size="sum(_count)", _low="min(_value)", _high="max(_value)", _length="max(_outer_length)"
@@ -76,7 +141,7 @@ def _wanted_bands(values: DataFrame, probabilities: Iterable[float], few: bool)
             _offset=f"_outer + sum(_size) OVER ({window(on[:2], on[2:])} ROWS UNBOUNDED PRECEDING) - _size",
             _length=f"coalesce(_length, sum(_size) OVER ({window(on[:2])}))",
         )
-        wanted = materialize(bands.where(holds_one))
+        wanted = materialize(bands.where(_holds_one(probabilities)))
         count, fullest = aggregate(wanted, bands="count(*)", fullest="max(_size) FILTER (WHERE _low < _high)").first()
         values = values.join(F.broadcast(wanted), on) if few else join_lookup(values, wanted, on, max_rows=count)
         if (fullest or 0) <= PIECE_ROWS.of(values.sparkSession):
@@ -124,6 +189,10 @@ def _position(probability: float) -> str:
     return f"({literal(float(probability))} * (_length - 1))"
 
 
+def _holds_one(probabilities: Iterable[float]) -> str:
+    return " OR ".join(f"({at} > _offset - 1 AND {at} < _offset + _size)" for at in map(_position, probabilities))
+
+
 def _interpolated(probability: float, over: str = "") -> str:
     """A quantile from rows that know how many values lie ``_up_to`` and including their own."""
     position = _position(probability)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql import literal, quote
 from fitloom.operators.arrays import vector_of
 from fitloom.operators.columns import aggregate, derive, project, stack
-from fitloom.operators.quantiles import QUARTILES, add_quantiles, quantiles
+from fitloom.operators.quantiles import QUARTILES, add_quantiles, column_quantiles, quantiles
 from fitloom.operators.series import Series, add_positions
 from fitloom.operators.splits import IS_TRAIN, expanding_folds, folds_by_position
 from fitloom.runtime import materialize, spread_by
@@ -44,8 +44,11 @@ def fit_robust(
 
     ``short`` promises that every group fits in memory.
     """
-    values = train.selectExpr(*map(quote, keys), f"posexplode({vector_of(features)}) AS (_feature, value)")
-    quartiles = quantiles(values, "value", QUARTILES, [*keys, "_feature"], short=short, few=not keys)
+    if keys or short:
+        values = train.selectExpr(*map(quote, keys), f"posexplode({vector_of(features)}) AS (_feature, value)")
+        quartiles = quantiles(values, "value", QUARTILES, [*keys, "_feature"], short=short)
+    else:
+        quartiles = column_quantiles(train, features, QUARTILES, "_feature")
     return project(quartiles, *keys, feature=f"{literal(features)}[_feature]", **_FROM_QUARTILES)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.functions.sql import literal, window
 from fitloom.functions.text import is_bad_number, parse_number
 from fitloom.operators.columns import aggregate, derive, derive_each, project, stack
 from fitloom.operators.ranking import newest_rows
@@ -27,12 +28,28 @@ def _dated(releases: DataFrame, columns: Sequence[str]) -> DataFrame:
     return project(releases.where("acct_year IS NOT NULL"), *ECONOMY_YEAR, *_VERSION, *columns)
 
 
-def current_accounts(releases: DataFrame, measures: Sequence[str] = MEASURES, per: Sequence[str] = ()) -> DataFrame:
-    """The newest version of each economy's year, in each group of ``per``, with its measures as numbers."""
-    newest = newest_rows(_dated(releases, [*measures, *per]), [*per, *ECONOMY_YEAR], _VERSION)
+def current_accounts(releases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The newest version of each economy's year, with its measures as numbers."""
+    newest = newest_rows(_dated(releases, measures), ECONOMY_YEAR, _VERSION)
     return derive_each(newest, measures, parse_number)
 
 
+def accounts_by_vintage(releases: DataFrame, vintages: Sequence[int], measures: Sequence[str] = MEASURES) -> DataFrame:
+    """For each ``vintage``, the ``current_accounts`` of the releases of that calendar year or earlier.
+
+    A version is current from its release until that of a newer one. So it is ranked and parsed once,
+    and only then copied to the vintages in between.
+    """
+    calendar = f"cast({literal(vintages)} AS array<int>)"
+    dated = derive(releases, _since=f"array_min(filter({calendar}, vintage -> vintage >= year(released_at)))")
+    known = _dated(dated.where("_since IS NOT NULL"), [*measures, "_since"])
+    versions = derive_each(newest_rows(known, [*ECONOMY_YEAR, "_since"], _VERSION), measures, parse_number)
+    newer = f"{window(ECONOMY_YEAR, [*_VERSION, '_since'])} DESC ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
+    lasting = f"filter({calendar}, vintage -> vintage >= _since AND coalesce(vintage < _until, true))"
+    current = derive(derive(versions, _until=f"min(_since) OVER ({newer})"), vintage=f"explode({lasting})")
+    return current.drop("_since", "_until")
+
+
 def read_current_accounts(spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The ``current_accounts`` of an input folder."""
     return current_accounts(read_table(spark, folder, YEARLY_ACCOUNTS), measures)

@@ -6,7 +6,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.sql import literal
 from fitloom.models.linear import model_table
 from fitloom.operators.columns import derive, fill_missing, project
 from fitloom.operators.metrics import add_residuals, regression_metrics
@@ -19,7 +18,7 @@ from fitloom.plans.accounts.features import (
     growth_candidates,
 )
 from fitloom.plans.accounts.growth import apply_lasso, fit_lasso
-from fitloom.plans.accounts.releases import ECONOMY_YEAR, current_accounts
+from fitloom.plans.accounts.releases import ECONOMY_YEAR, accounts_by_vintage
 from fitloom.runtime import concurrently, materialize
 from fitloom.sources.output import Output
 from fitloom.sources.schemas import YEARLY_ACCOUNTS
@@ -62,7 +61,6 @@ def growth_realtime_backtest(spark: SparkSession, folder: str, output: str | Non
 
 def _known_features(releases: DataFrame, vintages: list[int]) -> DataFrame:
     """Every year's features and label in each vintage, from the releases of that year or earlier."""
-    later = f"filter(cast({literal(vintages)} AS array<int>), vintage -> vintage >= year(released_at))"
-    known = current_accounts(derive(releases, vintage=f"explode({later})"), GROWTH_INPUTS, per=["vintage"])
+    known = accounts_by_vintage(releases, vintages, GROWTH_INPUTS)
     candidates = fill_missing(growth_candidates(known, _KNOWN_HISTORIES), LASSO_FEATURES)
     return project(candidates, *ECONOMY_YEAR, *LASSO_FEATURES, TARGET, "is_latest", "vintage")

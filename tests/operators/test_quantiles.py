@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fitloom.operators.quantiles import QUARTILES, add_quantiles, approx_quantiles, quantiles
+from fitloom.operators.columns import derive, stack
+from fitloom.operators.quantiles import QUARTILES, add_quantiles, approx_quantiles, column_quantiles, quantiles
 from tests.support.compare import frame
-from tests.support.spark import from_pandas
+from tests.support.spark import from_pandas, settings
 
 WANTED = {"least": 0.0, "tenth": 0.1, **QUARTILES, "greatest": 1.0}
 
@@ -30,6 +31,20 @@ def test_quantiles_are_exact(spark, values, either_size):
     np.testing.assert_allclose(found[list(WANTED)], expected(values), rtol=1e-14)
 
 
+def test_whole_columns_get_the_quantiles_of_their_stacked_values(spark, values, as_if_large, monkeypatch):
+    monkeypatch.setattr("fitloom.operators.quantiles._VALUES_AT_ONCE", 1000)
+    wide = pd.DataFrame({f"x.{key}": own.x.reset_index(drop=True) for key, own in values.groupby("key")})
+    unbounded = "CASE WHEN `x.0` > 1 THEN double('nan') WHEN abs(`x.0`) > 0.9 THEN `x.0` * double('inf') ELSE `x.0` END"
+    df = derive(from_pandas(spark, wide), **{"x.7": unbounded}).coalesce(2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        found = frame(column_quantiles(df, df.columns, WANTED, "key"), "key")
+    assert found.key.tolist() == [0, 1, 2, 3, 4, 5, 7]
+    np.testing.assert_allclose(found[list(WANTED)][:-1], expected(values), rtol=1e-14)
+    stacked = frame(quantiles(stack(df, [], df.columns, "key", "x"), "x", WANTED, ["key"], few=True), "key")
+    np.testing.assert_array_equal(found[list(WANTED)], stacked[list(WANTED)])
+    assert column_quantiles(df.limit(0), df.columns, WANTED, "key").collect() == []
+
+
 @pytest.mark.parametrize("short", [True, False])
 def test_a_weight_counts_like_repeated_rows(spark, values, short, as_if_large):
     found = frame(quantiles(from_pandas(spark, values), "x", WANTED, ["key"], weight="times", short=short), "key")
