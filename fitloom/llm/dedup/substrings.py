@@ -7,21 +7,26 @@ matching statistics give the maximal repeated spans.
 Automata are broadcast, those of the most popular passages first, for as many reference words as
 ``BROADCAST_WORDS`` allows; their passages are streamed where they lie. The passages of any further
 shards are shuffled to where their automaton is built. Both ways give the same spans.
+
+A value is copied several times on its way from tasks into a broadcast. So the automata are stored,
+fetched and broadcast one small parcel at a time, and released as soon as the spans are known.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import accumulate, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.common.batches import add_per_row, map_rows
-from fitloom.llm.common.scratch import scratch_tables
+from fitloom.llm.common.scratch import Store, scratch_tables
 from fitloom.llm.common.texts import attach, broadcast_if_small, distinct_texts
 from fitloom.llm.common.words import word_hashes
 from fitloom.llm.dedup.passage_routing import route_passages
@@ -32,6 +37,8 @@ from fitloom.runtime import Limit, materialize, spread_by
 # The reference words that a shard holds on average, and that all broadcast shards hold at most.
 SHARD_WORDS = Limit("spark.fitloom.llm.shardWords", 20_000)
 BROADCAST_WORDS = Limit("spark.fitloom.llm.broadcastWords", 1_000_000)
+# The automata of about this many reference words are fetched and broadcast together.
+_PARCEL_WORDS = 100_000
 
 _SPANS = "node long, start int, stop int"
 
@@ -59,35 +66,49 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("A window needs at least one word.")
     with scratch_tables(docs.sparkSession) as store:
         texts = store(distinct_texts(docs.select("text"), copies="count(*)"))
-        spans = _match(route_passages(texts, window, store), window)
-        by_text = aggregate(spans, ["node"], removed_spans="sort_array(collect_list(struct(start, stop)))")
-        by_text = materialize(by_text.join(texts.select("node", "key"), "node"))
+        dealt = _deal_shards(route_passages(texts, window, store))
+        with _broadcast_automata(dealt, store) as automata:
+            spans = _match(dealt, automata, window)
+            by_text = aggregate(spans, ["node"], removed_spans="sort_array(collect_list(struct(start, stop)))")
+            by_text = materialize(by_text.join(texts.select("node", "key"), "node"))
     marked = attach(docs, broadcast_if_small(by_text, "64 + 32 * size(removed_spans)"), removed_spans="array()")
     ddl = "removed_spans array<struct<start: int, stop: int>>, n_words long, n_removed long, kept_text string"
     return add_per_row(marked, ["binary(text)", "removed_spans.start", "removed_spans.stop"], ddl, _cut_out)
 
 
-def _match(passages: DataFrame, window: int) -> DataFrame:
-    """The repeated spans of all passages."""
-    spark = passages.sparkSession
-    dealt = _deal_shards(passages)
-    n_broadcast = _shards_to_broadcast(dealt)
+def _in_order(passages: DataFrame, lane: str) -> DataFrame:
+    laned = spread_by(derive(passages, lane=lane).select(*_Passage._fields), ["shard", "lane"])
+    return laned.sortWithinPartitions("shard", "lane", F.desc("is_reference"))
+
 
-    def in_order(rows: DataFrame, lane: str) -> DataFrame:
-        laned = spread_by(derive(rows, lane=lane).select(*_Passage._fields), ["shard", "lane"])
-        return laned.sortWithinPartitions("shard", "lane", F.desc("is_reference"))
+@contextmanager
+def _broadcast_automata(dealt: DataFrame, store: Store) -> Iterator[dict[int, Broadcast]]:
+    """For each of the first shards, the broadcast that holds its automaton until the block ends."""
 
     def build(rows: Iterator[tuple]) -> Iterator[tuple[int, bytes]]:
         for shard, references in groupby(map(_Passage._make, rows), attrgetter("shard")):
             yield shard, _automaton_of(references)
 
-    near, far = dealt.where(f"shard < {n_broadcast}"), dealt.where(f"shard >= {n_broadcast}")
-    built = map_rows(in_order(near.where("is_reference"), "0"), build, "shard long, automaton binary")
-    automata = spark.sparkContext.broadcast(dict(built.collect()))
+    parcels, automata = _parcels_to_broadcast(dealt), {}
+    references = dealt.where(f"is_reference AND shard <= {max(map(max, parcels), default=-1)}")
+    built = store(map_rows(_in_order(references, "0"), build, "shard long, automaton binary"))
+    with ExitStack() as sent:
+        for shards in parcels:
+            own = built.where(f"shard BETWEEN {shards[0]} AND {shards[-1]}")
+            parcel = dealt.sparkSession.sparkContext.broadcast(dict(own.collect()))
+            sent.callback(parcel.destroy)
+            automata |= dict.fromkeys(shards, parcel)
+        yield automata
+
+
+def _match(dealt: DataFrame, automata: dict[int, Broadcast], window: int) -> DataFrame:
+    """The repeated spans of all passages."""
+    last = max(automata, default=-1)
+    near, far = dealt.where(f"shard <= {last}"), dealt.where(f"shard > {last}")
 
     def stream(rows: Iterator[tuple]) -> Iterator[tuple]:
         for passage in map(_Passage._make, rows):
-            yield from _repeated_spans(automata.value[passage.shard], passage, window)
+            yield from _repeated_spans(automata[passage.shard].value[passage.shard], passage, window)
 
     def build_and_stream(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (_, _, is_reference), group in groupby(map(_Passage._make, rows), lambda passage: passage[:3]):
@@ -99,7 +120,7 @@ def _match(passages: DataFrame, window: int) -> DataFrame:
 
     own_lanes = "explode(if(is_reference, sequence(0, lanes - 1), array(pmod(hash(node, start), lanes))))"
     streamed = map_rows(derive(near, lane="0").select(*_Passage._fields), stream, _SPANS)
-    return streamed.union(map_rows(in_order(far, own_lanes), build_and_stream, _SPANS))
+    return streamed.union(map_rows(_in_order(far, own_lanes), build_and_stream, _SPANS))
 
 
 def _deal_shards(passages: DataFrame) -> DataFrame:
@@ -111,13 +132,14 @@ def _deal_shards(passages: DataFrame) -> DataFrame:
     return derive(sized, shard=shard, text="binary(text)")
 
 
-def _shards_to_broadcast(dealt: DataFrame) -> int:
-    """How many of the first shards fit the limit together, by their counted sizes."""
+def _parcels_to_broadcast(dealt: DataFrame) -> list[list[int]]:
+    """The first shards that fit the limit together, in order and cut into parcels by their counted sizes."""
     most, each = BROADCAST_WORDS.of(dealt.sparkSession), SHARD_WORDS.of(dealt.sparkSession)
     considered = most // each + 2
     sizes = sorted(dealt.where(f"is_reference AND shard < {considered}").groupBy("shard").sum("n_words").collect())
-    filled = accumulate(words for _, words in sizes)
-    return next((shard for (shard, _), words in zip(sizes, filled) if words > most), considered)
+    filled = dict(zip((shard for shard, _ in sizes), accumulate(words for _, words in sizes)))
+    fitting = (shard for shard, words in filled.items() if words <= most)
+    return [list(shards) for _, shards in groupby(fitting, lambda shard: filled[shard] // _PARCEL_WORDS)]
 
 
 def _automaton_of(references: Iterable[_Passage]) -> bytes:
