csv_inferred_load: get types and report from one scan

Symptom: Each table was read once more after it was stored, only to count its gaps and find each column's range and mean.
Evidence: 2.43 million input rows made 12,143,208 rows read, in 28 scans with 16 exchanges, although the scan that infers the types had already parsed every number.
Fix: profile_cells gathers a column's type and its figures as loaded in one aggregate, and infer_types and the report share it; the stored tables and the report are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 647 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.31 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7687 -> 2632 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.14 -> 31.79 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1518 -> 588 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.31 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,10 +8,8 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.sql import quote
-from fitloom.operators.columns import aggregate
 from fitloom.runtime import concurrently, parameter_table
-from fitloom.sources.csv_files import infer_types, read_cells
+from fitloom.sources.csv_files import infer_types, profile_cells, read_cells
 from fitloom.sources.output import Output
 from fitloom.sources.storage import Location
 
@@ -33,13 +31,12 @@ def load_untyped(tables: Mapping[str, DataFrame], out: Output) -> DataFrame:
 
 
 def _load(table: str, cells: DataFrame, out: Output) -> list[tuple]:
-    typed, kinds = infer_types(cells)
+    profiles = profile_cells(cells)
+    typed, kinds = infer_types(cells, profiles)
     if not kinds:
         return []
-
-    def summary(name: str, stored_type: str) -> str:
-        number = f"double({'NULL' if stored_type == 'string' else quote(name)})"
-        return f"struct(count(*), count(*) - count({quote(name)}), min({number}), max({number}), avg({number}))"
-
-    found = aggregate(out.table(table, typed), **{name: summary(name, kind) for name, kind in typed.dtypes}).first()
-    return [(table, position, name, kind, *found[position]) for position, (name, kind) in enumerate(kinds.items())]
+    out.table(table, typed)
+    return [
+        (table, position, name, kinds[name], column.total_rows, column.null_rows, *column.min_max_mean)
+        for position, (name, column) in enumerate(profiles.items())
+    ]

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fitloom.functions.sql import literal, quote
 from fitloom.functions.text import CELL_TYPES, cell_type, decimal_number, is_missing, whole_number
-from fitloom.operators.columns import aggregate, project
+from fitloom.operators.columns import aggregate, derive, project
 from fitloom.sources.schemas import SchemaError
 
 # CSV as spreadsheets write it: quotes are doubled rather than escaped, and white space is data.
@@ -25,6 +26,7 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _WHOLE_TYPES = ("bigint", "decimal(38, 0)")
+_EMPTY, _INTEGER, _DOUBLE = map(CELL_TYPES.index, ("empty", "integer", "double"))
 
 
 def dedupe_names(names: Iterable[str]) -> list[str]:
@@ -71,30 +73,66 @@ def _inspect_files(spark: SparkSession, path: str, header: list[str | None]) ->
     return bool(has_breaks)
 
 
-def infer_types(cells: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """Give each text column the most specific of the ``CELL_TYPES`` that all its cells have, and name those.
+class ColumnProfile(NamedTuple):
+    """A column of text as it loads. The defaults are those of a column without rows."""
 
-    Missing cells become null and no other is lost: integers beyond 64 bits become decimals, and a
-    column with a number too large even for its type stays text.
+    inferred_type: str = "empty"
+    stored_type: str = "string"
+    total_rows: int = 0
+    null_rows: int = 0
+    min_max_mean: Sequence[float | None] = (None, None, None)
+
+
+def profile_cells(cells: DataFrame) -> dict[str, ColumnProfile]:
+    """Per column, in one scan: the most specific of the ``CELL_TYPES`` that all its cells have, and its figures.
+
+    It is stored in a type that loses no cell: integers beyond 64 bits become decimals, and a column
+    with a number too large even for its type stays text. Text has no range and no mean.
     """
+    if not cells.columns:
+        return {}
+    stacked = cells.selectExpr(f"posexplode(array({', '.join(map(quote, cells.columns))})) AS (position, cell)")
+    judged = derive(stacked, kind=cell_type("cell"))
+    parsed = derive(judged, number=f"if(kind IN ({_INTEGER}, {_DOUBLE}), {decimal_number('cell')}, NULL)")
+
+    def holds_all(whole_type: str) -> str:
+        fits = f"if(kind = {_INTEGER}, {whole_number('cell', whole_type)} IS NOT NULL, true)"
+        return f"max(kind) = {_INTEGER} AND bool_and({fits})"
+
+    lossless = {whole_type: holds_all(whole_type) for whole_type in _WHOLE_TYPES}
+    lossless["double"] = f"max(kind) = {_DOUBLE} AND bool_and(kind = {_EMPTY} OR number IS NOT NULL)"
+    choices = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in lossless.items())
+    columns = aggregate(
+        parsed,
+        ["position"],
+        inferred_type=f"{literal(CELL_TYPES)}[max(kind)]",
+        stored_type=f"CASE {choices} ELSE 'string' END",
+        total_rows="count(*)",
+        null_rows=f"count_if(kind = {_EMPTY})",
+        min_max_mean="array(min(number), max(number), avg(number))",
+    )
+    # Adding 0 takes the sign off a zero, as whole types do.
+    as_stored = "CASE stored_type WHEN 'string' THEN NULL WHEN 'double' THEN figure ELSE figure + 0 END"
+    columns = derive(columns, min_max_mean=f"transform(min_max_mean, figure -> {as_stored})")
+    found = {position: ColumnProfile(*profile) for position, *profile in columns.collect()}
+    return {name: found.get(position, ColumnProfile()) for position, name in enumerate(cells.columns)}
 
-    def conversions(cell: str) -> dict[str, list[str]]:
-        return {"integer": [whole_number(cell, kind) for kind in _WHOLE_TYPES], "double": [decimal_number(cell)]}
 
+def infer_types(
+    cells: DataFrame, profiles: Mapping[str, ColumnProfile] | None = None
+) -> tuple[DataFrame, dict[str, str]]:
+    """Give each text column the type that ``profile_cells`` finds, and tell which of the ``CELL_TYPES`` it has.
+
+    Missing cells become null and no other is lost. Known ``profiles`` of the cells save a scan.
+    """
     if not cells.columns:
         return cells, {}
-    stacked = cells.selectExpr(f"posexplode(array({', '.join(map(quote, cells.columns))})) AS (position, cell)")
-    filled = project(stacked, "position", "cell", kind=cell_type("cell")).where("kind > 0")
-    lossless = {
-        kind: f"array({', '.join(f'bool_and({value} IS NOT NULL)' for value in values)})"
-        for kind, values in conversions("cell").items()
-    }
-    found = {row.position: row for row in aggregate(filled, ["position"], kind="max(kind)", **lossless).collect()}
-
-    columns, kinds = {}, {}
-    for position, name in enumerate(cells.columns):
-        cell = quote(name)
-        kinds[name] = kind = CELL_TYPES[found[position].kind if position in found else 0]
-        fitting = (value for i, value in enumerate(conversions(cell).get(kind, ())) if found[position][kind][i])
-        columns[name] = next(fitting, f"if({is_missing(cell)}, NULL, {cell})")
-    return project(cells, **columns), kinds
+    profiles = profiles or profile_cells(cells)
+    typed = project(cells, **{name: _converted(quote(name), column) for name, column in profiles.items()})
+    return typed, {name: column.inferred_type for name, column in profiles.items()}
+
+
+def _converted(cell: str, column: ColumnProfile) -> str:
+    if column.stored_type == "string":
+        return f"if({is_missing(cell)}, NULL, {cell})"
+    return decimal_number(cell) if column.stored_type == "double" else whole_number(cell, column.stored_type)

@@ -1,6 +1,7 @@
 """Loads that refuse bad cells, and loads without a schema, on made-up files."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from fitloom.catalog import JOBS
 from fitloom.sources.schemas import ACCOUNT_FILES, ACCOUNT_HEADERS, BadCellError
@@ -70,3 +71,65 @@ def test_types_are_inferred_over_all_files_and_lose_nothing(spark, tmp_path):
         (1, None, None, " M", None),
         (None, 2.5, None, None, 1),
     }
+
+
+def test_the_report_needs_no_scan_of_the_stored_table(spark, tmp_path, monkeypatch):
+    read, rows_read = DataFrameReader.parquet, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting_read(reader, *paths):
+        df = read(reader, *paths)
+        return df.mapInArrow(counted, df.schema)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    (tmp_path / "things.csv").write_text("id\n1\n2\n")
+    report = JOBS["csv_inferred_load"](spark, str(tmp_path)).collect()
+    assert report == [("things", 0, "id", "integer", 2, 0, 1.0, 2.0, 1.5)]
+    assert rows_read.value == 0
+
+
+def test_the_report_counts_repeated_and_null_rows_and_follows_a_rerun(spark, tmp_path):
+    def load(records: str) -> list[tuple]:
+        (tmp_path / "things.csv").write_text(f"total,columns,a.`b\n{records}")
+        report = JOBS["csv_inferred_load"](spark, str(tmp_path), str(tmp_path / "out")).sort("position").collect()
+        assert spark.read.parquet(str(tmp_path / "out" / "things")).count() == report[0].total_rows
+        return [row[3:] for row in report]
+
+    (tmp_path / "nothing.csv").write_text("")
+    assert load('1,"two\nlines",\n1,"two\nlines",\n,,\n4,NA,\n') == [
+        ("integer", 4, 1, 1.0, 4.0, 2.0),
+        ("string", 4, 2, None, None, None),
+        ("empty", 4, 4, None, None, None),
+    ]
+    assert load("") == [("empty", 0, 0, None, None, None)] * 3
+
+
+# Made-up cells at the edges of each type: the texts, the inferred and the stored type, and the stored values.
+EDGES = {
+    "ids": ([str(2**63 - 1), str(-(2**63)), "007"], "integer", "bigint", [2**63 - 1, -(2**63), 7]),
+    "wide": ([str(2**63), "1", "NA"], "integer", "decimal(38,0)", [2**63, 1, None]),
+    "too_wide": ([str(10**38), "1", "NA"], "integer", "string", [str(10**38), "1", None]),
+    "too_large": (["1.0e999", "1.5", " "], "double", "string", ["1.0e999", "1.5", None]),
+    "whole_zero": (["-0", "3", "nan"], "integer", "bigint", [0, 3, None]),
+    "signed_zero": (["-0", "3.", "NaN"], "double", "double", [-0.0, 3.0, None]),
+    "padded_whole": (["\u00a01\u2003", "+2", ""], "integer", "bigint", [1, 2, None]),
+    "padded": (["1.5\u00a0", ".5", "2.5E-1"], "double", "double", [1.5, 0.5, 0.25]),
+    "almost": (["12.5f", "1", "N/A"], "string", "string", ["12.5f", "1", None]),
+}
+
+
+def test_the_report_tells_what_the_stored_table_holds(spark, tmp_path):
+    lines = [EDGES, *zip(*(texts for texts, *_ in EDGES.values()))]
+    (tmp_path / "things.csv").write_text("\n".join(map(",".join, lines)), encoding="utf-8")
+    report = JOBS["csv_inferred_load"](spark, str(tmp_path), str(tmp_path / "out")).sort("position").collect()
+    stored = spark.read.parquet(str(tmp_path / "out" / "things"))
+    types, columns = dict(stored.dtypes), stored.toArrow().to_pydict()
+    for row, (name, (_, kind, stored_type, values)) in zip(report, EDGES.items(), strict=True):
+        assert (types[name], columns[name]) == (stored_type, values)
+        numbers = [float(value) for value in values if value is not None and stored_type != "string"]
+        figures = (min(numbers), max(numbers), sum(numbers) / len(numbers)) if numbers else (None, None, None)
+        assert repr(row[2:]) == repr((name, kind, 3, values.count(None), *figures))
