csv_inferred_load: cast plain numbers directly

Symptom: Every cell was matched and parsed as each candidate type while types were inferred, and extracted by a regular expression again when it was written.
Evidence: On 1.6 million student rows the inference stage took 119 and the typed write 72 of the job's 237 CPU seconds.
Fix: One match recognises an unpadded number that is too short to overflow, and a column with only such numbers and gaps is written with a bare cast; padded, very long and other cells keep the general parsers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 647 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.31 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7687 -> 2632 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.14 -> 31.79 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1518 -> 588 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.31 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,6 +27,8 @@ EXACT_TIMES = {
 }
 _WHOLE_TYPES = ("bigint", "decimal(38, 0)")
 _EMPTY, _INTEGER, _DOUBLE = map(CELL_TYPES.index, ("empty", "integer", "double"))
+# A number without padding, and too short to overflow a bigint or a double, so that a bare cast reads it.
+_PLAIN_NUMBER = r"\A[+-]?+[0-9]{1,18}+(?:\.[0-9]*+(?:[eE][+-]?+[0-9]{1,2}+)?+)?+\z"
 
 
 def dedupe_names(names: Iterable[str]) -> list[str]:
@@ -81,6 +83,9 @@ class ColumnProfile(NamedTuple):
     total_rows: int = 0
     null_rows: int = 0
     min_max_mean: Sequence[float | None] = (None, None, None)
+    # Whether all cells but the missing ones are plain numbers, and whether any missing one is not null already.
+    all_plain: bool = True
+    has_marks: bool = False
 
 
 def profile_cells(cells: DataFrame) -> dict[str, ColumnProfile]:
@@ -92,24 +97,25 @@ def profile_cells(cells: DataFrame) -> dict[str, ColumnProfile]:
     if not cells.columns:
         return {}
     stacked = cells.selectExpr(f"posexplode(array({', '.join(map(quote, cells.columns))})) AS (position, cell)")
-    judged = derive(stacked, kind=cell_type("cell"))
-    parsed = derive(judged, number=f"if(kind IN ({_INTEGER}, {_DOUBLE}), {decimal_number('cell')}, NULL)")
-
-    def holds_all(whole_type: str) -> str:
-        fits = f"if(kind = {_INTEGER}, {whole_number('cell', whole_type)} IS NOT NULL, true)"
-        return f"max(kind) = {_INTEGER} AND bool_and({fits})"
-
-    lossless = {whole_type: holds_all(whole_type) for whole_type in _WHOLE_TYPES}
-    lossless["double"] = f"max(kind) = {_DOUBLE} AND bool_and(kind = {_EMPTY} OR number IS NOT NULL)"
-    choices = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in lossless.items())
+    matched = derive(stacked, plain=f"cell RLIKE {literal(_PLAIN_NUMBER)}")
+    judged = derive(matched, kind=f"if(plain, if(contains(cell, '.'), {_DOUBLE}, {_INTEGER}), {cell_type('cell')})")
+    other_number = f"if(kind IN ({_INTEGER}, {_DOUBLE}), {decimal_number('cell')}, NULL)"
+    parsed = derive(judged, number=f"if(plain, double(cell), {other_number})")
+    fitting = " ".join(f"WHEN {whole_number('cell', name)} IS NOT NULL THEN {i}" for i, name in enumerate(_WHOLE_TYPES))
+    width = f"CASE WHEN plain OR kind != {_INTEGER} THEN 0 {fitting} ELSE {len(_WHOLE_TYPES)} END"
     columns = aggregate(
         parsed,
         ["position"],
         inferred_type=f"{literal(CELL_TYPES)}[max(kind)]",
-        stored_type=f"CASE {choices} ELSE 'string' END",
+        stored_type=f"""CASE max(kind)
+            WHEN {_INTEGER} THEN {literal([*_WHOLE_TYPES, "string"])}[max({width})]
+            WHEN {_DOUBLE} THEN if(bool_and(kind = {_EMPTY} OR number IS NOT NULL), 'double', 'string')
+            ELSE 'string' END""",
         total_rows="count(*)",
         null_rows=f"count_if(kind = {_EMPTY})",
         min_max_mean="array(min(number), max(number), avg(number))",
+        all_plain=f"bool_and(kind = {_EMPTY} OR plain)",
+        has_marks=f"bool_or(kind = {_EMPTY} AND cell IS NOT NULL)",
     )
     # Adding 0 takes the sign off a zero, as whole types do.
     as_stored = "CASE stored_type WHEN 'string' THEN NULL WHEN 'double' THEN figure ELSE figure + 0 END"
@@ -133,6 +139,7 @@ def infer_types(
 
 
 def _converted(cell: str, column: ColumnProfile) -> str:
-    if column.stored_type == "string":
-        return f"if({is_missing(cell)}, NULL, {cell})"
+    if column.all_plain or column.stored_type == "string":
+        present = f"if({is_missing(cell)}, NULL, {cell})" if column.has_marks else cell
+        return f"cast({present} AS {column.stored_type})"
     return decimal_number(cell) if column.stored_type == "double" else whole_number(cell, column.stored_type)

@@ -32,6 +32,16 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert df.collect() == [(1, None, 'a, "b"'), (None, 2.5, None), (3, None, "c")]
 
 
+def test_columns_of_plain_numbers_are_cast_without_being_parsed_again(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("whole,fraction,marked\n-7,1.0E-4,NA\n-7,1.0E-4,NA\n,,\n+08,2,3\n")
+    df, _ = infer_types(read_cells(spark, str(tmp_path / "in.csv")))
+    assert df.dtypes == [("whole", "bigint"), ("fraction", "double"), ("marked", "bigint")]
+    assert df.collect() == [(-7, 1e-4, None), (-7, 1e-4, None), (None, None, None), (8, 2.0, 3)]
+    plan = plan_of(df)
+    assert "regexp_extract" not in plan
+    assert plan.count("RLIKE") == 1
+
+
 def test_a_declared_csv_is_matched_by_name_or_header(spark, tmp_path):
     text = '\ufeffNote,PRICE,Note,Size,ID\nx,1.5,"two\nlines",2.0,9007199254740993\ny,NA,,,1\n'
     (tmp_path / "things.csv").write_text(text, encoding="utf-8")
