@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.numbers import finite
-from fitloom.functions.sql import literal
+from fitloom.functions.sql import literal, quote_all
 from fitloom.operators.columns import aggregate, derive, list_columns, null_non_finite, project, stack
 from fitloom.operators.joins import common_keys, group_means, join_lookup
 from fitloom.operators.ranking import number_rows
@@ -118,8 +118,12 @@ def teacher_school_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_answers_long(spark: SparkSession, folder: str) -> DataFrame:
     """One row per student and answered item; a questionnaire that was sent twice counts once."""
-    students = project(read_table(spark, folder, STUDENTS), "idstud", *SCHOOL, *ITEMS).distinct()
-    return stack(students, ["idstud", *SCHOOL], ITEMS, "item", "answer").where("answer IS NOT NULL")
+    students = project(read_table(spark, folder, STUDENTS), "idstud", *SCHOOL, *ITEMS)
+    ids, item_types = ["idstud", *SCHOOL], ", ".join(f"{name} {STUDENTS.columns[name]}" for name in ITEMS)
+    # In a shuffled row a rating takes eight bytes as a column of its own, but only two in a line of text.
+    lines = project(students, *ids, answers=f"to_csv(struct({quote_all(ITEMS)}))").distinct()
+    unique = derive(lines, answers=f"from_csv(answers, {literal(item_types)})").select(*ids, "answers.*")
+    return stack(unique, ids, ITEMS, "item", "answer").where("answer IS NOT NULL")
 
 
 def students_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
