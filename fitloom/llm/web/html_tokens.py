page_texts: do less work for each HTML tag

Symptom: Extracting the main text spent nearly all of its CPU in Python.
Evidence: Python took 435 of 492 CPU seconds per input GB, and a profile pointed to tokenize, which built new tuples and sets for every tag and took apart every attribute list, even that of a bare link.
Fix: Tags of a kind share one token, open elements are updated in place, and attributes are parsed only where they can change an element's zone; the tokens are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 166 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 969 -> 696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 129 -> 112 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 from html import unescape
+from itertools import product
 from typing import NamedTuple
 
 # Kinds of HTML elements.
@@ -24,6 +27,9 @@ CONTROLS = frozenset("button label select svg".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNRENDERED = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _KNOWN = INLINE | PROSE | _LAYOUT | _FURNITURE
+_BLOCKS = _KNOWN - INLINE - {"br"}
+# Elements that a slash at the end of their start tag does not close.
+_SLASH_IGNORED = _KNOWN - {"svg"}
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 
@@ -38,11 +44,13 @@ _ARTICLE_HINTS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
-      | <(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
+      | <(/?)([a-z][^\s/>]*+)((?:[^=>]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | <(?:[!?]|/[^a-z])[^>]*+(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Only these attributes tell what an element is for; a tag without them need not be taken apart.
+_TELLING_NAME = re.compile("class|id|role|hidden|style")
 # Names such as has-sidebar describe the page's layout and not the element.
 _HINT_WORD = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S*|([a-z]+)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -63,7 +71,16 @@ class Token(NamedTuple):
     marked: str
 
 
-class _Element(NamedTuple):
+# A tag has no text of its own, so one token serves all tags of a kind.
+_TAGS = {
+    (slash, name, zone, marked): Token(slash + name, zone, "", marked)
+    for slash, name in product(("", "/"), (*_KNOWN, "other"))
+    for zone, marked in product((OPEN, FURNITURE, INSET), ("", "article", "main"))
+}
+
+
+@dataclass(slots=True)
+class _Element:
     name: str
     zone: str
     in_article: bool
@@ -76,15 +93,16 @@ class _OpenElements:
 
     def __init__(self) -> None:
         self.stack = [_Element("", OPEN, False, "")]
-        self.counts = Counter()
+        self.counts = defaultdict(int)
 
     def open(self, name: str, attributes: str) -> _Element:
-        if name not in INLINE and name != "br" and name in _KNOWN:
+        if name in _BLOCKS:
             self._end_implied(name)
-        element = _classify(name, attributes, self.stack[-1])
-        if name == "p" and self.stack[-1].name not in ("", "html", "body"):
-            self.stack[-1] = self.stack[-1]._replace(has_paragraphs=True)
-        if name not in _VOID and not (attributes.endswith("/") and name not in _KNOWN - {"svg"}):
+        parent = self.stack[-1]
+        element = _classify(name, attributes, parent)
+        if name == "p" and parent.name not in ("", "html", "body"):
+            parent.has_paragraphs = True
+        if name not in _VOID and (name in _SLASH_IGNORED or not attributes.endswith("/")):
             self.stack.append(element)
             self.counts[name] += 1
         return element
@@ -105,22 +123,34 @@ class _OpenElements:
             self.close(block)
 
 
+def _read_attributes(attributes: str) -> tuple[Sequence[str], bool]:
+    """The words of an element's class, id and role, and whether it is hidden."""
+    attributes = attributes.lower()
+    if not _TELLING_NAME.search(attributes):
+        return (), False
+    values = dict(_ATTRIBUTE.findall(attributes))
+    hints = _HINT_WORD.findall(f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}")
+    return hints, "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
+
+
 def _classify(name: str, attributes: str, parent: _Element) -> _Element:
-    hints, hidden = set(), False
-    if attributes and name not in ("html", "body"):
-        values = dict(_ATTRIBUTE.findall(attributes.lower()))
-        hints = set(_HINT_WORD.findall(" ".join(values.get(key, "") for key in ("class", "id", "role"))))
-        hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    # Within furniture, attributes matter only on the main element.
+    is_telling = attributes and (parent.zone == OPEN or name == "main") and name not in ("html", "body")
+    hints, hidden = _read_attributes(attributes) if is_telling else ((), False)
     # Some sites wrap the whole page in a form or a misnamed element, which the main element overrules.
     if name == "main" and not hidden:
         return _Element(name, OPEN, True, name)
     if parent.zone != OPEN:
-        return _Element(name, *parent[1:])
-    is_page_header = (name == "header" or "header" in hints) and not (parent.in_article or hints & _ARTICLE_HINTS)
-    if name in _FURNITURE or hints & _FURNITURE_HINTS or hidden or is_page_header:
-        return _Element(name, INSET if parent.in_article or parent.has_paragraphs else FURNITURE, *parent[2:])
-    in_article = parent.in_article or name == "article" or bool(hints & _ARTICLE_HINTS)
-    return _Element(name, OPEN, in_article, name if name == "article" else parent.marked)
+        return _Element(name, parent.zone, parent.in_article, parent.marked, parent.has_paragraphs)
+    in_article, is_furniture = parent.in_article, hidden or name in _FURNITURE
+    if hints:
+        in_article = in_article or not _ARTICLE_HINTS.isdisjoint(hints)
+        is_furniture = is_furniture or not _FURNITURE_HINTS.isdisjoint(hints)
+    is_page_header = not in_article and (name == "header" or "header" in hints)
+    if is_furniture or is_page_header:
+        zone = INSET if parent.in_article or parent.has_paragraphs else FURNITURE
+        return _Element(name, zone, parent.in_article, parent.marked, parent.has_paragraphs)
+    return _Element(name, OPEN, in_article or name == "article", name if name == "article" else parent.marked)
 
 
 def tokenize(html: str) -> list[Token]:
@@ -128,17 +158,18 @@ def tokenize(html: str) -> list[Token]:
     tokens, elements, position = [], _OpenElements(), int(html.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"))
     while position < len(html):
         markup = _MARKUP.search(html, position)
-        if text := html[position : markup.start() if markup else len(html)]:
-            around = elements.stack[-1]
+        start, end = markup.span() if markup else (len(html), len(html))
+        if start > position:
+            text, around = html[position:start], elements.stack[-1]
             text = unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             tokens.append(Token(LINK_WORDS if elements.counts["a"] else WORDS, around.zone, text, around.marked))
         if not markup:
             break
-        position, (slash, name, attributes) = markup.end(), markup.groups("")
+        position, (slash, name, attributes) = end, markup.groups("")
         name = name.lower()
         if name in _UNRENDERED and not slash:
             position = _RAW_TEXT_END[name].search(html, position).end()
         elif name:
             element = elements.close(name) if slash else elements.open(name, attributes)
-            tokens.append(Token(slash + (name if name in _KNOWN else "other"), element.zone, "", element.marked))
+            tokens.append(_TAGS[slash, name if name in _KNOWN else "other", element.zone, element.marked])
     return tokens
