page_texts: stop redoing per-kind work for every token

Symptom: After tokenizing, counting and scoring still worked out for every token what depends only on its kind.
Evidence: Python took 354 of 404 CPU seconds per input GB, and a profile showed the page's markup being applied and the tag's name taken apart for each token, in both passes.
Fix: Tokens are tallied and weighted by kind with the markup applied once per kind, block ends come from one set of names, and only the blocks around the best run are rendered; the model and the texts are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 166 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 969 -> 696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 129 -> 112 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,12 +11,11 @@ twice: with that markup as a feature of its tokens, and without, for the pages t
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import accumulate, groupby
-from operator import itemgetter
+from itertools import compress, groupby, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +32,8 @@ _MARKED, _UNMARKED = "marked", "unmarked"
 _TAG_COST = 2.0
 # The prior share of a kind of token weighs as much as this many labelled ones.
 _PRIOR_TOKENS = 20
+# Start and end tags that a block of text runs through.
+_WITHIN_BLOCK = frozenset(slash + name for name in (*INLINE, *CONTROLS, "br") for slash in ("", "/"))
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,15 @@ class ContentModel:
         without such words, has an empty text. Broken markup never fails, and rows are independent.
         """
 
+        def weight_of(plain: Feature, is_marked: bool | None) -> float:
+            return self.weight(plain if is_marked is None else _with_markup(plain, is_marked))
+
         def extracted(htmls: pa.Array) -> tuple[list[str], list[int]]:
-            weight, texts = cache(self.weight), []
+            weight, texts = cache(weight_of), []
             for html in htmls.to_pylist():
                 tokens = tokenize(html or "")
-                scores = [times * weight(feature) for feature, times in _features(tokens, _labels(tokens))]
+                marks = _labels(tokens) or repeat(None)
+                scores = [times * weight(plain, mark) for (plain, times), mark in zip(_features(tokens), marks)]
                 texts.append(_render(tokens, best_run(scores)))
             return texts, list(map(len, texts))
 
@@ -75,13 +80,16 @@ def fit_content_model(pages: DataFrame) -> ContentModel:
     """
 
     def count(rows: Iterator[tuple[str | None]]) -> Iterator[tuple]:
-        inside, seen = Counter(), Counter()
+        labelled = defaultdict(int)
         for (html,) in rows:
             tokens = tokenize(html or "")
             for is_inside, (plain, times) in zip(_labels(tokens), _features(tokens)):
-                for feature in {plain, _with_markup(plain, is_inside)}:
-                    seen[feature] += times
-                    inside[feature] += times * is_inside
+                labelled[plain, is_inside] += times
+        inside, seen = Counter(), Counter()
+        for (plain, is_inside), times in labelled.items():
+            for feature in {plain, _with_markup(plain, is_inside)}:
+                seen[feature] += times
+                inside[feature] += times * is_inside
         yield from ((*feature, inside[feature], times) for feature, times in seen.items())
 
     candidates = pages.select("html").where("html RLIKE '<(?i:article|main)'")
@@ -109,10 +117,12 @@ def _labels(tokens: list[Token]) -> list[bool]:
     """
     headlines = [place for place, token in enumerate(tokens) if token.name == "h1" and token.zone == OPEN]
     for marker in ("article", "main"):
-        held = [token.marked == marker and token.zone == OPEN and token.name.lstrip("/") != marker for token in tokens]
-        worded = [place for place, token in enumerate(tokens) if held[place] and token.text.strip()]
+        own_tags = (marker, f"/{marker}")
+        held = [token.marked == marker and token.zone == OPEN and token.name not in own_tags for token in tokens]
+        worded = [place for place, token in compress(enumerate(tokens), held) if token.text.strip()]
         if worded and (not headlines or any(held[place] for place in headlines)):
-            return [is_held or worded[0] < place < worded[-1] for place, is_held in enumerate(held)]
+            held[worded[0] : worded[-1]] = [True] * (worded[-1] - worded[0])
+            return held
     return []
 
 
@@ -132,25 +142,30 @@ def _prior_share(zone: str, name: str, in_prose: bool) -> float:
 
 
 def _ends_block(token: Token) -> bool:
-    name = token.name.lstrip("/")
-    is_control = name in CONTROLS or (name == "other" and token.zone != OPEN)
-    return not (token.text or name == "br" or name in INLINE or is_control)
+    if token.text or token.name in _WITHIN_BLOCK:
+        return False
+    return token.zone == OPEN or token.name not in ("other", "/other")
 
 
-def _features(tokens: list[Token], marks: Sequence[bool] = ()) -> Iterator[tuple[Feature, int]]:
-    """Each token's kind, and how many words or tags it is."""
+def _features(tokens: list[Token]) -> Iterator[tuple[Feature, int]]:
+    """Each token's kind without the page's markup, and how many words or tags it is."""
     in_prose = False
-    for place, token in enumerate(tokens):
-        feature, times = (token.zone, token.name, in_prose), len(token.text.split()) if token.text else 1
-        yield _with_markup(feature, marks[place]) if marks else feature, times
-        in_prose = (in_prose and not _ends_block(token)) or (token.name == WORDS and times > 0)
+    for token in tokens:
+        times = len(token.text.split()) if token.text else 1
+        yield (token.zone, token.name, in_prose), times
+        in_prose = (token.name == WORDS and times > 0) or (in_prose and not _ends_block(token))
 
 
 def _render(tokens: list[Token], run: slice) -> str:
-    numbers, blocks = list(accumulate(map(_ends_block, tokens))), []
-    touched = set(numbers[run])
-    for number, own in groupby(zip(numbers, tokens), itemgetter(0)):
-        if number in touched:
-            parts = (" " if token.name == "br" else token.text for _, token in own if token.zone == OPEN)
+    start, stop, blocks = run.start, run.stop, []
+    if start == stop:
+        return ""
+    while start > 0 and not _ends_block(tokens[start]):
+        start -= 1
+    while stop < len(tokens) and not _ends_block(tokens[stop]):
+        stop += 1
+    for is_boundary, own in groupby(tokens[start:stop], _ends_block):
+        if not is_boundary:
+            parts = [" " if token.name == "br" else token.text for token in own if token.zone == OPEN]
             blocks.append(" ".join("".join(parts).split()))
     return "\n\n".join(filter(None, blocks))
